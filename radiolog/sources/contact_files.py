@@ -15,7 +15,7 @@ ANYTONE_CALL_ALERT = "None"
 CRLF = "\r\n"
 
 ROSTER_ELEMENT = schema(radio_id=LONG, **dict.fromkeys(CONTACT_DETAILS, TEXT), last_heard=TEXT)
-ROSTER_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
@@ -43,7 +43,7 @@ def write_anytone_csv(contacts: DataFrame, file: Location) -> None:
 def write_roster_json(roster: DataFrame, file: Location) -> None:
     """Write a roster that is `numbered` by `element_no` as one array, with an element per line."""
     separator = F.when(F.col("element_no") > 1, ",").otherwise("")
-    element = F.to_json(F.struct(*ROSTER_ELEMENT.names), ROSTER_JSON_OPTIONS)
+    element = F.to_json(F.struct(*ROSTER_ELEMENT.names), JSON_OPTIONS)
     write_lines(roster.select(F.concat(separator, element)), file, head="[", tail="]")
 
 

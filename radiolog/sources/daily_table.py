@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from radiolog.functions.times import utc_date
-from radiolog.plans.joins import BROADCAST_ROWS
+from radiolog.plans.joins import not_yet_stored
 from radiolog.plans.numbering import numbered
 from radiolog.plans.projections import no_rows
 from radiolog.plans.scratch import checkpointed
 from radiolog.sources.files import Location
+from radiolog.sources.streams import stream_parquet
 
 _EDITION = "edition-"
 _LAST_ID = "_last_id"
@@ -38,8 +39,7 @@ class DailyTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows with their date, or only those of the given ISO dates."""
-        spark, edition = self.folder.spark, self._edition()
-        schema = StructType([*self.schema, StructField(self.date_column, DateType())])
+        spark, edition, schema = self.folder.spark, self.edition(), self._dated_schema()
         days = edition.children(f"{self.date_column}=")
         if dates is not None:
             days = [day for day in days if day.name.partition("=")[2] in dates]
@@ -48,17 +48,11 @@ class DailyTable:
         paths = [edition] if dates is None else days
         return spark.read.schema(schema).option("basePath", str(edition)).parquet(*map(str, paths))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not in the table. They are read twice or more."""
-        if not self.exists():
-            return rows
-        per_date = dict(rows.groupBy(utc_date(self.time_column).cast("string")).count().collect())
-        stored = self.read(per_date)
-        if sum(per_date.values()) <= BROADCAST_ROWS:
-            # Spares a small batch the shuffle of whole days.
-            times = F.broadcast(rows.select(self.time_column))
-            stored = stored.join(times, self.time_column, "left_semi")
-        return rows.join(stored, list(self.key), "left_anti").select(rows.columns)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of the present edition, and then those that are added to it."""
+        if not self.edition().children(f"{self.date_column}="):
+            raise ValueError(f"{self.folder} has no rows to follow yet")
+        return stream_parquet(self.edition(), self._dated_schema(), files_per_batch)
 
     def add_missing(self, rows: DataFrame, id_order: Sequence[str] = ()) -> DataFrame:
         """Add and return those of `rows`, unique by key, that the table lacks.
@@ -66,7 +60,7 @@ class DailyTable:
         If the table has ids, the new rows get theirs in `id_order`. The ids are reserved before any
         row is visible, so a run that stops half way leaves a gap and never an id used twice.
         """
-        new = self.missing(checkpointed(rows)) if self.exists() else rows
+        new = not_yet_stored(rows, self.read, self.key, self.time_column) if self.exists() else rows
         if self.id_column:
             last_id = self._last_id()
             new = numbered(new, id_order, self.id_column, after=last_id)
@@ -95,13 +89,17 @@ class DailyTable:
             draft.move_to(self._edition_numbered(number))
 
     def note(self, name: str) -> str | None:
-        file = self._edition() / name
+        file = self.edition() / name
         return file.read_text() if file.exists() else None
 
-    def _edition(self) -> Location:
+    def edition(self) -> Location:
+        """The folder that holds the table now."""
         editions = self.folder.children(_EDITION)
         return editions[-1] if editions else self._edition_numbered(0)
 
+    def _dated_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(self.date_column, DateType())])
+
     def _edition_numbered(self, number: int) -> Location:
         return self.folder / f"{_EDITION}{number:06d}"
 
@@ -119,7 +117,7 @@ class DailyTable:
 
     def _append(self, rows: DataFrame) -> None:
         """Unlike a write in append mode, this cannot commit the leftovers of a job that crashed."""
-        edition = self._edition()
+        edition = self.edition()
         with self.folder.staging() as staging:
             days = self._write(rows, staging).children(f"{self.date_column}=")
             edition.make_folder()
@@ -138,7 +136,7 @@ class DailyTable:
         return self.read().agg(F.zeroifnull(F.max(self.id_column))).first()[0]
 
     def _reserve_ids(self, up_to: int) -> None:
-        edition = self._edition()
+        edition = self.edition()
         with edition.staging() as staging:
             (staging / _LAST_ID).write_text(str(up_to))
             (staging / _LAST_ID).move_over(edition / _LAST_ID)

@@ -5,54 +5,61 @@
 
 Times are milliseconds since the epoch. Files must appear complete, and a snapshot's pages all at
 once: write under a name that begins with a dot, then rename. Spark skips empty files.
-"""
 
-from datetime import datetime
+A path that ends in ".parquet" is read as a `feed_payloads` or `registry_pages` table instead, which
+suits archives too large for a file per response.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolog.functions.times import instant
-from radiolog.schemas import LONG, TEXT, schema
+from radiolog.schemas import FEED_PAYLOADS, LONG, REGISTRY_PAGES, TEXT, schema
+from radiolog.sources.files import Location
+from radiolog.sources.streams import stream_parquet, stream_reader
 
 FEED_FILE = schema(value=TEXT, cbridge=TEXT)
 REGISTRY_FILE = schema(value=TEXT, snapshot=LONG)
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed responses with the columns of the `feed_payloads` table."""
-    return _as_payloads(spark.read.schema(FEED_FILE).text(folder, wholetext=True))
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Landed responses, with the columns of the `feed_payloads` table."""
+    if _has_suffix(path, ".parquet"):
+        return spark.read.schema(FEED_PAYLOADS).parquet(path)
+    return _as_payloads(spark.read.schema(FEED_FILE).text(path, wholetext=True))
 
 
-def stream_feed_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_feed_files` as a stream, in the order in which the files were landed."""
-    reader = spark.readStream.schema(FEED_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_payloads(reader.text(folder, wholetext=True))
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """`read_feed` as a stream, in the order in which the files were landed."""
+    if _has_suffix(path, ".parquet"):
+        return stream_parquet(Location(spark, path), FEED_PAYLOADS, files_per_batch)
+    return _as_payloads(stream_reader(spark, FEED_FILE, files_per_batch).text(path, wholetext=True))
 
 
-def read_registry_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed documents with the columns of the `registry_pages` table."""
-    return _as_pages(spark.read.schema(REGISTRY_FILE).text(folder, wholetext=True))
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Landed snapshots, with the columns of the `registry_pages` table.
 
+    `path` may also be one download, dated by its file: a ".json" document, or a ".jsonl" file with
+    a user on each line. Only the latter can be read by many tasks.
+    """
+    if _has_suffix(path, ".parquet"):
+        return spark.read.schema(REGISTRY_PAGES).parquet(path)
+    if _has_suffix(path, ".json"):
+        return _one_download(spark.read.text(path, wholetext=True), F.col("value"))
+    if _has_suffix(path, ".jsonl"):
+        page_of_one = F.concat(F.lit('{"users":['), "value", F.lit("]}"))
+        return _one_download(spark.read.text(path), page_of_one)
+    return _as_pages(spark.read.schema(REGISTRY_FILE).text(path, wholetext=True))
 
-def stream_registry_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_registry_files` as a stream. Batches have no size limit, which could cut a snapshot."""
-    return _as_pages(spark.readStream.schema(REGISTRY_FILE).text(folder, wholetext=True))
 
+def stream_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Landed snapshots as a stream. Batches have no size limit, since that could cut a snapshot."""
+    if _has_suffix(path, ".parquet"):
+        return stream_parquet(Location(spark, path), REGISTRY_PAGES)
+    return _as_pages(stream_reader(spark, REGISTRY_FILE).text(path, wholetext=True))
 
-def read_registry_lines(spark: SparkSession, file: str, snapshot_ts: datetime) -> DataFrame:
-    """One snapshot as a JSON Lines file of users, which many tasks can read. Each line is a page."""
-    # A line has at least one byte, so this count stays below the start of the file's next block.
-    line_in_block = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return spark.read.text(file).select(
-        (F.col("_metadata.file_block_start") + line_in_block).alias("page_id"),
-        instant(snapshot_ts).alias("snapshot_ts"),
-        F.concat(F.lit('{"users":['), "value", F.lit("]}")).alias("body"),
-    )
+
+def _has_suffix(path: str, suffix: str) -> bool:
+    return path.rstrip("/").endswith(suffix)
 
 
 def _as_payloads(files: DataFrame) -> DataFrame:
@@ -71,6 +78,16 @@ def _as_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def _one_download(texts: DataFrame, body: Column) -> DataFrame:
+    # A line has at least one byte, so its number stays below the start of the file's next block.
+    line_in_block = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return texts.select(
+        (F.col("_metadata.file_block_start") + line_in_block).alias("page_id"),
+        F.col("_metadata.file_modification_time").alias("snapshot_ts"),
+        body.alias("body"),
+    )
+
+
 def _file_number() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
 

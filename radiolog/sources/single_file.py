@@ -62,11 +62,9 @@ def copy_in_parallel(parts: list[Location], whole: Location) -> None:
 
 def link_blocks(parts: list[Location], whole: Location) -> None:
     """HDFS joins files by handing over their blocks, without copying a byte."""
-    first, *rest = parts
-    first.move_to(whole)
-    if rest:
-        paths = whole.java_array("org.apache.hadoop.fs.Path", [part.path for part in rest])
-        whole.fs.concat(whole.path, paths)
+    paths = whole.java_array("org.apache.hadoop.fs.Path", [part.path for part in parts])
+    whole.write_text("")
+    whole.fs.concat(whole.path, paths)
 
 
 def copy_in_turn(parts: list[Location], whole: Location) -> None:

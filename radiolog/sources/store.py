@@ -6,6 +6,7 @@
     registry/load-N/                      versions, report and findings of each registry load
     exports/<time>/                       published contact lists
     checkpoints/                          positions of the streams that feed the store
+    live/                                 reports that streams keep up to date
 
 Output is written out of sight and then renamed into place, so the file system must rename folders
 atomically, as HDFS and POSIX file systems do.
@@ -59,6 +60,14 @@ class Store:
         self.registry = RegistryLoads(self.root / "registry")
         self.exports = self.root / "exports"
         self.checkpoints = self.root / "checkpoints"
+        self.live = self.root / "live"
+
+    def table(self, name: str) -> DataFrame | None:
+        """The stored counterpart of an input table, if there is one."""
+        if name == "registry_history":
+            return self.registry.history() if self.registry.exists() else None
+        table = {"calls": self.calls, "ingest_log": self.ingest_log}.get(name)
+        return table.read() if table and table.exists() else None
 
     def aliases(self) -> Aliases:
         """The aliases behind the stored talkgroups. New calls must be given the same."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiolog import schemas
 from radiolog.sources.files import Location
+from radiolog.sources.store import Store
+from radiolog.sources.streams import stream_parquet
 
 # A data folder is a dump, so its reports look back from a fixed time unless they are given another.
 TABLES_AS_OF = datetime(2023, 12, 25, tzinfo=UTC)
@@ -20,22 +22,16 @@ SCHEMAS = {
 }
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, data_dir) / f"{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder. A store can stand in for the folder, for the tables that it keeps."""
+    table = _location(spark, data_dir, name)
+    stored = None if table.exists() else Store(spark, data_dir).table(name)
+    return spark.read.schema(SCHEMAS[name]).parquet(str(table)) if stored is None else stored
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(str(table_location(spark, data_dir, name)))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    table = table_location(spark, data_dir, name)
-    # A file stream takes a folder or a pattern, so a lone file is given as a pattern of one name.
-    source = table if table.is_folder() else table.parent / f"{{{table.name}}}"
-    return reader.parquet(str(source))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(_location(spark, data_dir, name), SCHEMAS[name])
+
+
+def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
