@@ -1,8 +1,13 @@
-"""Typed values from the text fields of a feed record. Unreadable text gives null, never an error."""
+"""Typed values from the text fields of a feed record. Unreadable text gives null.
+
+Text is matched against a pattern before it is cast. Spark's casts accept more than the feed allows,
+and each one that fails costs an exception.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from radiolog.functions.text import blank_to_null
 from radiolog.functions.times import DAY, MILLISECOND, SECOND, utc_date, wall_clock
 
 NO_ID = -1
@@ -28,15 +33,14 @@ def cursor_number(text: Column) -> Column:
 
 def duration_seconds(text: Column) -> Column:
     """The whole text, but for surrounding spaces, as a finite 32-bit float."""
-    value = text.try_cast("float")
-    is_number = text.rlike(rf"\A *+[+-]?{_UNSIGNED} *+\z")
-    return F.when(is_number & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(rf"\A *+[+-]?{_UNSIGNED} *+\z"), text).cast("float")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def leading_number(text: Column) -> Column:
     """The number that the text begins with, whatever follows it: "-97.5 dBm" gives -97.5."""
     pattern = rf"\A{_WHITE_SPACE}*+([+-]?(?:{_UNSIGNED}|Infinity))"
-    return F.regexp_extract(text, pattern, 1).try_cast("double")
+    return blank_to_null(F.regexp_extract(text, pattern, 1)).cast("double")
 
 
 def percentage(text: Column) -> Column:
@@ -51,12 +55,12 @@ def call_start(reading: Column, fetched_at: Column, zone: str) -> Column:
     than a day into the future, it is from the year before, as happens around New Year. A time that
     daylight saving skips moves forward, and one that it repeats takes the earlier instant.
     """
-    words = F.split(F.when(reading.rlike(_CLOCK_READING), reading), " ")
-    clock, month_name, day = (F.get(words, index) for index in range(3))
-    hour, minute, second = (clock.substr(start, 2).cast("long") for start in (1, 4, 7))
-    millis = F.rpad(clock.substr(10, 3), 3, "0").cast("long")
+    reading = F.when(reading.rlike(_CLOCK_READING), reading)
+    hour, minute, second = (reading.substr(start, 2).cast("long") for start in (1, 4, 7))
+    millis = F.rpad(F.substring_index(reading.substr(10, 3), " ", 1), 3, "0").cast("long")
     time_of_day = ((hour * 60 + minute) * 60 + second) * SECOND + millis * MILLISECOND
-    month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS))
+    month = F.find_in_set(F.lower(F.substring_index(reading, " ", -2).substr(1, 3)), F.lit(_MONTHS))
+    day = F.substring_index(reading, " ", -1)
 
     def in_year(year: Column) -> Column:
         date = F.concat_ws("-", year.cast("string"), month.cast("string"), day).try_cast("date")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 Aliases = Sequence[tuple[str, str]]
 
 # What a bridge appends to a label to route it: "-3141", ".CC" or ".CC.East", possibly after "~2".
-ROUTING_SUFFIX = r"(?is)(?:~2)?(?:-[0-9]++|\.CC(?:\..*+)?)\z"
+# The look-ahead only lets the search pass over other characters quickly.
+ROUTING_SUFFIX = r"(?is)(?=[-.~])(?:~2)?(?:-[0-9]++|\.CC(?:\..*+)?)\z"
 
 # The network's channel names with their time slot, and the names under which they are reported.
 DEFAULT_ALIASES: Aliases = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from radiolog.functions.times import in_utc
 from radiolog.operators.roster.contacts import exportable_contacts
 from radiolog.operators.roster.heard import heard_roster, recency_order
+from radiolog.plans.concurrency import concurrently
 from radiolog.plans.numbering import numbered
 from radiolog.schemas import CONTACT_DETAILS
 from radiolog.sources import contact_files
@@ -66,9 +67,12 @@ def write_bundle(roster: DataFrame, folder: Location) -> None:
     is_new = not folder.exists()
     with (folder.parent if is_new else folder).staging() as staging:
         draft = staging / "bundle"
-        contact_files.write_tyt_csv(contacts, draft / FILE_NAMES["tyt_csv"])
-        contact_files.write_anytone_csv(contacts, draft / FILE_NAMES["anytone_csv"])
-        contact_files.write_roster_json(roster, draft / FILE_NAMES["roster_json"])
+        concurrently(
+            folder.spark,
+            lambda: contact_files.write_tyt_csv(contacts, draft / FILE_NAMES["tyt_csv"]),
+            lambda: contact_files.write_anytone_csv(contacts, draft / FILE_NAMES["anytone_csv"]),
+            lambda: contact_files.write_roster_json(roster, draft / FILE_NAMES["roster_json"]),
+        )
         if is_new:
             draft.move_to(folder)
         else:

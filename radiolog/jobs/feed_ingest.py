@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from radiolog.functions.times import NETWORK_ZONE
 from radiolog.operators.feed import cursors, decoding
 from radiolog.operators.feed.deliveries import first_deliveries
+from radiolog.plans.concurrency import concurrently
 from radiolog.plans.scratch import checkpointed, staged
 from radiolog.schemas import DELIVERY_ORDER
 from radiolog.sources.store import Store
@@ -16,8 +17,11 @@ from radiolog.sources.store import Store
 
 def ingest_feed(payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE) -> DataFrame:
     """Load responses from bridges whose clocks run in `zone`. Returns the calls that were new."""
-    quarantine_rejects(payloads, store, zone)
-    added = append_calls(payloads, store, zone)
+    added, _ = concurrently(
+        payloads.sparkSession,
+        lambda: append_calls(payloads, store, zone),
+        lambda: quarantine_rejects(payloads, store, zone),
+    )
     log_polls(payloads, store)
     return added
 

@@ -1,12 +1,14 @@
 """Setting up a store from existing tables, and rewriting its tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import known
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases, talkgroup_of
+from radiolog.plans.concurrency import concurrently
 from radiolog.plans.scratch import scratch_folder
 from radiolog.sources.store import Store
 from radiolog.sources.tables import read_table
@@ -43,8 +45,9 @@ IMPORTERS = {
 
 def import_tables(data_dir: str, store: Store, names: Iterable[str] = tuple(IMPORTERS)) -> None:
     """Start a store from the tables of a data folder."""
-    for name in names:
-        IMPORTERS[name](read_table(store.spark, data_dir, name), store)
+    spark = store.spark
+    imports = [partial(IMPORTERS[name], read_table(spark, data_dir, name), store) for name in names]
+    concurrently(spark, *imports)
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:

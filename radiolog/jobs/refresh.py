@@ -6,6 +6,7 @@ from radiolog.functions.times import NETWORK_ZONE
 from radiolog.jobs.exports import export_bundle
 from radiolog.jobs.feed_ingest import ingest_feed
 from radiolog.jobs.registry_load import load_registry
+from radiolog.plans.concurrency import concurrently
 from radiolog.sources.files import Location
 from radiolog.sources.store import Store
 
@@ -22,6 +23,9 @@ def refresh(
     Tables that the store lacks are created on the way. Each stage adds only what is missing, so a
     run that stopped between two of them is finished by running it again.
     """
-    ingest_feed(payloads, store, zone)
-    load_registry(registry_pages, store)
+    concurrently(
+        store.spark,
+        lambda: ingest_feed(payloads, store, zone),
+        lambda: load_registry(registry_pages, store),
+    )
     return export_bundle(store, export_folder)

@@ -1,11 +1,14 @@
 """Kinds of user, found by clustering radios on how much, how long and from where they talk."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import airtime_ms, is_key_up, is_known, known
+from radiolog.plans.concurrency import concurrently
 from radiolog.plans.scratch import checkpointed
 
 MIN_CALLS = 10
@@ -32,14 +35,16 @@ def usage_features(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
 def usage_segments(calls: DataFrame, n_segments: int = 4) -> DataFrame:
     """`usage_features` with each radio's `segment`, numbered from the least to the most talkative."""
     radios = checkpointed(usage_features(calls))
-    if radios.isEmpty():
+    coordinates = _standardised(radios)
+    if not coordinates:
         return radios.withColumn("segment", F.lit(0))
 
-    points = radios.withColumn("features", array_to_vector(_standardised(radios)))
-    attempts = (
-        KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    points = radios.withColumn("features", array_to_vector(F.array(*coordinates)))
+    starts = (
+        KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         for seed in range(STARTS)
     )
+    attempts = concurrently(calls.sparkSession, *(partial(start.fit, points) for start in starts))
     model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     centres = model.clusterCenters()
     by_calls = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
@@ -47,13 +52,12 @@ def usage_segments(calls: DataFrame, n_segments: int = 4) -> DataFrame:
     return model.transform(points).select(*radios.columns, segment.cast("int").alias("segment"))
 
 
-def _standardised(radios: DataFrame) -> Column:
-    """The features as an array, each with mean 0 and variance 1. Skewed ones are logarithmic."""
-    values = [F.log1p("n_calls"), F.log1p("mean_seconds"), F.col("key_up_share"), F.log1p("n_peers")]
+def _standardised(radios: DataFrame) -> list[Column]:
+    """The features that vary, each with mean 0 and variance 1. Skewed ones are logarithmic."""
+    values = [*map(F.log1p, ["n_calls", "mean_seconds", "n_peers"]), F.col("key_up_share")]
     moments = radios.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
-    return F.array(
-        *(
-            (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-            for value, (mean, deviation) in zip(values, moments, strict=True)
-        )
-    )
+    return [
+        (value - mean) / deviation
+        for value, (mean, deviation) in zip(values, moments, strict=True)
+        if deviation is not None and deviation > 1e-12
+    ]

@@ -105,7 +105,7 @@ def audience_overlap(calls: DataFrame, threshold: float = 0.2, min_audience: int
     )
     similarity = in_both / (F.col("radios_a") + F.col("radios_b") - in_both)
     return (
-        _overlap_candidates(members, threshold, min_audience)
+        overlap_candidates(members, threshold, min_audience)
         .join(audiences.toDF("talkgroup_a", "radios_a", "sketch_a"), "talkgroup_a")
         .join(audiences.toDF("talkgroup_b", "radios_b", "sketch_b"), "talkgroup_b")
         .select("talkgroup_a", "talkgroup_b", "radios_a", "radios_b", similarity.alias("similarity"))
@@ -113,7 +113,7 @@ def audience_overlap(calls: DataFrame, threshold: float = 0.2, min_audience: int
     )
 
 
-def _overlap_candidates(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
+def overlap_candidates(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
     """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
 
     Each audience is ordered from the radios that use few talkgroups to those that use many. Two

@@ -63,16 +63,17 @@ def split_polls(polls: DataFrame) -> DataFrame:
     Both arrays are empty for a poll that failed, and `active` is also empty on an idle bridge.
     """
     sections = F.split("payload", SECTION_SEPARATOR, 3)
-    active, done = F.get(sections, 0), F.get(sections, 1)
-    pieces = F.split(done, RECORD_SEPARATOR)
-    is_usable = F.coalesce(F.col("payload").contains(SECTION_SEPARATOR), F.lit(False))
+    active, pieces = F.col("active_text"), F.col("pieces")
+    is_usable = pieces.isNotNull()
     is_busy = is_usable & ~active.contains(IDLE_MARKER)
     return computed_once(
-        polls,
-        is_usable=is_usable,
-        update_number=feed_fields.cursor_number(F.get(pieces, 0)),
-        active=F.when(is_busy, F.split(active, RECORD_SEPARATOR)).otherwise(F.array()),
-        done=F.when(is_usable, F.slice(pieces, 2, F.size(pieces))).otherwise(F.array()),
+        polls, active_text=F.get(sections, 0), pieces=F.split(F.get(sections, 1), RECORD_SEPARATOR)
+    ).select(
+        *polls.columns,
+        is_usable.alias("is_usable"),
+        feed_fields.cursor_number(F.get(pieces, 0)).alias("update_number"),
+        F.when(is_busy, F.split(active, RECORD_SEPARATOR)).otherwise(F.array()).alias(ACTIVE),
+        F.when(is_usable, F.slice(pieces, 2, F.size(pieces))).otherwise(F.array()).alias(DONE),
     )
 
 
@@ -112,20 +113,15 @@ def record_metrics() -> dict[str, Column]:
 
 def validate_records(records: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     """Add the typed fields, and as `reason` why the call table would refuse the record, if at all."""
-    metrics = record_metrics()
-    required = {**record_time(zone), **record_ids(), "duration": metrics.pop("duration")}
     labels = {name: _field(name) for name in ("source_peer", "source_radio", "dest_group", "site")}
+    typed = records.withColumns({**record_time(zone), **record_ids(), **record_metrics(), **labels})
     reason = (
-        F.when(F.col("is_short"), "short_record")
+        F.when(F.size("fields") < len(FIELDS), "short_record")
         .when(F.isnull("call_time"), "bad_time")
         .when(F.isnull("duration"), "bad_duration")
         .when(F.isnull("peer_id") | F.isnull("radio_id"), "bad_id")
     )
-    return (
-        computed_once(records, is_short=F.size("fields") < len(FIELDS), **required)
-        .withColumns({**labels, **metrics, "reason": reason})
-        .drop("is_short")
-    )
+    return computed_once(typed, reason=reason)
 
 
 def decode_records(

@@ -4,3 +4,4 @@ FROM calls_decode
 SEMI JOIN (
     SELECT cbridge, max(fetched_at) AS fetched_at FROM split_polls WHERE is_usable GROUP BY cbridge
 ) USING (cbridge, fetched_at)
+WHERE section = 'active'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from radiolog.functions.text import blank_to_null
-from radiolog.plans.projections import computed_once
+from radiolog.plans.projections import computed_once, let
 from radiolog.schemas import (
     BOOLEAN,
     OPTIONAL_DETAILS,
@@ -84,4 +84,4 @@ def _users_of(body: Column) -> Column:
         is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)["is_end_marker"]
         return F.when(is_whole, F.get(parsed, 0)["users"])
 
-    return F.get(F.transform(F.array(documents), users_if_whole), 0)
+    return let(documents, users_if_whole)

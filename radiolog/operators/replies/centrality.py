@@ -40,11 +40,12 @@ def page_rank(graph: DataFrame, iterations: int = ITERATIONS, damping: float = D
     received = radios.select("radio_id", F.lit(0.0).alias("received"))
     try:
         for _ in range(iterations):
-            passed_on = damping * F.col("share") * (base + F.zeroifnull("received"))
+            # `base` stays out of the join, whose generated code is then compiled only once.
+            inflow = F.sum(F.col("share") * F.zeroifnull("received")) + base * F.sum("share")
             received = checkpointed(
                 shares.join(salts.replicate(received, "radio_id"), join_key, "left")
                 .groupBy(F.col("to_radio_id").alias("radio_id"))
-                .agg(F.sum(passed_on).alias("received"))
+                .agg((damping * inflow).alias("received"))
             )
             base = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / n_radios
     finally:

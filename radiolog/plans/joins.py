@@ -5,11 +5,14 @@ shuffle. The usual lookup here, against something just aggregated by the same ke
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radiolog.functions.times import utc_date
+from radiolog.plans.scratch import checkpointed
 from radiolog.session import shuffle_partitions
 
 # The most rows of fixed, narrow width (ids, times) that are broadcast: some tens of megabytes.
@@ -68,3 +71,22 @@ def salted_join(
     plain scan or a checkpoint.
     """
     return Salts.measure(many, key).join(many, one, key, spread_by, how)
+
+
+def not_yet_stored(
+    rows: DataFrame,
+    read_dates: Callable[[list[str]], DataFrame],
+    key: Sequence[str],
+    time_column: str,
+) -> DataFrame:
+    """Those of `rows` whose key a large table lacks. The key must include `time_column`.
+
+    `read_dates` gives the table's rows for a list of ISO dates; only those of `rows` are asked for.
+    """
+    rows = checkpointed(rows)
+    per_date = dict(rows.groupBy(utc_date(time_column).cast("string")).count().collect())
+    stored = read_dates(list(per_date))
+    if sum(per_date.values()) <= BROADCAST_ROWS:
+        # Spares a small batch the shuffle of whole days.
+        stored = stored.join(F.broadcast(rows.select(time_column)), time_column, "left_semi")
+    return rows.join(stored, list(key), "left_anti").select(rows.columns)

@@ -11,13 +11,12 @@ cannot use its partitions without shuffling again.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiolog.plans.projections import array_literal, computed_once
+from radiolog.plans.projections import array_literal, computed_once, let
 from radiolog.session import shuffle_partitions
 
 ROWS_PER_SLICE = 4_000_000
@@ -38,10 +37,16 @@ class OrderedGroups:
         self._columns = rows.columns
         self._keys = list(keys)
         self._order = list(order)
-        placed = rows.withColumn("_position", _position(rows, self._keys, self._order))
-        self._position_type = placed.schema["_position"].dataType
-        self._cuts = _sample_cuts(placed.select("_position"))
-        self._rows = self._with_slices(placed)
+        self._position = _position(rows, self._keys, self._order)
+        self._cuts, cut_groups = _sample_cuts(rows, self._position, self._keys)
+
+        # Both columns depend on the row alone, so a task that is run again places it the same way.
+        # A group that is not cut needs no search; any constant serves as its slice.
+        group = F.xxhash64(*keys)
+        place = _count_below(self._cuts, len(cut_groups), self._position)
+        self._rows = computed_once(rows, _is_split=group.isin(set(cut_groups))).withColumn(
+            "_slice", F.when(F.col("_is_split"), place).otherwise(group)
+        )
         self._window = Window.partitionBy("_slice", *keys).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -50,7 +55,9 @@ class OrderedGroups:
     def with_previous(self, *columns: str) -> DataFrame:
         """Add the struct `previous` with `columns` of the row before, null for a group's first."""
         # The last row of a slice is also lent to the next slice, where it only serves as a lead-in.
-        shifts = F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
+        closing_cut = F.get(self._cuts, F.col("_slice").try_cast("int"))
+        is_last = F.col("_is_split") & (self._position == closing_cut)
+        shifts = F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0]))
         return (
             self._rows.withColumn("_shift", F.explode(shifts))
             .withColumn("_slice", F.col("_slice") + F.col("_shift"))
@@ -140,40 +147,9 @@ class OrderedGroups:
             F.greatest("reach", "_carried.reach").alias("reach"),
         )
 
-    def _with_slices(self, placed: DataFrame) -> DataFrame:
-        """Add `_slice`, `_is_cut` (the row ends its slice) and `_is_split` (its group may be cut).
-
-        All three depend on the row alone, so a task that is run again places its rows the same way.
-        """
-        position, index = F.col("_position"), F.col("_index")
-
-        # A binary search among the cuts, unrolled into one projection per level.
-        placed = placed.withColumn("_index", F.lit(0))
-        stride = len(self._cuts) + 1
-        while stride > 1:
-            level = array_literal(self._cuts[stride // 2 - 1 :: stride], self._position_type)
-            is_above = F.when(position > F.get(level, index), 1).otherwise(0)
-            placed = placed.withColumn("_index", index * 2 + is_above)
-            stride //= 2
-
-        def in_group_of(cut: Column) -> Column:
-            same = cut.isNotNull()
-            for key in self._keys:
-                same &= cut[key].eqNullSafe(position[key])
-            return same
-
-        cuts = array_literal(self._cuts, self._position_type)
-        lower, upper = F.get(cuts, index - 1), F.get(cuts, index)
-        return computed_once(
-            placed,
-            _slice=index,
-            _is_cut=position.eqNullSafe(upper),
-            _is_split=in_group_of(lower) | in_group_of(upper),
-        ).drop("_position", "_index")
-
     def _continued_parts(self) -> DataFrame:
         """For each cut, the slice after it and the group that may go on there."""
-        cuts = F.posexplode(array_literal(self._cuts, self._position_type)).alias("index", "cut")
+        cuts = F.posexplode(self._cuts).alias("index", "cut")
         return (
             self._rows.sparkSession.range(1, numPartitions=1)
             .select(cuts)
@@ -206,22 +182,38 @@ def value_at_quantile(value: str, numerator: int, denominator: int) -> Column:
 def _position(rows: DataFrame, keys: list[str], order: list[str]) -> Column:
     """A struct that sorts like (keys, order) and passes through JSON unchanged."""
     types = dict(rows.dtypes)
-    return F.struct(
+    position = F.struct(
         *keys,
         *(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order),
     )
+    return position.cast(rows.select(position).schema[0].dataType.toNullable())
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict]:
-    """Distinct, ascending positions that divide the rows evenly; one less than a power of two."""
-    n_rows = positions.count()
-    wanted = max(
-        SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession), n_rows / ROWS_PER_SLICE
-    )
-    n_slices = min(2 ** math.ceil(math.log2(wanted)), MAX_SLICES)
+def _sample_cuts(rows: DataFrame, position: Column, keys: list[str]) -> tuple[Column, list[int]]:
+    """An array of distinct, ascending positions that divide the rows evenly, and their key hashes."""
+    n_rows = rows.count()
+    at_least = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_slices = min(max(at_least, n_rows // ROWS_PER_SLICE), MAX_SLICES)
     fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / max(n_rows, 1))
-    ascending = F.to_json(F.sort_array(F.collect_set("_position")))
-    sample = json.loads(positions.sample(fraction, seed=0).agg(ascending).collect()[0][0])
-    while n_slices > max(len(sample), 1):
-        n_slices //= 2
-    return [sample[cut * len(sample) // n_slices] for cut in range(1, n_slices)]
+
+    sample = rows.sample(fraction, seed=0).select(
+        position.alias("position"), F.xxhash64(*keys).alias("group")
+    )
+    ascending = F.sort_array(F.collect_set(F.struct("position", "group")))
+    spaced = F.filter(ascending, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    cuts = json.loads(sample.agg(F.to_json(spaced)).collect()[0][0])
+    positions = array_literal([cut["position"] for cut in cuts], sample.schema["position"].dataType)
+    return positions, [cut["group"] for cut in cuts]
+
+
+def _count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are less than `value`, by binary search."""
+    steps = F.lit([2**power for power in range(max(length, 1).bit_length())][::-1])
+
+    def search(target: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, count + step - 1) < target, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(value, search)

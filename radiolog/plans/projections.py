@@ -1,6 +1,7 @@
 """Small building blocks for projections."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer moves a filter below a projection by copying the projected expressions into it,
     which runs them again for every mention. It cannot move one below the generator used here.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def array_literal(values: list, element_type: DataType) -> Column:

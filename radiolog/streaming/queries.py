@@ -31,10 +31,10 @@ def stream_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_call_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's calls that the call table lacks, each passed on once."""
-    store = trial_store(spark, data_dir, "calls")
+    calls = read_table(spark, data_dir, "calls")
     output = ingest.new_calls_table(spark, scratch_folder(spark, "new-calls"))
     payloads = stream_table(spark, data_dir, "feed_payloads")
-    ingest.start_call_dedup(payloads, store, output).awaitTermination()
+    ingest.start_call_dedup(payloads, calls, output).awaitTermination()
     return output.read().select(output.schema.names)
 
 
