@@ -11,9 +11,16 @@ from radiolog import catalog
 from radiolog.sources.tables import SCHEMAS
 
 
+def to_arrow(frame: DataFrame) -> pa.Table:
+    """The rows in their order, with timestamps in UTC whatever the session's zone."""
+    table = frame.toArrow()
+    in_utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(in_utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def dicts(frame: DataFrame) -> list[dict]:
-    """The rows in their order, with timestamps in UTC whatever the machine's zone."""
-    return frame.toArrow().to_pylist()
+    return to_arrow(frame).to_pylist()
 
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -36,7 +43,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, name: str) -> None:
-    assert_same_rows(frame.toArrow(), run_sql(data_dir, catalog.sql_for(name)))
+    assert_same_rows(to_arrow(frame), run_sql(data_dir, catalog.sql_for(name)))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
