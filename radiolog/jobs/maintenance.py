@@ -78,10 +78,9 @@ def realias(store: Store, aliases: Aliases) -> DataFrame:
     The table is rewritten next to the old one and takes over in one step, so a run that stops
     changes nothing. Returns the calls whose talkgroup changed.
     """
-    before = store.calls.read()
     old_aliases = store.aliases()
     if tuple(map(tuple, aliases)) != tuple(old_aliases):
-        store.publish_calls(before, aliases)
+        store.publish_calls(store.calls.read(), aliases, regroup=False)
     return (
         store.calls.read()
         .select(

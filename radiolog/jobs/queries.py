@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases
 from radiolog.jobs import exports, maintenance
+from radiolog.jobs.audit import audit_tables
 from radiolog.jobs.feed_ingest import ingest_feed, log_polls, quarantine_rejects, resume_feed
 from radiolog.jobs.maintenance import trial_store
 from radiolog.jobs.refresh import refresh
@@ -78,6 +79,15 @@ def talkgroup_realias(
     return maintenance.realias(trial_store(spark, data_dir, "calls"), aliases)
 
 
+def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the calls, the ingest log and the history break each of their rules."""
+    return audit_tables(
+        read_table(spark, data_dir, "calls"),
+        read_table(spark, data_dir, "ingest_log"),
+        read_table(spark, data_dir, "registry_history"),
+    )
+
+
 def export_tyt_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the contact list for TYT radios."""
     records = contact_files.read_tyt_csv(_exported(spark, data_dir, "tyt_csv"))

@@ -9,16 +9,18 @@ chart. Looking up just those places gives the same result as scoring every talkg
 radio, with work in proportion to the input.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import is_known
 from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.operators.activity.radios import favourite
-from radiolog.plans.joins import Salts, salted_join
+from radiolog.plans.joins import salted_join
 from radiolog.plans.numbering import numbered
 from radiolog.plans.scratch import checkpointed
 
+ENTRIES_PER_BLOCK = 128
+
 
 def recommend_talkgroups(calls: DataFrame, places: int = 5) -> DataFrame:
     """For each known radio, up to `places` talkgroups that it has not used, best first."""
@@ -34,8 +36,7 @@ def recommend_talkgroups(calls: DataFrame, places: int = 5) -> DataFrame:
 
     best_first = Window.partitionBy("radio_id").orderBy("entry")
     return (
-        Salts.measure(lookups, "entry")
-        .join(lookups, charts, "entry", spread_by="radio_id")
+        salted_join(lookups, charts, "entry", spread_by="radio_id")
         .groupBy("radio_id", "talkgroup")
         .agg(F.min("entry").alias("entry"))
         .join(used, ["radio_id", "talkgroup"], "left_anti")
@@ -55,15 +56,21 @@ def _charts(used: DataFrame, radios: DataFrame) -> DataFrame:
 
 
 def _entries_to_look_up(radios: DataFrame, charts: DataFrame) -> DataFrame:
-    extent = F.min("entry").alias("first"), F.count("*").alias("length")
-    network_first, network_length = charts.where(F.isnull("site")).agg(*extent).first()
-
-    def top(first: Column, length: Column) -> Column:
-        return F.sequence(first, first + F.least(length, F.col("depth")) - 1)
+    """Per radio, the first `depth` entries of its site's chart and, if need be, of the network's."""
+    extents = charts.groupBy("site").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    first, last, depth = F.col("first"), F.col("last"), F.col("depth")
+    local = salted_join(radios, extents, "site", spread_by="radio_id")
+    _, network_first, network_last = extents.where(F.isnull("site")).first() or (None, 0, 0)
+    network = local.where(last - first + 1 < depth).withColumns(
+        {"first": F.lit(network_first), "last": F.lit(network_last)}
+    )
 
-    local = top(F.col("first"), F.col("length"))
-    network = top(F.lit(network_first or 0), F.lit(network_length))
-    entries = F.when(F.col("length") < F.col("depth"), F.concat(local, network)).otherwise(local)
-    return salted_join(radios, charts.groupBy("site").agg(*extent), "site", "radio_id").select(
-        "radio_id", F.explode(entries).alias("entry")
+    # A gateway has used nearly every talkgroup, so long ranges are shared out in blocks.
+    return (
+        local.unionByName(network)
+        .withColumn("last", F.least(last, first + depth - 1))
+        .withColumn("first", F.explode(F.sequence(first, last, F.lit(ENTRIES_PER_BLOCK))))
+        .repartition("radio_id", "first")
+        .withColumn("last", F.least(last, first + ENTRIES_PER_BLOCK - 1))
+        .select("radio_id", F.explode(F.sequence(first, last)).alias("entry"))
     )

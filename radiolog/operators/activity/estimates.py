@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from radiolog.functions.calls import is_known, reading
 from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.functions.times import date_of_day, day_number
-from radiolog.plans.joins import salted_join
+from radiolog.plans.joins import many_to_many_join, salted_join
 from radiolog.plans.ordered import OrderedGroups
 from radiolog.plans.scratch import checkpointed
 
@@ -134,16 +134,18 @@ def overlap_candidates(members: DataFrame, threshold: float, min_audience: int)
     # Audiences of sizes a and b need this share of a + b in common, all from their first common
     # radio onwards.
     needed_share = lowest / (1 + lowest)
-    smaller = fronts.where(F.col("left") >= 2 * needed_share * F.col("size")).alias("a")
-    larger = fronts.alias("b")
-    is_in_order = F.struct("a.size", "a.talkgroup") < F.struct("b.size", "b.talkgroup")
-    has_room = F.least("a.left", "b.left") >= needed_share * (F.col("a.size") + F.col("b.size"))
+    smaller = fronts.where(F.col("left") >= 2 * needed_share * F.col("size"))
+    meetings = many_to_many_join(
+        smaller.toDF("radio_id", "a", "size_a", "left_a"),
+        fronts.toDF("radio_id", "b", "size_b", "left_b"),
+        "radio_id",
+        left_spread_by="a",
+        right_spread_by="b",
+    )
+    is_in_order = F.struct("size_a", "a") < F.struct("size_b", "b")
+    has_room = F.least("left_a", "left_b") >= needed_share * (F.col("size_a") + F.col("size_b"))
     return (
-        smaller.join(larger, "radio_id")
-        .where(is_in_order & has_room)
-        .select(
-            F.least("a.talkgroup", "b.talkgroup").alias("talkgroup_a"),
-            F.greatest("a.talkgroup", "b.talkgroup").alias("talkgroup_b"),
-        )
+        meetings.where(is_in_order & has_room)
+        .select(F.least("a", "b").alias("talkgroup_a"), F.greatest("a", "b").alias("talkgroup_b"))
         .distinct()
     )

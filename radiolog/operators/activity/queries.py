@@ -30,6 +30,11 @@ def recurring_nets(spark: SparkSession, data_dir: str) -> DataFrame:
     return talkgroups.recurring_nets(read_table(spark, data_dir, "calls"))
 
 
+def talkgroup_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Talkgroups that seem to be another spelling of a busier one."""
+    return talkgroups.alias_candidates(read_table(spark, data_dir, "calls"))
+
+
 def radio_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each radio's habits."""
     return radios.profiles(read_table(spark, data_dir, "calls"))

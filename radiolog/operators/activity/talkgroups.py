@@ -123,7 +123,7 @@ def recurring_nets(calls: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
         .select(*slot, "hour", "n_meetings")
     )
     members = (
-        attendance.join(meetings, ["talkgroup", "hour"])
+        salted_join(attendance, meetings, ["talkgroup", "hour"], spread_by="radio_id")
         .groupBy(*slot, "n_meetings", "radio_id")
         .agg(F.sum("n_calls").alias("n_calls"))
     )
@@ -132,3 +132,30 @@ def recurring_nets(calls: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
         F.count("*").alias("n_radios"),
         F.max_by("radio_id", F.struct("n_calls", -F.col("radio_id"))).alias("lead_radio_id"),
     )
+
+
+def alias_candidates(calls: DataFrame) -> DataFrame:
+    """Talkgroups that look like another spelling of a busier one, to help maintain the aliases.
+
+    Names look alike if they differ only in case, in spaces and punctuation, or in a final time slot
+    number of 1 or 2. Each is paired with the busiest of its kind, ties going to the first name.
+    """
+    stem = F.regexp_replace(F.lower("talkgroup"), r" [12] *\z|[ \p{P}]", "")
+    names = checkpointed(
+        with_talkgroup(calls)
+        .groupBy("talkgroup")
+        .agg(F.count("*").alias("n_calls"))
+        .withColumn("stem", stem)
+        .where(F.col("stem") != "")
+    )
+    busiest = F.min_by(F.struct("talkgroup", "n_calls"), F.struct(-F.col("n_calls"), "talkgroup"))
+    return (
+        salted_join(names, names.groupBy("stem").agg(busiest.alias("main")), "stem", "talkgroup")
+        .where(F.col("talkgroup") != F.col("main.talkgroup"))
+        .select(
+            "talkgroup",
+            "n_calls",
+            F.col("main.talkgroup").alias("main_talkgroup"),
+            F.col("main.n_calls").alias("main_calls"),
+        )
+    )

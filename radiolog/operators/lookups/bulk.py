@@ -7,26 +7,34 @@ from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.functions.times import MINUTE
 from radiolog.operators.lookups.call_log import DEFAULT_LIMIT, newest_first
 from radiolog.operators.lookups.users import directory
-from radiolog.plans.joins import BROADCAST_ROWS, Salts
+from radiolog.plans.joins import BROADCAST_ROWS, Salts, many_to_many_join
 from radiolog.plans.ordered import OrderedGroups
 from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import CONTACT_DETAILS
 
 DEFAULT_SINCE_MINUTES = 2 * 24 * 60
+ANSWER_COLUMNS = ["request_id", "radio_id", *CONTACT_DETAILS]
 
 
 def users_by_id(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The current details of the id in each request, if it is registered."""
     asked = _on_route(requests, "user_by_id").select("request_id", "radio_id").dropna()
-    return _answer_from_directory(asked, history, "radio_id")
+    salts = Salts.measure(asked, "radio_id")
+    answers = salts.join(asked.distinct(), directory(history), "radio_id", spread_by="request_id")
+    return answers.select(ANSWER_COLUMNS)
 
 
 def users_by_callsign(requests: DataFrame, history: DataFrame) -> DataFrame:
-    asked = (
+    """The ids that hold the upper-cased callsign of each request now, with their details."""
+    asked = checkpointed(
         _on_route(requests, "user_by_callsign")
         .where(F.col("callsign") != "")
         .select("request_id", F.upper("callsign").alias("callsign"))
+        .distinct()
     )
-    return _answer_from_directory(asked, history, "callsign")
+    holders = checkpointed(directory(history).where(F.col("callsign") != ""))
+    answers = many_to_many_join(asked, holders, "callsign", "request_id", "radio_id")
+    return answers.select(ANSWER_COLUMNS)
 
 
 def calls_by_id(
@@ -61,19 +69,19 @@ def window_counts(requests: DataFrame, calls: DataFrame) -> DataFrame:
         F.timestamp_micros(F.lit(latest).cast("long")),
     )
     # Every call counts in two scopes: the whole network (null) and its own talkgroup.
-    events = with_talkgroup(calls.where(in_reach)).select(
-        F.explode(F.array(F.lit(None), F.lower("talkgroup"))).alias("scope"),
-        F.unix_micros("call_time").alias("at"),
-        F.lit(False).alias("is_edge"),
-        F.col("call_id").alias("id"),
-        F.lit(1).alias("one"),
-        "call_time",
+    instants = checkpointed(
+        with_talkgroup(calls.where(in_reach))
+        .select(F.explode(F.array(F.lit(None), F.lower("talkgroup"))).alias("scope"), "call_time")
+        .groupBy("scope", "call_time")
+        .count()
     )
-    timeline = events.unionByName(edges, allowMissingColumns=True)
+    timeline = instants.withColumns(
+        {"at": F.unix_micros("call_time"), "is_edge": F.lit(False)}
+    ).unionByName(edges, allowMissingColumns=True)
     n_calls = F.sum(F.col("sign") * F.col("calls_so_far"))
     return (
         OrderedGroups(timeline, ["scope"], ["at", "is_edge", "id"])
-        .with_running(sums={"calls_so_far": "one"}, maxima={"last_so_far": "call_time"})
+        .with_running(sums={"calls_so_far": "count"}, maxima={"last_so_far": "call_time"})
         .where("is_edge")
         .groupBy(F.col("id").alias("request_id"))
         .agg(n_calls.alias("n_calls"), F.when(n_calls > 0, F.max("last_so_far")).alias("last_heard"))
@@ -107,11 +115,5 @@ def _window_edges(requests: DataFrame) -> DataFrame:
     )
 
 
-def _answer_from_directory(asked: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    salts = Salts.measure(asked, key)
-    answers = salts.join(asked.distinct(), directory(history), key, spread_by="request_id")
-    return answers.select("request_id", "radio_id", *CONTACT_DETAILS)
-
-
 def _on_route(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))

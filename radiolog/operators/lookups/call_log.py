@@ -5,7 +5,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.look_back import LookBack, cutoff
@@ -13,7 +13,7 @@ from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.functions.times import instant, utc_date
 from radiolog.operators.registry.history import current_users
 from radiolog.plans.joins import BROADCAST_ROWS
-from radiolog.plans.scratch import checkpointed
+from radiolog.plans.numbering import numbered
 
 DEFAULT_LOOK_BACK = "2 day"
 DEFAULT_LIMIT = 100
@@ -79,13 +79,8 @@ def latest_calls(calls: DataFrame, history: DataFrame, limit: int = DEFAULT_LIMI
     """The network's newest calls, numbered, with each caller's current callsign and name."""
     if not 0 <= limit <= BROADCAST_ROWS:
         raise ValueError(f"limit must lie between 0 and {BROADCAST_ROWS}")
-    newest = checkpointed(
-        with_talkgroup(calls.orderBy(*newest_first()).limit(limit)).select(
-            F.row_number().over(Window.orderBy(*newest_first())).alias("call_no"),
-            "call_id",
-            *LOG_COLUMNS,
-        )
-    )
+    newest = numbered(calls.orderBy(*newest_first()).limit(limit), newest_first(), "call_no")
+    newest = with_talkgroup(newest).select(F.col("call_no").cast("int"), "call_id", *LOG_COLUMNS)
     their_versions = history.join(F.broadcast(newest.select("radio_id")), "radio_id", "left_semi")
     return (
         newest.join(current_users(their_versions), "radio_id", "left")

@@ -12,7 +12,6 @@ from radiolog.plans.ordered import OrderedGroups
 from radiolog.schemas import OPTIONAL_DETAILS, REGISTRY_HISTORY, USER_CONTENT, USER_DETAILS
 
 VERSION_ORDER = ["updated_ts", "version_id"]
-BEFORE_ALL_TIME = -(2**63)
 
 
 def current_users(history: DataFrame) -> DataFrame:
@@ -82,41 +81,34 @@ def with_user_at_call_time(calls: DataFrame, history: DataFrame) -> DataFrame:
     """Each call with the version that its radio had at the time, and the radio's callsign today.
 
     Calls and versions are merged into one timeline per radio, along which the newest version so far
-    is carried. No call is ever paired with all the versions of its radio.
+    is carried, so no call is paired with all the versions of its radio. A preamble runs through the
+    versions once beforehand, and leaves today's callsign to be carried likewise.
     """
 
-    def events(rows: DataFrame, at: Column, turn: int, *values: Column) -> DataFrame:
-        return rows.select("radio_id", at.alias("at"), F.lit(turn).alias("turn"), *values)
+    def events(rows: DataFrame, at: str, row_id: str, is_preamble: bool, **values) -> DataFrame:
+        return rows.select(
+            "radio_id",
+            F.lit(0 if is_preamble else 1).alias("phase"),
+            F.col(at).alias("at"),
+            F.lit(rows is calls).alias("is_call"),
+            F.col(row_id).alias("id"),
+            *(value.alias(name) for name, value in values.items()),
+        )
 
-    version = F.struct(*VERSION_ORDER, "callsign", "name", "city").alias("new_version")
-    call_events = events(calls, F.unix_micros("call_time"), 2, F.col("call_id").alias("id"))
-    version_events = events(
-        history, F.unix_micros("updated_ts"), 1, F.col("version_id").alias("id"), version
-    )
-    opening_events = events(
-        history,
-        F.lit(BEFORE_ALL_TIME),
-        0,
-        F.col("version_id").alias("id"),
-        F.struct(*VERSION_ORDER, "callsign").alias("any_version"),
-    )
-    timeline = call_events.unionByName(version_events, allowMissingColumns=True).unionByName(
-        opening_events, allowMissingColumns=True
+    version = F.struct("version_id", "callsign", "name", "city")
+    preamble = events(history, *VERSION_ORDER, is_preamble=True, current_callsign=F.col("callsign"))
+    versions = events(history, *VERSION_ORDER, is_preamble=False, version=version)
+    timeline = (
+        events(calls, "call_time", "call_id", is_preamble=False)
+        .unionByName(versions, allowMissingColumns=True)
+        .unionByName(preamble, allowMissingColumns=True)
     )
     return (
-        OrderedGroups(timeline, ["radio_id"], ["at", "turn", "id"])
-        .with_running(maxima={"then": "new_version", "today": "any_version"})
-        .where(F.col("turn") == 2)
-        .select(
-            F.col("id").alias("call_id"),
-            F.timestamp_micros("at").alias("call_time"),
-            "radio_id",
-            "then.version_id",
-            "then.callsign",
-            "then.name",
-            "then.city",
-            F.col("today.callsign").alias("current_callsign"),
-        )
+        OrderedGroups(timeline, ["radio_id"], ["phase", "at", "is_call", "id"])
+        .filled_forward("version", "current_callsign")
+        .where("is_call")
+        .withColumnsRenamed({"id": "call_id", "at": "call_time"})
+        .select("call_id", "call_time", "radio_id", "version.*", "current_callsign")
     )
 
 

@@ -3,6 +3,7 @@
 A snapshot is as large as the registry, so nothing here groups or joins rows by snapshot alone.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from radiolog.operators.registry import pages
 from radiolog.operators.registry.history import current_users, without_content
 from radiolog.plans.numbering import numbered
-from radiolog.plans.projections import array_literal
+from radiolog.plans.projections import array_literal, literal_rows
 from radiolog.plans.scratch import staged
-from radiolog.schemas import LONG, REGISTRY_HISTORY, USER_CONTENT, USER_DETAILS
+from radiolog.schemas import LONG, REGISTRY_HISTORY, REGISTRY_REPORTS, USER_CONTENT, USER_DETAILS
 
 LISTING_ORDER = ["snapshot_ts", "page_id", "pos"]
 
@@ -28,7 +29,7 @@ class Snapshots:
 
     @classmethod
     def parse(cls, registry_pages: DataFrame) -> "Snapshots":
-        """Parse the JSON once and judge each snapshot: a single finding refuses all of it."""
+        """Parse the JSON once and check each snapshot: a single finding refuses all of it."""
         entries = staged(pages.page_entries(registry_pages))
         verdicts = sorted(
             entries.groupBy(F.unix_micros("snapshot_ts")).agg(F.count("reason")).collect()
@@ -80,26 +81,24 @@ def new_versions(snapshots: Snapshots, history: DataFrame) -> DataFrame:
 
 def load_report(snapshots: Snapshots, history: DataFrame, added: DataFrame) -> DataFrame:
     """One row per snapshot on what `added`, its `new_versions`, does to `history`."""
-    verdicts = snapshots.entries.groupBy("snapshot_ts").agg(
-        (F.count("reason") == 0).alias("loaded"), F.count_if(pages.is_user()).alias("n_users")
-    )
-    added = added.select("radio_id", F.col("updated_ts").alias("snapshot_ts"))
-    versions = added.groupBy("snapshot_ts").agg(F.count("*").alias("n_new_versions"))
+
+    def count_by(time: str, rows: DataFrame) -> Counter[int]:
+        return Counter(dict(rows.groupBy(F.unix_micros(time)).count().collect()))
+
     newcomers = (
         added.groupBy("radio_id")
-        .agg(F.min("snapshot_ts").alias("snapshot_ts"))
+        .agg(F.min("updated_ts").alias("updated_ts"))
         .join(history.select("radio_id").distinct(), "radio_id", "left_anti")
-        .groupBy("snapshot_ts")
-        .agg(F.count("*").alias("n_new_ids"))
-    )
-    # This window sees one row per snapshot.
-    added_so_far = F.sum("n_new_versions").over(Window.orderBy("snapshot_ts"))
-    return (
-        verdicts.join(versions, "snapshot_ts", "left")
-        .join(newcomers, "snapshot_ts", "left")
-        .fillna(0, ["n_new_versions", "n_new_ids"])
-        .withColumn("n_history_rows", added_so_far + history.count())
     )
+    users = count_by("snapshot_ts", pages.listed_users(snapshots.entries))
+    versions, ids = count_by("updated_ts", added), count_by("updated_ts", newcomers)
+
+    report, size = [], history.count()
+    for time in sorted(snapshots.accepted_times + snapshots.refused_times):
+        size += versions[time]
+        is_loaded = time in snapshots.accepted_times
+        report.append((time, is_loaded, users[time], versions[time], ids[time], size))
+    return literal_rows(history.sparkSession, report, REGISTRY_REPORTS)
 
 
 def differences(snapshots: Snapshots) -> DataFrame:

@@ -1,6 +1,9 @@
 -- uses: accepted_users, accepted_snapshots
 WITH listings AS (
-    SELECT snapshot_ts AS listed_at, radio_id, [callsign, name, surname, city, state, country, remarks] AS details
+    SELECT
+        snapshot_ts AS listed_at,
+        radio_id,
+        [callsign, name, surname, city, state, country, remarks] AS details
     FROM accepted_users
     WHERE is_last
 ),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.operators.replies.graph import neighbours
-from radiolog.plans.joins import Salts
+from radiolog.plans.joins import repeated_join, salted_join
 from radiolog.plans.scratch import checkpointed
 
 DAMPING = 0.85
@@ -25,31 +25,24 @@ def page_rank(graph: DataFrame, iterations: int = ITERATIONS, damping: float = D
     got = edges.groupBy("to_radio_id").agg(F.sum("n_replies")).toDF("radio_id", "replies_received")
     radios = checkpointed(sent.join(got, "radio_id", "full"))
     n_radios = max(radios.count(), 1)
-
-    # The edges are partitioned for the join once, so that each iteration moves only scores.
-    salts = Salts.measure(edges, "radio_id")
-    join_key = ["radio_id", "_salt"]
-    shares = (
-        salts.scatter(edges, "radio_id", spread_by="to_radio_id")
-        .repartition(*join_key)
-        .join(salts.replicate(radios, "radio_id").hint("merge"), join_key)
-        .select(*join_key, "to_radio_id", (F.col("n_replies") / F.col("replies_sent")).alias("share"))
-        .persist()
+    shares = checkpointed(
+        salted_join(edges, radios, "radio_id", spread_by="to_radio_id").select(
+            "radio_id", "to_radio_id", (F.col("n_replies") / F.col("replies_sent")).alias("share")
+        )
     )
+
     base = 1 / n_radios
     received = radios.select("radio_id", F.lit(0.0).alias("received"))
-    try:
+    with repeated_join(shares, "radio_id", spread_by="to_radio_id") as edges_from:
         for _ in range(iterations):
             # `base` stays out of the join, whose generated code is then compiled only once.
             inflow = F.sum(F.col("share") * F.zeroifnull("received")) + base * F.sum("share")
             received = checkpointed(
-                shares.join(salts.replicate(received, "radio_id"), join_key, "left")
+                edges_from(received, "left")
                 .groupBy(F.col("to_radio_id").alias("radio_id"))
                 .agg((damping * inflow).alias("received"))
             )
             base = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / n_radios
-    finally:
-        shares.unpersist()
     return radios.join(received, "radio_id", "left").select(
         "radio_id",
         (base + F.zeroifnull("received")).alias("score"),
@@ -60,21 +53,20 @@ def page_rank(graph: DataFrame, iterations: int = ITERATIONS, damping: float = D
 def regulars(graph: DataFrame, min_partners: int = REGULAR_PARTNERS) -> DataFrame:
     """The largest set of radios in which each has `min_partners` partners. Partners reply both ways.
 
-    Radios with too few partners are dropped together with their edges until none is left to drop.
+    Radios with too few partners among the remaining ones are dropped until none is left to drop. One
+    that was dropped has too few for good, so the edges themselves never need to change.
     """
 
-    def partner_counts(edges: DataFrame, name: str) -> DataFrame:
-        return edges.groupBy("radio_id").agg(F.count("*").alias(name))
+    def with_enough(edges: DataFrame) -> DataFrame:
+        return checkpointed(edges.groupBy("radio_id").count().where(F.col("count") >= min_partners))
 
     partners = checkpointed(neighbours(graph).where("are_mutual").select("radio_id", "neighbour"))
-    salts = Salts.measure(partners, "radio_id")
-    core, size, size_before = partners, partners.count(), None
-    while size != size_before:
-        weak = partner_counts(core, "n").where(F.col("n") < min_partners).select("radio_id")
-        core = salts.join(core, weak, "radio_id", spread_by="neighbour", how="left_anti")
-        core = salts.join(core, weak.toDF("neighbour"), "neighbour", "radio_id", how="left_anti")
-        core = checkpointed(core)
-        size, size_before = core.count(), size
-    return partner_counts(partners, "n_partners").join(
-        partner_counts(core, "n_core_partners"), "radio_id"
+    candidates = core = with_enough(partners)
+    size, size_before = core.count(), None
+    with repeated_join(partners, "neighbour", spread_by="radio_id") as edges_to:
+        while size != size_before:
+            core = with_enough(edges_to(core.select(F.col("radio_id").alias("neighbour"))))
+            size, size_before = core.count(), size
+    return candidates.toDF("radio_id", "n_partners").join(
+        core.toDF("radio_id", "n_core_partners"), "radio_id"
     )

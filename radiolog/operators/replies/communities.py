@@ -5,11 +5,13 @@ Each radio starts alone and keeps moving to the neighbouring community that rais
 propagation would not do: a gateway that talks to everyone would draw the network into one group.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.operators.replies.graph import neighbours
-from radiolog.plans.joins import Salts, salted_join
+from radiolog.plans.joins import repeated_join, salted_join
 from radiolog.plans.scratch import checkpointed, staged
 
 MAX_SWEEPS = 30
@@ -22,18 +24,18 @@ MOVING_PERCENT = 70
 def communities(graph: DataFrame) -> DataFrame:
     """Each radio of the reply graph with its community, which is named after its smallest id."""
     edges = checkpointed(neighbours(graph).drop("are_mutual"))
-    salts = Salts.measure(edges, "radio_id")
-    strengths = staged(edges.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
-    edges = staged(salts.join(edges, strengths, "radio_id", spread_by="neighbour"))
+    strengths = checkpointed(edges.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
+    edges = checkpointed(salted_join(edges, strengths, "radio_id", spread_by="neighbour"))
     total = strengths.agg(F.sum("strength")).first()[0] or 1
 
     members = strengths.withColumn("community", F.col("radio_id"))
     modularities = []
-    for sweep_no in range(MAX_SWEEPS):
-        members = staged(_moves(_options(edges, members, salts), total, sweep_no))
-        modularities.append(_modularity_before(members, total))
-        if len(modularities) > 2 and modularities[-1] - modularities[-3] < MIN_GAIN:
-            break
+    with repeated_join(edges, "neighbour", spread_by="radio_id") as edges_to:
+        for sweep_no in range(MAX_SWEEPS):
+            members = staged(_moves(_options(members, edges_to), total, sweep_no))
+            modularities.append(_modularity_before(members, total))
+            if len(modularities) > 2 and modularities[-1] - modularities[-3] < MIN_GAIN:
+                break
 
     names = members.groupBy("community").agg(
         F.min("radio_id").alias("community_id"), F.count("*").alias("community_size")
@@ -43,18 +45,17 @@ def communities(graph: DataFrame) -> DataFrame:
     )
 
 
-def _options(edges: DataFrame, members: DataFrame, salts: Salts) -> DataFrame:
+def _options(members: DataFrame, edges_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per radio, its own and each neighbouring community: the `weight` into it and its `volume`."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     members = salted_join(
         members.select("radio_id", "strength", "community"), volumes, "community", "radio_id"
     )
     homes = members.drop("strength").withColumnRenamed("radio_id", "neighbour")
-    nearby = salts.join(edges, homes, "neighbour", spread_by="radio_id").drop("neighbour")
+    nearby = edges_to(homes).drop("neighbour").withColumn("is_own", F.lit(False))
     own = members.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
     return (
-        nearby.withColumn("is_own", F.lit(False))
-        .unionByName(own)
+        nearby.unionByName(own)
         .groupBy("radio_id", "strength", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )

@@ -5,14 +5,17 @@ shuffle. The usual lookup here, against something just aggregated by the same ke
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.times import utc_date
+from radiolog.plans.projections import array_literal
 from radiolog.plans.scratch import checkpointed
+from radiolog.schemas import INT, LONG
 from radiolog.session import shuffle_partitions
 
 # The most rows of fixed, narrow width (ids, times) that are broadcast: some tens of megabytes.
@@ -21,49 +24,58 @@ BROADCAST_ROWS = 1_000_000
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_PER_PIECE = 20
 PIECES_PER_PARTITION = 4
+MIN_ROWS_PER_TASK = 10_000
+
+Key = str | Sequence[str]
 
 
 @dataclass(frozen=True)
 class Salts:
-    """Into how many pieces each frequent value of a join key is split. Others stay whole."""
+    """Into how many pieces each frequent join key, known by its hash, is split. Others stay whole."""
 
-    pieces: dict[object, int]
+    pieces: dict[int, int]
+    column: str = "_salt"
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> "Salts":
+    def measure(cls, rows: DataFrame, key: Key, column: str = "_salt") -> "Salts":
         """Find the values of `key` that would fill a noticeable part of a shuffle partition."""
         n_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sample = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=0)
+        sample = rows.select(*_columns(key)).sample(SAMPLE_FRACTION, seed=0)
         # At most n_pieces values can each exceed 1 / n_pieces of the total, which comes as null.
-        counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(n_pieces + 1))
-        piece_size = max(counts.pop(None, 0) / n_pieces, MIN_SAMPLED_PER_PIECE)
-        return cls({value: math.ceil(n / piece_size) for value, n in counts.items() if n > piece_size})
+        counted = sample.select(_hash_of(key).alias("hash")).rollup("hash").count()
+        counts = dict(counted.orderBy(F.desc("count")).take(n_pieces + 1))
+        size = max(counts.pop(None, 0) / n_pieces, MIN_SAMPLED_PER_PIECE)
+        return cls({value: math.ceil(n / size) for value, n in counts.items() if n > size}, column)
 
-    def scatter(self, many: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-        """Add `_salt`: the piece of its key that each row falls into."""
-        return many.withColumn("_salt", F.pmod(F.hash(spread_by), self._n_pieces(key)))
+    def scatter(self, many: DataFrame, key: Key, spread_by: Column | str) -> DataFrame:
+        """Add the salt: the piece of its key that each row falls into."""
+        return many.withColumn(self.column, F.pmod(F.hash(spread_by), self._n_pieces(key)))
 
-    def replicate(self, one: DataFrame, key: str) -> DataFrame:
-        """Add `_salt`, with a copy of each row for every piece of its key."""
-        return one.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_pieces(key) - 1)))
+    def replicate(self, one: DataFrame, key: Key) -> DataFrame:
+        """Add the salt, with a copy of each row for every piece of its key."""
+        return one.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._n_pieces(key) - 1)))
 
     def join(
-        self, many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+        self, many: DataFrame, one: DataFrame, key: Key, spread_by: Column | str, how: str = "inner"
     ) -> DataFrame:
+        _require_same_types(many, one, key)
         if not self.pieces:
-            return many.join(one, key, how)
+            return many.join(one, _columns(key), how)
         scattered, replicated = self.scatter(many, key, spread_by), self.replicate(one, key)
-        return scattered.join(replicated, [key, "_salt"], how).drop("_salt")
+        return scattered.join(replicated, [*_columns(key), self.column], how).drop(self.column)
 
-    def _n_pieces(self, key: str) -> Column:
+    def _n_pieces(self, key: Key) -> Column:
         if not self.pieces:
             return F.lit(1)
-        table = F.create_map(*(F.lit(item) for pair in self.pieces.items() for item in pair))
-        return F.when(F.col(key).isin(*self.pieces), table[F.col(key)]).otherwise(1)
+        hashed = _hash_of(key)
+        table = F.map_from_arrays(
+            array_literal(list(self.pieces), LONG), array_literal(list(self.pieces.values()), INT)
+        )
+        return F.when(hashed.isin(*self.pieces), table[hashed]).otherwise(1)
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    many: DataFrame, one: DataFrame, key: Key, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of a skewed table to one with few rows per key.
 
@@ -73,6 +85,44 @@ def salted_join(
     return Salts.measure(many, key).join(many, one, key, spread_by, how)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: Key, left_spread_by: str, right_spread_by: str
+) -> DataFrame:
+    """An inner join in which a key may be frequent on either side, or on both.
+
+    Both sides are sampled first, so they should be plain scans or checkpoints.
+    """
+    _require_same_types(left, right, key)
+    by_left, by_right = Salts.measure(left, key, "_left_salt"), Salts.measure(right, key, "_right_salt")
+    left = by_right.replicate(by_left.scatter(left, key, left_spread_by), key)
+    right = by_left.replicate(by_right.scatter(right, key, right_spread_by), key)
+    salts = [by_left.column, by_right.column]
+    return left.join(right, [*_columns(key), *salts]).drop(*salts)
+
+
+@contextmanager
+def repeated_join(many: DataFrame, key: Key, spread_by: str) -> Iterator[Callable[..., DataFrame]]:
+    """A `salted_join` of `many` to a new table in each turn of a loop: yields `join(one, how)`.
+
+    `many` is shuffled and sorted once and then cached, so that a turn moves only the other side. It
+    should be a checkpoint, from which Spark rebuilds the part of the cache that a lost executor held.
+    """
+    salts = Salts.measure(many, key)
+    salted_key = [*_columns(key), salts.column]
+    n_partitions = min(many.count() // MIN_ROWS_PER_TASK + 1, shuffle_partitions(many.sparkSession))
+    placed = salts.scatter(many, key, spread_by).repartition(n_partitions, *salted_key)
+    placed = placed.sortWithinPartitions(salted_key).persist()
+
+    def join(one: DataFrame, how: str = "inner") -> DataFrame:
+        _require_same_types(many, one, key)
+        return placed.join(salts.replicate(one, key), salted_key, how).drop(salts.column)
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def not_yet_stored(
     rows: DataFrame,
     read_dates: Callable[[list[str]], DataFrame],
@@ -90,3 +140,17 @@ def not_yet_stored(
         # Spares a small batch the shuffle of whole days.
         stored = stored.join(F.broadcast(rows.select(time_column)), time_column, "left_semi")
     return rows.join(stored, list(key), "left_anti").select(rows.columns)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, key: Key) -> None:
+    for name in _columns(key):
+        if left.schema[name].dataType != right.schema[name].dataType:
+            raise TypeError(f"{name} must have one type on both sides, or it would hash differently")
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hash_of(key: Key) -> Column:
+    return F.xxhash64(*_columns(key))

@@ -68,7 +68,7 @@ class OrderedGroups:
 
     def with_rank(self) -> DataFrame:
         """Add `rank`, counted from 1, and `group_size`. Tied rows take their ranks in any order."""
-        parts = self._per_part(self._rows.where("_is_split"), F.count("*").alias("n"))
+        parts = self._per_part(self._rows.where("_is_split"), {"n": F.count("*")})
         carried = parts.withColumns(
             {
                 "before": F.sum("n").over(self._earlier_slices),
@@ -85,26 +85,18 @@ class OrderedGroups:
             (F.col("group_size") + F.zeroifnull("_carried.elsewhere")).alias("group_size"),
         )
 
-    def with_running(
-        self, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
-    ) -> DataFrame:
+    def with_running(self, sums: Mapping[str, str], maxima: Mapping[str, str]) -> DataFrame:
         """Add running sums and maxima up to and including each row, as {new name: column}.
 
         Rows may tie in the order if they contribute nothing.
         """
-        sums, maxima = sums or {}, maxima or {}
         sources = {**sums, **maxima}
         reducers = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-        contributing = self._rows.where("_is_split").dropna("all", subset=list(sources.values()))
-        carried = self._per_part(
-            contributing.unionByName(self._continued_parts(), allowMissingColumns=True),
-            *(reduce(sources[name]).alias(name) for name, reduce in reducers.items()),
-        ).withColumns(
+        totals = {name: reduce(sources[name]) for name, reduce in reducers.items()}
+        carried = self._per_part(self._rows.where("_is_split"), totals).withColumns(
             {name: reduce(name).over(self._earlier_slices) for name, reduce in reducers.items()}
         )
-        local = self._rows.withColumns(
-            {name: reduce(sources[name]).over(self._so_far) for name, reduce in reducers.items()}
-        )
+        local = self._rows.withColumns({name: totals[name].over(self._so_far) for name in totals})
         before = F.col("_carried")
         return self._with_carried(local, carried).select(
             *self._columns,
@@ -112,6 +104,26 @@ class OrderedGroups:
             *(F.greatest(name, before[name]).alias(name) for name in maxima),
         )
 
+    def filled_forward(self, *columns: str) -> DataFrame:
+        """Replace each null in `columns` by the group's last value before it, if there is one."""
+        known = self._rows.where("_is_split").dropna("all", subset=columns)
+        position = F.struct(*self._order)
+        last_values = {name: F.max_by(name, F.when(F.isnotnull(name), position)) for name in columns}
+        # A slice without values has no summary of its own, but still needs those before it.
+        parts = self._per_part(known, last_values).unionByName(
+            self._continued_parts(), allowMissingColumns=True
+        )
+        latest = {name: F.last(name, ignorenulls=True) for name in columns}
+        carried = self._per_part(parts, latest).withColumns(
+            {name: latest[name].over(self._earlier_slices) for name in columns}
+        )
+        local = self._rows.withColumns({name: latest[name].over(self._so_far) for name in columns})
+        return (
+            self._with_carried(local, carried)
+            .withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in columns})
+            .select(self._columns)
+        )
+
     def with_sessions(self, end: str, gap: int) -> DataFrame:
         """Group rows into sessions. Each row lasts from its first order column to `end`.
 
@@ -134,7 +146,7 @@ class OrderedGroups:
         stays_opener = opens(F.col("opener")[start], F.col("reach"))
         split = self._rows.where("_is_split").withColumn("reach", F.max(end).over(earlier_rows))
         carried = (
-            self._per_part(split, F.max(end).alias("end"), F.max(opener).alias("opener"))
+            self._per_part(split, {"end": F.max(end), "opener": F.max(opener)})
             .withColumn("reach", F.max("end").over(self._earlier_slices))
             .withColumn(
                 "opener", F.max(F.when(stays_opener, F.col("opener"))).over(self._earlier_slices)
@@ -159,8 +171,10 @@ class OrderedGroups:
             )
         )
 
-    def _per_part(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        return rows.groupBy("_slice", *self._keys).agg(*aggregates)
+    def _per_part(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Aggregate each part: the rows of one group in one slice."""
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return rows.groupBy("_slice", *self._keys).agg(*named)
 
     def _with_carried(self, local: DataFrame, carried: DataFrame) -> DataFrame:
         """Attach each part's summary as `_carried`. There are at most 2 * MAX_SLICES of them."""

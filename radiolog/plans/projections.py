@@ -5,7 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+from radiolog.schemas import LONG, TIME
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -27,6 +29,19 @@ def array_literal(values: list, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A few constant rows as a table, without a Python worker. Times are epoch microseconds."""
+    plain = StructType([StructField(f.name, LONG if f.dataType == TIME else f.dataType) for f in schema])
+    values = array_literal([dict(zip(schema.names, row, strict=True)) for row in rows], plain)
+    columns = [F.timestamp_micros(f.name).alias(f.name) if f.dataType == TIME else f.name for f in schema]
+    return spark.range(1, numPartitions=1).select(F.inline(values)).select(*columns)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

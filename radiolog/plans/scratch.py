@@ -4,8 +4,8 @@ They go to the shared folder that the cluster names in `spark.checkpoint.dir`. O
 without that setting falls back to a temporary folder.
 """
 
-import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from radiolog.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETUP = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder that all executors can reach. It goes when the application ends."""
@@ -41,15 +43,22 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> Location:
+    """The application's own folder for checkpoints, which is set up on first use."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(spark))
-    return Location(spark, configured or context.getCheckpointDir())
+    with _SETUP:
+        current = context.getCheckpointDir()
+        if current is None or (configured and not _lies_in(spark, current, configured)):
+            context.setCheckpointDir(configured or _temporary_folder(spark))
+        return Location(spark, context.getCheckpointDir())
+
+
+def _lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    return Location(spark, path).parent.uri == Location(spark, folder).uri
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = Location(spark, f"file:{tempfile.mkdtemp(prefix='radiolog-')}")
     folder.fs.deleteOnExit(folder.path)

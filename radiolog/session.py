@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Loops and long-running streams would otherwise keep every checkpoint they ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default, INT96, has no Parquet statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every Column costs several JVM calls per expression.

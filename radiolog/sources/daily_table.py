@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from radiolog.functions.times import utc_date
-from radiolog.plans.joins import not_yet_stored
+from radiolog.plans.joins import Salts, not_yet_stored
 from radiolog.plans.numbering import numbered
-from radiolog.plans.projections import no_rows
+from radiolog.plans.projections import conformed, no_rows
 from radiolog.plans.scratch import checkpointed
 from radiolog.sources.files import Location
 from radiolog.sources.streams import stream_parquet
@@ -33,6 +33,8 @@ class DailyTable:
     time_column: str
     date_column: str
     id_column: str | None = None
+    # Whether imported rows may share a key. Rows that are added never do.
+    has_repeats: bool = False
 
     def exists(self) -> bool:
         return bool(self.folder.children(_EDITION))
@@ -60,7 +62,9 @@ class DailyTable:
         If the table has ids, the new rows get theirs in `id_order`. The ids are reserved before any
         row is visible, so a run that stops half way leaves a gap and never an id used twice.
         """
-        new = not_yet_stored(rows, self.read, self.key, self.time_column) if self.exists() else rows
+        new = rows
+        if self.exists():
+            new = not_yet_stored(rows, self._keys_on, self.key, self.time_column)
         if self.id_column:
             last_id = self._last_id()
             new = numbered(new, id_order, self.id_column, after=last_id)
@@ -70,17 +74,20 @@ class DailyTable:
         self._append(new)
         return new
 
-    def publish(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Make `rows` the whole table in one step, once all of them have been read back.
+    def publish(
+        self, rows: DataFrame, notes: Mapping[str, str] | None = None, regroup: bool = True
+    ) -> None:
+        """Create or rewrite the table in one step, once as many rows have been read back as it must have.
 
-        `notes` are small texts kept with the rows. Earlier editions stay for those who are reading
-        them, and as a way back.
+        `notes` are small texts kept with the rows. Rows that come grouped by day already need no
+        `regroup`, and so no shuffle. Earlier editions stay for their readers, and as a way back.
         """
         editions = self.folder.children(_EDITION)
         number = int(editions[-1].name.removeprefix(_EDITION)) + 1 if editions else 0
         with self.folder.staging() as staging:
-            draft = self._write(rows, staging)
-            expected = rows.count()
+            draft = self._write(rows, staging, regroup)
+            # Counting the table afresh also reveals rows that another job added in the meantime.
+            expected = (self.read() if editions else rows).count()
             written = rows.sparkSession.read.schema(self.schema).parquet(str(draft)).count()
             if written != expected:
                 raise RuntimeError(f"wrote {written} rows of {expected} for {self.folder}")
@@ -97,22 +104,26 @@ class DailyTable:
         editions = self.folder.children(_EDITION)
         return editions[-1] if editions else self._edition_numbered(0)
 
+    def _keys_on(self, dates: Collection[str]) -> DataFrame:
+        keys = self.read(dates).select(*self.key)
+        return keys.distinct() if self.has_repeats else keys
+
     def _dated_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.date_column, DateType())])
 
     def _edition_numbered(self, number: int) -> Location:
         return self.folder / f"{_EDITION}{number:06d}"
 
-    def _write(self, rows: DataFrame, staging: Location) -> Location:
-        """Write files of even size: a busy day is split over tasks, and quiet days share one."""
+    def _write(self, rows: DataFrame, staging: Location, regroup: bool = True) -> Location:
         draft = staging / "rows"
-        (
-            rows.select(*self.schema.names, utc_date(self.time_column).alias(self.date_column))
-            .hint("rebalance", self.date_column)
-            .sortWithinPartitions(self.date_column, self.time_column)
-            .write.partitionBy(self.date_column)
-            .parquet(str(draft))
-        )
+        dated = conformed(rows, self.schema).withColumn(self.date_column, utc_date(self.time_column))
+        if regroup:
+            # This gives files of even size: a busy day is split over tasks, and quiet days share one.
+            salts = Salts.measure(dated, self.date_column)
+            salted = salts.scatter(dated, self.date_column, self.id_column or F.struct(*self.key))
+            dated = salted.hint("rebalance", self.date_column, salts.column).drop(salts.column)
+        in_order = dated.sortWithinPartitions(self.date_column, self.time_column)
+        in_order.write.partitionBy(self.date_column).parquet(str(draft))
         return draft
 
     def _append(self, rows: DataFrame) -> None:

@@ -43,6 +43,10 @@ class Location:
     def name(self) -> str:
         return self._text.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        return self.fs.makeQualified(self.path).toString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self.fs.makeQualified(self.path).getParent().toString())

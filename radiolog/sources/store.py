@@ -16,16 +16,20 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from radiolog import schemas
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases, talkgroup_of
-from radiolog.plans.projections import no_rows
+from radiolog.plans.projections import conformed, no_rows
 from radiolog.sources.daily_table import DailyTable
 from radiolog.sources.files import Location
 
 _ALIASES = "_aliases.json"
 _LOAD = "load-"
+_PARTS_OF_A_LOAD = {
+    "versions": schemas.REGISTRY_HISTORY,
+    "report": schemas.REGISTRY_REPORTS,
+    "findings": schemas.REGISTRY_FINDINGS,
+}
 
 
 class Store:
@@ -49,6 +53,7 @@ class Store:
             time_column="logged_at",
             date_column="log_date",
             id_column="log_id",
+            has_repeats=True,
         )
         self.quarantine = DailyTable(
             self.root / "quarantine",
@@ -74,10 +79,10 @@ class Store:
         saved = self.calls.note(_ALIASES)
         return DEFAULT_ALIASES if saved is None else tuple(map(tuple, json.loads(saved)))
 
-    def publish_calls(self, calls: DataFrame, aliases: Aliases) -> None:
+    def publish_calls(self, calls: DataFrame, aliases: Aliases, regroup: bool = True) -> None:
         """Make `calls` the call table, with talkgroups derived afresh by `aliases`."""
         named = calls.withColumn("talkgroup", talkgroup_of("dest_group", aliases))
-        self.calls.publish(named, notes={_ALIASES: json.dumps(list(aliases))})
+        self.calls.publish(named, {_ALIASES: json.dumps(list(aliases))}, regroup)
 
 
 class RegistryLoads:
@@ -90,15 +95,15 @@ class RegistryLoads:
         return bool(self.folder.children(_LOAD))
 
     def history(self) -> DataFrame:
-        return self._read("versions", schemas.REGISTRY_HISTORY)
+        return self._read("versions")
 
     def reports(self) -> DataFrame:
         """One row for each snapshot that was loaded or refused."""
-        return self._read("report", schemas.REGISTRY_REPORTS)
+        return self._read("report")
 
     def findings(self) -> DataFrame:
         """Why snapshots were refused."""
-        return self._read("findings", schemas.REGISTRY_FINDINGS)
+        return self._read("findings")
 
     def publish(self, parts: Mapping[str, DataFrame]) -> None:
         """Add a load, all or nothing, from its "versions", "report" and "findings"."""
@@ -107,11 +112,11 @@ class RegistryLoads:
         with self.folder.staging() as staging:
             draft = staging / "load"
             for name, rows in parts.items():
-                rows.write.parquet(str(draft / name))
+                conformed(rows, _PARTS_OF_A_LOAD[name]).write.parquet(str(draft / name))
             draft.move_to(self.folder / f"{_LOAD}{number:06d}")
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         parts = [load / name for load in self.folder.children(_LOAD)]
         paths = [str(part) for part in parts if part.exists()]
-        spark = self.folder.spark
+        spark, schema = self.folder.spark, _PARTS_OF_A_LOAD[name]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

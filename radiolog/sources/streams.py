@@ -10,7 +10,8 @@ from radiolog.sources.files import Location
 def stream_reader(
     spark: SparkSession, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark would pass over a late file that is dated a week before the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -12,6 +12,7 @@ from radiolog.sources.files import Location
 from radiolog.streaming import runner
 
 FOLD_EVERY = 16
+BATCHES_PER_FOLDER = 1_000
 
 
 class LiveTable(ABC):
@@ -28,7 +29,6 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._batches = self.folder / "batches"
 
     @abstractmethod
     def changes(self, rows: DataFrame) -> DataFrame:
@@ -43,33 +43,39 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The report as of the last complete batch."""
-        stored = [int(folder.name.removeprefix("batch=")) for folder in self._batches.children("batch=")]
-        return self.merge(self._changes_in(0, max(stored, default=-1)))
+        batches = _covering(0, self._last_batch())
+        changes = self._changes_of(batches)
+        return self.merge(changes) if len(batches) > 1 else changes.drop("batch")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        target = self._batches / f"batch={batch}"
+        target = self._folder_of(batch)
         if target.exists():
             # A replayed batch must still be computed, or Spark would not save its state.
             changes.write.format("noop").mode("append").save()
             return
-        first = _first_covered_by(batch)
-        if first < batch or self.merges_each_batch:
-            earlier = self._changes_in(first, batch - 1)
-            changes = self.merge(changes.withColumn("batch", F.lit(batch)).unionByName(earlier))
-        with self._batches.staging() as staging:
+        changes = changes.withColumn("batch", F.lit(batch).cast("long"))
+        absorbed = _covering(_first_covered_by(batch), batch - 1)
+        if absorbed or self.merges_each_batch:
+            merged = self.merge(changes.unionByName(self._changes_of(absorbed)))
+            changes = merged.withColumn("batch", F.lit(batch).cast("long"))
+        with target.parent.staging() as staging:
             changes.write.parquet(str(staging / "rows"))
             (staging / "rows").move_to(target)
 
-    def _changes_in(self, first: int, last: int) -> DataFrame:
-        none = self.changes(no_rows(self.spark, self.input_schema)).withColumn("batch", F.lit(0))
-        paths = []
-        while last >= first:
-            paths.append(str(self._batches / f"batch={last}"))
-            last = _first_covered_by(last) - 1
-        if not paths:
-            return none
-        reader = self.spark.read.schema(none.schema).option("basePath", str(self._batches))
-        return reader.parquet(*paths)
+    def _folder_of(self, batch: int) -> Location:
+        return self.folder / f"batches-{batch // BATCHES_PER_FOLDER:09d}" / f"batch-{batch:012d}"
+
+    def _last_batch(self) -> int:
+        for folder in reversed(self.folder.children("batches-")):
+            if batches := folder.children("batch-"):
+                return int(batches[-1].name.removeprefix("batch-"))
+        return -1
+
+    def _changes_of(self, batches: list[int]) -> DataFrame:
+        schema = self.changes(no_rows(self.spark, self.input_schema)).schema.add("batch", "long")
+        if not batches:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(str, map(self._folder_of, batches)))
 
 
 def latest_per(changes: DataFrame, *key: str) -> DataFrame:
@@ -78,6 +84,15 @@ def latest_per(changes: DataFrame, *key: str) -> DataFrame:
     return changes.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")
 
 
+def _covering(first: int, last: int) -> list[int]:
+    """The fewest stored batches that together hold the changes of batches `first` to `last`."""
+    batches = []
+    while last >= first:
+        batches.append(last)
+        last = _first_covered_by(last) - 1
+    return batches
+
+
 def _first_covered_by(batch: int) -> int:
     span = 1
     while (batch + 1) % (span * FOLD_EVERY) == 0:

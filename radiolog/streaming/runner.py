@@ -1,5 +1,6 @@
 """Starting a stream, either for good or until the landed input is used up."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def start(
@@ -35,7 +37,7 @@ def start(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _unless_configured(rows.sparkSession, STATE_SETTINGS):
+    with _STARTING, _unless_configured(rows.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 

@@ -1,9 +1,11 @@
 import pytest
 
 from radiolog.jobs import maintenance
+from radiolog.jobs.audit import audit_tables
 from radiolog.jobs.feed_ingest import append_calls
+from radiolog.schemas import INGEST_LOG
 from radiolog.sources.files import Location
-from tests.builders import after, call, calls, poll, polls, record, response
+from tests.builders import after, call, calls, frame, history, poll, polls, record, response, version
 from tests.compare import tuples, values
 
 ROWS = [call(1, dest_group="Oregon 1-7"), call(2, after(days=1), dest_group="Net-1-2")]
@@ -53,6 +55,29 @@ def test_a_stopped_realias_changes_nothing(filled, monkeypatch):
     assert maintenance.realias(filled, ALIASES).count() == 1
 
 
+def test_a_rewrite_that_would_lose_new_calls_is_refused(spark, filled):
+    outdated = filled.calls.read()
+    append_calls(polls(spark, poll(response(1, [record()]))), filled)
+    with pytest.raises(RuntimeError, match="wrote 2 rows of 3"):
+        filled.publish_calls(outdated, ALIASES)
+    assert talkgroups(filled) == ["Oregon", "Net-1", "Oregon"]
+
+
+def test_audit_counts_broken_rules(spark):
+    sound = call(1, source_radio="1001")
+    rows = calls(spark, sound, {**sound, "call_id": 2}, call(2, after(days=1), site=None))
+    versions = history(spark, version(1, 1, "Q" * 17), version(2, 1, "Q" * 17, city=""))
+    findings = audit_tables(rows, frame(spark, INGEST_LOG, []), versions).where("n_violations > 0")
+    assert sorted(tuples(findings)) == [
+        ("calls", "call_id is unique", 1),
+        ("calls", "natural key is unique", 1),
+        ("calls", "radio_id is the id in source_radio", 1),
+        ("calls", "site is filled", 1),
+        ("registry_history", "callsign is not too long", 2),
+        ("registry_history", "content is unique", 1),
+    ]
+
+
 def test_compaction_keeps_rows_in_fewer_files(spark, filled):
     append_calls(polls(spark, poll(response(1, [record()]))), filled)
     before = filled.calls.read()

@@ -19,7 +19,7 @@ from radiolog.models.segments import usage_segments
 from radiolog.models.traffic import forecast_week
 from radiolog.sources.tables import read_table
 from tests import builders
-from tests.compare import dicts, to_arrow, tuples, values
+from tests.compare import dicts, to_arrow, tuples
 
 CUTOFF = TWO_WEEKS_EARLIER
 

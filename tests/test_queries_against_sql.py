@@ -1,5 +1,8 @@
 """Each named query must give what its plain SQL gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from radiolog import catalog
@@ -11,25 +14,33 @@ WITH_SQL = sorted(filter(catalog.has_sql, QUERIES))
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    return awkward.write_empty_tables(tmp_path_factory.mktemp("empty"))
+def folders(sample_tables, awkward_tables, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": str(sample_tables / "sf0.01"),
+        "awkward": awkward_tables,
+        "empty": awkward.write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_tables, name):
-    data_dir = str(sample_tables / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run side by side because small queries leave most cores idle."""
+
+    def compare(tables: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], name)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, name)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_tables, name)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
+def test_query_without_sql_is_empty_on_empty_tables(spark, folders, name):
+    assert QUERIES[name](spark, folders["empty"]).collect() == []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from radiolog.plans import ordered
 from radiolog.plans.components import connected_components
 from radiolog.plans.concurrency import concurrently
-from radiolog.plans.joins import Salts, salted_join
+from radiolog.plans.joins import Salts, many_to_many_join, repeated_join, salted_join
 from radiolog.plans.numbering import numbered
 from radiolog.plans.ordered import OrderedGroups
 from radiolog.plans.scratch import CHECKPOINT_SETTING, scratch_folder, staged
@@ -80,6 +80,17 @@ def test_running_values_cross_slices_that_add_nothing(spark, spans):
     assert sorted(tuples(result, "id", "total", "top")) == sorted(expected)
 
 
+def test_filling_forward(spark, spans):
+    expected = []
+    for group in in_order(spans):
+        latest = None
+        for row in group:
+            latest = latest if row["value"] is None else row["value"]
+            expected.append((row["id"], latest))
+    result = grouped(spark, spans).filled_forward("value")
+    assert sorted(tuples(result, "id", "value")) == sorted(expected)
+
+
 @pytest.mark.parametrize("gap", [0, 9])
 def test_sessions(spark, spans, gap):
     expected = []
@@ -125,7 +136,7 @@ def skewed(spark):
 
 def test_only_frequent_keys_are_salted(skewed):
     salts = Salts.measure(skewed, "key")
-    assert list(salts.pieces) == [7]
+    assert list(salts.pieces) == [skewed.where("key = 7").select(F.xxhash64("key")).first()[0]]
     sizes = salts.scatter(skewed, "key", "id").groupBy("key", "_salt").count()
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 20
 
@@ -138,6 +149,28 @@ def test_salted_join_equals_plain_join(spark, skewed, configure, how):
     assert Counter(tuples(salted)) == Counter(tuples(skewed.join(labels, "key", how)))
 
 
+def test_a_key_that_is_frequent_on_both_sides(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    side = spark.range(6_000).withColumn("key", F.greatest("id", F.lit(4_999)))
+    joined = many_to_many_join(side.toDF("a", "key"), side.toDF("b", "key"), "key", "a", "b")
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("a"), F.sum("b")))
+    _, sizes, sums_a, sums_b = zip(*per_task, strict=True)
+    assert sum(sizes) == 5_000**2 + 1_000
+    assert sum(sums_a) == sum(sums_b) == 5_000 * sum(range(5_000)) + sum(range(5_000, 6_000))
+    assert max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_repeated_join_shuffles_only_the_small_side(spark, skewed, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with repeated_join(skewed, "key", spread_by="id") as join:
+        for step in (2, 3):
+            keys = spark.range(1, 5_000, step).toDF("key")
+            assert Counter(tuples(join(keys))) == Counter(tuples(skewed.join(keys, "key")))
+        join(keys).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     shuffled = Random(0).sample(range(1_000, 1_200), 200)
     edges = [
@@ -155,7 +188,7 @@ def test_components_of_chains_stars_and_cycles(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
-    assert str(scratch_folder(spark, "test")).startswith(shared)
+    assert str(scratch_folder(spark, "test")).startswith(f"file:{shared}/")
     table = staged(spark.range(3))
     assert all(shared in file for file in table.inputFiles())
     assert len(dicts(table)) == 3

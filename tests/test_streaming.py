@@ -109,6 +109,7 @@ def test_call_dedup(spark, replay, awkward_tables, tmp_path):
 )
 def test_live_reports(spark, replay, awkward_tables, tmp_path, monkeypatch, kind, table, name):
     monkeypatch.setattr(live_table, "FOLD_EVERY", 2)
+    monkeypatch.setattr(live_table, "BATCHES_PER_FOLDER", 3)
     report = kind(spark, tmp_path / "report")
     assert report.read().isEmpty()
     replay(table, in_any_order, report.start)
