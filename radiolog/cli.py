@@ -2,12 +2,14 @@
 
 import inspect
 import json
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +69,7 @@ def run_import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start a store from existing calls, ingest log and registry history."""
     store = Store(spark, args.store)
     maintenance.import_tables(args.data_dir, store)
-    return maintenance.daily_summary(store)
+    return maintenance.daily_summary(store).orderBy("call_date")
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,7 +88,7 @@ def run_load_registry(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Publish the contact lists and the JSON roster."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     if not args.format:
         print(exports.export_bundle(store, args.to))
     else:
@@ -102,13 +104,15 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 def run_realias(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive the stored talkgroups again from a new list of aliases."""
     aliases = json.loads(args.aliases.read_text(encoding="utf-8"))
-    changed = maintenance.realias(Store(spark, args.store), aliases)
+    if not isinstance(aliases, list) or not all(map(_is_alias, aliases)):
+        raise ValueError(f"{args.aliases} must hold a list of [text, replacement]")
+    changed = maintenance.realias(Store.existing(spark, args.store), aliases)
     return changed.groupBy("old_talkgroup", "new_talkgroup").agg(F.count("*").alias("n_calls"))
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's tables in large files."""
-    maintenance.compact(Store(spark, args.store))
+    maintenance.compact(Store.existing(spark, args.store))
 
 
 def run_follow(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +122,7 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
 
 def show_live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the present state of a report that 'follow' maintains."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     report = _live_report(store, args)
     if isinstance(report, reports.HeardRoster):
         return report.read_with_users(store.registry.history())
@@ -127,13 +131,13 @@ def show_live(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def show_talkgroups(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the talkgroups in recent use."""
-    calls = Store(spark, args.store).calls.read()
+    calls = Store.existing(spark, args.store).calls.read()
     return call_log.talkgroup_activity(calls, **_given(args, "since", "as_of"))
 
 
 def show_calls(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the recent calls of the network or of one talkgroup."""
-    calls, window = Store(spark, args.store).calls.read(), _given(args, "since", "as_of")
+    calls, window = Store.existing(spark, args.store).calls.read(), _given(args, "since", "as_of")
     if args.talkgroup is None:
         return call_log.calls_since(calls, **window)
     return call_log.calls_by_talkgroup(calls, args.talkgroup, **window)
@@ -141,7 +145,7 @@ def show_calls(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def show_calls_by_id(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest calls of a registered radio."""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     return call_log.calls_by_id(
         store.calls.read(), store.registry.history(), args.radio_id, **_given(args, "limit")
     )
@@ -149,7 +153,7 @@ def show_calls_by_id(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def show_user(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up users by radio id or by callsign."""
-    history = Store(spark, args.store).registry.history()
+    history = Store.existing(spark, args.store).registry.history()
     if len(_given(args, "radio_id", "callsign")) != 1:
         raise ValueError("give either --radio-id or --callsign")
     if args.callsign is None:
@@ -159,18 +163,18 @@ def show_user(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def show_roster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show every radio ever heard, most recent first."""
-    return by_recency(exports.stored_roster(Store(spark, args.store)))
+    return by_recency(exports.stored_roster(Store.existing(spark, args.store)))
 
 
 def show_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the full history of the radio ids that were changed lately."""
-    history = Store(spark, args.store).registry.history()
+    history = Store.existing(spark, args.store).registry.history()
     return changed_id_history(history, **_given(args, "since", "as_of"))
 
 
 def show_cursors(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the cursor with which each bridge should be polled next."""
-    return latest_cursors(Store(spark, args.store).ingest_log.read())
+    return latest_cursors(Store.existing(spark, args.store).ingest_log.read())
 
 
 def list_queries(_spark: SparkSession, _args: Namespace) -> None:
@@ -226,11 +230,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except ValueError as error:
+        if result is not None:
+            _deliver(result, args.output)
+    except BrokenPipeError:
+        # The reader has seen enough. Python would try to flush the closed pipe again on exit.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"radiolog: {error}", file=sys.stderr)
         return 2
-    if result is not None:
-        _deliver(result, args.output)
     return 0
 
 
@@ -244,8 +251,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _start_stream(store: Store, args: Namespace) -> StreamingQuery:
     if args.stream == "registry":
-        pages = landed.stream_registry(store.spark, _needed(args, "registry"))
-        return ingest.start_registry_load(pages, store, args.every)
+        return ingest.start_registry_load(_needed(args, "registry"), store, args.every)
     if args.stream in CALL_REPORTS:
         return _live_report(store, args).start(store.calls.stream(args.files_per_batch), args.every)
 
@@ -270,6 +276,10 @@ def _live_report(store: Store, args: Namespace) -> reports.LiveTable:
     raise ValueError(f"{args.stream} is not a live report")
 
 
+def _is_alias(item: object) -> bool:
+    return isinstance(item, list) and list(map(type, item)) == [str, str]
+
+
 def _given(args: Namespace, *names: str) -> dict[str, object]:
     return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 

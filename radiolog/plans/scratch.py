@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radiolog.session import is_local
 from radiolog.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,7 +59,7 @@ def _lies_in(spark: SparkSession, path: str, folder: str) -> bool:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = Location(spark, f"file:{tempfile.mkdtemp(prefix='radiolog-')}")
     folder.fs.deleteOnExit(folder.path)

@@ -67,6 +67,10 @@ class Location:
         names = (status.getPath().getName() for status in self.fs.listStatus(self.path))
         return [self / name for name in sorted(names) if name.startswith(prefix)]
 
+    def empty_files(self) -> list["Location"]:
+        empty = (status for status in self.fs.listStatus(self.path) if not status.getLen())
+        return [self / status.getPath().getName() for status in empty if status.isFile()]
+
     def make_folder(self) -> None:
         self.fs.mkdirs(self.path)
 

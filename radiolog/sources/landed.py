@@ -4,7 +4,10 @@
     <registry folder>/snapshot=<download time>/<page number>.json
 
 Times are milliseconds since the epoch. Files must appear complete, and a snapshot's pages all at
-once: write under a name that begins with a dot, then rename. Spark skips empty files.
+once: write under a name that begins with a dot, then rename.
+
+Spark passes over empty files. An empty response therefore leaves no trace in the quarantine. An empty
+page must refuse its snapshot, so those are looked for separately.
 
 A path that ends in ".parquet" is read as a `feed_payloads` or `registry_pages` table instead, which
 suits archives too large for a file per response.
@@ -13,12 +16,15 @@ suits archives too large for a file per response.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolog.functions.times import MILLISECOND
+from radiolog.plans.projections import literal_rows
 from radiolog.schemas import FEED_PAYLOADS, LONG, REGISTRY_PAGES, TEXT, schema
 from radiolog.sources.files import Location
 from radiolog.sources.streams import stream_parquet, stream_reader
 
 FEED_FILE = schema(value=TEXT, cbridge=TEXT)
 REGISTRY_FILE = schema(value=TEXT, snapshot=LONG)
+_SNAPSHOT = "snapshot="
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -48,16 +54,39 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     if _has_suffix(path, ".jsonl"):
         page_of_one = F.concat(F.lit('{"users":['), "value", F.lit("]}"))
         return _one_download(spark.read.text(path), page_of_one)
-    return _as_pages(spark.read.schema(REGISTRY_FILE).text(path, wholetext=True))
+    pages = _as_pages(spark.read.schema(REGISTRY_FILE).text(path, wholetext=True))
+    return pages.union(_empty_pages(spark, Location(spark, path).children(_SNAPSHOT)))
 
 
 def stream_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Landed snapshots as a stream. Batches have no size limit, since that could cut a snapshot."""
+    """Landed snapshots as a stream, whose batches need `with_empty_pages`.
+
+    Batches have no size limit, since that could cut a snapshot.
+    """
     if _has_suffix(path, ".parquet"):
         return stream_parquet(Location(spark, path), REGISTRY_PAGES)
     return _as_pages(stream_reader(spark, REGISTRY_FILE).text(path, wholetext=True))
 
 
+def with_empty_pages(batch: DataFrame, path: str) -> DataFrame:
+    """Complete the snapshots in a batch of `stream_registry` with their empty files."""
+    if _has_suffix(path, ".parquet"):
+        return batch
+    spark = batch.sparkSession
+    times = batch.select(F.unix_millis("snapshot_ts")).distinct().collect()
+    return batch.union(_empty_pages(spark, [Location(spark, path) / f"{_SNAPSHOT}{t}" for (t,) in times]))
+
+
+def _empty_pages(spark: SparkSession, snapshots: list[Location]) -> DataFrame:
+    rows = [
+        (int(number), int(snapshot.name.removeprefix(_SNAPSHOT)) * MILLISECOND, "")
+        for snapshot in snapshots
+        for file in snapshot.empty_files()
+        if (number := file.name.partition(".")[0]).isdigit()
+    ]
+    return literal_rows(spark, rows, REGISTRY_PAGES)
+
+
 def _has_suffix(path: str, suffix: str) -> bool:
     return path.rstrip("/").endswith(suffix)
 

@@ -67,6 +67,13 @@ class Store:
         self.checkpoints = self.root / "checkpoints"
         self.live = self.root / "live"
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Store":
+        """Open a store to ask it something, where a mistyped path must not pass for an empty store."""
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"there is no store at {path}")
+        return cls(spark, path)
+
     def table(self, name: str) -> DataFrame | None:
         """The stored counterpart of an input table, if there is one."""
         if name == "registry_history":

@@ -18,6 +18,8 @@ def stream_reader(
 def stream_parquet(
     table: Location, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table}")
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern of one name.
     source = table if table.is_folder() else table.parent / f"{{{table.name}}}"
     return stream_reader(table.spark, schema, files_per_batch).parquet(str(source))

@@ -24,14 +24,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder. A store can stand in for the folder, for the tables that it keeps."""
-    table = _location(spark, data_dir, name)
+    table = table_location(spark, data_dir, name)
     stored = None if table.exists() else Store(spark, data_dir).table(name)
     return spark.read.schema(SCHEMAS[name]).parquet(str(table)) if stored is None else stored
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(_location(spark, data_dir, name), SCHEMAS[name])
+    return stream_parquet(table_location(spark, data_dir, name), SCHEMAS[name])
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"

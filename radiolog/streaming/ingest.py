@@ -16,6 +16,7 @@ from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.feed.decoding import finished_calls
 from radiolog.plans.joins import not_yet_stored
 from radiolog.schemas import CALL_KEY, STORED_CALLS
+from radiolog.sources import landed
 from radiolog.sources.daily_table import DailyTable
 from radiolog.sources.files import Location
 from radiolog.sources.store import Store
@@ -35,16 +36,14 @@ def start_feed_ingest(
     )
 
 
-def start_registry_load(
-    registry_pages: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
-    """Run `load_registry` on each batch of pages, which must consist of whole snapshots."""
-    return runner.start(
-        registry_pages,
-        lambda batch, _: load_registry(batch, store),
-        store.checkpoints / "registry",
-        every,
-    )
+def start_registry_load(path: str, store: Store, every: str | None = None) -> StreamingQuery:
+    """Run `load_registry` on the snapshots that have landed at `path` since the last batch."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_registry(landed.with_empty_pages(batch, path), store)
+
+    pages = landed.stream_registry(store.spark, path)
+    return runner.start(pages, load, store.checkpoints / "registry", every)
 
 
 def new_calls_table(spark: SparkSession, path: str | Location) -> DailyTable:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from radiolog.jobs.maintenance import trial_store
 from radiolog.plans.scratch import scratch_folder
 from radiolog.schemas import STORED_CALLS
-from radiolog.sources.tables import read_table, stream_table
+from radiolog.sources.tables import read_table, stream_table, table_location
 from radiolog.streaming import ingest, reports
 
 
@@ -24,7 +24,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on each snapshot after all have been streamed into the history."""
     store = trial_store(spark, data_dir, "registry_history")
-    pages = stream_table(spark, data_dir, "registry_pages")
+    pages = str(table_location(spark, data_dir, "registry_pages"))
     ingest.start_registry_load(pages, store).awaitTermination()
     return store.registry.reports()
 

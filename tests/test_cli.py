@@ -91,3 +91,8 @@ def test_every_query_is_listed_with_its_purpose(spark, capsys):
 def test_mistakes_are_explained(home, capsys, arguments, complaint):
     assert main([*arguments, str(home / "store")]) == 2
     assert complaint in capsys.readouterr().err
+
+
+def test_a_mistyped_store_is_not_an_empty_one(home, capsys):
+    assert main(["roster", f"--store={home / 'stoer'}"]) == 2
+    assert "no store at" in capsys.readouterr().err

@@ -12,6 +12,7 @@ from radiolog.operators.registry.identity import person_matches
 from radiolog.operators.registry.pages import findings, listed_users, page_entries
 from radiolog.sources.files import Location
 from radiolog.sources.landed import read_registry
+from radiolog.streaming.ingest import start_registry_load
 from tests.builders import NOON, after, history, page, pages, user, version
 from tests.compare import tuples, values
 
@@ -94,6 +95,21 @@ def test_landed_pages(spark, tmp_path):
     assert tuples(users, "snapshot_ts", "page_id", "radio_id") == [(NOON, 12, 1), (NOON, 12, 2)]
 
 
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_an_empty_file_refuses_its_snapshot(spark, store, tmp_path, as_stream):
+    folder = tmp_path / "landed" / "snapshot=1704456000000"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text(json.dumps({"users": [user(1)]}))
+    (folder / "2.json").touch()
+    (folder / "_SUCCESS").touch()
+    if as_stream:
+        start_registry_load(str(folder.parent), store).awaitTermination()
+    else:
+        load_registry(read_registry(spark, str(folder.parent)), store)
+    assert store.registry.history().isEmpty()
+    assert tuples(store.registry.findings()) == [(2, -1, NOON, "bad_page")]
+
+
 @pytest.mark.parametrize("suffix", ["json", "jsonl"])
 def test_a_single_download_keeps_its_order(spark, tmp_path, configure, suffix):
     configure("spark.sql.files.maxPartitionBytes", 1_000)

@@ -32,7 +32,7 @@ def replay(spark, awkward_tables, tmp_path, monkeypatch):
         return start(rows, write_and_crash, *options)
 
     def run(table: str, cut: Callable[[list[dict]], list[list[dict]]], start_stream: Callable) -> None:
-        folder = tmp_path / "landing"
+        folder = tmp_path / f"{table}.parquet"
 
         def land(number: int, rows: list[dict]) -> None:
             write_parquet(folder / f"{number}.parquet", SCHEMAS[table], rows)
@@ -74,14 +74,15 @@ def test_feed_ingest(replay, store, awkward_tables):
     assert len(logged) == len(set(logged)) > 0
 
 
-def test_registry_load(replay, store, awkward_tables):
+def test_registry_load(replay, store, awkward_tables, tmp_path):
     def in_whole_snapshots(rows):
         times = sorted({row["snapshot_ts"] for row in rows})
         instalments = (times[:2], times[2:3], times[3:])
         return [[row for row in rows if row["snapshot_ts"] in some] for some in instalments]
 
     import_tables(awkward_tables, store, ["registry_history"])
-    replay("registry_pages", in_whole_snapshots, lambda rows: ingest.start_registry_load(rows, store))
+    landing = str(tmp_path / "registry_pages.parquet")
+    replay("registry_pages", in_whole_snapshots, lambda _: ingest.start_registry_load(landing, store))
     assert_matches_sql(store.registry.reports(), awkward_tables, "stream_registry_load")
     assert_matches_sql(store.registry.history(), awkward_tables, "registry_load")
 
