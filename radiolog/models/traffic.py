@@ -1,77 +1,83 @@
 """Each bridge's calls per hour in the week ahead.
 
-Calls come in bursts, so one bridge's past at one hour of the week is a noisy guide. The forecast
-blends it with a steadier one: the bridge's overall level, spread over the week as the whole
-network's traffic is. Recent weeks weigh more, and weeks before a bridge's first call do not count.
+A bridge's mean at one hour of the week shows its weekly nets, but calls come in bursts and make it
+noisy. Its mean at that hour of any day is steadier. The forecast lies between the two, and nearer the
+first the more they differ beyond what noise explains (James-Stein shrinkage). Recent weeks weigh more,
+and the time before a bridge's first call does not count.
 """
 
-import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import start_micros
 from radiolog.functions.times import HOUR, epoch_micros, floor_div
-from radiolog.plans.projections import array_literal
-from radiolog.plans.scratch import checkpointed
-from radiolog.schemas import DOUBLE
 
 WEEK_HOURS = 7 * 24
 # Each week counts this much relative to the one after it.
 WEEKLY_DECAY = 0.9
-# The network's weekly pattern counts as much as this many weeks of a bridge's own.
-PRIOR_WEEKS = 10.0
 
 
 def forecast_week(calls: DataFrame, cutoff: datetime) -> DataFrame:
     """The forecast and the actual calls per bridge for each of the 168 hours from `cutoff`."""
-    hour = floor_div(start_micros() - epoch_micros(cutoff), HOUR)
-    hourly = calls.where(F.isnotnull("cbridge")).groupBy("cbridge", hour.alias("hour")).count()
 
-    weeks_ago = -floor_div(F.col("hour"), WEEK_HOURS)
-    weighted = F.when(weeks_ago > 0, F.col("count") * F.pow(WEEKLY_DECAY, weeks_ago - 1))
-    slots = checkpointed(
-        hourly.groupBy("cbridge", F.pmod("hour", F.lit(WEEK_HOURS)).cast("int").alias("slot")).agg(
-            F.zeroifnull(F.sum(weighted)).alias("past"),
-            F.sum(F.when(weeks_ago == 0, F.col("count"))).alias("actual"),
-            F.min("hour").alias("first_hour"),
-        )
+    def mean_over(slots: WindowSpec) -> Column:
+        return F.try_divide(F.sum("calls").over(slots), F.sum("weight").over(slots))
+
+    # These windows see a bridge's 168 slots.
+    bridge = Window.partitionBy("cbridge")
+    hour_of_day = Window.partitionBy("cbridge", F.col("slot") % 24)
+    weekly, daily = F.col("weekly"), F.col("daily")
+    means = _weekly_slots(calls, cutoff).withColumns(
+        {
+            "weekly": F.try_divide("calls", "weight"),
+            "daily": F.coalesce(mean_over(hour_of_day), mean_over(bridge)),
+        }
     )
 
-    # The sum of the weights of the weeks since the bridge's first call, and at least a day's worth.
-    age_in_weeks = F.greatest(-F.min("first_hour"), F.lit(24)) / WEEK_HOURS
-    exposure = (1 - F.pow(WEEKLY_DECAY, age_in_weeks)) / (1 - WEEKLY_DECAY)
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("past", "actual"))))
-    bridges = slots.groupBy("cbridge").agg(
-        exposure.alias("exposure"),
-        (F.sum("past") / exposure).alias("weekly_calls"),
-        by_slot.alias("by_slot"),
-        (F.min("first_hour") < 0).alias("has_past"),
+    variance = F.col("squares") / F.col("weight") - weekly**2
+    effective_weeks = F.col("weight") ** 2 / _total_weight(WEEKLY_DECAY**2)
+    is_measurable = F.col("n_weeks") > 1
+    noise = F.sum(F.when(is_measurable, variance / (effective_weeks - 1))).over(bridge)
+    spread = F.sum(F.when(is_measurable, (weekly - daily) ** 2)).over(bridge)
+    doubt = F.least(F.abs(F.try_divide(noise, spread)), F.lit(1.0))
+    return means.select(
+        "cbridge",
+        F.timestamp_micros(epoch_micros(cutoff) + F.col("slot") * HOUR).alias("hour_start"),
+        "actual_calls",
+        (doubt * daily + (1 - doubt) * F.coalesce(weekly, daily)).alias("forecast_calls"),
     )
 
-    own = F.col("by_slot")[F.col("slot")]
-    prior = F.col("weekly_calls") * F.col("share")
-    forecast = (F.zeroifnull(own["past"]) + PRIOR_WEEKS * prior) / (F.col("exposure") + PRIOR_WEEKS)
-    pattern = array_literal(_network_pattern(slots), DOUBLE)
+
+def _weekly_slots(calls: DataFrame, cutoff: datetime) -> DataFrame:
+    """One row per bridge with a past and per `slot`, an hour of the week counted from `cutoff`.
+
+    `calls` and `squares` are weighted sums over the slot's `n_weeks` past counts; the weights add up
+    to `weight`.
+    """
+    hour = floor_div(start_micros() - epoch_micros(cutoff), HOUR)
+    hourly = calls.where(F.isnotnull("cbridge")).groupBy("cbridge", hour.alias("hour")).count()
+
+    weeks_ago, count = -floor_div(F.col("hour"), WEEK_HOURS), F.col("count")
+    weighted = F.when(weeks_ago > 0, count * F.pow(WEEKLY_DECAY, weeks_ago - 1))
+    sums = {"calls": weighted, "squares": weighted * count, "actual_calls": F.when(weeks_ago == 0, count)}
+    busy_slots = hourly.groupBy("cbridge", F.pmod("hour", F.lit(WEEK_HOURS)).alias("slot")).agg(
+        F.struct(*(F.sum(term).alias(name) for name, term in sums.items())).alias("sums"),
+        F.min("hour").alias("first_hour"),
+    )
+    bridges = busy_slots.groupBy("cbridge").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "sums"))).alias("by_slot"),
+        F.min("first_hour").alias("first_hour"),
+    )
     return (
-        bridges.where("has_past")
-        .select("*", F.posexplode(pattern).alias("slot", "share"))
-        .select(
-            "cbridge",
-            F.timestamp_micros(epoch_micros(cutoff) + F.col("slot") * HOUR).alias("hour_start"),
-            F.zeroifnull(own["actual"]).alias("actual_calls"),
-            forecast.alias("forecast_calls"),
-        )
+        bridges.where(F.col("first_hour") < 0)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+        .withColumns({name: F.zeroifnull(F.col("by_slot")[F.col("slot")][name]) for name in sums})
+        .withColumn("n_weeks", floor_div(F.col("slot") - F.col("first_hour"), WEEK_HOURS))
+        .withColumn("weight", _total_weight(WEEKLY_DECAY))
     )
 
 
-def _network_pattern(slots: DataFrame) -> list[float]:
-    """The share of all calls in each hour of the week, averaged with the same hour of any day."""
-    totals = dict(slots.groupBy("slot").agg(F.sum("past")).collect())
-    by_slot = [totals.get(slot, 0.0) for slot in range(WEEK_HOURS)]
-    total = math.fsum(by_slot) or 1.0
-    return [
-        (calls + math.fsum(by_slot[slot % 24 :: 24]) / 7) / (2 * total)
-        for slot, calls in enumerate(by_slot)
-    ]
+def _total_weight(decay: float) -> Column:
+    return (1 - F.pow(decay, F.col("n_weeks"))) / (1 - decay)

@@ -1,4 +1,4 @@
-"""Telling calls from their repeats. Bridges deliver the same call again, and so do their peers.
+"""Telling calls from their repeats. A call can come again from the same bridge or from another.
 
 `deliveries` are rows of `decoding.finished_calls`. The first delivery of a call supplies its values.
 """
@@ -6,7 +6,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiolog.plans.increments import calls_by_date, not_yet_stored, possible_matches
 from radiolog.plans.numbering import numbered
+from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import CALL_KEY, DELIVERY_ORDER
 
 MEASUREMENTS = ["duration", "site", "rssi", "loss_rate"]
@@ -41,23 +43,21 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
 def number_new_calls(deliveries: DataFrame, calls: DataFrame) -> DataFrame:
     """The delivered calls that `calls` lacks, with ids that continue its own in arrival order."""
     last_id = calls.agg(F.zeroifnull(F.max("call_id"))).first()[0]
-    new = first_deliveries(deliveries).join(calls, CALL_KEY, "left_anti")
+    new = not_yet_stored(first_deliveries(deliveries), calls_by_date(calls), CALL_KEY, "call_time")
     return numbered(new, DELIVERY_ORDER, "call_id", after=last_id)
 
 
 def reconcile(deliveries: DataFrame, calls: DataFrame) -> DataFrame:
     """For each delivered call, whether it is `missing` from `calls`, the `same` there or `differs`."""
-    without_nan = {name: F.nanvl(name, F.lit(None)) for name in ("rssi", "loss_rate")}
-    stored = calls.withColumns(without_nan).select(
-        *CALL_KEY, "call_id", F.struct(*MEASUREMENTS).alias("stored")
+    delivered = checkpointed(first_deliveries(deliveries).select(*CALL_KEY, *MEASUREMENTS))
+    stored = (
+        possible_matches(delivered, calls_by_date(calls), "call_time")
+        .withColumns({name: F.nanvl(name, F.lit(None)) for name in ("rssi", "loss_rate")})
+        .select(*CALL_KEY, "call_id", F.struct(*MEASUREMENTS).alias("stored"))
     )
     status = (
         F.when(F.isnull("call_id"), "missing")
         .when(F.struct(*MEASUREMENTS) == F.col("stored"), "same")
         .otherwise("differs")
     )
-    return (
-        first_deliveries(deliveries)
-        .join(stored, CALL_KEY, "left")
-        .select(*CALL_KEY, "call_id", status.alias("status"))
-    )
+    return delivered.join(stored, CALL_KEY, "left").select(*CALL_KEY, "call_id", status.alias("status"))

@@ -9,7 +9,6 @@ from radiolog.functions.text import blank_to_null, canonical
 from radiolog.operators.registry.history import current_users
 from radiolog.plans.components import linked_by_keys
 from radiolog.plans.joins import salted_join
-from radiolog.plans.projections import computed_once
 from radiolog.plans.scratch import checkpointed
 
 # One letter makes a different name of a short word, and very long text is no name at all. Outside
@@ -28,28 +27,37 @@ def identity_groups(history: DataFrame) -> DataFrame:
         salted_join(holdings, links.toDF("radio_id", "group_id"), "radio_id", "callsign_key", "left")
         .withColumn("group_id", F.coalesce("group_id", "radio_id"))
     )
+    holding = F.struct("radio_id", "callsign_key")
     return (
-        _with_group_sizes(members, "group_id")
+        salted_join(members, _group_sizes(members, "group_id"), "group_id", spread_by=holding)
         .select("radio_id", "group_id", "n_radios", "n_callsigns")
         .distinct()
     )
 
 
 def person_matches(history: DataFrame) -> DataFrame:
-    """Current entries that seem to be one person under several callsigns, one row per radio id.
+    """Radio ids that seem to be one person under several callsigns, with their current entries.
 
-    Two entries match if they agree in name, surname, city and state, apart from case, accents,
-    punctuation and one of the following: a typing error in name, surname or city, or name and
-    surname being swapped. Matches are followed through any number of steps, and `person_id` is the
-    smallest radio id of the group. An entry without name, surname or city says too little to match.
+    Two ids match if a version of each agrees in name, surname, city and state, apart from case,
+    accents, punctuation and one of these: a typing error in name, surname or city, further given
+    names, or name and surname being swapped. A version without name, surname or city says too little.
+
+    Matches are followed through any number of steps, and `person_id` is the smallest radio id of the
+    group. `similarity`, from 0 to 1, compares each entry with that id's, to show which need a look.
     """
-    users = checkpointed(current_users(history).drop("remarks", "updated_ts"))
-    people = linked_by_keys(checkpointed(_match_keys(users))).toDF("radio_id", "person_id")
-    members = checkpointed(people.join(users, "radio_id").select("*", _callsign_key()))
-    return (
-        _with_group_sizes(members, "person_id")
-        .where(F.col("n_callsigns") > 1)
-        .select("person_id", *users.columns, "n_radios", "n_callsigns")
+    people = linked_by_keys(checkpointed(_match_keys(history))).toDF("radio_id", "person_id")
+    users = current_users(history).drop("remarks", "updated_ts")
+    members = checkpointed(
+        people.join(users, "radio_id").select("*", _callsign_key(), _profile().alias("profile"))
+    )
+    firsts = members.where(F.col("radio_id") == F.col("person_id")).select(
+        "person_id", F.col("profile").alias("first_profile")
+    )
+    groups = _group_sizes(members, "person_id").where(F.col("n_callsigns") > 1).join(firsts, "person_id")
+    longest = F.greatest(F.length("profile"), F.length("first_profile"), F.lit(1))
+    similarity = 1 - F.levenshtein("profile", "first_profile") / longest
+    return salted_join(members, groups, "person_id", spread_by="radio_id").select(
+        "person_id", *users.columns, "n_radios", "n_callsigns", similarity.alias("similarity")
     )
 
 
@@ -57,46 +65,57 @@ def _callsign_key() -> Column:
     return blank_to_null(canonical("callsign")).alias("callsign_key")
 
 
-def _with_group_sizes(members: DataFrame, group: str) -> DataFrame:
-    sizes = members.groupBy(group).agg(
+def _group_sizes(members: DataFrame, group: str) -> DataFrame:
+    return members.groupBy(group).agg(
         F.count_distinct("radio_id").alias("n_radios"),
         F.count_distinct("callsign_key").alias("n_callsigns"),
     )
-    return salted_join(members, sizes, group, spread_by=F.struct("radio_id", "callsign_key"))
 
 
-def _match_keys(users: DataFrame) -> DataFrame:
+def _profile() -> Column:
+    """Name and surname in either order, and the city."""
+    return F.concat_ws(" ", F.sort_array(F.array(_folded("name"), _folded("surname"))), _folded("city"))
+
+
+def _match_keys(history: DataFrame) -> DataFrame:
     """Rows (node, key) such that two radio ids match exactly if they have a key in common."""
     words = ["name", "surname", "city"]
-    folded = computed_once(users, **{f"_{name}": _folded(name) for name in [*words, "state"]})
-    folded = folded.select("radio_id", *(F.col(f"_{name}").alias(name) for name in [*words, "state"]))
+    entries = history.select(
+        "radio_id",
+        *(_folded(name).alias(name) for name in [*words, "state"]),
+        _folded(F.substring_index(F.trim("name"), " ", 1)).alias("first_name"),
+    )
+    entries = checkpointed(entries.distinct()).dropna(subset=["city"])
 
-    def key(*parts: Column | str) -> Column:
-        return F.concat_ws("|", *parts, "state")
+    def key(kind: str, *parts: Column | str) -> Column:
+        return F.concat_ws("|", F.lit(kind), *parts, "state")
 
     def keys_with_typo_in(word: str) -> Column:
         others = [other for other in words if other != word]
-        return F.transform(_typo_forms(F.col(word)), lambda form: key(F.lit(word), form, *others))
+        return F.transform(_typo_forms(F.col(word)), lambda form: key(word, form, *others))
 
-    in_any_order = key(F.lit(""), F.least("name", "surname"), F.greatest("name", "surname"), "city")
-    keys = F.concat(F.array(in_any_order), *map(keys_with_typo_in, words))
+    exact_keys = F.array(
+        key("swap", F.least("name", "surname"), F.greatest("name", "surname"), "city"),
+        key("first", F.coalesce("first_name", "name"), "surname", "city"),
+    )
+    keys = F.concat(exact_keys, *map(keys_with_typo_in, words))
     return (
-        _with_implied_state(folded.dropna(subset=["city"]))
+        _with_implied_state(entries)
         .dropna(subset=words)
         .select(F.col("radio_id").alias("node"), F.explode(keys).alias("key"))
     )
 
 
 def _with_implied_state(users: DataFrame) -> DataFrame:
-    """Fill in a missing state where the registry knows the city in just one state."""
+    """An entry without a state also counts for the state of its city, if the registry knows just one."""
     only_state = F.when(F.min("state") == F.max("state"), F.min("state"))
     cities = users.groupBy("city").agg(only_state.alias("only_state"))
-    return salted_join(users, cities, "city", spread_by="radio_id").withColumn(
-        "state", F.coalesce("state", "only_state")
-    )
+    states = F.array_distinct(F.array("state", F.coalesce("state", "only_state")))
+    spread_by = F.struct("radio_id", "name", "surname")
+    return salted_join(users, cities, "city", spread_by).withColumn("state", F.explode(states))
 
 
-def _folded(column: str) -> Column:
+def _folded(column: Column | str) -> Column:
     """Only the letters and digits, in lower case and without accents; null if there are none."""
     plain = F.translate(column, "".join(_LATIN_LETTERS), "".join(_WITHOUT_ACCENTS))
     return blank_to_null(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{Nd}]+", ""))

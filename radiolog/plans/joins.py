@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiolog.functions.times import utc_date
 from radiolog.plans.projections import array_literal
-from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import INT, LONG
 from radiolog.session import shuffle_partitions
 
 # The most rows of fixed, narrow width (ids, times) that are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# Frequent keys are found in a sample. One that is missed makes a join slower, never wrong.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_PER_PIECE = 20
 PIECES_PER_PARTITION = 4
@@ -123,25 +122,6 @@ def repeated_join(many: DataFrame, key: Key, spread_by: str) -> Iterator[Callabl
         placed.unpersist()
 
 
-def not_yet_stored(
-    rows: DataFrame,
-    read_dates: Callable[[list[str]], DataFrame],
-    key: Sequence[str],
-    time_column: str,
-) -> DataFrame:
-    """Those of `rows` whose key a large table lacks. The key must include `time_column`.
-
-    `read_dates` gives the table's rows for a list of ISO dates; only those of `rows` are asked for.
-    """
-    rows = checkpointed(rows)
-    per_date = dict(rows.groupBy(utc_date(time_column).cast("string")).count().collect())
-    stored = read_dates(list(per_date))
-    if sum(per_date.values()) <= BROADCAST_ROWS:
-        # Spares a small batch the shuffle of whole days.
-        stored = stored.join(F.broadcast(rows.select(time_column)), time_column, "left_semi")
-    return rows.join(stored, list(key), "left_anti").select(rows.columns)
-
-
 def _require_same_types(left: DataFrame, right: DataFrame, key: Key) -> None:
     for name in _columns(key):
         if left.schema[name].dataType != right.schema[name].dataType:

@@ -26,11 +26,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and resources are left to `spark-submit`."""
     builder = SparkSession.builder.appName("radiolog")
     spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for name, value in unset_among(spark, local_settings(spark)).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a partition per core is enough. Spark's default of 200 is meant for a cluster."""
+    return {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which nobody has chosen a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from radiolog.functions.times import utc_date
-from radiolog.plans.joins import Salts, not_yet_stored
+from radiolog.plans.increments import not_yet_stored
+from radiolog.plans.joins import Salts
 from radiolog.plans.numbering import numbered
 from radiolog.plans.projections import conformed, no_rows
 from radiolog.plans.scratch import checkpointed
@@ -16,7 +17,8 @@ from radiolog.sources.files import Location
 from radiolog.sources.streams import stream_parquet
 
 _EDITION = "edition-"
-_LAST_ID = "_last_id"
+# An empty file whose name ends in the last id given out, which spares each batch a scan for it.
+_LAST_ID = "_last-id."
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class DailyTable:
     def publish(
         self, rows: DataFrame, notes: Mapping[str, str] | None = None, regroup: bool = True
     ) -> None:
-        """Create or rewrite the table in one step, once as many rows have been read back as it must have.
+        """Create or rewrite the table in one step, after counting the written rows.
 
         `notes` are small texts kept with the rows. Rows that come grouped by day already need no
         `regroup`, and so no shuffle. Earlier editions stay for their readers, and as a way back.
@@ -141,13 +143,14 @@ class DailyTable:
                     part.move_to(target / part.name)
 
     def _last_id(self) -> int:
-        reserved = self.note(_LAST_ID)
-        if reserved is not None:
-            return int(reserved)
+        if markers := self.edition().children(_LAST_ID):
+            return int(markers[0].name.removeprefix(_LAST_ID))
         return self.read().agg(F.zeroifnull(F.max(self.id_column))).first()[0]
 
     def _reserve_ids(self, up_to: int) -> None:
-        edition = self.edition()
-        with edition.staging() as staging:
-            (staging / _LAST_ID).write_text(str(up_to))
-            (staging / _LAST_ID).move_over(edition / _LAST_ID)
+        marker = self.edition() / f"{_LAST_ID}{up_to}"
+        earlier = self.edition().children(_LAST_ID)
+        if not earlier:
+            marker.write_text("")
+        elif earlier[0].name != marker.name:
+            earlier[0].move_to(marker)

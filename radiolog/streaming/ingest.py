@@ -5,16 +5,15 @@ past all honest ones. So repeats are found by looking at the stored days that a
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases
-from radiolog.functions.times import NETWORK_ZONE, utc_date
+from radiolog.functions.times import NETWORK_ZONE
 from radiolog.jobs.feed_ingest import ingest_feed
 from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.feed.decoding import finished_calls
-from radiolog.plans.joins import not_yet_stored
+from radiolog.plans.increments import calls_by_date, not_yet_stored
 from radiolog.schemas import CALL_KEY, STORED_CALLS
 from radiolog.sources import landed
 from radiolog.sources.daily_table import DailyTable
@@ -60,13 +59,9 @@ def start_call_dedup(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each finished call to `output` when it first appears, unless `calls` has it."""
-    call_date = F.col("call_date") if "call_date" in calls.columns else utc_date("call_time")
-
-    def calls_on(dates: list[str]) -> DataFrame:
-        return calls.where(call_date.isin([F.lit(date).cast("date") for date in dates]))
 
     def emit(batch: DataFrame, _: int) -> None:
-        output.add_missing(not_yet_stored(batch.distinct(), calls_on, CALL_KEY, "call_time"))
+        output.add_missing(not_yet_stored(batch.distinct(), calls_by_date(calls), CALL_KEY, "call_time"))
 
     delivered = finished_calls(payloads, zone, aliases).select(NEW_CALLS.names)
     return runner.start(delivered, emit, output.folder / "checkpoint", every)

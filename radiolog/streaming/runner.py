@@ -1,12 +1,13 @@
 """Starting a stream, either for good or until the landed input is used up."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from radiolog.session import local_settings, unset_among
 from radiolog.sources.files import Location
 
 # With no watermark, state is never evicted, so it belongs on disk and not on the heap.
@@ -37,18 +38,18 @@ def start(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _STARTING, _unless_configured(rows.sparkSession, STATE_SETTINGS):
+    with _STARTING, _state_settings(rows.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need not stay changed."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    defaults = unset_among(spark, STATE_SETTINGS | local_settings(spark))
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
+        for name in defaults:
             spark.conf.unset(name)

@@ -53,5 +53,5 @@ def configure(spark):
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         spark.conf.set(name, value)

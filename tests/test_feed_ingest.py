@@ -1,15 +1,19 @@
 """Loading the feed into a store. The responses, broken ones included, are made up."""
 
+from datetime import timedelta
+from zoneinfo import ZoneInfo
+
 import pytest
 
 from radiolog.jobs import feed_ingest, maintenance
 from radiolog.jobs.feed_ingest import ingest_feed, resume_feed
-from radiolog.operators.feed.decoding import feed_records
-from radiolog.plans import joins
+from radiolog.operators.feed.decoding import FIELDS, feed_records, finished_calls
+from radiolog.plans import increments
 from radiolog.sources.files import Location
 from radiolog.sources.landed import read_feed
+from radiolog.sources.tables import read_table
 from tests.builders import IDLE, NOON, after, call, calls, poll, polls, record, response, utc
-from tests.compare import dicts, tuples, values
+from tests.compare import assert_same_rows, dicts, to_arrow, tuples, values
 
 FIRST, SECOND, THIRD = (record(radio=f"QA1AA - {radio_id}") for radio_id in (1001, 1002, 1003))
 WEEKS_OLD = record(time="23:59:00.0 Nov 30", radio="QB2BB - 1004")
@@ -37,6 +41,18 @@ def test_sections_of_a_response(spark):
     } == expected
 
 
+def test_decoding_restores_the_calls_that_a_feed_was_made_from(spark, sample_tables):
+    def as_poll(row: dict) -> dict:
+        clock = row["call_time"].astimezone(ZoneInfo("Asia/Tokyo"))
+        fields = [row[name] for name in FIELDS[1:]]
+        text = record(f"{clock:%H:%M:%S.%f %b %d}", *map(str, fields))
+        return poll(response(1, [text]), row["call_time"] + timedelta(days=100), row["cbridge"])
+
+    stored = read_table(spark, str(sample_tables / "sf0.001"), "calls").drop("call_id")
+    decoded = finished_calls(polls(spark, *map(as_poll, dicts(stored))), "Asia/Tokyo")
+    assert_same_rows(to_arrow(decoded.select(stored.columns)), to_arrow(stored))
+
+
 def test_first_delivery_is_stored_and_bad_input_set_aside(spark, store):
     payloads = polls(
         spark,
@@ -59,9 +75,9 @@ def test_first_delivery_is_stored_and_bad_input_set_aside(spark, store):
         assert sorted(reasons) == ["bad_cursor", "no_response", "short_record"]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+@pytest.mark.parametrize("broadcast_rows", [0, increments.BROADCAST_ROWS])
 def test_stored_calls_never_change(spark, store, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(increments, "BROADCAST_ROWS", broadcast_rows)
     stored = call(70, utc("2024-01-05 11:59:09.4"), source_radio="QA1AA - 1001", rssi=-50.0)
     maintenance.import_calls(calls(spark, {**stored, "dest_group": "Oregon 1-3141"}), store)
     feed_ingest.append_calls(polls(spark, poll(response(1, [FIRST, SECOND]))), store)

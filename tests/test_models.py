@@ -140,6 +140,15 @@ def test_forecast_beats_last_week_and_the_mean(calls, table):
     assert errors["model"] < errors["mean"]
 
 
+def test_forecast_of_a_steady_net_and_of_a_new_bridge(spark):
+    meetings = [ONE_WEEK_EARLIER + timedelta(weeks=-week, hours=30) for week in range(1, 6)] * 40
+    newcomer = builders.call(0, ONE_WEEK_EARLIER - timedelta(hours=2), cbridge="new.example")
+    rows = builders.calls(spark, newcomer, *(builders.call(1, time) for time in meetings))
+    forecast = [row[3] for row in sorted(tuples(forecast_week(rows, ONE_WEEK_EARLIER)))]
+    assert forecast[:168] == pytest.approx([40 * (hour == 30) for hour in range(168)], abs=1e-6)
+    assert forecast[168:] == pytest.approx(([0.5] * 22 + [1, 0]) * 7)
+
+
 def test_forecast_ignores_the_week_itself(awkward_calls):
     one, other = (
         {row[:2]: row[3] for row in tuples(forecast_week(rows, ONE_WEEK_EARLIER))}

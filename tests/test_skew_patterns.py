@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from radiolog.plans.concurrency import concurrently
 from radiolog.plans.joins import Salts, many_to_many_join, repeated_join, salted_join
 from radiolog.plans.numbering import numbered
 from radiolog.plans.ordered import OrderedGroups
-from radiolog.plans.scratch import CHECKPOINT_SETTING, scratch_folder, staged
+from radiolog.plans.scratch import CHECKPOINT_SETTING, checkpointed, scratch_folder, staged
 from radiolog.schemas import LONG, TEXT, schema
 from tests.builders import frame
 from tests.compare import dicts, tuples
@@ -194,6 +195,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert len(dicts(table)) == 3
 
 
+def test_the_shared_folder_may_be_named_after_the_session_has_started(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure(CHECKPOINT_SETTING, tmp_path)
+    assert checkpointed(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "test")
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
