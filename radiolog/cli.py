@@ -29,6 +29,7 @@ from radiolog.sources import landed
 from radiolog.sources.contact_files import JSON_OPTIONS
 from radiolog.sources.store import Store
 from radiolog.streaming import ingest, reports
+from radiolog.streaming.live_table import LiveTable
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -266,7 +267,7 @@ def _start_stream(store: Store, args: Namespace) -> StreamingQuery:
     return _live_report(store, args).start(payloads, args.every)
 
 
-def _live_report(store: Store, args: Namespace) -> reports.LiveTable:
+def _live_report(store: Store, args: Namespace) -> LiveTable:
     folder = store.live / args.stream
     if args.stream in FEED_REPORTS:
         return FEED_REPORTS[args.stream](store.spark, folder, args.zone)

@@ -1,5 +1,6 @@
 """Calendar arithmetic on epoch microseconds, independent of the session time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def is_one_of(time: str, micros: Iterable[int]) -> Column:
+    """Whether a time is among some epoch microseconds, in a form that reaches the Parquet scan."""
+    return F.col(time).isin([F.timestamp_micros(F.lit(value)) for value in micros])
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity, so that times before 1970 work too."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

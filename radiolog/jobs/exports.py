@@ -49,6 +49,7 @@ def dated_folder(parent: Location, now: datetime | None = None) -> Location:
 
 
 def write_file(roster: DataFrame, file_format: str, file: Location) -> None:
+    """Write a `heard_roster` to `file` in one of the formats of FILE_NAMES."""
     match file_format:
         case "tyt_csv":
             contact_files.write_tyt_csv(exportable_contacts(roster), file)

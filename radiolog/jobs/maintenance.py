@@ -23,6 +23,7 @@ def import_calls(calls: DataFrame, store: Store, aliases: Aliases = DEFAULT_ALIA
 
 
 def import_ingest_log(log: DataFrame, store: Store) -> None:
+    """Create the ingest log from `log`, keeping its ids."""
     if store.ingest_log.exists():
         _require_imported(log, store.ingest_log.read(), ["log_id", *store.ingest_log.key])
     else:
@@ -30,6 +31,7 @@ def import_ingest_log(log: DataFrame, store: Store) -> None:
 
 
 def import_history(history: DataFrame, store: Store) -> None:
+    """Create the registry history from `history`, keeping its ids."""
     if store.registry.exists():
         _require_imported(history, store.registry.history(), ["version_id", "radio_id", "updated_ts"])
     else:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiolog.functions.times import is_one_of
 from radiolog.operators.registry import pages, snapshots
 from radiolog.operators.registry.snapshots import Snapshots
 from radiolog.plans.projections import no_rows
@@ -21,9 +22,8 @@ def load_registry(registry_pages: DataFrame, store: Store) -> DataFrame:
     findings become visible in one step, so a load that stops leaves no trace and can be repeated. A
     snapshot is known by its time: a repaired download must come under a new one.
     """
-    snapshot_time = F.unix_micros("snapshot_ts")
-    reported = [time for (time,) in store.registry.reports().select(snapshot_time).collect()]
-    is_new = ~snapshot_time.isin(reported)
+    reported = store.registry.reports().select(F.unix_micros("snapshot_ts")).collect()
+    is_new = ~is_one_of("snapshot_ts", (time for (time,) in reported))
     landed = Snapshots.parse(registry_pages.where(is_new))
     if not landed.accepted_times and not landed.refused_times:
         return no_rows(store.spark, REGISTRY_REPORTS)

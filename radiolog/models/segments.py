@@ -19,6 +19,7 @@ TOLERANCE = 0.005
 
 
 def usage_features(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
+    """How much, how long and from how many repeaters each radio with enough calls talks."""
     return (
         calls.where(is_known("radio_id"))
         .groupBy("radio_id")

@@ -37,6 +37,7 @@ FIELDS = (
 
 ACTIVE = "active"
 DONE = "done"
+WHOLE = "payload"
 
 CALL_COLUMNS = [
     "call_time",
@@ -54,6 +55,7 @@ CALL_COLUMNS = [
 
 
 def distinct_polls(payloads: DataFrame) -> DataFrame:
+    """Each response once, however often it was landed."""
     return payloads.select(*POLL_KEY, "payload").distinct()
 
 
@@ -89,10 +91,12 @@ def explode_records(split: DataFrame, sections: Sequence[str] = (ACTIVE, DONE))
 
 
 def feed_records(polls: DataFrame, sections: Sequence[str] = (ACTIVE, DONE)) -> DataFrame:
+    """One row per record of the given sections of each poll, valid or not."""
     return explode_records(split_polls(polls), sections)
 
 
 def record_ids() -> dict[str, Column]:
+    """The columns `peer_id` and `radio_id` for rows of `feed_records`."""
     return {
         "peer_id": feed_fields.id_in_label(_field("source_peer")),
         "radio_id": feed_fields.id_in_label(_field("source_radio")),
@@ -100,10 +104,12 @@ def record_ids() -> dict[str, Column]:
 
 
 def record_time(zone: str = NETWORK_ZONE) -> dict[str, Column]:
+    """The column `call_time` for rows of `feed_records`."""
     return {"call_time": feed_fields.call_start(_field("time"), F.col("fetched_at"), zone)}
 
 
 def record_metrics() -> dict[str, Column]:
+    """The columns `duration`, `rssi` and `loss_rate` for rows of `feed_records`."""
     return {
         "duration": feed_fields.duration_seconds(_field("duration")),
         "rssi": feed_fields.leading_number(_field("rssi")),
@@ -145,22 +151,22 @@ def finished_calls(
 
 def feed_rejects(payloads: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     """Each faulty response and each invalid record once, with the reason and its exact text."""
-    split = split_polls(payloads)
     fault = (
         F.when(F.isnull("payload"), "no_response")
         .when(~F.col("is_usable"), "no_separator")
         .when(F.isnull("update_number"), "bad_cursor")
     )
-    responses = split.select(
-        *POLL_KEY,
-        F.lit("payload").alias("section"),
-        F.lit(0).alias("pos"),
-        fault.alias("reason"),
-        F.col("payload").alias("raw_text"),
-    )
-    records = validate_records(explode_records(split), zone).select(responses.columns)
+    # A faulty response goes along as the one record of a third section, so that one scan finds all.
+    as_section = F.when(fault.isNotNull(), F.array("payload")).otherwise(F.array())
+    polls = split_polls(payloads).withColumns({"fault": fault, WHOLE: as_section})
+    reason = F.when(F.col("section") == WHOLE, F.col("fault")).otherwise(F.col("reason"))
     # Copies are dropped last, so that only the rejects are shuffled and not the whole feed.
-    return responses.union(records).where(F.isnotnull("reason")).distinct()
+    return (
+        validate_records(explode_records(polls, [ACTIVE, DONE, WHOLE]), zone)
+        .select(*RECORD_KEY, reason.alias("reason"), "raw_text")
+        .where(F.isnotnull("reason"))
+        .distinct()
+    )
 
 
 def _field(name: str) -> Column:

@@ -25,12 +25,14 @@ def current_users(history: DataFrame) -> DataFrame:
 
 
 def version_counts(history: DataFrame) -> DataFrame:
+    """Per id, its `n_versions` and when it was `last_updated`."""
     return history.groupBy("radio_id").agg(
         F.count("*").alias("n_versions"), F.max("updated_ts").alias("last_updated")
     )
 
 
 def multi_version_ids(history: DataFrame) -> DataFrame:
+    """The `version_counts` of the ids that have ever changed."""
     return version_counts(history).where(F.col("n_versions") > 1)
 
 
@@ -84,24 +86,18 @@ def with_user_at_call_time(calls: DataFrame, history: DataFrame) -> DataFrame:
     is carried, so no call is paired with all the versions of its radio. A preamble runs through the
     versions once beforehand, and leaves today's callsign to be carried likewise.
     """
-
-    def events(rows: DataFrame, at: str, row_id: str, is_preamble: bool, **values) -> DataFrame:
-        return rows.select(
-            "radio_id",
-            F.lit(0 if is_preamble else 1).alias("phase"),
-            F.col(at).alias("at"),
-            F.lit(rows is calls).alias("is_call"),
-            F.col(row_id).alias("id"),
-            *(value.alias(name) for name, value in values.items()),
-        )
-
-    version = F.struct("version_id", "callsign", "name", "city")
-    preamble = events(history, *VERSION_ORDER, is_preamble=True, current_callsign=F.col("callsign"))
-    versions = events(history, *VERSION_ORDER, is_preamble=False, version=version)
+    changes = history.withColumns(
+        {"at": F.col("updated_ts"), "is_call": F.lit(False), "id": F.col("version_id")}
+    )
+    event = ["radio_id", "at", "is_call", "id"]
+    preamble = changes.select(*event, F.col("callsign").alias("current_callsign"))
+    versions = changes.select(*event, F.struct("version_id", "callsign", "name", "city").alias("version"))
     timeline = (
-        events(calls, "call_time", "call_id", is_preamble=False)
+        calls.select("radio_id", "call_time", F.lit(True), "call_id")
+        .toDF(*event)
         .unionByName(versions, allowMissingColumns=True)
-        .unionByName(preamble, allowMissingColumns=True)
+        .withColumn("phase", F.lit(1))
+        .unionByName(preamble.withColumn("phase", F.lit(0)), allowMissingColumns=True)
     )
     return (
         OrderedGroups(timeline, ["radio_id"], ["phase", "at", "is_call", "id"])

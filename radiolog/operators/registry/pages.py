@@ -30,12 +30,10 @@ def page_entries(pages: DataFrame) -> DataFrame:
     A page without users still has one row, at position WHOLE_PAGE, so that no snapshot is lost. Its
     reason is "bad_page" if the page cannot be read.
     """
-    parsed = computed_once(pages, users=_users_of(F.col("body")))
-    is_readable = F.size(F.array_compact("users")).eqNullSafe(F.size("users")) & F.isnotnull("users")
-    listed = parsed.select("page_id", "snapshot_ts", "users", is_readable.alias("is_readable"))
-    listed = listed.select(
-        "*", F.posexplode_outer(F.when(F.col("is_readable"), F.col("users"))).alias("pos", "user")
+    parsed = computed_once(pages, users=_users_of(F.col("body"))).withColumn(
+        "is_readable", F.isnotnull("users")
     )
+    listed = parsed.select("*", F.posexplode_outer("users").alias("pos", "user"))
 
     user = F.col("user")
     radio_id = F.when(user["radio_id"].rlike(r"\A[+-]?[0-9]++\z"), user["radio_id"].try_cast("int"))
@@ -72,7 +70,7 @@ def findings(entries: DataFrame) -> DataFrame:
 
 
 def _users_of(body: Column) -> Column:
-    """The `users` array, or null unless the whole body is one valid JSON document.
+    """The `users` array, or null unless the whole body is one valid JSON document that lists objects.
 
     The JSON reader stops after the first value and would overlook anything behind it. So the body
     is read as the first element of an array, and counts only if a marker follows it directly.
@@ -82,6 +80,7 @@ def _users_of(body: Column) -> Column:
 
     def users_if_whole(parsed: Column) -> Column:
         is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)["is_end_marker"]
-        return F.when(is_whole, F.get(parsed, 0)["users"])
+        users = F.get(parsed, 0)["users"]
+        return F.when(is_whole & F.forall(users, lambda user: user.isNotNull()), users)
 
     return let(documents, users_if_whole)

@@ -1,6 +1,6 @@
 """Whole downloads of the registry: which are accepted, and what is new or gone in them.
 
-A snapshot is as large as the registry, so nothing here groups or joins rows by snapshot alone.
+A snapshot is as large as the registry, so rows are only ever counted by snapshot, never gathered.
 """
 
 from collections import Counter
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiolog.functions.times import is_one_of
 from radiolog.operators.registry import pages
 from radiolog.operators.registry.history import current_users, without_content
 from radiolog.plans.numbering import numbered
@@ -41,7 +42,7 @@ class Snapshots:
         )
 
     def users_at(self, times: list[int]) -> DataFrame:
-        return pages.listed_users(self.entries).where(F.unix_micros("snapshot_ts").isin(times))
+        return pages.listed_users(self.entries).where(is_one_of("snapshot_ts", times))
 
     def accepted_users(self) -> DataFrame:
         return self.users_at(self.accepted_times)

@@ -1,4 +1,4 @@
-"""The reply graph: who answers whom, judged by the order of calls on each talkgroup."""
+"""The reply graph: who answers whom, going by the order of calls on each talkgroup."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ Calls are always reduced to one row per radio before they meet the registry, so
 one however much a single radio talks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import airtime_ms, is_known, known
@@ -34,14 +34,16 @@ def with_user_details(radios: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def heard_roster(calls: DataFrame, history: DataFrame) -> DataFrame:
+    """Every known radio that has a call, with `last_heard` and its current details."""
     return with_user_details(heard_radios(calls).select("radio_id", "last_heard"), history)
 
 
 def by_recency(roster: DataFrame) -> DataFrame:
+    """The roster without surnames and remarks, most recently heard first."""
     return roster.select("radio_id", *CONTACT_DETAILS, "last_heard").orderBy(*recency_order())
 
 
-def recency_order() -> list:
+def recency_order() -> list[Column]:
     return [F.desc("last_heard"), F.asc("radio_id")]
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out weeks, and must not be swayed by them."""
+"""Models are scored on held-out weeks, and must not be swayed by them."""
 
 import math
 from collections import Counter, defaultdict

@@ -1,22 +1,19 @@
-"""Loading and matching registry entries. All people and the broken documents are made up."""
+"""Loading registry snapshots. All people and the broken documents are made up."""
 
 import json
 import os
-from random import Random
 
 import pytest
 
 from radiolog.jobs.maintenance import import_history
 from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.registry.history import current_users
-from radiolog.operators.registry.identity import person_matches
 from radiolog.operators.registry.pages import findings, listed_users, page_entries
 from radiolog.sources.files import Location
 from radiolog.sources.landed import read_registry
-from radiolog.sources.tables import read_table
 from radiolog.streaming.ingest import start_registry_load
 from tests.builders import NOON, after, history, page, pages, user, version
-from tests.compare import dicts, tuples, values
+from tests.compare import tuples, values
 
 
 def test_only_whole_valid_documents_are_readable(spark):
@@ -122,56 +119,3 @@ def test_a_single_download_keeps_its_order(spark, tmp_path, configure, suffix):
     os.utime(file, (NOON.timestamp(),) * 2)
     users = listed_users(page_entries(read_registry(spark, str(file)))).orderBy("page_id", "pos")
     assert tuples(users, "snapshot_ts", "radio_id") == [(NOON, n) for n in range(200, 0, -1)]
-
-
-def test_person_matching(spark):
-    entries = {
-        1: ("QA1", "Renée", "Fal-Orleth", "Myrwell", "North"),
-        2: ("QA2", " RENEE", "falorleth", "MYRWELL", "north"),
-        3: ("QA3", "Renee", "Faloreth", "Myrwell", "North"),
-        4: ("QA4", "Falorleth", "Renee", "Myrwell", None),
-        5: ("QA4", "Renee", "Falorleth", "Mywrell", "North"),
-        # A relative, a namesake elsewhere, and two errors at once.
-        6: ("QA6", "Tavian", "Falorleth", "Myrwell", "North"),
-        7: ("QA7", "Renee", "Falorleth", "Oskby", "North"),
-        8: ("QA8", "Renea", "Felorleth", "Myrwell", "North"),
-        # The first person again, with a second given name.
-        9: ("QA9", "Renee Ilse", "Falorleth", "Myrwell", "North"),
-        # One person with one callsign.
-        10: ("QB1", "Ithel", "Brale", "Oskby", "North"),
-        11: ("qb1 ", "Ithel", "Brale", "Oskby", "North"),
-        # Short names that differ, towns of one name in two states, and too little to go on.
-        20: ("QC1", "Tim", "Vexley", "Oskby", "North"),
-        21: ("QC2", "Tom", "Vexley", "Oskby", "North"),
-        22: ("QC3", "Tom", "Vexley", "Oskby", "South"),
-        23: ("QC4", "Tom", "Vexley", "Oskby", None),
-        24: ("QC5", "Tom", None, "Oskby", "North"),
-        25: ("QC6", "Tom", "-", "Oskby", "North"),
-    }
-    rows = (
-        version(radio_id, radio_id, callsign, name=name, surname=surname, city=city, state=state)
-        for radio_id, (callsign, name, surname, city, state) in entries.items()
-    )
-    matches = person_matches(history(spark, *rows)).orderBy("radio_id")
-    assert tuples(matches, "radio_id", "person_id", "n_radios", "n_callsigns") == [
-        (radio_id, 1, 6, 5) for radio_id in (1, 2, 3, 4, 5, 9)
-    ]
-    assert values(matches, "similarity") == pytest.approx([1, 1, 22 / 23, 1, 21 / 23, 23 / 27])
-
-
-def test_misspelt_copies_of_sample_users_are_found(spark, sample_tables):
-    stored = read_table(spark, str(sample_tables / "sf0.01"), "registry_history")
-    random, fields = Random(0), ("name", "surname", "city")
-    complete = [row for row in dicts(stored) if all((row[name] or "").isalpha() for name in fields)]
-    copies, original_of = [], {}
-    for number, row in enumerate(random.sample(complete, 200)):
-        field = random.choice([name for name in fields if len(row[name]) > 4])
-        text, at = row[field], random.randrange(len(row[field]) - 1)
-        slip = random.choice([text[at], text[at] + "q", text[at + 1] + text[at], "q" + text[at : at + 2]])
-        identity = version(-number - 1, 9_000_000 + number, f"COPY{number}")
-        copies.append({**row, **identity, field: text[:at] + slip + text[at + 2 :]})
-        original_of[identity["radio_id"]] = row["radio_id"]
-
-    person_of = dict(tuples(person_matches(stored.union(history(spark, *copies))), "radio_id", "person_id"))
-    assert all(person_of[copy] == person_of[original] for copy, original in original_of.items())
-    assert len({person_of[copy] for copy in original_of}) > 0.9 * len(set(original_of.values()))
