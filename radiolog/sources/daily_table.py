@@ -37,6 +37,8 @@ class DailyTable:
     id_column: str | None = None
     # Whether imported rows may share a key. Rows that are added never do.
     has_repeats: bool = False
+    # Columns with a Parquet Bloom filter, so that a search for one value can skip most row groups.
+    lookup_columns: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(self.folder.children(_EDITION))
@@ -125,7 +127,8 @@ class DailyTable:
             salted = salts.scatter(dated, self.date_column, self.id_column or F.struct(*self.key))
             dated = salted.hint("rebalance", self.date_column, salts.column).drop(salts.column)
         in_order = dated.sortWithinPartitions(self.date_column, self.time_column)
-        in_order.write.partitionBy(self.date_column).parquet(str(draft))
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookup_columns}
+        in_order.write.options(**filters).partitionBy(self.date_column).parquet(str(draft))
         return draft
 
     def _append(self, rows: DataFrame) -> None:

@@ -45,6 +45,7 @@ class Store:
             time_column="call_time",
             date_column="call_date",
             id_column="call_id",
+            lookup_columns=["radio_id"],
         )
         self.ingest_log = DailyTable(
             self.root / "ingest_log",

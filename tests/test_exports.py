@@ -12,6 +12,7 @@ from radiolog.sources.store import Store
 from tests import builders
 from tests.builders import NOON, after, call, calls, history, version
 from tests.compare import tuples, values
+from tests.faults import stop
 
 
 @pytest.fixture(scope="module")
@@ -102,9 +103,6 @@ def test_a_folder_is_never_replaced_by_a_file(filled, tmp_path):
 
 
 def test_refresh_of_a_new_store_can_be_repeated_after_a_stop(spark, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     payloads = builders.polls(spark, builders.poll(builders.response(1, [builders.record()])))
     snapshot = builders.pages(spark, builders.page(1, NOON, builders.user(1001)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -14,15 +14,12 @@ from radiolog.sources.landed import read_feed
 from radiolog.sources.tables import read_table
 from tests.builders import IDLE, NOON, after, call, calls, poll, polls, record, response, utc
 from tests.compare import assert_same_rows, dicts, to_arrow, tuples, values
+from tests.faults import stop
 
 FIRST, SECOND, THIRD = (record(radio=f"QA1AA - {radio_id}") for radio_id in (1001, 1002, 1003))
 WEEKS_OLD = record(time="23:59:00.0 Nov 30", radio="QB2BB - 1004")
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 def test_sections_of_a_response(spark):
     expected = {
         response(1): [],

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from radiolog.jobs import maintenance
 from radiolog.jobs.audit import audit_tables
@@ -6,7 +7,8 @@ from radiolog.jobs.feed_ingest import append_calls
 from radiolog.schemas import INGEST_LOG
 from radiolog.sources.files import Location
 from tests.builders import after, call, calls, frame, history, poll, polls, record, response, version
-from tests.compare import tuples, values
+from tests.compare import run_sql, tuples, values
+from tests.faults import stop
 
 ROWS = [call(1, dest_group="Oregon 1-7"), call(2, after(days=1), dest_group="Net-1-2")]
 ALIASES = [("Oregon 1", "Beaver")]
@@ -18,6 +20,12 @@ def filled(spark, store):
     return store
 
 
+def many_calls(spark, count: int):
+    """Calls of as many radios, all at one time."""
+    rows = calls(spark, call(0)).withColumn("call_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return rows.withColumns({"radio_id": F.col("call_id"), "source_radio": F.col("call_id")})
+
+
 def talkgroups(store) -> list[str]:
     return values(store.calls.read().orderBy("call_id"), "talkgroup")
 
@@ -29,6 +37,21 @@ def test_importing_again_changes_nothing(spark, filled):
     assert talkgroups(filled) == ["Oregon", "Net-1"]
 
 
+def test_a_busy_day_is_written_by_many_tasks(spark, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    maintenance.import_calls(many_calls(spark, 40_000), store)
+    sizes = values(store.calls.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 40_000 > 3 * max(sizes)
+
+
+def test_files_with_many_radios_have_a_bloom_filter(spark, store, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    maintenance.import_calls(many_calls(spark, 200_000), store)
+    files = f"{store.calls.edition()}/*/*.parquet"
+    filtered = f"SELECT path_in_schema FROM parquet_metadata('{files}') WHERE bloom_filter_offset > 0"
+    assert run_sql(tmp_path, filtered).column(0).to_pylist() == ["radio_id"]
+
+
 def test_other_calls_cannot_be_imported_on_top(spark, filled):
     with pytest.raises(ValueError, match="call_id"):
         maintenance.import_calls(calls(spark, call(1, after(days=5))), filled)
@@ -45,9 +68,6 @@ def test_realias_starts_from_the_label_and_holds_for_new_calls(spark, filled):
 
 
 def test_a_stopped_realias_changes_nothing(filled, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "move_to", stop)
         maintenance.realias(filled, ALIASES)

@@ -14,6 +14,7 @@ from radiolog.sources.landed import read_registry
 from radiolog.streaming.ingest import start_registry_load
 from tests.builders import NOON, after, history, page, pages, user, version
 from tests.compare import tuples, values
+from tests.faults import stop
 
 
 def test_only_whole_valid_documents_are_readable(spark):
@@ -75,9 +76,6 @@ def test_content_is_added_once_and_for_all(spark, store):
 
 
 def test_a_stopped_load_leaves_nothing_and_can_be_repeated(spark, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     snapshot = pages(spark, page(1, NOON, user(1)), page(2, NOON, user(2)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "move_to", stop)
