@@ -84,6 +84,11 @@ def salted_join(
     return Salts.measure(many, key).join(many, one, key, spread_by, how)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow `rows` for broadcasting if they are few. They are counted, so they should be stored."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: Key, left_spread_by: str, right_spread_by: str
 ) -> DataFrame:

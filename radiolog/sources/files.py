@@ -94,15 +94,21 @@ class Location:
             self.path, target.path, overwrite
         )
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small bookkeeping file."""
         with closing(self.fs.open(self.path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small bookkeeping file."""
         with closing(self.fs.create(self.path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     @contextmanager
     def staging(self) -> Iterator["Location"]:
