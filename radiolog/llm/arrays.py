@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ class Ragged:
         return cls(values, running_totals(np.asarray(lengths, np.int64)))
 
     @classmethod
-    def of_rows(cls, rows: Sequence[Sequence[int]], dtype: DTypeLike) -> "Ragged":
-        return cls.of_lengths(np.fromiter(chain.from_iterable(rows), dtype), [len(row) for row in rows])
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
     @classmethod
     def of_bytes(cls, strings: pa.Array) -> "Ragged":

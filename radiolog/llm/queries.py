@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolog.llm import byte_pairs
+from radiolog.llm import byte_pairs, contamination
 from radiolog.llm.chunks import vocabulary_file
+from radiolog.llm.context_mixing import ContextMixer
+from radiolog.llm.jaccard import JaccardJoin
+from radiolog.llm.language import LanguageFilters
+from radiolog.llm.repeats import remove_repeats
 from radiolog.llm.secret_scan import BASE_RULES, SecretLedger
 from radiolog.llm.token_files import write_token_files
+from radiolog.llm.toxicity import ToxicityModel
+from radiolog.llm.unigram import UnigramModel
+from radiolog.llm.vector_duplicates import near_duplicate_vectors
 from radiolog.plans.scratch import scratch_folder
 from radiolog.sources.tables import table_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+HELD_OUT_FOLD = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +34,42 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return files.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 35 words that occur twice, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the three quarters that are not held out."""
+    docs = _with_held_out(read_corpus_table(spark, data_dir, "documents"), n_folds=4)
+    return LanguageFilters.learn(docs.where("NOT held_out")).identify(docs, keep=["doc_id", "held_out"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the three quarters of labels that are not held out."""
+    docs = _with_held_out(read_corpus_table(spark, data_dir, "documents"), n_folds=4)
+    labels = _with_held_out(read_corpus_table(spark, data_dir, "labels"), n_folds=4)
+    return ToxicityModel.learn(docs, labels.where("NOT held_out")).score(docs, keep=["doc_id", "held_out"])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds at least half of a benchmark item, in whatever order."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = contamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return contamination.verdicts(docs, leaks)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they lead to."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks_file = vocabulary_file(RANKS_FILE, tokenizer_dir)
@@ -38,6 +82,21 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under context mixing and under a unigram baseline."""
+    docs = _with_held_out(read_corpus_table(spark, data_dir, "documents"), n_folds=7)
+    docs = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    training, row_key = docs.where("NOT held_out"), ["doc_id", "row_hash"]
+    baseline = UnigramModel.learn(training)
+    base_scores = baseline.score(docs, keep=[*row_key, "held_out"])
+    scores = ContextMixer.learn(training).score(docs, keep=row_key).dropDuplicates(row_key)
+    return base_scores.join(scores, row_key).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The credentials in every document. With a `ledger_dir` that is kept, only new texts are scanned."""
     ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"))
@@ -55,3 +114,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def _with_held_out(rows: DataFrame, n_folds: int) -> DataFrame:
+    fold = F.crc32(F.col("doc_id").cast("string")) % n_folds
+    return rows.withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))

@@ -6,6 +6,7 @@ A text is never cut, so a task needs memory in proportion to the block size or t
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import radiolog
-from radiolog.llm.arrays import portions
+from radiolog.llm.arrays import distinct, portions, run_offsets
 from radiolog.plans.scratch import scratch_folder
 
 BLOCK_BYTES = 1 << 20
+_GROUPS_PER_BATCH = 64
 _ARCHIVE = "radiolog-tasks.zip"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -55,15 +57,20 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, key: Sequence[str], compute: Callable[[pa.RecordBatch], Columns | None], schema: str
 ) -> DataFrame:
-    """`applyInArrow` for a function that returns plain columns. The caller must bound the groups."""
+    """What `compute` makes of each group of rows with one whole-number `key`. The caller bounds the groups.
+
+    Unlike `applyInArrow`, this sends many groups in one batch, so that small ones cost little.
+    """
     schema, as_batch = _prepare(rows.sparkSession, schema)
 
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(compute(pa.concat_batches(group.to_batches())))])
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (as_batch(columns) for columns in map(compute, _groups(batches, key)) if columns is not None)
+        while some := list(islice(results, _GROUPS_PER_BATCH)):
+            yield pa.concat_batches(some)
 
-    return rows.groupBy(*key).applyInArrow(apply, schema)
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(apply, schema)
 
 
 def map_rows(
@@ -109,6 +116,21 @@ def lot(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def _groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    current, parts = None, []
+    for batch in batches:
+        keys = [batch[name].to_numpy() for name in key]
+        for start, end in pairwise(distinct(np.concatenate([run_offsets(column) for column in keys]))):
+            value = [column[start] for column in keys]
+            if parts and value != current:
+                yield pa.concat_batches(parts)
+                parts = []
+            current = value
+            parts.append(batch[start:end])
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def _prepare(
     spark: SparkSession, schema: str | StructType
 ) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:

@@ -1,8 +1,11 @@
-"""Small made-up corpora."""
+"""Small made-up corpora, and plain versions of steps that several operators share."""
 
 import random
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +56,27 @@ def random_words(rng: random.Random, n_words: int, syllables: str = "ka lo mi ne
 
 def prose(rng: random.Random, n_words: int, **options: str) -> str:
     return " ".join(random_words(rng, n_words, **options))
+
+
+def sample_texts(data_dir: Path) -> dict[int, str]:
+    docs = pq.read_table(data_dir / "documents.parquet").to_pylist()
+    return {doc["doc_id"]: doc["text"] for doc in docs}
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
+    """For each id, the smallest id that it reaches and its number of links."""
+    neighbours: dict[int, set[int]] = {node: set() for node in ids}
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    smallest: dict[int, int] = {}
+    for first in sorted(neighbours):
+        reached = {first} - smallest.keys()
+        while reached:
+            smallest |= dict.fromkeys(reached, first)
+            reached = set().union(*(neighbours[node] for node in reached)) - smallest.keys()
+    return {node: (smallest[node], len(neighbours[node])) for node in neighbours}
