@@ -1,7 +1,7 @@
 """Which recently active radios will stay off the air.
 
-The same question is put at several earlier cutoffs, whose answers were already known at the real
-one. A logistic regression learns from those how recency and regularity foretell silence.
+The same question is put every two weeks back through all history, where the answers were known by
+the real cutoff. A logistic regression learns from those how recency and regularity foretell silence.
 """
 
 from datetime import datetime, timedelta
@@ -16,7 +16,6 @@ from radiolog.plans.scratch import checkpointed
 
 LOOK_BACK_DAYS = 28
 HORIZON_DAYS = 14
-TRAINING_CUTOFFS = 3
 
 
 def predict_silence(calls: DataFrame, cutoff: datetime) -> DataFrame:
@@ -36,19 +35,19 @@ def predict_silence(calls: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _cases(calls: DataFrame, cutoff: datetime) -> DataFrame:
     """One row per cutoff and radio active before it. Days are counted from the real cutoff."""
-    cutoff_days = [-step * HORIZON_DAYS for step in range(TRAINING_CUTOFFS + 1)]
-    start = instant(cutoff + timedelta(days=min(cutoff_days) - LOOK_BACK_DAYS))
     end = instant(cutoff + timedelta(days=HORIZON_DAYS))
     active_days = (
-        calls.where(is_known("radio_id") & (F.col("call_time") >= start) & (F.col("call_time") < end))
+        calls.where(is_known("radio_id") & (F.col("call_time") < end))
         .groupBy("radio_id", floor_div(start_micros() - epoch_micros(cutoff), DAY).alias("day"))
         .count()
     )
     days_before = F.col("cutoff_day") - F.col("day")
     age = F.when(days_before > 0, days_before)
+    previous_cutoff = F.col("day") - F.pmod("day", HORIZON_DAYS)
+    cutoff_days = F.sequence(previous_cutoff, F.col("day") + LOOK_BACK_DAYS, F.lit(HORIZON_DAYS))
     return (
-        active_days.withColumn("cutoff_day", F.explode(F.lit(cutoff_days)))
-        .where(days_before.between(1 - HORIZON_DAYS, LOOK_BACK_DAYS))
+        active_days.withColumn("cutoff_day", F.explode(cutoff_days))
+        .where(F.col("cutoff_day") <= 0)
         .groupBy("radio_id", "cutoff_day")
         .agg(
             F.min(age).alias("days_quiet"),

@@ -14,8 +14,9 @@ from radiolog.plans.scratch import checkpointed
 MIN_CALLS = 10
 # k-means can settle in a poor optimum, so the best of a few starts is kept.
 STARTS = 3
-MAX_ITERATIONS = 60
+# Each start runs until no centre moves further than this, which k-means always reaches.
 TOLERANCE = 0.005
+_NO_LIMIT = 2**31 - 1
 
 
 def usage_features(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
@@ -42,7 +43,7 @@ def usage_segments(calls: DataFrame, n_segments: int = 4) -> DataFrame:
 
     points = radios.withColumn("features", array_to_vector(F.array(*coordinates)))
     starts = (
-        KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        KMeans(k=n_segments, seed=seed, maxIter=_NO_LIMIT, tol=TOLERANCE)
         for seed in range(STARTS)
     )
     attempts = concurrently(calls.sparkSession, *(partial(start.fit, points) for start in starts))

@@ -12,12 +12,14 @@ from radiolog.functions.look_back import LookBack, cutoff
 from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.functions.times import instant, utc_date
 from radiolog.operators.registry.history import current_users
-from radiolog.plans.joins import BROADCAST_ROWS
-from radiolog.plans.numbering import numbered
+from radiolog.plans.joins import BROADCAST_ROWS, Salts
+from radiolog.plans.numbering import ROWS_SORTED_BY_ONE_TASK, numbered_and_counted
+from radiolog.sources.files import folder_values
 
 DEFAULT_LOOK_BACK = "2 day"
 DEFAULT_LIMIT = 100
 LOG_COLUMNS = ["call_time", "duration", "source_peer", "talkgroup", "radio_id"]
+_WIDENING = 4
 
 
 def recent_calls(
@@ -67,28 +69,49 @@ def calls_by_id(
     is_radio = F.col("radio_id") == radio_id
     registration = history.where(is_radio).select("radio_id").limit(1)
     return (
-        calls.where(is_radio)
+        _newest(calls.where(is_radio), limit)
         .join(F.broadcast(registration), "radio_id", "left_semi")
-        .orderBy(*newest_first())
-        .limit(limit)
+        .orderBy("call_no")
         .select("call_time", "duration", "source_peer", "dest_group", "radio_id")
     )
 
 
 def latest_calls(calls: DataFrame, history: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The network's newest calls, numbered, with each caller's current callsign and name."""
-    if not 0 <= limit <= BROADCAST_ROWS:
-        raise ValueError(f"limit must lie between 0 and {BROADCAST_ROWS}")
-    newest = numbered(calls.orderBy(*newest_first()).limit(limit), newest_first(), "call_no")
-    newest = with_talkgroup(newest).select(F.col("call_no").cast("int"), "call_id", *LOG_COLUMNS)
-    their_versions = history.join(F.broadcast(newest.select("radio_id")), "radio_id", "left_semi")
+    newest = with_talkgroup(_newest(calls, limit)).select(F.col("call_no").cast("int"), "call_id", *LOG_COLUMNS)
+    callers = newest.select("radio_id").distinct()
+    their_versions = history.join(F.broadcast(callers) if limit <= BROADCAST_ROWS else callers, "radio_id", "left_semi")
+    salts = Salts.measure(newest, "radio_id") if limit > ROWS_SORTED_BY_ONE_TASK else Salts({})
     return (
-        newest.join(current_users(their_versions), "radio_id", "left")
+        salts.join(newest, current_users(their_versions), "radio_id", spread_by="call_no", how="left")
         .select(*newest.columns, "callsign", "name")
         .orderBy("call_no")
     )
 
 
+def newest_days(calls: DataFrame, n_calls: int) -> DataFrame:
+    """Enough of a stored table's newest days to hold `n_calls`, if it has as many. Others are not read."""
+    dates = folder_values(calls, "call_date") if "call_date" in calls.columns else []
+    n_days = 1
+    while n_days < len(dates):
+        recent = calls.where(F.col("call_date") >= F.lit(dates[-n_days]).cast("date"))
+        if recent.count() >= n_calls:
+            return recent
+        n_days *= _WIDENING
+    return calls
+
+
 def newest_first() -> list[Column]:
     """A total order on calls: by falling time, then by the rest of their key."""
     return [F.desc("call_time"), F.asc("source_peer"), F.asc("source_radio"), F.asc("dest_group")]
+
+
+def _newest(calls: DataFrame, limit: int) -> DataFrame:
+    """The `limit` newest calls with their `call_no`. A few are picked by each task, and many by a sort."""
+    if limit < 0:
+        raise ValueError("limit must not be negative")
+    calls = newest_days(calls, limit)
+    if limit <= ROWS_SORTED_BY_ONE_TASK:
+        calls = calls.orderBy(*newest_first()).limit(limit)
+    newest, _ = numbered_and_counted(calls, newest_first(), "call_no", at_most=limit)
+    return newest.where(F.col("call_no") <= limit)

@@ -1,41 +1,36 @@
 """Groups of radios that mostly talk among themselves.
 
-Each radio starts alone and keeps moving to the neighbouring community that raises modularity most
-(the local step of Blondel et al., "Fast unfolding of communities in large networks"). Plain label
-propagation would not do: a gateway that talks to everyone would draw the network into one group.
+Each radio starts alone and keeps moving to the neighbouring community that raises modularity most.
+The communities then become the nodes of a smaller graph, which is treated alike, until no move gains
+anything (Blondel et al., "Fast unfolding of communities in large networks"). Plain label propagation
+would not do: a gateway that talks to everyone would draw the network into one group.
 """
 
+import itertools
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.operators.replies.graph import neighbours
-from radiolog.plans.joins import repeated_join, salted_join
+from radiolog.plans.joins import Salts, repeated_join, salted_join
 from radiolog.plans.scratch import checkpointed, staged
 
-MAX_SWEEPS = 30
-# Sweeps end once the last two together have gained less modularity than this.
-MIN_GAIN = 0.01
-# All radios decide at once. If all of them also moved, neighbours would swap places for ever.
+# A graph is contracted once two sweeps together have gained less modularity than this.
+SLOW_GAIN = 0.01
+# All nodes decide at once. If all of them also moved, neighbours would swap places for ever.
 MOVING_PERCENT = 70
+_ROUNDING = 1e-12
 
 
 def communities(graph: DataFrame) -> DataFrame:
     """Each radio of the reply graph with its community, which is named after its smallest id."""
-    edges = checkpointed(neighbours(graph).drop("are_mutual"))
-    strengths = checkpointed(edges.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
-    edges = checkpointed(salted_join(edges, strengths, "radio_id", spread_by="neighbour"))
-    total = strengths.agg(F.sum("strength")).first()[0] or 1
-
-    members = strengths.withColumn("community", F.col("radio_id"))
-    modularities = []
-    with repeated_join(edges, "neighbour", spread_by="radio_id") as edges_to:
-        for sweep_no in range(MAX_SWEEPS):
-            members = staged(_moves(_options(members, edges_to), total, sweep_no))
-            modularities.append(_modularity_before(members, total))
-            if len(modularities) > 2 and modularities[-1] - modularities[-3] < MIN_GAIN:
-                break
+    links = checkpointed(neighbours(graph).drop("are_mutual"))
+    nodes = checkpointed(links.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
+    level = _Level.of(nodes, links, total=nodes.agg(F.sum("strength")).first()[0] or 1)
+    # Radios that an early merger has carried into the wrong community can leave it again at the end.
+    members, _ = level.improved(level.merged())
 
     names = members.groupBy("community").agg(
         F.min("radio_id").alias("community_id"), F.count("*").alias("community_size")
@@ -45,6 +40,53 @@ def communities(graph: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A graph whose nodes are radios, or communities that go by the `radio_id` of one of theirs.
+
+    The links inside a community count in its `strength`. They need no edge, since no move cuts them.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+    total: int
+
+    @classmethod
+    def of(cls, nodes: DataFrame, links: DataFrame, total: int) -> "_Level":
+        return cls(nodes, checkpointed(salted_join(links, nodes, "radio_id", spread_by="neighbour")), total)
+
+    def merged(self) -> DataFrame:
+        """Each node's community after moves on this graph and on all that it contracts to."""
+        members, gain = self.improved(self.nodes.withColumn("community", F.col("radio_id")))
+        if gain <= _ROUNDING:
+            return members
+        above = self._contracted(members).merged().select("radio_id", "community").toDF("community", "above")
+        placed = salted_join(members, above, "community", spread_by="radio_id")
+        return staged(placed.select("radio_id", "strength", F.col("above").alias("community")))
+
+    def improved(self, members: DataFrame) -> tuple[DataFrame, float]:
+        """The best division that sweeps of moves reach from `members`, and the modularity that it gains."""
+        modularities = []
+        with repeated_join(self.edges, "neighbour", spread_by="radio_id") as edges_to:
+            for sweep_no in itertools.count():
+                moves = staged(_moves(_options(members, edges_to), self.total, sweep_no))
+                modularity, is_settled = _state_before(moves, self.total)
+                if not modularities or modularity > max(modularities):
+                    best = members.select("radio_id", "strength", "community")
+                modularities.append(modularity)
+                if is_settled or max(modularities) - max(modularities[:-2], default=-1) < SLOW_GAIN:
+                    return best, max(modularities) - modularities[0]
+                members = moves
+
+    def _contracted(self, members: DataFrame) -> "_Level":
+        homes, salts = members.select("radio_id", "community"), Salts.measure(self.edges, "radio_id")
+        edges = salts.join(self.edges, homes.toDF("radio_id", "near"), "radio_id", spread_by="neighbour")
+        edges = salts.join(edges, homes.toDF("neighbour", "far"), "neighbour", spread_by="radio_id")
+        links = edges.where("near != far").groupBy("near", "far").sum("weight")
+        nodes = members.groupBy("community").sum("strength").toDF("radio_id", "strength")
+        return _Level.of(staged(nodes), staged(links.toDF("radio_id", "neighbour", "weight")), self.total)
+
+
 def _options(members: DataFrame, edges_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per radio, its own and each neighbouring community: the `weight` into it and its `volume`."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
@@ -88,10 +130,12 @@ def _moves(options: DataFrame, total: int, sweep_no: int) -> DataFrame:
         community.alias("community"),
         F.col("own.community").alias("left"),
         "own.weight",
+        F.col("best.is_own").alias("is_content"),
     )
 
 
-def _modularity_before(moves: DataFrame, total: int) -> float:
+def _state_before(moves: DataFrame, total: int) -> tuple[float, bool]:
+    """The modularity before the moves, apart from the links inside nodes, and whether all were content."""
     term = F.sum("weight") / total - (F.sum("strength") / total) ** 2
-    terms = moves.groupBy("left").agg(term.alias("term"))
-    return terms.agg(F.zeroifnull(F.sum("term"))).first()[0]
+    terms = moves.groupBy("left").agg(term.alias("term"), F.bool_and("is_content").alias("is_content"))
+    return tuple(terms.agg(F.zeroifnull(F.sum("term")), F.count_if(~F.col("is_content")) == 0).first())

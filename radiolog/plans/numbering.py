@@ -1,5 +1,6 @@
 """Serial numbers over a whole table, without moving it to one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from radiolog.plans.projections import array_literal
 from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import LONG
 
+# So few rows are not worth the extra pass that samples the bounds of a parallel sort.
+ROWS_SORTED_BY_ONE_TASK = 20_000
+
 
 def numbered(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
@@ -18,16 +22,24 @@ def numbered(
     Each sorted partition numbers its own rows and is shifted by the sizes of those before it. The
     sort is checkpointed, so the numbers stay the same whichever tasks are run again.
     """
+    return numbered_and_counted(rows, order, name, after)[0]
+
+
+def numbered_and_counted(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, at_most: float = math.inf
+) -> tuple[DataFrame, int]:
+    """The `numbered` rows, of which there are known to be `at_most` so many, and how many they are."""
+    is_small = at_most <= ROWS_SORTED_BY_ONE_TASK
+    in_order = rows.repartition(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
     placed = checkpointed(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        in_order.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    parts = placed.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()
+    by_part = (placed.coalesce(1) if is_small else placed).groupBy("_part")
+    parts = by_part.agg(F.min("_serial"), F.count("*")).collect()
 
-    shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
+    shifts, n_rows = [0] * (max((part for part, _, _ in parts), default=0) + 1), 0
     for part, first_serial, size in sorted(parts):
-        shifts[part] = after + 1 - first_serial
-        after += size
+        shifts[part] = after + n_rows + 1 - first_serial
+        n_rows += size
     number = F.col("_serial") + F.get(array_literal(shifts, LONG), F.col("_part"))
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), *rows.columns), n_rows

@@ -1,12 +1,13 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -58,15 +59,23 @@ class Location:
         return self.fs.getFileStatus(self.path).isDirectory()
 
     def size(self) -> int:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no file at {self}")
         return self.fs.getFileStatus(self.path).getLen()
 
     def children(self, prefix: str) -> list["Location"]:
         """The entries whose names begin with `prefix`, sorted by name."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self.fs.listStatus(self.path))
+        paths = self.java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self.fs.listStatus(self.path))
+        names = (path.rpartition("/")[2] for path in _texts(self.spark, paths))
         return [self / name for name in sorted(names) if name.startswith(prefix)]
 
+    def modification_times(self) -> dict[str, float]:
+        """When each entry was last written, in epoch seconds by the file system's clock."""
+        entries = self.fs.listStatus(self.path)
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in entries}
+
     def empty_files(self) -> list["Location"]:
         empty = (status for status in self.fs.listStatus(self.path) if not status.getLen())
         return [self / status.getPath().getName() for status in empty if status.isFile()]
@@ -74,6 +83,10 @@ class Location:
     def make_folder(self) -> None:
         self.fs.mkdirs(self.path)
 
+    def touch(self) -> None:
+        """Create an empty file, or write it anew."""
+        self.fs.create(self.path, True).close()
+
     def move_to(self, target: "Location") -> None:
         """Publish this file or folder under a name that must still be free."""
         if target.exists():
@@ -122,3 +135,25 @@ class Location:
             yield folder
         finally:
             folder.fs.delete(folder.path, True)
+
+
+def folder_values(rows: DataFrame, column: str) -> list[str]:
+    """The sorted values of a partition column, from the names of the folders that `rows` would read."""
+    paths = _texts(rows.sparkSession, rows._jdf.inputFiles())
+    return sorted({value for path in paths for value in re.findall(f"/{column}=([^/]+)/", path)})
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The `path` of each file behind `rows`, even of an empty one. The list never leaves the JVM."""
+    spark = rows.sparkSession
+    paths, as_text = _sequence(spark, rows._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The items of a Java array, fetched in one call instead of one for each."""
+    return list(filter(None, _sequence(spark, array).mkString("\0").split("\0")))
+
+
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(array)

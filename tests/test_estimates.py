@@ -4,6 +4,7 @@ import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,20 @@ def test_communities_rival_grouping_by_site(spark, sample_tables):
     assert modularity(edges, found) >= 0.9 * modularity(edges, by_site)
 
 
+def test_communities_of_a_large_sparse_graph_rival_its_planted_groups(spark):
+    random, groups = Random(0), {radio_id: radio_id % 6 for radio_id in range(12_000)}
+
+    def partner(radio_id: int) -> int:
+        return random.randrange(groups[radio_id], 12_000, 6) if random.random() < 0.92 else random.randrange(12_000)
+
+    replies = Counter((radio_id, partner(radio_id)) for radio_id in groups for _ in range(3))
+    edges = [(a, b, n) for (a, b), n in replies.items() if a != b]
+    columns = schema(from_radio_id=LONG, to_radio_id=LONG, n_replies=LONG)
+    graph = frame(spark, columns, (dict(zip(columns.names, edge, strict=True)) for edge in edges))
+    found = dict(tuples(communities(graph), "radio_id", "community_id"))
+    assert modularity(edges, found) >= 0.95 * modularity(edges, groups)
+
+
 def test_communities_of_separate_cliques(spark):
     cliques = [range(1, 7), range(10, 15), range(20, 22)]
     edges = [

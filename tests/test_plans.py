@@ -38,6 +38,17 @@ def test_lookups_read_little_of_the_store(spark, data_dir, plan_of):
     assert all("=2023-12-01/" in file for file in store.calls.read(["2023-12-01"]).inputFiles())
 
 
+def test_the_newest_calls_come_from_the_newest_days(spark, data_dir, plan_of):
+    store = trial_store(spark, data_dir, "calls", "registry_history")
+    calls, history = store.calls.read(), store.registry.history()
+    recent = call_log.newest_days(calls, 30)
+    assert re.search(r"PartitionFilters: .*call_date#\d+ >=", plan_of(recent))
+    assert 30 <= recent.count() < calls.count() / 4
+    everything = call_log.latest_calls(calls, history, limit=2**31 - 1).collect()
+    assert len(everything) == calls.count()
+    assert call_log.latest_calls(calls, history, limit=30).collect() == everything[:30]
+
+
 def test_roster_reduces_both_sides_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["heard_roster"](spark, data_dir))
     assert "ReadSchema: struct<call_time:timestamp,radio_id:bigint>" in plan
