@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from radiolog.functions.calls import is_known, reading
 from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.functions.times import date_of_day, day_number
-from radiolog.plans.joins import many_to_many_join, salted_join
+from radiolog.plans.joins import Salts, many_to_many_join, salted_join
 from radiolog.plans.ordered import OrderedGroups
 from radiolog.plans.scratch import checkpointed
 
@@ -104,13 +104,13 @@ def audience_overlap(calls: DataFrame, threshold: float = 0.2, min_audience: int
         F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "radios_a", "radios_b"
     )
     similarity = in_both / (F.col("radios_a") + F.col("radios_b") - in_both)
-    return (
-        overlap_candidates(members, threshold, min_audience)
-        .join(audiences.toDF("talkgroup_a", "radios_a", "sketch_a"), "talkgroup_a")
-        .join(audiences.toDF("talkgroup_b", "radios_b", "sketch_b"), "talkgroup_b")
-        .select("talkgroup_a", "talkgroup_b", "radios_a", "radios_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    pairs = candidates = checkpointed(overlap_candidates(members, threshold, min_audience))
+    for side, other in ("ab", "ba"):
+        key = f"talkgroup_{side}"
+        sketches = audiences.toDF(key, f"radios_{side}", f"sketch_{side}")
+        pairs = Salts.measure(candidates, key).join(pairs, sketches, key, spread_by=f"talkgroup_{other}")
+    estimates = pairs.select("talkgroup_a", "talkgroup_b", "radios_a", "radios_b", similarity.alias("similarity"))
+    return estimates.where(F.col("similarity") >= threshold)
 
 
 def overlap_candidates(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
@@ -131,21 +131,21 @@ def overlap_candidates(members: DataFrame, threshold: float, min_audience: int)
         .select("radio_id", "talkgroup", size.alias("size"), left.alias("left"))
     )
 
-    # Audiences of sizes a and b need this share of a + b in common, all from their first common
-    # radio onwards.
-    needed_share = lowest / (1 + lowest)
-    smaller = fronts.where(F.col("left") >= 2 * needed_share * F.col("size"))
     meetings = many_to_many_join(
-        smaller.toDF("radio_id", "a", "size_a", "left_a"),
+        fronts.toDF("radio_id", "a", "size_a", "left_a"),
         fronts.toDF("radio_id", "b", "size_b", "left_b"),
         "radio_id",
         left_spread_by="a",
         right_spread_by="b",
     )
     is_in_order = F.struct("size_a", "a") < F.struct("size_b", "b")
-    has_room = F.least("left_a", "left_b") >= needed_share * (F.col("size_a") + F.col("size_b"))
+    # A common radio that was not met comes after the last that was, and is behind one of the fronts.
+    unmet = F.least(F.min("left_a") - 1, F.min("left_b") - 1, lowest * F.col("size_b"))
+    needed = lowest / (1 + lowest) * (F.col("size_a") + F.col("size_b"))
     return (
-        meetings.where(is_in_order & has_room)
+        meetings.where(is_in_order & (F.col("size_a") >= lowest * F.col("size_b")))
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg((F.count("*") + unmet).alias("most_in_common"))
+        .where(F.col("most_in_common") >= needed)
         .select(F.least("a", "b").alias("talkgroup_a"), F.greatest("a", "b").alias("talkgroup_b"))
-        .distinct()
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from radiolog.functions.calls import is_known, is_lossy, known, reading
 from radiolog.functions.times import date_of_day, day_number, floor_div
 from radiolog.plans.ordered import OrderedGroups, value_at_quantile
+from radiolog.plans.scratch import checkpointed
 
 MIN_READINGS_PER_DAY = 5
 BASELINE_DAYS = 28
@@ -16,19 +17,23 @@ DROP_DECIBELS = 6.0
 def signal_quality(calls: DataFrame) -> DataFrame:
     """Per repeater: its latest label, its users, exact signal quantiles and packet loss."""
     calls = calls.where(is_known("peer_id"))
-    usage = calls.groupBy("peer_id").agg(
+    per_radio = calls.groupBy("peer_id", "radio_id").agg(
         F.count("*").alias("n_calls"),
-        F.count_distinct(known("radio_id")).alias("n_radios"),
-        F.avg(reading("loss_rate")).alias("mean_loss"),
-        F.avg(is_lossy().cast("double")).alias("lossy_share"),
+        F.count(reading("loss_rate")).alias("n_measured"),
+        F.sum(reading("loss_rate")).alias("loss"),
+        F.count_if(is_lossy()).alias("n_lossy"),
+        F.max(F.struct("call_time", "call_id", "source_peer")).alias("latest"),
     )
-    latest = calls.groupBy("peer_id").agg(
-        F.max(F.struct("call_time", "call_id", "source_peer")).alias("latest")
+    usage = per_radio.groupBy("peer_id").agg(
+        F.sum("n_calls").alias("n_calls"),
+        F.count(known("radio_id")).alias("n_radios"),
+        F.try_divide(F.sum("loss"), F.sum("n_measured")).alias("mean_loss"),
+        F.try_divide(F.sum("n_lossy"), F.sum("n_measured")).alias("lossy_share"),
+        F.max("latest").alias("latest"),
     )
     strength = _rssi_quantiles(calls, ["peer_id"])
     return (
-        usage.join(latest, "peer_id")
-        .join(strength, "peer_id", "left")
+        usage.join(strength, "peer_id", "left")
         .select(
             "peer_id",
             "latest.source_peer",
@@ -91,13 +96,14 @@ def transitions(calls: DataFrame) -> DataFrame:
 
 
 def _rssi_quantiles(calls: DataFrame, keys: list[str]) -> DataFrame:
-    readings = calls.where(reading("rssi").isNotNull()).select(*keys, "rssi", "call_id")
+    """Receivers report few different levels, so those are counted first and the counts are ranked."""
+    levels = checkpointed(calls.where(reading("rssi").isNotNull()).groupBy(*keys, "rssi").count())
     return (
-        OrderedGroups(readings, keys, ["rssi", "call_id"])
-        .with_rank()
+        OrderedGroups(levels, keys, ["rssi"])
+        .with_rank(weight="count")
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_readings"),
+            F.sum("count").alias("n_readings"),
             value_at_quantile("rssi", 1, 10).alias("rssi_p10"),
             value_at_quantile("rssi", 1, 2).alias("rssi_median"),
         )

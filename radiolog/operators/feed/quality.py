@@ -1,6 +1,6 @@
 """How well the bridges do their job: failures, delays and duplication."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import end_micros
@@ -84,15 +84,16 @@ def bridge_overlap(deliveries: DataFrame) -> DataFrame:
     row of the result.
     """
     routes = checkpointed(_count_routes(deliveries))
-    stops = routes.select("route", "n_calls", F.inline("route"))
-    totals = stops.groupBy("cbridge").agg(F.sum("n_calls"))
+    stops = routes.select("route", "n_calls", F.posexplode("route").alias("stop_no", "stop"))
+    totals = stops.groupBy("stop.cbridge").agg(F.sum("n_calls"))
 
-    later_bridges = F.filter("route", lambda other: other["cbridge"] > F.col("bridge_a"))
+    later_bridges = F.slice("route", F.col("stop_no") + 2, F.size("route"))
     shared = (
-        stops.where(F.size("route") > 1)
+        stops.select("n_calls", "stop.*", later_bridges.alias("later"))
+        .where(F.size("later") > 0)
         .withColumnsRenamed({"cbridge": "bridge_a", "turn": "turn_a"})
-        .repartition("route", "bridge_a")
-        .select("n_calls", "bridge_a", "turn_a", F.inline(later_bridges).alias("bridge_b", "turn_b"))
+        .repartition("later", "bridge_a")
+        .select("n_calls", "bridge_a", "turn_a", F.inline("later").alias("bridge_b", "turn_b"))
         .groupBy("bridge_a", "bridge_b")
         .agg(
             F.sum("n_calls").alias("n_shared"),
@@ -110,20 +111,13 @@ def bridge_overlap(deliveries: DataFrame) -> DataFrame:
 
 
 def _count_routes(deliveries: DataFrame) -> DataFrame:
-    """Calls per `route`: one entry per delivering bridge, with its `turn`; equal times share one."""
-    arrivals = (
+    """Calls per `route`: the delivering bridges by name, each with its `turn`; equal times share one."""
+    return (
         deliveries.groupBy(*CALL_KEY, "cbridge")
         .agg(F.min("fetched_at").alias("fetched_at"))
+        .withColumn("turn", F.rank().over(Window.partitionBy(*CALL_KEY).orderBy("fetched_at")))
         .groupBy(*CALL_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("fetched_at", "cbridge"))).alias("arrivals"))
-    )
-
-    def stop(arrival: Column) -> Column:
-        turn = F.array_position("arrivals.fetched_at", arrival["fetched_at"])
-        return F.struct(arrival["cbridge"].alias("cbridge"), turn.alias("turn"))
-
-    return (
-        arrivals.select(F.transform("arrivals", stop).alias("route"))
+        .agg(F.sort_array(F.collect_list(F.struct("cbridge", "turn"))).alias("route"))
         .groupBy("route")
         .agg(F.count("*").alias("n_calls"))
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from radiolog.functions.calls import airtime_ms, is_known, known
 from radiolog.functions.text import canonical
 from radiolog.operators.registry.history import current_users
+from radiolog.plans.joins import salted_join
+from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import CONTACT_DETAILS, USER_DETAILS
 
 
@@ -55,8 +57,10 @@ def operator_roster(calls: DataFrame, history: DataFrame) -> DataFrame:
         .select("radio_id", canonical("callsign").alias("callsign"))
         .where(F.col("callsign") != "")
     )
+    radios = checkpointed(owners.join(heard_radios(calls).drop("air_ms"), "radio_id", "left"))
+    heard_callsigns = radios.where(F.isnotnull("n_calls")).select("callsign").distinct()
     return (
-        owners.join(heard_radios(calls), "radio_id", "left")
+        salted_join(radios, heard_callsigns, "callsign", spread_by="radio_id", how="left_semi")
         .groupBy("callsign")
         .agg(
             F.sort_array(F.collect_list("radio_id")).alias("radio_ids"),
@@ -65,7 +69,6 @@ def operator_roster(calls: DataFrame, history: DataFrame) -> DataFrame:
             F.max("last_heard").alias("last_heard"),
             F.max_by("radio_id", F.struct("last_heard", -F.col("radio_id"))).alias("last_radio_id"),
         )
-        .where(F.col("n_heard_ids") > 0)
     )
 
 

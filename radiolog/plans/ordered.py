@@ -1,10 +1,9 @@
 """Ordered calculations within groups that may be too large for one task.
 
-A window partitioned by radio or talkgroup sends the busiest one to a single task. Here the rows are
-first cut into slices of about equal size along (group, order), at rows drawn from a sample. Windows
-run per slice, and the little that crosses a cut is passed on separately. A cut divides only one
-group, so that is at most two summary rows per slice, however the keys are distributed. The sample
-only balances the work: results are exact.
+A window partitioned by radio or talkgroup sends the busiest one to a single task. Here, each group
+that exceeds a task's share of the rows is first cut into slices, at rows drawn from a sample. Windows
+run per slice, and the little that crosses a cut is passed on as one summary row per slice. Other
+groups stay whole and cost nothing extra. The sample only balances the work: results are exact.
 
 `repartitionByRange` would cut alike, but draws new bounds each time the plan is run, and a window
 cannot use its partitions without shuffling again.
@@ -12,50 +11,55 @@ cannot use its partitions without shuffling again.
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiolog.plans.joins import MIN_ROWS_PER_TASK, SAMPLE_FRACTION
 from radiolog.plans.projections import array_literal, computed_once, let
+from radiolog.plans.scratch import checkpointed
 from radiolog.session import shuffle_partitions
 
-ROWS_PER_SLICE = 4_000_000
-SLICES_PER_PARTITION = 4
+MAX_ROWS_PER_TASK = 8_000_000
+SLICES_PER_TASK = 4
 MAX_SLICES = 2**16
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 8
 
 
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order` within each group.
 
-    Keys are numbers or text; order columns may also be timestamps. The order must have no ties
-    within a group unless a method says otherwise. The rows are read several times, so they should
-    be a plain scan or a checkpoint.
+    Keys are numbers or text, and order columns numbers or timestamps. The order must have no ties
+    within a group unless a method says otherwise. The rows are read twice, or three times if a group
+    is cut, so they should be a plain scan or a checkpoint.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._columns = rows.columns
         self._keys = list(keys)
         self._order = list(order)
-        self._position = _position(rows, self._keys, self._order)
-        self._cuts, cut_groups = _sample_cuts(rows, self._position, self._keys)
+        # Cuts and summaries know a group by a hash, so that their size does not depend on its key.
+        rows = rows.withColumn("_group", F.xxhash64(*keys, *map(F.isnull, keys)))
+        self._position = _position(rows, self._order)
+        self._cuts, cut_groups = _sample_cuts(rows, self._position)
+        self._has_cuts = bool(cut_groups)
 
         # Both columns depend on the row alone, so a task that is run again places it the same way.
-        # A group that is not cut needs no search; any constant serves as its slice.
-        group = F.xxhash64(*keys)
-        place = _count_below(self._cuts, len(cut_groups), self._position)
-        self._rows = computed_once(rows, _is_split=group.isin(set(cut_groups))).withColumn(
-            "_slice", F.when(F.col("_is_split"), place).otherwise(group)
+        place = _count_below(self._cuts, len(cut_groups), self._position) if cut_groups else F.lit(0)
+        self._rows = computed_once(rows, _is_split=F.col("_group").isin(set(cut_groups))).withColumn(
+            "_slice", F.when(F.col("_is_split"), place).otherwise(0)
         )
         self._window = Window.partitionBy("_slice", *keys).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        slices = Window.partitionBy(*keys).orderBy("_slice")
+        slices = Window.partitionBy("_group").orderBy("_slice")
         self._earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Add the struct `previous` with `columns` of the row before, null for a group's first."""
         # The last row of a slice is also lent to the next slice, where it only serves as a lead-in.
-        closing_cut = F.get(self._cuts, F.col("_slice").try_cast("int"))
+        closing_cut = F.get(self._cuts, F.col("_slice"))
         is_last = F.col("_is_split") & (self._position == closing_cut)
         shifts = F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0]))
         return (
@@ -66,19 +70,20 @@ class OrderedGroups:
             .select(*self._columns, "previous")
         )
 
-    def with_rank(self) -> DataFrame:
-        """Add `rank`, counted from 1, and `group_size`. Tied rows take their ranks in any order."""
-        parts = self._per_part(self._rows.where("_is_split"), {"n": F.count("*")})
-        carried = parts.withColumns(
+    def with_rank(self, weight: str | None = None) -> DataFrame:
+        """Add `rank`, counted from 1, and `group_size`. Tied rows take their ranks in any order.
+
+        With a `weight`, each row stands for so many, and has the rank of the last of them.
+        """
+        size = F.sum(weight) if weight else F.count("*")
+        carried = self._per_part(self._rows.where("_is_split"), {"n": size}).withColumns(
             {
                 "before": F.sum("n").over(self._earlier_slices),
-                "elsewhere": F.sum("n").over(Window.partitionBy(*self._keys)) - F.col("n"),
+                "elsewhere": F.sum("n").over(Window.partitionBy("_group")) - F.col("n"),
             }
         )
         whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = self._rows.withColumns(
-            {"rank": F.row_number().over(self._window), "group_size": F.count("*").over(whole)}
-        )
+        local = self._rows.withColumns({"rank": size.over(self._so_far), "group_size": size.over(whole)})
         return self._with_carried(local, carried).select(
             *self._columns,
             (F.col("rank") + F.zeroifnull("_carried.before")).alias("rank"),
@@ -136,15 +141,20 @@ class OrderedGroups:
         def opens(time: Column, reach: Column) -> Column:
             return reach.isNull() | (time > reach + gap)
 
-        earlier_rows = self._window.rowsBetween(Window.unboundedPreceding, -1)
+        # Sorting by all columns makes the rows and the summaries need the same shuffle, so they share it.
+        others = [name for name in self._columns if name not in (*self._keys, *self._order)]
+        window = self._window.orderBy(*self._order, *others)
+        placed = self._rows.repartition("_slice", *self._keys)
+        reach = F.max(end).over(window.rowsBetween(Window.unboundedPreceding, -1))
         opener = F.when(opens(F.col(start), F.col("reach")), F.struct(*self._order))
-        local = self._rows.withColumn("reach", F.max(end).over(earlier_rows)).withColumn(
-            "opener", F.last(opener, ignorenulls=True).over(self._so_far)
+        local = placed.withColumn("reach", reach).withColumn(
+            "opener", F.last(opener, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
         )
 
+        # A condition that mentions the task cannot be moved to before the shuffle.
+        split = placed.where(F.col("_is_split") | (F.spark_partition_id() < 0)).withColumn("reach", reach)
         # If earlier slices reach a slice's last opener, they reach all its other openers too.
         stays_opener = opens(F.col("opener")[start], F.col("reach"))
-        split = self._rows.where("_is_split").withColumn("reach", F.max(end).over(earlier_rows))
         carried = (
             self._per_part(split, {"end": F.max(end), "opener": F.max(opener)})
             .withColumn("reach", F.max("end").over(self._earlier_slices))
@@ -165,59 +175,54 @@ class OrderedGroups:
         return (
             self._rows.sparkSession.range(1, numPartitions=1)
             .select(cuts)
-            .select(
-                (F.col("index") + 1).alias("_slice"),
-                *(F.col("cut")[key].alias(key) for key in self._keys),
-            )
+            .select((F.col("index") + 1).alias("_slice"), "cut._group")
         )
 
     def _per_part(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Aggregate each part: the rows of one group in one slice."""
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return rows.groupBy("_slice", *self._keys).agg(*named)
+        return rows.groupBy("_slice", "_group").agg(*named)
 
     def _with_carried(self, local: DataFrame, carried: DataFrame) -> DataFrame:
         """Attach each part's summary as `_carried`. There are at most 2 * MAX_SLICES of them."""
+        if not self._has_cuts:
+            return local.withColumn("_carried", F.lit(None).cast(carried.schema))
         summaries = F.broadcast(carried.select(F.struct("*").alias("_carried")))
-        same_part = [
-            F.col(name).eqNullSafe(F.col("_carried")[name]) for name in ["_slice", *self._keys]
-        ]
+        same_part = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in ("_slice", "_group")]
         return local.join(summaries, same_part, "left")
 
 
 def value_at_quantile(value: str, numerator: int, denominator: int) -> Column:
-    """Aggregate over `with_rank` rows: the value at rank ceil(n * numerator / denominator)."""
-    rank = F.call_function(
-        "div", F.col("group_size") * numerator + (denominator - 1), F.lit(denominator)
-    )
-    return F.max(F.when(F.col("rank") == rank, F.col(value)))
+    """Aggregate over `with_rank` rows in order of `value`: that at rank ceil(n * numerator / denominator)."""
+    return F.min(F.when(F.col("rank") * denominator >= F.col("group_size") * numerator, F.col(value)))
 
 
-def _position(rows: DataFrame, keys: list[str], order: list[str]) -> Column:
-    """A struct that sorts like (keys, order) and passes through JSON unchanged."""
+def _position(rows: DataFrame, order: list[str]) -> Column:
+    """A struct of fixed width that sorts each group by `order` and passes through JSON unchanged."""
     types = dict(rows.dtypes)
     position = F.struct(
-        *keys,
+        "_group",
         *(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order),
     )
     return position.cast(rows.select(position).schema[0].dataType.toNullable())
 
 
-def _sample_cuts(rows: DataFrame, position: Column, keys: list[str]) -> tuple[Column, list[int]]:
-    """An array of distinct, ascending positions that divide the rows evenly, and their key hashes."""
-    n_rows = rows.count()
-    at_least = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_slices = min(max(at_least, n_rows // ROWS_PER_SLICE), MAX_SLICES)
-    fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / max(n_rows, 1))
-
-    sample = rows.sample(fraction, seed=0).select(
-        position.alias("position"), F.xxhash64(*keys).alias("group")
-    )
-    ascending = F.sort_array(F.collect_set(F.struct("position", "group")))
-    spaced = F.filter(ascending, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    cuts = json.loads(sample.agg(F.to_json(spaced)).collect()[0][0])
-    positions = array_literal([cut["position"] for cut in cuts], sample.schema["position"].dataType)
-    return positions, [cut["group"] for cut in cuts]
+def _sample_cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
+    """An array of distinct, ascending positions that divide the oversized groups, and the group of each."""
+    sample = checkpointed(rows.sample(SAMPLE_FRACTION, seed=0).select(position.alias("position")))
+    n_rows = sample.count() / SAMPLE_FRACTION
+    share = min(max(n_rows / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    slice_rows = max(share / SLICES_PER_TASK, n_rows / MAX_SLICES)
+
+    cuts = []
+    if n_rows > share:
+        # At most SAMPLES_PER_SLICE * MAX_SLICES positions are left.
+        thinned = sample.sample(min(SAMPLES_PER_SLICE / (slice_rows * SAMPLE_FRACTION), 1.0), seed=1)
+        ascending = thinned.agg(F.to_json(F.sort_array(F.collect_set("position")))).first()[0]
+        for _, of_group in groupby(json.loads(ascending), itemgetter("_group")):
+            if len(drawn := list(of_group)) > SAMPLES_PER_SLICE * SLICES_PER_TASK:
+                cuts += drawn[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
+    return array_literal(cuts, sample.schema["position"].dataType), [cut["_group"] for cut in cuts]
 
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:

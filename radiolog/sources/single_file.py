@@ -5,15 +5,22 @@ the parallel sort before it, so tasks write their own parts, and the parts are t
 """
 
 import itertools
+import logging
 import os
 import shutil
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from radiolog.plans.projections import array_literal
+from radiolog.schemas import LONG
+from radiolog.session import is_local
 from radiolog.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 
 def write_lines(
     lines: DataFrame, target: Location, line_end: str = "\n", head: str = "", tail: str = ""
@@ -23,6 +30,9 @@ def write_lines(
     A file that is there already stays readable until the new one replaces it.
     """
     with target.parent.staging() as staging:
+        is_mounted = staging.fs.getUri().getScheme() == "file"
+        if is_mounted and not is_local(staging.spark):
+            _require_shared(staging)
         folder = staging / "parts"
         lines.write.text(str(folder), compression="none", lineSep=line_end)
         (folder / "head").write_text(head)
@@ -31,11 +41,12 @@ def write_lines(
         parts = [part for part in (folder / "head", *in_order, folder / "tail") if part.size()]
 
         whole = folder / "whole"
-        if whole.fs.getUri().getScheme() == "file":
+        if is_mounted:
             copy_in_parallel(parts, whole)
         elif parts and whole.fs.hasPathCapability(whole.path, "fs.capability.paths.concat"):
             link_blocks(parts, whole)
         else:
+            logger.warning("the file system of %s cannot join files, so one process copies them", target)
             copy_in_turn(parts, whole)
         whole.move_over(target)
 
@@ -77,46 +88,49 @@ def copy_in_turn(parts: list[Location], whole: Location) -> None:
 
 def read_lines(file: Location) -> DataFrame:
     """Each `line` of a file with its `line_no`, counted from 1. Only LF ends a line."""
-    return _with_running_sum(_lines(file), F.lit(1), "line_no").select("line_no", "line")
+    return _with_record_numbers(_lines(file), F.lit(0)).select(F.col("record_no").alias("line_no"), "line")
 
 
 def read_csv_records(file: Location) -> DataFrame:
-    """The exact text of each CSV `record` with its `record_no`, counted from 1.
-
-    A line feed between quotes ends no record, so a line starts one only after an even number of them.
-    """
-    quotes = F.regexp_count("line", F.lit('"'))
-    lines = _with_running_sum(_lines(file), quotes, "quotes_so_far")
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
+    """The exact text of each CSV `record` with its `record_no`, counted from 1."""
     its_lines = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
     return (
-        _with_running_sum(lines, starts_record.cast("int"), "record_no")
+        _with_record_numbers(_lines(file), F.regexp_count("line", F.lit('"')))
         .groupBy("record_no")
         .agg(F.array_join(its_lines, "\n").alias("record"))
     )
 
 
+def _require_shared(folder: Location) -> None:
+    path, context = folder.path.toUri().getPath(), folder.spark.sparkContext
+    if not all(context.parallelize([path] * context.defaultParallelism).map(os.path.isdir).collect()):
+        raise OSError(f"not all executors can see {folder.parent}; export to a shared folder")
+
+
 def _lines(file: Location) -> DataFrame:
     return file.spark.read.text(str(file), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
 
 
-def _with_running_sum(lines: DataFrame, value: Column, name: str) -> DataFrame:
-    """Sum within each block of the file, and add the totals of the blocks before it."""
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum(value).alias("total"))
-        .select("block", F.zeroifnull(F.sum("total").over(earlier)).alias("before"))
-    )
+def _with_record_numbers(lines: DataFrame, n_quotes: Column) -> DataFrame:
+    """Add `record_no`. A line starts a record only after an even number of quotes.
+
+    A block of the file may begin inside quotes or outside, so it counts its records both ways. One
+    summary per block then tells which way is right, and how many records came before.
+    """
     in_block = Window.partitionBy("block").orderBy("serial")
-    return (
-        lines.withColumn(name, F.sum(value).over(in_block))
-        .join(blocks, "block")
-        .withColumn(name, F.col(name) + F.col("before"))
-        .drop("before")
-    )
+    is_even = (F.sum(n_quotes).over(in_block) - n_quotes) % 2 == 0
+    lines = lines.withColumn("is_even", is_even)
+    starts = [F.count_if("is_even"), F.count_if(~F.col("is_even"))]
+
+    openings, is_inside, n_records = {}, 0, 0
+    for block, quotes, *counts in sorted(lines.groupBy("block").agg(F.sum(n_quotes), *starts).collect()):
+        openings[block] = [is_inside, n_records]
+        is_inside, n_records = (is_inside + quotes) % 2, n_records + counts[is_inside]
+    by_block = array_literal(list(openings), LONG), array_literal(list(openings.values()), ArrayType(LONG))
+    opening = F.map_from_arrays(*by_block)[F.col("block")]
+    own = F.when(opening[0] == 0, starts[0].over(in_block)).otherwise(starts[1].over(in_block))
+    return lines.withColumn("record_no", opening[1] + own)

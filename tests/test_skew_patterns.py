@@ -1,6 +1,7 @@
 """The patterns that split large groups must agree with the obvious one-task calculation."""
 
 import itertools
+import re
 from collections import Counter, defaultdict
 from random import Random
 from unittest.mock import Mock
@@ -23,8 +24,11 @@ SPANS = schema(key=TEXT, start=LONG, id=LONG, end=LONG, value=LONG)
 
 
 @pytest.fixture(params=[0, 3, 40, 1500], ids=lambda n: f"{n} rows")
-def spans(request) -> list[dict]:
+def spans(request, monkeypatch) -> list[dict]:
     """Rows with a dominant key, a null key, many equal starts and a few very long spans."""
+    monkeypatch.setattr(ordered, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(ordered, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
     random = Random(request.param)
     rows = []
     for number in range(request.param):
@@ -116,12 +120,25 @@ def test_one_group_at_one_instant_is_spread_over_tasks(spark, configure):
 
 
 def test_slices_multiply_with_the_data(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_TASK", 80)
+    monkeypatch.setattr(ordered, "SAMPLE_FRACTION", 1.0)
     rows = spark.range(50_000).withColumn("key", F.col("id") % 2)
     result = OrderedGroups(rows, ["key"], ["id"]).with_previous("id")
     assert result.where(F.col("previous.id") == F.col("id") - 2).count() == 50_000 - 2
 
 
+@pytest.mark.parametrize("n_hot", [0, 30_000])
+def test_sessions_scan_and_shuffle_their_rows_once(spark, configure, capsys, n_hot):
+    configure("spark.sql.adaptive.enabled", False)
+    columns = {"key": F.when(F.col("id") >= n_hot, F.col("id") % 100), "end": F.col("id") + 1, "note": F.hex("id")}
+    groups = OrderedGroups(staged(spark.range(90_000).withColumns(columns)), ["key"], ["id"])
+    groups.with_sessions("end", gap=0).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == len(re.findall(r"- Exchange hashpartitioning\(\S+ key", plan)) == 1
+    assert ("Join" in plan) == bool(n_hot)
+    assert groups._rows.where("_is_split").count() == n_hot
+
+
 def test_numbering_spans_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     result = numbered(spark.range(5_000), [F.desc("id")], "number", after=10)
