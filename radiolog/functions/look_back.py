@@ -20,13 +20,14 @@ _MONTHS_PER_UNIT = {
     **dict.fromkeys(("y", "yr", "yrs", "year", "years"), 12),
 }
 _TERM = re.compile(r"([0-9]+(?:\.[0-9]+)?)\s*([a-z]+)")
-_CLOCK = re.compile(r"([0-9]+):([0-5][0-9]):([0-5][0-9])")
+_CLOCK = re.compile(r"([0-9]+):([0-5][0-9])(?::([0-5][0-9]))?")
+_ISO_DURATION = re.compile(r"\Ap((?:[0-9.]+[ymwd])*)(?:t((?:[0-9.]+[hms])+))?\Z")
 
 
 def cutoff(since: LookBack, as_of: datetime | None = None) -> datetime:
     """The UTC time that lies `since` before `as_of`, which defaults to now.
 
-    `since` is a timedelta or text such as "2 day", "1.5h", "1 month 2 days" or "01:30:00".
+    `since` is a timedelta or text such as "2 day", "1.5h", "1 month 2 days", "01:30" or "P2D".
     Anything else raises ValueError, because a mistyped look-back must not pass for a quiet network.
     """
     try:
@@ -39,7 +40,8 @@ def cutoff(since: LookBack, as_of: datetime | None = None) -> datetime:
 
 
 def _months_and_rest(since: str) -> tuple[int, timedelta]:
-    text = _CLOCK.sub(r"\1h \2m \3s", str(since).lower())
+    text = _ISO_DURATION.sub(lambda parts: parts[1].replace("m", "mon") + (parts[2] or ""), str(since).lower())
+    text = _CLOCK.sub(r"\1h \2m 0\3s", text)
     terms = _TERM.findall(text)
     if not terms or _TERM.sub("", text).strip():
         raise ValueError("expected amounts with units, such as '2 days'")

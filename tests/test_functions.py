@@ -165,6 +165,9 @@ def test_airtime(spark):
         ("1.5 Days", "2024-03-29 12:00"),
         ("1w 2h", "2024-03-23 22:00"),
         ("1 day 01:30:00", "2024-03-29 22:30"),
+        ("01:30", "2024-03-30 22:30"),
+        ("P2D", "2024-03-29"),
+        ("P1MT30M", "2024-02-28 23:30"),
         ("1 month", "2024-02-29"),
         ("1 year 1 mon", "2023-02-28"),
         (timedelta(minutes=90), "2024-03-30 22:30"),
