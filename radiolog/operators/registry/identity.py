@@ -1,27 +1,17 @@
-"""Who is behind the radio ids: links through callsigns, and through names and places."""
-
-import unicodedata
+"""Who is behind the radio ids, going by the callsigns that they have held."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.text import blank_to_null, canonical
-from radiolog.operators.registry.history import current_users
 from radiolog.plans.components import linked_by_keys
 from radiolog.plans.joins import salted_join
 from radiolog.plans.scratch import checkpointed
 
-# One letter makes a different name of a short word, and very long text is no name at all. Outside
-# these lengths, words must be equal.
-TYPO_LENGTHS = (5, 64)
-
-_LATIN_LETTERS = [chr(code) for code in range(0xC0, 0x250)]
-_WITHOUT_ACCENTS = [unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS]
-
 
 def identity_groups(history: DataFrame) -> DataFrame:
     """For each radio id, the group of ids linked to it by callsigns that they held at any time."""
-    holdings = checkpointed(history.select("radio_id", _callsign_key()).distinct())
+    holdings = checkpointed(history.select("radio_id", callsign_key()).distinct())
     links = linked_by_keys(holdings.dropna().toDF("node", "key"))
     members = checkpointed(
         salted_join(holdings, links.toDF("radio_id", "group_id"), "radio_id", "callsign_key", "left")
@@ -29,105 +19,18 @@ def identity_groups(history: DataFrame) -> DataFrame:
     )
     holding = F.struct("radio_id", "callsign_key")
     return (
-        salted_join(members, _group_sizes(members, "group_id"), "group_id", spread_by=holding)
+        salted_join(members, group_sizes(members, "group_id"), "group_id", spread_by=holding)
         .select("radio_id", "group_id", "n_radios", "n_callsigns")
         .distinct()
     )
 
 
-def person_matches(history: DataFrame) -> DataFrame:
-    """Radio ids that seem to be one person under several callsigns, with their current entries.
-
-    Two ids match if a version of each agrees in name, surname, city and state, apart from case,
-    accents, punctuation and one of these: a typing error in name, surname or city, further given
-    names, or name and surname being swapped. A version without name, surname or city says too little.
-
-    Matches are followed through any number of steps, and `person_id` is the smallest radio id of the
-    group. `similarity`, from 0 to 1, compares each entry with that id's, to show which need a look.
-    """
-    people = linked_by_keys(checkpointed(_match_keys(history))).toDF("radio_id", "person_id")
-    users = current_users(history).drop("remarks", "updated_ts")
-    members = checkpointed(
-        people.join(users, "radio_id").select("*", _callsign_key(), _profile().alias("profile"))
-    )
-    firsts = members.where(F.col("radio_id") == F.col("person_id")).select(
-        "person_id", F.col("profile").alias("first_profile")
-    )
-    groups = _group_sizes(members, "person_id").where(F.col("n_callsigns") > 1).join(firsts, "person_id")
-    longest = F.greatest(F.length("profile"), F.length("first_profile"), F.lit(1))
-    similarity = 1 - F.levenshtein("profile", "first_profile") / longest
-    return salted_join(members, groups, "person_id", spread_by="radio_id").select(
-        "person_id", *users.columns, "n_radios", "n_callsigns", similarity.alias("similarity")
-    )
-
-
-def _callsign_key() -> Column:
+def callsign_key() -> Column:
     return blank_to_null(canonical("callsign")).alias("callsign_key")
 
 
-def _group_sizes(members: DataFrame, group: str) -> DataFrame:
+def group_sizes(members: DataFrame, group: str) -> DataFrame:
     return members.groupBy(group).agg(
         F.count_distinct("radio_id").alias("n_radios"),
         F.count_distinct("callsign_key").alias("n_callsigns"),
     )
-
-
-def _profile() -> Column:
-    """Name and surname in either order, and the city."""
-    return F.concat_ws(" ", F.sort_array(F.array(_folded("name"), _folded("surname"))), _folded("city"))
-
-
-def _match_keys(history: DataFrame) -> DataFrame:
-    """Rows (node, key) such that two radio ids match exactly if they have a key in common."""
-    words = ["name", "surname", "city"]
-    entries = history.select(
-        "radio_id",
-        *(_folded(name).alias(name) for name in [*words, "state"]),
-        _folded(F.substring_index(F.trim("name"), " ", 1)).alias("first_name"),
-    )
-    entries = checkpointed(entries.distinct()).dropna(subset=["city"])
-
-    def key(kind: str, *parts: Column | str) -> Column:
-        return F.concat_ws("|", F.lit(kind), *parts, "state")
-
-    def keys_with_typo_in(word: str) -> Column:
-        others = [other for other in words if other != word]
-        return F.transform(_typo_forms(F.col(word)), lambda form: key(word, form, *others))
-
-    exact_keys = F.array(
-        key("swap", F.least("name", "surname"), F.greatest("name", "surname"), "city"),
-        key("first", F.coalesce("first_name", "name"), "surname", "city"),
-    )
-    keys = F.concat(exact_keys, *map(keys_with_typo_in, words))
-    return (
-        _with_implied_state(entries)
-        .dropna(subset=words)
-        .select(F.col("radio_id").alias("node"), F.explode(keys).alias("key"))
-    )
-
-
-def _with_implied_state(users: DataFrame) -> DataFrame:
-    """An entry without a state also counts for the state of its city, if the registry knows just one."""
-    only_state = F.when(F.min("state") == F.max("state"), F.min("state"))
-    cities = users.groupBy("city").agg(only_state.alias("only_state"))
-    states = F.array_distinct(F.array("state", F.coalesce("state", "only_state")))
-    spread_by = F.struct("radio_id", "name", "surname")
-    return salted_join(users, cities, "city", spread_by).withColumn("state", F.explode(states))
-
-
-def _folded(column: Column | str) -> Column:
-    """Only the letters and digits, in lower case and without accents; null if there are none."""
-    plain = F.translate(column, "".join(_LATIN_LETTERS), "".join(_WITHOUT_ACCENTS))
-    return blank_to_null(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{Nd}]+", ""))
-
-
-def _typo_forms(word: Column) -> Column:
-    """The word, and the word without each one of its letters.
-
-    Two words have a form in common if a letter was added, left out, replaced or misplaced.
-    """
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1)
-    )
-    allows_typo = F.length(word).between(*TYPO_LENGTHS)
-    return F.array_union(F.array(word), F.when(allows_typo, shortened).otherwise(F.array()))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from radiolog.functions.look_back import LookBack
-from radiolog.operators.registry import history, identity, pages, snapshots
+from radiolog.operators.registry import history, identity, pages, people, snapshots
 from radiolog.operators.registry.snapshots import Snapshots
 from radiolog.sources.tables import TABLES_AS_OF, read_table
 
@@ -72,7 +72,13 @@ def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries with different callsigns that seem to belong to one person."""
-    return identity.person_matches(_history(spark, data_dir))
+    return people.person_matches(_history(spark, data_dir))
+
+
+def signup_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and newly issued ids that seem to belong to one person, who has signed up again."""
+    signups = read_table(spark, data_dir, "registry_signups")
+    return people.person_matches(people.with_signups(_history(spark, data_dir), signups))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

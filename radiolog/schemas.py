@@ -38,6 +38,8 @@ USER_CONTENT = ["radio_id", *USER_DETAILS]
 CONTACT_DETAILS = ["callsign", "name", "city", "state", "country"]
 
 FEED_PAYLOADS = schema(cbridge=TEXT, fetched_at=TIME, payload=TEXT)
+# Responses that are read from files have this column too.
+MISNAMED_FILE = "misnamed_file"
 
 STORED_CALLS = schema(
     call_id=LONG,
@@ -65,10 +67,14 @@ QUARANTINE = schema(
 
 REGISTRY_PAGES = schema(page_id=LONG, snapshot_ts=TIME, body=TEXT)
 
+REGISTRY_PAGE_KEYS = schema(snapshot_ts=TIME, page_id=LONG)
+
 REGISTRY_HISTORY = schema(
     version_id=LONG, radio_id=LONG, **dict.fromkeys(USER_DETAILS, TEXT), updated_ts=TIME
 )
 
+REGISTRY_SIGNUPS = schema(radio_id=LONG, **{name: TEXT for name in USER_DETAILS if name != "remarks"})
+
 REGISTRY_FINDINGS = schema(page_id=LONG, pos=INT, snapshot_ts=TIME, reason=TEXT)
 
 REGISTRY_REPORTS = schema(

@@ -19,6 +19,8 @@ SCHEMAS = {
     "lookup_requests": schemas.LOOKUP_REQUESTS,
     "registry_history": schemas.REGISTRY_HISTORY,
     "registry_pages": schemas.REGISTRY_PAGES,
+    "registry_signups": schemas.REGISTRY_SIGNUPS,
+    "registry_updates": schemas.REGISTRY_PAGES,
 }
 
 

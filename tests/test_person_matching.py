@@ -1,136 +1,108 @@
 """Finding one person under several callsigns. All people here are made up."""
 
 import itertools
-import unicodedata
+import string
 from collections import defaultdict
 from random import Random
 
-import pytest
-
-from radiolog.operators.registry.identity import person_matches
-from radiolog.sources.tables import read_table
+from radiolog.operators.registry.people import person_matches
 from tests.builders import history, version
-from tests.compare import dicts, tuples, values
+from tests.compare import tuples
+
+FIELDS = ("name", "surname", "city", "state", "country")
 
-WORDS = ("name", "surname", "city")
+
+def groups_among(spark, entries: dict[int, tuple], callsigns: dict[int, str] | None = None) -> list[list[int]]:
+    rows = (
+        version(n, n, (callsigns or {}).get(n, f"Q{n}"), **dict(zip(FIELDS, entry, strict=False)))
+        for n, entry in entries.items()
+    )
+    groups = defaultdict(list)
+    for person_id, radio_id in sorted(tuples(person_matches(history(spark, *rows)), "person_id", "radio_id")):
+        groups[person_id].append(radio_id)
+    assert all(person_id == group[0] for person_id, group in groups.items())
+    return list(groups.values())
 
 
 def test_what_matches_and_what_does_not(spark):
     entries = {
-        1: ("QA1", "Renée", "Fal-Orleth", "Myrwell", "North"),
-        2: ("QA2", " RENEE", "falorleth", "MYRWELL", "north"),
-        3: ("QA3", "Renee", "Faloreth", "Myrwell", "North"),
-        4: ("QA4", "Falorleth", "Renee", "Myrwell", None),
-        5: ("QA4", "Renee", "Falorleth", "Mywrell", "North"),
+        1: ("Renée", "Fal-Orleth", "Myrwell", "North"),
+        2: (" RENEE", "falorleth", "MYRWELL", "north"),
+        3: ("Renee", "Faloreth", "Myrwell", "North"),
+        4: ("Falorleth", "Renee", "Myrwell", None),
+        5: ("Renee", "Falorleth", "Mywrell", "North"),
         # A relative, a namesake elsewhere, and two errors at once.
-        6: ("QA6", "Tavian", "Falorleth", "Myrwell", "North"),
-        7: ("QA7", "Renee", "Falorleth", "Oskby", "North"),
-        8: ("QA8", "Renea", "Felorleth", "Myrwell", "North"),
+        6: ("Tavian", "Falorleth", "Myrwell", "North"),
+        7: ("Renee", "Falorleth", "Oskby", "North"),
+        8: ("Renea", "Felorleth", "Myrwell", "North"),
         # The first person again, with a second given name.
-        9: ("QA9", "Renee Ilse", "Falorleth", "Myrwell", "North"),
+        9: ("Renee Ilse", "Falorleth", "Myrwell", "North"),
         # One person with one callsign.
-        10: ("QB1", "Ithel", "Brale", "Oskby", "North"),
-        11: ("qb1 ", "Ithel", "Brale", "Oskby", "North"),
+        10: ("Ithel", "Brale", "Oskby", "North"),
+        11: ("Ithel", "Brale", "Oskby", "North"),
         # Short names that differ, towns of one name in two states, and too little to go on.
-        20: ("QC1", "Tim", "Vexley", "Oskby", "North"),
-        21: ("QC2", "Tom", "Vexley", "Oskby", "North"),
-        22: ("QC3", "Tom", "Vexley", "Oskby", "South"),
-        23: ("QC4", "Tom", "Vexley", "Oskby", None),
-        24: ("QC5", "Tom", None, "Oskby", "North"),
-        25: ("QC6", "Tom", "-", "Oskby", "North"),
+        20: ("Tim", "Vexley", "Oskby", "North"),
+        21: ("Tom", "Vexley", "Oskby", "North"),
+        22: ("Tom", "Vexley", "Oskby", "South"),
+        23: ("Tom", "Vexley", "Oskby", None),
+        24: ("Tom", None, "Oskby", "North"),
+        25: ("Tom", "-", "Oskby", "North"),
+        # Towns of one name in two countries, and neighbours who are a letter apart.
+        30: ("Maria", "Garcia", "Cordoba", None, "Spain"),
+        31: ("Maria", "Garcia", "Cordoba", None, "Argentina"),
+        32: ("Mario", "Rossi", "Lodi", None, "Italy"),
+        33: ("Maria", "Rossi", "Lodi", None, "Italy"),
+        34: ("Marta", "Rossi", "Lodi", None, "Italy"),
+        # A slip in a short name, an abbreviated state, an initial, no city, and a misspelt one.
+        40: ("John", "Whitaker", "Salem", "Oregon"),
+        41: ("Jon", "Whitaker", "Salem", "Oregon"),
+        42: ("Ann", "Ulmer", "Salem", "OR"),
+        43: ("Ann", "Ulmer", "Salem", "Oregon"),
+        44: ("P.", "Zorath", "Salem", "Oregon", "USA"),
+        45: ("Petra", "Zorath", "Salem", "Oregon", "USA"),
+        46: ("Hale", "Quorin", None, "Oregon", "USA"),
+        47: ("Hale", "Quorin", "Salem", "Oregon", "USA"),
+        48: ("Wyn", "Dwelby", "Myrwell"),
+        49: ("Wyn", "Dwelby", "Myrwel"),
     }
-    rows = (
-        version(radio_id, radio_id, callsign, name=name, surname=surname, city=city, state=state)
-        for radio_id, (callsign, name, surname, city, state) in entries.items()
-    )
-    matches = person_matches(history(spark, *rows)).orderBy("radio_id")
-    assert tuples(matches, "radio_id", "person_id", "n_radios", "n_callsigns") == [
-        (radio_id, 1, 6, 5) for radio_id in (1, 2, 3, 4, 5, 9)
+    pairs = [[n, n + 1] for n in range(40, 50, 2)]
+    assert groups_among(spark, entries, {10: "QB1", 11: "qb1 "}) == [[1, 2, 3, 4, 5, 9], *pairs]
+
+
+def test_precision_and_recall_on_planted_people(spark):
+    random = Random(0)
+
+    def word() -> str:
+        return "".join(random.choices(string.ascii_lowercase, k=random.randint(5, 9)))
+
+    def slip(text: str) -> str:
+        at = random.randrange(len(text) - 1)
+        one, two = text[at : at + 2]
+        return text[:at] + random.choice([one, one + "q", two + one, "q" + one + two]) + text[at + 2 :]
+
+    names, surnames = [word() for _ in range(200)], [word() for _ in range(600)]
+    places = [(word(), word(), f"land{n % 5}") for n in range(200)]
+    variants = [
+        lambda name, surname, city, state, country: (slip(name), surname, city, state, country),
+        lambda name, surname, city, state, country: (name, slip(surname), city, None, country),
+        lambda name, surname, city, state, country: (name, surname, slip(city), state[:2], country),
+        lambda name, surname, city, state, country: (surname.upper(), name, city, state, None),
+        lambda name, surname, city, state, country: (name[0], surname, city, state, country),
+        lambda name, surname, city, state, country: (name, surname, None, state, country),
     ]
-    assert values(matches, "similarity") == pytest.approx([1, 1, 22 / 23, 1, 21 / 23, 23 / 27])
-
-
-def test_a_misspelt_city_is_matched_without_a_state(spark):
-    person = {"name": "Renee", "surname": "Falorleth"}
-    entries = history(
-        spark,
-        version(1, 1, "QA1", city="Myrwell", **person),
-        version(2, 2, "QA2", city="Myrwel", **person),
-        version(3, 3, "QA3", city="Myrwell", state="North"),
-    )
-    assert sorted(values(person_matches(entries), "radio_id")) == [1, 2]
-
-
-def folded(text: str | None) -> str:
-    letters = unicodedata.normalize("NFD", text or "").lower()
-    return "".join(letter for letter in letters if letter.isalpha() or letter.isdecimal())
-
-
-def is_a_slip_apart(one: str, other: str) -> bool:
-    def forms(word: str) -> set[str]:
-        return {word, *(word[:at] + word[at + 1 :] for at in range(len(word)) if 5 <= len(word) <= 64)}
-
-    return bool(forms(one) & forms(other))
-
-
-def are_alike(one: dict, other: dict) -> bool:
-    differing = [word for word in WORDS if one[word] != other[word]]
-    if differing == ["name", "surname"]:
-        return (one["name"], one["surname"]) == (other["surname"], other["name"])
-    if differing == ["name"] and one["first"] == other["first"]:
-        return True
-    return len(differing) <= 1 and all(is_a_slip_apart(one[word], other[word]) for word in differing)
-
-
-def people_by_brute_force(rows: list[dict]) -> dict[int, int]:
-    states_of, entries = defaultdict(set), []
-    for row in rows:
-        states_of[folded(row["city"])] |= {folded(row["state"])} - {""}
-    for row in rows:
-        entry = {word: folded(row[word]) for word in WORDS}
-        if all(entry.values()):
-            state, known = folded(row["state"]), states_of[entry["city"]]
-            states = {state} | (known if not state and len(known) == 1 else set())
-            first = folded(row["name"].strip(" ").split(" ")[0]) or entry["name"]
-            entries.append({**entry, "id": row["radio_id"], "states": states, "first": first})
-
-    group_of = {row["radio_id"]: {row["radio_id"]} for row in rows}
-    for one, other in itertools.combinations(entries, 2):
-        if one["states"] & other["states"] and are_alike(one, other):
-            merged = group_of[one["id"]] | group_of[other["id"]]
-            group_of.update(dict.fromkeys(merged, merged))
-
-    oldest_first = sorted(rows, key=lambda row: (row["updated_ts"], row["version_id"]))
-    callsign_of = {row["radio_id"]: row["callsign"].strip(" ").upper() for row in oldest_first}
-    return {
-        radio_id: min(group)
-        for radio_id, group in group_of.items()
-        if len({callsign_of[member] for member in group} - {""}) > 1
-    }
-
-
-def misspelt_copies(rows: list[dict], count: int) -> list[dict]:
-    random, copies = Random(0), []
-    complete = [row for row in rows if all(len(row[word] or "") > 1 for word in WORDS)]
-    for number, row in enumerate(random.choices(complete, k=count)):
-        word = random.choice(WORDS)
-        text, at = row[word], random.randrange(len(row[word]) - 1)
-        slip = random.choice([text[at], text[at] + "q", text[at + 1] + text[at], "q" + text[at : at + 2]])
-        identity = version(9_000_000 + number, 9_000_000 + number, f"COPY{number}")
-        copies.append({**row, **identity, word: text[:at] + slip + text[at + 2 :]})
-    return copies
-
-
-def test_sample_users_with_misspelt_copies(spark, sample_tables):
-    rows = dicts(read_table(spark, str(sample_tables / "sf0.01"), "registry_history"))
-    copies = misspelt_copies(rows, 200)
-    found = dict(tuples(person_matches(history(spark, *rows, *copies)), "radio_id", "person_id"))
-    assert found == people_by_brute_force(rows + copies)
-    assert sum(copy["radio_id"] in found for copy in copies) >= 0.95 * len(copies)
-
-
-def test_awkward_users(spark, awkward_tables):
-    rows = dicts(read_table(spark, awkward_tables, "registry_history"))
-    rows += misspelt_copies(rows, 20)
-    found = dict(tuples(person_matches(history(spark, *rows)), "radio_id", "person_id"))
-    assert found == people_by_brute_force(rows) != {}
+    look_alikes = [
+        lambda name, surname, city, state, country: (word(), surname, city, state, country),
+        lambda name, surname, city, state, country: (name, surname, word(), word(), country),
+        lambda name, surname, city, state, country: (name, surname, city, word(), "abroad"),
+    ]
+    entries, planted = {}, set()
+    for n in range(0, 4500, 3):
+        # One surname and one city each hold a third of the people.
+        surname, place = (options[0] if random.random() < 1 / 3 else random.choice(options) for options in (surnames, places))
+        entries[n] = person = (random.choice(names) if surname != surnames[0] else word(), surname, *place)
+        entries[n + 1], entries[n + 2] = random.choice(variants)(*person), random.choice(look_alikes)(*person)
+        planted.add((n, n + 1))
+
+    found = {pair for group in groups_among(spark, entries) for pair in itertools.combinations(group, 2)}
+    assert len(found & planted) >= 0.97 * len(found)
+    assert len(found & planted) >= 0.95 * len(planted)
