@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from radiolog import catalog
 from radiolog.functions.times import NETWORK_ZONE
 from radiolog.jobs import exports, maintenance
+from radiolog.jobs.dump_import import import_dump
 from radiolog.jobs.feed_ingest import ingest_feed, resume_feed
-from radiolog.jobs.refresh import refresh
+from radiolog.jobs.refresh import preview_contact_changes, refresh
 from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.feed.cursors import latest_cursors
 from radiolog.operators.lookups import call_log, users
@@ -28,6 +29,7 @@ from radiolog.session import build_session
 from radiolog.sources import landed
 from radiolog.sources.contact_files import JSON_OPTIONS
 from radiolog.sources.store import Store
+from radiolog.sources.tables import read_table
 from radiolog.streaming import ingest, reports
 from radiolog.streaming.live_table import LiveTable
 
@@ -39,7 +41,7 @@ CALL_REPORTS = {
     "talkgroup-activity": reports.TalkgroupActivity,
     "radio-sessions": reports.RadioSessions,
 }
-QUERY_PARAMETERS = ("since", "as_of", "cutoff", "talkgroup", "limit")
+QUERY_PARAMETERS = ("since", "retention", "as_of", "cutoff", "talkgroup", "limit")
 
 OPTIONS = {
     "store": {"help": "folder of the store"},
@@ -56,6 +58,7 @@ OPTIONS = {
     "files_per_batch": {"type": int, "help": "the most input files in one batch"},
     "query": {"help": "name of a query; see the command 'queries'"},
     "since": {"help": "look-back, such as '2 days' or '90 min'"},
+    "retention": {"help": "how long calls stay in the live table, such as '28 days'"},
     "as_of": {"type": datetime.fromisoformat, "help": "time to look back from, UTC unless stated"},
     "cutoff": {"type": datetime.fromisoformat, "help": "time up to which a model learns"},
     "talkgroup": {"help": "name of a talkgroup, in any case"},
@@ -67,10 +70,10 @@ OPTIONS = {
 
 
 def run_import(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Start a store from existing calls, ingest log and registry history."""
-    store = Store(spark, args.store)
-    maintenance.import_tables(args.data_dir, store)
-    return maintenance.daily_summary(store).orderBy("call_date")
+    """Start a store from a dump of calls, ingest log and registry history, setting unsound rows aside."""
+    dump = {name: read_table(spark, args.data_dir, name) for name in maintenance.IMPORTERS}
+    outcomes = import_dump(dump, Store(spark, args.store)).groupBy("table_name", "outcome")
+    return outcomes.agg(F.sum("n_rows").alias("n_rows")).orderBy("table_name", "outcome")
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,6 +119,12 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(Store.existing(spark, args.store))
 
 
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old calls from the live table to the archive."""
+    n_moved = maintenance.archive_calls(Store.existing(spark, args.store), args.retention, args.as_of)
+    print(json.dumps({"n_archived": n_moved}))
+
+
 def run_follow(spark: SparkSession, args: Namespace) -> None:
     """Run a stream, for good or until it has caught up."""
     _start_stream(Store(spark, args.store), args).awaitTermination()
@@ -126,19 +135,19 @@ def show_live(spark: SparkSession, args: Namespace) -> DataFrame:
     store = Store.existing(spark, args.store)
     report = _live_report(store, args)
     if isinstance(report, reports.HeardRoster):
-        return report.read_with_users(store.registry.history())
+        return report.read_with_users(store.registry.history(), store.archived_calls())
     return report.read()
 
 
 def show_talkgroups(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the talkgroups in recent use."""
-    calls = Store.existing(spark, args.store).calls.read()
+    calls = Store.existing(spark, args.store).all_calls()
     return call_log.talkgroup_activity(calls, **_given(args, "since", "as_of"))
 
 
 def show_calls(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the recent calls of the network or of one talkgroup."""
-    calls, window = Store.existing(spark, args.store).calls.read(), _given(args, "since", "as_of")
+    calls, window = Store.existing(spark, args.store).all_calls(), _given(args, "since", "as_of")
     if args.talkgroup is None:
         return call_log.calls_since(calls, **window)
     return call_log.calls_by_talkgroup(calls, args.talkgroup, **window)
@@ -148,7 +157,7 @@ def show_calls_by_id(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest calls of a registered radio."""
     store = Store.existing(spark, args.store)
     return call_log.calls_by_id(
-        store.calls.read(), store.registry.history(), args.radio_id, **_given(args, "limit")
+        store.all_calls(), store.registry.history(), args.radio_id, **_given(args, "limit")
     )
 
 
@@ -167,6 +176,13 @@ def show_roster(spark: SparkSession, args: Namespace) -> DataFrame:
     return by_recency(exports.stored_roster(Store.existing(spark, args.store)))
 
 
+def show_contact_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show which contacts a refresh would add, drop or alter."""
+    store = Store.existing(spark, args.store)
+    payloads, pages = landed.read_feed(spark, args.feed), landed.read_registry(spark, args.registry)
+    return preview_contact_changes(store.all_calls(), store.registry.history(), payloads, pages, zone=args.zone)
+
+
 def show_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the full history of the radio ids that were changed lately."""
     history = Store.existing(spark, args.store).registry.history()
@@ -212,6 +228,7 @@ def build_parser() -> ArgumentParser:
     add("refresh", run_refresh, ["store", "feed", "registry"], ["zone", "to"])
     add("realias", run_realias, ["store", "aliases"])
     add("compact", run_compact, ["store"])
+    add("archive", run_archive, ["store", "retention"], ["as_of"])
     stream_options = ["feed", "registry", "zone", "every", "files_per_batch"]
     add("follow", run_follow, ["store", "stream"], stream_options)
     add("live", show_live, ["store", "stream"], ["zone", "output"])
@@ -220,6 +237,7 @@ def build_parser() -> ArgumentParser:
     add("calls-by-id", show_calls_by_id, ["store", "radio_id"], ["limit", "output"])
     add("user", show_user, ["store"], ["radio_id", "callsign", "output"])
     add("roster", show_roster, ["store"], ["output"])
+    add("contact-changes", show_contact_changes, ["store", "feed", "registry"], ["zone", "output"])
     add("changes", show_changes, ["store"], ["since", "as_of", "output"])
     add("cursors", show_cursors, ["store"], ["output"])
     add("queries", list_queries, [])
@@ -255,14 +273,15 @@ def _start_stream(store: Store, args: Namespace) -> StreamingQuery:
         return ingest.start_registry_load(_needed(args, "registry"), store, args.every)
     if args.stream in CALL_REPORTS:
         return _live_report(store, args).start(store.calls.stream(args.files_per_batch), args.every)
+    if args.stream == "feed":
+        feed = _needed(args, "feed")
+        return ingest.start_feed_ingest(feed, store, args.zone, args.every, args.files_per_batch)
 
     payloads = landed.stream_feed(store.spark, _needed(args, "feed"), args.files_per_batch)
-    if args.stream == "feed":
-        return ingest.start_feed_ingest(payloads, store, args.zone, args.every)
     if args.stream == "new-calls":
         output = ingest.new_calls_table(store.spark, store.live / args.stream)
         return ingest.start_call_dedup(
-            payloads, store.calls.read(), output, args.zone, store.aliases(), args.every
+            payloads, store.calls.keys_on, output, args.zone, store.aliases(), args.every
         )
     return _live_report(store, args).start(payloads, args.every)
 

@@ -1,47 +1,74 @@
 """Checking the rules that a database would enforce and Parquet files cannot.
 
-The jobs keep these rules for the rows that they add. Rows that were imported, or written by other
-tools, are only as good as their source.
+The jobs keep these rules for the rows that they add. Rows that were written by other tools
+are only as good as their source.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from radiolog.functions.feed_fields import id_in_label
 from radiolog.operators.registry.pages import LONGEST_CALLSIGN
-from radiolog.schemas import CALL_KEY, CALLS, INGEST_LOG, OPTIONAL_DETAILS, USER_CONTENT
+from radiolog.schemas import CALL_KEY, CALLS, INGEST_LOG, OPTIONAL_DETAILS, REGISTRY_HISTORY, USER_CONTENT
 
-OPTIONAL_IN_CALLS = ("rssi", "loss_rate", "cbridge")
+
+@dataclass(frozen=True)
+class Constraints:
+    """The first column is unique, and so is the `key`. Only `optional` columns may be null."""
+
+    schema: StructType
+    optional: Sequence[str] = ()
+    key_name: str = ""
+    key: Sequence[str] = ()
+
+    @property
+    def id_column(self) -> str:
+        return self.schema.names[0]
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.optional]
+
+    def key_values(self) -> list[Column]:
+        """The key as it is compared: null equals empty text."""
+        return [F.coalesce(name, F.lit("")) if name in self.optional else F.col(name) for name in self.key]
+
+
+CONSTRAINTS = {
+    "calls": Constraints(CALLS, ("rssi", "loss_rate", "cbridge"), "natural key", CALL_KEY),
+    "ingest_log": Constraints(INGEST_LOG),
+    "registry_history": Constraints(REGISTRY_HISTORY, OPTIONAL_DETAILS, "content", USER_CONTENT),
+}
 
 
 def audit_tables(calls: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
     """One row per `table_name` and `rule`, with the number of rows that break it."""
     call_rules = {
-        **_filled([name for name in CALLS.names if name not in OPTIONAL_IN_CALLS]),
         "peer_id is the id in source_peer": _is_id_in("peer_id", "source_peer"),
         "radio_id is the id in source_radio": _is_id_in("radio_id", "source_radio"),
     }
-    history_rules = {
-        **_filled(["version_id", "radio_id", "callsign", "updated_ts"]),
-        "callsign is not too long": F.length("callsign") <= LONGEST_CALLSIGN,
-    }
-    contents = history.fillna("", OPTIONAL_DETAILS)
-    history_keys = {"version_id": ["version_id"], "content": USER_CONTENT}
+    history_rules = {"callsign is not too long": F.length("callsign") <= LONGEST_CALLSIGN}
     return (
-        _audit("calls", calls, call_rules, {"call_id": ["call_id"], "natural key": CALL_KEY})
-        .union(_audit("ingest_log", log, _filled(INGEST_LOG.names), {"log_id": ["log_id"]}))
-        .union(_audit("registry_history", contents, history_rules, history_keys))
+        _audit("calls", calls, call_rules)
+        .union(_audit("ingest_log", log, {}))
+        .union(_audit("registry_history", history, history_rules))
     )
 
 
-def _audit(
-    table_name: str, rows: DataFrame, rules: Mapping[str, Column], keys: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """All `rules` are checked in one scan, and each of the unique `keys` in one aggregation."""
+def _audit(table_name: str, rows: DataFrame, own_rules: Mapping[str, Column]) -> DataFrame:
+    """All rules on single rows are checked in one scan, and each unique key in one aggregation."""
+    constraints = CONSTRAINTS[table_name]
+    rules = {**_filled(constraints.required), **own_rules}
     counts = rows.agg(*(F.count_if(~holds).alias(rule) for rule, holds in rules.items()))
     findings = counts.unpivot([], list(rules), "rule", "n_violations")
+
+    keys = {constraints.id_column: [F.col(constraints.id_column)]}
+    if constraints.key:
+        keys[constraints.key_name] = constraints.key_values()
     for name, columns in keys.items():
         surplus = F.zeroifnull(F.sum(F.col("count") - 1))
         repeats = rows.groupBy(*columns).count().agg(F.lit(f"{name} is unique"), surplus)

@@ -37,7 +37,7 @@ def export_bundle(store: Store, folder: str | None = None, now: datetime | None
 
 
 def stored_roster(store: Store) -> DataFrame:
-    return heard_roster(store.calls.read(), store.registry.history())
+    return heard_roster(store.all_calls(), store.registry.history())
 
 
 def dated_folder(parent: Location, now: datetime | None = None) -> Location:

@@ -1,28 +1,35 @@
 """Loading feed responses into the store.
 
 Each step adds only what its table lacks, so a run that stopped anywhere can simply be repeated. The
-ingest log is written last: it never claims a poll whose calls are not stored.
+ingest log is written last: it never claims a poll whose calls are not stored. Several jobs may load
+into one store at once; they take turns at each table.
 """
 
+from collections import defaultdict
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from radiolog.functions.times import NETWORK_ZONE
+from radiolog.functions.talkgroups import talkgroup_of
+from radiolog.functions.times import NETWORK_ZONE, utc_date
 from radiolog.operators.feed import cursors, decoding
 from radiolog.operators.feed.deliveries import first_deliveries
 from radiolog.plans.concurrency import concurrently
+from radiolog.plans.increments import DateCounts
 from radiolog.plans.scratch import checkpointed, staged
-from radiolog.schemas import DELIVERY_ORDER
+from radiolog.schemas import DELIVERY_ORDER, QUARANTINE
 from radiolog.sources.store import Store
 
+FEW_ROWS = 2_000
+_CALL, _REJECT, _POLL = "call", "reject", "poll"
+
 
 def ingest_feed(payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE) -> DataFrame:
     """Load responses from bridges whose clocks run in `zone`. Returns the calls that were new."""
-    added, _ = concurrently(
-        payloads.sparkSession,
-        lambda: append_calls(payloads, store, zone),
-        lambda: quarantine_rejects(payloads, store, zone),
-    )
-    log_polls(payloads, store)
+    feed = _DecodedFeed.of(payloads, zone)
+    added, _ = concurrently(store.spark, lambda: feed.append_calls(store), lambda: feed.quarantine(store))
+    feed.log_polls(store)
     return added
 
 
@@ -30,21 +37,60 @@ def resume_feed(payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE) ->
     """Load only the responses after each bridge's last logged poll. Returns a report per bridge."""
     positions = staged(cursors.latest_cursors(store.ingest_log.read()))
     polls = checkpointed(cursors.polls_after(payloads, positions))
-    return cursors.resume_report(positions, polls, ingest_feed(polls, store, zone))
+    added = ingest_feed(polls, store, zone)
+    return cursors.resume_report(positions, polls.where(decoding.misnamed_file(polls).isNull()), added)
 
 
 def quarantine_rejects(payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Set aside what cannot be used. Returns the rows that were new to the quarantine."""
+    """Only set aside what cannot be used. Returns the rows that were new to the quarantine."""
     return store.quarantine.add_missing(decoding.feed_rejects(payloads, zone))
 
 
 def append_calls(payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Store the first delivery of each call that is not stored yet, however old. Returns them."""
-    deliveries = decoding.finished_calls(payloads, zone, store.aliases())
-    return store.calls.add_missing(first_deliveries(deliveries), id_order=DELIVERY_ORDER)
+    """Only store the first delivery of each call that is not stored yet, however old. Returns them."""
+    return _DecodedFeed.of(payloads, zone).append_calls(store)
 
 
 def log_polls(payloads: DataFrame, store: Store) -> DataFrame:
-    """Record the cursor of each poll that brought finished calls. Returns the new log rows."""
-    entries = cursors.log_entries(payloads)
-    return store.ingest_log.add_missing(entries, id_order=["logged_at", "cbridge"])
+    """Only record the cursor of each poll that brought finished calls. Returns the new log rows."""
+    return store.ingest_log.add_missing(cursors.log_entries(payloads), cursors.LOG_ORDER)
+
+
+@dataclass(frozen=True)
+class _DecodedFeed:
+    """Responses that were split and checked in one scan, with their rows for each table counted by date."""
+
+    outcomes: DataFrame
+    per_date: dict[str, DateCounts]
+
+    @classmethod
+    def of(cls, payloads: DataFrame, zone: str) -> "_DecodedFeed":
+        is_call = F.isnull("reason") & (F.col("section") == decoding.DONE)
+        kind = F.when(is_call, _CALL).when(F.isnull("reason"), _POLL).otherwise(_REJECT)
+        outcomes = staged(decoding.feed_outcomes(payloads, zone).withColumn("kind", kind))
+
+        date = utc_date(F.when(is_call, F.col("call_time")).otherwise(F.col("fetched_at")))
+        per_date = defaultdict(dict)
+        for row in outcomes.groupBy("kind", date.cast("string").alias("date")).count().collect():
+            per_date[row["kind"]][row["date"]] = row["count"]
+        return cls(outcomes, per_date)
+
+    def append_calls(self, store: Store) -> DataFrame:
+        with store.calls.lock.held():  # The aliases must not change between reading and using them.
+            calls = first_deliveries(self._rows(_CALL))
+            calls = calls.withColumn("talkgroup", talkgroup_of("dest_group", store.aliases()))
+            calls = calls.select(*DELIVERY_ORDER, *decoding.CALL_COLUMNS)
+            return store.calls.add_missing(calls, DELIVERY_ORDER, self.per_date[_CALL])
+
+    def quarantine(self, store: Store) -> None:
+        rejects = self._rows(_REJECT).select(QUARANTINE.names).distinct()
+        store.quarantine.add_missing(rejects, per_date=self.per_date[_REJECT])
+
+    def log_polls(self, store: Store) -> None:
+        entries = cursors.as_log_entries(self._rows(_POLL))
+        store.ingest_log.add_missing(entries, cursors.LOG_ORDER, self.per_date[_POLL])
+
+    def _rows(self, kind: str) -> DataFrame:
+        """The few rows of a poll or two go to one task, where finding their repeats needs no shuffle."""
+        rows = self.outcomes.where(F.col("kind") == kind)
+        return rows.coalesce(1) if sum(self.per_date[kind].values()) <= FEW_ROWS else rows

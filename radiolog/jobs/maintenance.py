@@ -1,41 +1,49 @@
 """Setting up a store from existing tables, and rewriting its tables."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.functions.calls import known
+from radiolog.functions.look_back import LookBack, cutoff
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases, talkgroup_of
+from radiolog.functions.times import instant, utc_date
 from radiolog.plans.concurrency import concurrently
+from radiolog.plans.increments import rows_per_date
 from radiolog.plans.scratch import scratch_folder
+from radiolog.sources.daily_table import DailyTable
 from radiolog.sources.store import Store
 from radiolog.sources.tables import read_table
 
 
 def import_calls(calls: DataFrame, store: Store, aliases: Aliases = DEFAULT_ALIASES) -> None:
     """Create the call table from `calls`, keeping their ids and adding their talkgroups."""
-    if store.calls.exists():
-        _require_imported(calls, store.calls.read(), ["call_id", *store.calls.key])
-    else:
-        store.publish_calls(calls, aliases)
+    with store.calls.lock.held():
+        if store.calls.exists():
+            _require_imported(calls, store.all_calls(), ["call_id", *store.calls.key])
+        else:
+            store.publish_calls(store.calls.in_files(calls), aliases)
 
 
 def import_ingest_log(log: DataFrame, store: Store) -> None:
     """Create the ingest log from `log`, keeping its ids."""
-    if store.ingest_log.exists():
-        _require_imported(log, store.ingest_log.read(), ["log_id", *store.ingest_log.key])
-    else:
-        store.ingest_log.publish(log)
+    with store.ingest_log.lock.held():
+        if store.ingest_log.exists():
+            _require_imported(log, store.ingest_log.read(), ["log_id", *store.ingest_log.key])
+        else:
+            store.ingest_log.publish(store.ingest_log.in_files(log))
 
 
 def import_history(history: DataFrame, store: Store) -> None:
     """Create the registry history from `history`, keeping its ids."""
-    if store.registry.exists():
-        _require_imported(history, store.registry.history(), ["version_id", "radio_id", "updated_ts"])
-    else:
-        store.registry.publish({"versions": history})
+    with store.registry.lock.held():
+        if store.registry.exists():
+            _require_imported(history, store.registry.history(), ["version_id", "radio_id", "updated_ts"])
+        else:
+            store.registry.publish({"versions": history})
 
 
 IMPORTERS = {
@@ -46,7 +54,7 @@ IMPORTERS = {
 
 
 def import_tables(data_dir: str, store: Store, names: Iterable[str] = tuple(IMPORTERS)) -> None:
-    """Start a store from the tables of a data folder."""
+    """Start a store from tables that are known to be sound. Others need `dump_import.import_dump`."""
     spark = store.spark
     imports = [partial(IMPORTERS[name], read_table(spark, data_dir, name), store) for name in names]
     concurrently(spark, *imports)
@@ -80,9 +88,10 @@ def realias(store: Store, aliases: Aliases) -> DataFrame:
     The table is rewritten next to the old one and takes over in one step, so a run that stops
     changes nothing. Returns the calls whose talkgroup changed.
     """
-    old_aliases = store.aliases()
-    if tuple(map(tuple, aliases)) != tuple(old_aliases):
-        store.publish_calls(store.calls.read(), aliases, regroup=False)
+    with store.calls.lock.held():
+        old_aliases = store.aliases()
+        if tuple(map(tuple, aliases)) != tuple(old_aliases):
+            store.publish_calls(store.calls.read(), aliases)
     return (
         store.calls.read()
         .select(
@@ -96,12 +105,55 @@ def realias(store: Store, aliases: Aliases) -> DataFrame:
 
 
 def compact(store: Store) -> None:
-    """Rewrite the feed's tables in large files, after a stream has added many small ones."""
-    if store.calls.exists():
-        store.publish_calls(store.calls.read(), store.aliases())
+    """Rewrite the feed's tables in large files, after a stream has added many small ones.
+
+    No date gets more files than it had. Other writers wait, and streams that follow a table fail.
+    """
+    with store.calls.lock.held():
+        if store.calls.dates():
+            store.publish_calls(_in_fewer_files(store.calls), store.aliases())
     for table in (store.ingest_log, store.quarantine):
-        if table.exists():
-            table.publish(table.read())
+        with table.lock.held():
+            if table.dates():
+                table.publish(_in_fewer_files(table))
+
+
+def archive_calls(store: Store, retention: LookBack, as_of: datetime | None = None) -> int:
+    """Move the calls from before `as_of` minus `retention` to the archive. Returns how many there were.
+
+    They are added to the archive first and leave the live table in one later step, so a run that
+    stops loses none, and is finished by running it again.
+    """
+    limit = instant(cutoff(retention, as_of))
+    is_old = (F.col("call_date") <= utc_date(limit)) & (F.col("call_time") < limit)
+    is_recent = (F.col("call_date") >= utc_date(limit)) & (F.col("call_time") >= limit)
+    with store.calls.lock.held():
+        live = store.calls.read()
+        per_date = rows_per_date(live.where(is_old), "call_time")
+        if per_date:
+            store.archive.add_missing(live.where(is_old), per_date=per_date)
+            store.publish_calls(live.where(is_recent), store.aliases(), n_removed=sum(per_date.values()))
+    return sum(per_date.values())
+
+
+def calls_by_place(store: Store) -> DataFrame:
+    """For each radio id, its numbers of live and archived calls and the time of its last one."""
+    live, archived = store.calls.read(), store.archive.read()
+    return (
+        live.withColumn("is_live", F.lit(True))
+        .union(archived.withColumn("is_live", F.lit(False)))
+        .groupBy("radio_id")
+        .agg(
+            F.count_if("is_live").alias("n_live"),
+            F.count_if(~F.col("is_live")).alias("n_archived"),
+            F.max("call_time").alias("last_heard"),
+        )
+    )
+
+
+def _in_fewer_files(table: DailyTable) -> DataFrame:
+    n_files = table.files_per_date().select(F.col(table.date_column).cast("string"), "n_files")
+    return table.in_files(table.read(), at_most=dict(n_files.collect()))
 
 
 def _require_imported(rows: DataFrame, stored: DataFrame, key: list[str]) -> None:

@@ -4,22 +4,30 @@ Each runs the real job against a new store or file in the shared scratch folder
 reads back from there. The data folder is never changed.
 """
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolog.functions.look_back import LookBack
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases
 from radiolog.jobs import exports, maintenance
 from radiolog.jobs.audit import audit_tables
-from radiolog.jobs.feed_ingest import ingest_feed, log_polls, quarantine_rejects, resume_feed
+from radiolog.jobs.feed_ingest import append_calls, ingest_feed, log_polls, quarantine_rejects, resume_feed
 from radiolog.jobs.maintenance import trial_store
-from radiolog.jobs.refresh import refresh
+from radiolog.jobs.refresh import preview_contact_changes, refresh
 from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.roster.queries import heard_roster
+from radiolog.plans.concurrency import concurrently
+from radiolog.plans.joins import salted_join
+from radiolog.plans.numbering import numbered
 from radiolog.plans.scratch import scratch_folder
 from radiolog.schemas import QUARANTINE, STORED_CALLS
 from radiolog.sources import contact_files
 from radiolog.sources.files import Location
-from radiolog.sources.tables import read_table
+from radiolog.sources.store import Store
+from radiolog.sources.tables import TABLES_AS_OF, read_table
 
 REVISED_ALIASES: Aliases = (
     *(alias for alias in DEFAULT_ALIASES if alias[0] != "Idaho 1"),
@@ -35,6 +43,19 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.calls.read().select(STORED_CALLS.names)
 
 
+def concurrent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call table after two jobs have each loaded every other bridge into it at the same time."""
+    store = trial_store(spark, data_dir, "calls", "ingest_log")
+    payloads = read_table(spark, data_dir, "feed_payloads")
+    bridges = numbered(payloads.select("cbridge").distinct(), ["cbridge"], "bridge_no")
+    shares = [
+        salted_join(payloads, bridges.where(F.col("bridge_no") % 2 == turn), "cbridge", "fetched_at", "left_semi")
+        for turn in range(2)
+    ]
+    concurrently(spark, *(partial(ingest_feed, share, Store(spark, store.root)) for share in shares))
+    return store.calls.read().select(STORED_CALLS.names)
+
+
 def feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bridge, what a restart from the ingest log loads and the cursor it ends with."""
     store = trial_store(spark, data_dir, "calls", "ingest_log")
@@ -79,6 +100,17 @@ def talkgroup_realias(
     return maintenance.realias(trial_store(spark, data_dir, "calls"), aliases)
 
 
+def call_archive(
+    spark: SparkSession, data_dir: str, retention: LookBack = "28 days", as_of: datetime = TABLES_AS_OF
+) -> DataFrame:
+    """Each radio's live and archived calls after archiving, loading the feed and archiving again."""
+    store = trial_store(spark, data_dir, "calls")
+    maintenance.archive_calls(store, retention, as_of)
+    append_calls(read_table(spark, data_dir, "feed_payloads"), store)
+    maintenance.archive_calls(store, retention, as_of)
+    return maintenance.calls_by_place(store)
+
+
 def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the calls, the ingest log and the history break each of their rules."""
     return audit_tables(
@@ -123,6 +155,12 @@ def network_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.stored_roster(store)
 
 
+def contact_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts that the landed feed, registry snapshots and registry updates add, drop or alter."""
+    names = ("calls", "registry_history", "feed_payloads", "registry_pages", "registry_updates")
+    return preview_contact_changes(*(read_table(spark, data_dir, name) for name in names))
+
+
 def _exported(spark: SparkSession, data_dir: str, file_format: str) -> Location:
     file = scratch_folder(spark, "exports") / exports.FILE_NAMES[file_format]
     exports.write_file(heard_roster(spark, data_dir), file_format, file)

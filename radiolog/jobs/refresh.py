@@ -1,12 +1,21 @@
 """The whole system in one run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from radiolog.functions.times import NETWORK_ZONE
 from radiolog.jobs.exports import export_bundle
 from radiolog.jobs.feed_ingest import ingest_feed
 from radiolog.jobs.registry_load import load_registry
+from radiolog.operators.feed.decoding import finished_calls
+from radiolog.operators.feed.deliveries import first_deliveries
+from radiolog.operators.registry.snapshots import Snapshots, new_versions
+from radiolog.operators.roster.contacts import contact_changes
+from radiolog.operators.roster.heard import heard_radios, heard_roster, with_user_details
 from radiolog.plans.concurrency import concurrently
+from radiolog.plans.increments import calls_by_date, not_yet_stored
+from radiolog.plans.scratch import checkpointed
+from radiolog.schemas import CALL_KEY
 from radiolog.sources.files import Location
 from radiolog.sources.store import Store
 
@@ -29,3 +38,22 @@ def refresh(
         lambda: load_registry(registry_pages, store),
     )
     return export_bundle(store, export_folder)
+
+
+def preview_contact_changes(
+    calls: DataFrame, history: DataFrame, payloads: DataFrame, *downloads: DataFrame, zone: str = NETWORK_ZONE
+) -> DataFrame:
+    """What loading the feed and the registry `downloads`, one after the other, does to the contact list.
+
+    Nothing is stored. A repeat of a stored call makes nobody heard, even if its label names another id.
+    """
+    arrivals = first_deliveries(finished_calls(payloads, zone)).select(*CALL_KEY, "radio_id", "duration")
+    new_calls = not_yet_stored(arrivals, calls_by_date(calls), CALL_KEY, "call_time")
+    heard = checkpointed(heard_radios(calls).select("radio_id", F.col("last_heard").alias("call_time")))
+
+    loaded = history
+    for registry_pages in downloads:
+        loaded = loaded.unionByName(new_versions(Snapshots.parse(registry_pages), loaded))
+    old_roster = with_user_details(heard.withColumnRenamed("call_time", "last_heard"), history)
+    new_roster = heard_roster(heard.unionByName(new_calls, allowMissingColumns=True), loaded)
+    return contact_changes(old_roster, new_roster)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from radiolog.functions.times import is_one_of
 from radiolog.operators.registry import pages, snapshots
 from radiolog.operators.registry.snapshots import Snapshots
-from radiolog.plans.projections import no_rows
-from radiolog.schemas import REGISTRY_REPORTS
-from radiolog.sources.store import Store
+from radiolog.plans.scratch import checkpointed
+from radiolog.schemas import REGISTRY_PAGE_KEYS
+from radiolog.sources.store import RegistryLoads, Store
 
 logger = logging.getLogger(__name__)
 
@@ -20,27 +20,41 @@ def load_registry(registry_pages: DataFrame, store: Store) -> DataFrame:
 
     A snapshot with any finding adds nothing and does not hold up the others. Versions, reports and
     findings become visible in one step, so a load that stops leaves no trace and can be repeated. A
-    snapshot is known by its time: a repaired download must come under a new one.
+    snapshot is known by its time: a repaired download must come under a new one. A page that lands
+    after its snapshot was judged adds nothing either, and becomes a finding with the reason `late_page`.
     """
-    reported = store.registry.reports().select(F.unix_micros("snapshot_ts")).collect()
-    is_new = ~is_one_of("snapshot_ts", (time for (time,) in reported))
-    landed = Snapshots.parse(registry_pages.where(is_new))
-    if not landed.accepted_times and not landed.refused_times:
-        return no_rows(store.spark, REGISTRY_REPORTS)
-
-    history = store.registry.history()
+    with store.registry.lock.held():
+        reported = [time for (time,) in store.registry.reports().select(F.unix_micros("snapshot_ts")).collect()]
+        is_new = ~is_one_of("snapshot_ts", reported)
+        if reported:
+            _report_late_pages(registry_pages.where(~is_new), store.registry)
+        landed = Snapshots.parse(registry_pages.where(is_new))
+        if landed.accepted_times or landed.refused_times:
+            _load(landed, store.registry)
+        return store.registry.reports().where(is_new)
+
+
+def _load(landed: Snapshots, registry: RegistryLoads) -> None:
+    history = registry.history()
     versions = snapshots.new_versions(landed, history)
-    store.registry.publish(
+    registry.publish(
         {
             "versions": versions,
             "report": snapshots.load_report(landed, history, versions),
             "findings": pages.findings(landed.entries),
+            "pages": landed.entries.where(F.col("pos") <= 0),
         }
     )
     if landed.refused_times:
         logger.warning(
-            "refused %d registry snapshots; see the findings in %s",
-            len(landed.refused_times),
-            store.registry.folder,
+            "refused %d registry snapshots; see the findings in %s", len(landed.refused_times), registry.folder
         )
-    return store.registry.reports().where(is_new)
+
+
+def _report_late_pages(judged_pages: DataFrame, registry: RegistryLoads) -> None:
+    key = REGISTRY_PAGE_KEYS.names
+    late = checkpointed(judged_pages.select(key).join(registry.pages(), key, "left_anti"))
+    if n_late := late.count():
+        findings = late.withColumns({"pos": F.lit(pages.WHOLE_PAGE), "reason": F.lit("late_page")})
+        registry.publish({"findings": findings, "pages": late})
+        logger.warning("%d registry pages came too late to be loaded; see the findings in %s", n_late, registry.folder)

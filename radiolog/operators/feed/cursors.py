@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.functions.times import HOUR
-from radiolog.operators.feed.decoding import DONE, split_polls
+from radiolog.operators.feed.decoding import DONE, misnamed_file, split_polls
 from radiolog.plans.joins import salted_join
 from radiolog.plans.ordered import OrderedGroups
 from radiolog.schemas import POLL_KEY
 
 LONGEST_NORMAL_SILENCE = 6 * HOUR
+LOG_ORDER = ["logged_at", "cbridge"]
 
 
 def log_entries(payloads: DataFrame) -> DataFrame:
     """The cursor of each poll that had one and brought a finished record, valid or not."""
-    return (
-        split_polls(payloads)
-        .where(F.isnotnull("update_number") & (F.size(DONE) > 0))
-        .select("cbridge", F.col("fetched_at").alias("logged_at"), "update_number")
-        .distinct()
-    )
+    return as_log_entries(split_polls(payloads).where(F.isnotnull("update_number") & (F.size(DONE) > 0)))
+
+
+def as_log_entries(polls: DataFrame) -> DataFrame:
+    return polls.select("cbridge", F.col("fetched_at").alias("logged_at"), "update_number").distinct()
 
 
 def latest_cursors(log: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def latest_cursors(log: DataFrame) -> DataFrame:
 
 
 def polls_after(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The polls made after their bridge's row in `latest_cursors`, and all polls of new bridges."""
+    """The polls made after their bridge's row in `latest_cursors`, and all that cannot be placed."""
+    is_unplaced = F.isnull("logged_at") | misnamed_file(payloads).isNotNull()
     return (
         salted_join(payloads, cursors, "cbridge", spread_by="fetched_at", how="left")
-        .where(F.isnull("logged_at") | (F.col("fetched_at") > F.col("logged_at")))
+        .where(is_unplaced | (F.col("fetched_at") > F.col("logged_at")))
         .select(payloads.columns)
     )
 

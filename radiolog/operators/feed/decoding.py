@@ -17,7 +17,7 @@ from radiolog.functions import feed_fields
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases, talkgroup_of
 from radiolog.functions.times import NETWORK_ZONE
 from radiolog.plans.projections import computed_once
-from radiolog.schemas import POLL_KEY, RECORD_KEY
+from radiolog.schemas import MISNAMED_FILE, POLL_KEY, QUARANTINE, RECORD_KEY
 
 # The feed's wire format.
 SECTION_SEPARATOR = "\x08"
@@ -149,25 +149,49 @@ def finished_calls(
     return decode_records(feed_records(polls, [DONE]), zone, aliases).drop("section")
 
 
-def feed_rejects(payloads: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Each faulty response and each invalid record once, with the reason and its exact text."""
+def feed_outcomes(payloads: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
+    """All that the store takes from the feed, found in one scan. Copies of a response are not dropped.
+
+    A row with a `reason` is a faulty file, response or record, with its `raw_text`. The others are the
+    valid finished records, and one of the section WHOLE for each poll that belongs in the ingest log.
+    """
+    misnamed = misnamed_file(payloads)
     fault = (
-        F.when(F.isnull("payload"), "no_response")
+        F.when(misnamed.isNotNull(), "misnamed_file")
+        .when(F.isnull("payload"), "no_response")
         .when(~F.col("is_usable"), "no_separator")
         .when(F.isnull("update_number"), "bad_cursor")
     )
-    # A faulty response goes along as the one record of a third section, so that one scan finds all.
-    as_section = F.when(fault.isNotNull(), F.array("payload")).otherwise(F.array())
-    polls = split_polls(payloads).withColumns({"fault": fault, WHOLE: as_section})
+    # The response itself goes along as the one record of a third section.
+    as_section = F.array(F.when(fault.isNotNull(), F.coalesce(misnamed, "payload")))
+    is_wanted = fault.isNotNull() | (F.size(DONE) > 0)
+    polls = split_polls(payloads).withColumns({"fault": fault, WHOLE: F.when(is_wanted, as_section)})
     reason = F.when(F.col("section") == WHOLE, F.col("fault")).otherwise(F.col("reason"))
-    # Copies are dropped last, so that only the rejects are shuffled and not the whole feed.
     return (
         validate_records(explode_records(polls, [ACTIVE, DONE, WHOLE]), zone)
-        .select(*RECORD_KEY, reason.alias("reason"), "raw_text")
-        .where(F.isnotnull("reason"))
-        .distinct()
+        # Misnamed files have no time, so a hash of their paths tells them apart.
+        .withColumns({"reason": reason, "pos": F.nvl2(misnamed, F.hash(misnamed), "pos")})
+        .where(F.isnotnull("reason") | (F.col("section") != ACTIVE))
+        .select(
+            *RECORD_KEY,
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("raw_text")).alias("raw_text"),
+            "update_number",
+            *(name for name in CALL_COLUMNS if name != "talkgroup"),
+        )
     )
 
 
+def feed_rejects(payloads: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
+    """Each faulty response and each invalid record once, with the reason and its exact text."""
+    # Copies are dropped last, so that only the rejects are shuffled and not the whole feed.
+    return feed_outcomes(payloads, zone).where(F.isnotnull("reason")).select(QUARANTINE.names).distinct()
+
+
+def misnamed_file(payloads: DataFrame) -> Column:
+    """The path of a landed file whose name tells no bridge and time. Null for any real response."""
+    return F.col(MISNAMED_FILE) if MISNAMED_FILE in payloads.columns else F.lit(None).cast("string")
+
+
 def _field(name: str) -> Column:
     return F.get("fields", FIELDS.index(name))

@@ -7,7 +7,6 @@ from pyspark.sql.types import ArrayType
 from radiolog.functions.text import blank_to_null
 from radiolog.plans.projections import computed_once, let
 from radiolog.schemas import (
-    BOOLEAN,
     OPTIONAL_DETAILS,
     REGISTRY_FINDINGS,
     TEXT,
@@ -20,7 +19,7 @@ WHOLE_PAGE = -1
 
 # Ids come as numbers or as text, so they are read as text and checked afterwards.
 USER = schema(**dict.fromkeys(USER_CONTENT, TEXT))
-DOCUMENT = schema(users=ArrayType(USER), is_end_marker=BOOLEAN)
+DOCUMENT = schema(users=ArrayType(USER), end_marker=TEXT)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -73,13 +72,15 @@ def _users_of(body: Column) -> Column:
     """The `users` array, or null unless the whole body is one valid JSON document that lists objects.
 
     The JSON reader stops after the first value and would overlook anything behind it. So the body
-    is read as the first element of an array, and counts only if a marker follows it directly.
+    is read as the first element of an array, and counts only if a marker follows it directly. The
+    marker is a hash of the body, which the body cannot contain.
     """
-    framed = F.concat(F.lit("["), body, F.lit(',{"is_end_marker":true}]'))
+    marker = F.sha2(body, 256)
+    framed = F.concat(F.lit("["), body, F.lit(',{"end_marker":"'), marker, F.lit('"}]'))
     documents = F.from_json(framed, ArrayType(DOCUMENT), STRICT_JSON)
 
     def users_if_whole(parsed: Column) -> Column:
-        is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)["is_end_marker"]
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["end_marker"] == marker)
         users = F.get(parsed, 0)["users"]
         return F.when(is_whole & F.forall(users, lambda user: user.isNotNull()), users)
 

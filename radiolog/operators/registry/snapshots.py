@@ -82,23 +82,25 @@ def new_versions(snapshots: Snapshots, history: DataFrame) -> DataFrame:
 
 def load_report(snapshots: Snapshots, history: DataFrame, added: DataFrame) -> DataFrame:
     """One row per snapshot on what `added`, its `new_versions`, does to `history`."""
-
-    def count_by(time: str, rows: DataFrame) -> Counter[int]:
-        return Counter(dict(rows.groupBy(F.unix_micros(time)).count().collect()))
-
     newcomers = (
         added.groupBy("radio_id")
         .agg(F.min("updated_ts").alias("updated_ts"))
         .join(history.select("radio_id").distinct(), "radio_id", "left_anti")
     )
-    users = count_by("snapshot_ts", pages.listed_users(snapshots.entries))
-    versions, ids = count_by("updated_ts", added), count_by("updated_ts", newcomers)
+    events = (
+        pages.listed_users(snapshots.entries)
+        .select(F.lit("user").alias("kind"), F.unix_micros("snapshot_ts").alias("time"))
+        .union(added.select(F.lit("version"), F.unix_micros("updated_ts")))
+        .union(newcomers.select(F.lit("id"), F.unix_micros("updated_ts")))
+        .union(history.select(F.lit("stored"), F.lit(None)))
+    )
+    counts = Counter({(kind, time): n for kind, time, n in events.groupBy("kind", "time").count().collect()})
 
-    report, size = [], history.count()
+    report, size = [], counts["stored", None]
     for time in sorted(snapshots.accepted_times + snapshots.refused_times):
-        size += versions[time]
+        size += counts["version", time]
         is_loaded = time in snapshots.accepted_times
-        report.append((time, is_loaded, users[time], versions[time], ids[time], size))
+        report.append((time, is_loaded, *(counts[kind, time] for kind in ("user", "version", "id")), size))
     return literal_rows(history.sparkSession, report, REGISTRY_REPORTS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from radiolog.functions.text import title_case
 from radiolog.operators.roster.heard import recency_order
 from radiolog.plans.numbering import numbered
+from radiolog.schemas import CONTACT_DETAILS
 
 
 def format_contacts(roster: DataFrame, surname_initial: bool = False) -> DataFrame:
@@ -27,3 +28,18 @@ def format_contacts(roster: DataFrame, surname_initial: bool = False) -> DataFra
 def exportable_contacts(roster: DataFrame, surname_initial: bool = False) -> DataFrame:
     """The formatted contacts, most recently heard first, numbered from 1 as `contact_no`."""
     return numbered(format_contacts(roster, surname_initial), recency_order(), "contact_no")
+
+
+def contact_changes(old_roster: DataFrame, new_roster: DataFrame) -> DataFrame:
+    """The contacts that were `added`, `dropped` or `altered` in a way that shows on a radio."""
+    old, new = (
+        format_contacts(roster).select("radio_id", F.struct(*CONTACT_DETAILS).alias(side))
+        for side, roster in (("old", old_roster), ("new", new_roster))
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("altered")
+    details = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in CONTACT_DETAILS)
+    return (
+        old.join(new, "radio_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select("radio_id", change.alias("change_type"), *details)
+    )

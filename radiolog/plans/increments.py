@@ -1,6 +1,6 @@
 """Comparing a batch of rows with a much larger table whose key includes a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from radiolog.plans.scratch import checkpointed
 
 # Gives a table's rows for a list of ISO dates.
 DateReader = Callable[[list[str]], DataFrame]
+# A number for each ISO date.
+DateCounts = Mapping[str, int]
 
 
 def calls_by_date(calls: DataFrame) -> DateReader:
@@ -19,13 +21,19 @@ def calls_by_date(calls: DataFrame) -> DateReader:
     return lambda dates: calls.where(date.isin([F.lit(text).cast("date") for text in dates]))
 
 
-def possible_matches(batch: DataFrame, read_dates: DateReader, time_column: str) -> DataFrame:
+def rows_per_date(rows: DataFrame, time_column: str) -> DateCounts:
+    return dict(rows.groupBy(utc_date(time_column).cast("string")).count().collect())
+
+
+def possible_matches(
+    batch: DataFrame, read_dates: DateReader, time_column: str, per_date: DateCounts | None = None
+) -> DataFrame:
     """The part of a table that can share a time with `batch`, which should be a checkpoint.
 
     Only the batch's days are read. A batch small enough to broadcast narrows them down to its exact
     times, so that whole days need not be shuffled for its sake.
     """
-    per_date = dict(batch.groupBy(utc_date(time_column).cast("string")).count().collect())
+    per_date = per_date or rows_per_date(batch, time_column)
     stored = read_dates(list(per_date))
     if sum(per_date.values()) > BROADCAST_ROWS:
         return stored
@@ -33,9 +41,13 @@ def possible_matches(batch: DataFrame, read_dates: DateReader, time_column: str)
 
 
 def not_yet_stored(
-    batch: DataFrame, read_dates: DateReader, key: Sequence[str], time_column: str
+    batch: DataFrame,
+    read_dates: DateReader,
+    key: Sequence[str],
+    time_column: str,
+    per_date: DateCounts | None = None,
 ) -> DataFrame:
-    """The rows of `batch` whose key the table lacks."""
-    batch = checkpointed(batch)
-    stored = possible_matches(batch, read_dates, time_column)
+    """The rows of `batch` whose key the table lacks. It is checkpointed unless it comes counted."""
+    batch = batch if per_date else checkpointed(batch)
+    stored = possible_matches(batch, read_dates, time_column, per_date)
     return batch.join(stored, list(key), "left_anti").select(batch.columns)

@@ -1,32 +1,36 @@
 """A Parquet table with one folder per UTC day, to which only rows with a new key are added."""
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from radiolog.functions.times import utc_date
-from radiolog.plans.increments import not_yet_stored
-from radiolog.plans.joins import Salts
-from radiolog.plans.numbering import numbered
-from radiolog.plans.projections import conformed, no_rows
+from radiolog.plans.increments import DateCounts, not_yet_stored, rows_per_date
+from radiolog.plans.numbering import ROWS_SORTED_BY_ONE_TASK, numbered_and_counted
+from radiolog.plans.projections import array_literal, conformed, no_rows
 from radiolog.plans.scratch import checkpointed
+from radiolog.schemas import INT, TEXT
 from radiolog.sources.files import Location
-from radiolog.sources.streams import stream_parquet
+from radiolog.sources.locks import WriterLock
+from radiolog.sources.streams import stream_reader
+
+ROWS_PER_FILE = 2_000_000
 
 _EDITION = "edition-"
 # An empty file whose name ends in the last id given out, which spares each batch a scan for it.
 _LAST_ID = "_last-id."
 
 
-@dataclass(frozen=True)
+@dataclass
 class DailyTable:
     """The rows lie in `folder/edition-N/<date column>=<date>/`, and the highest N is the table.
 
-    The key includes the time, so a check for known rows reads only the days in question. One job
-    may write at a time; any number may read.
+    The key includes the time, so a check for known rows reads only the days in question. Writers
+    take turns; readers never wait.
     """
 
     folder: Location
@@ -39,65 +43,109 @@ class DailyTable:
     has_repeats: bool = False
     # Columns with a Parquet Bloom filter, so that a search for one value can skip most row groups.
     lookup_columns: Sequence[str] = ()
+    # Where old rows are moved to. Their keys and ids stay taken.
+    archive: "DailyTable | None" = None
+
+    def __post_init__(self) -> None:
+        self.lock = WriterLock(self.folder / "_writers")
 
     def exists(self) -> bool:
         return bool(self.folder.children(_EDITION))
 
+    def dates(self) -> list[str]:
+        """The ISO dates that have rows."""
+        return list(self._days(self.edition()))
+
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows with their date, or only those of the given ISO dates."""
         spark, edition, schema = self.folder.spark, self.edition(), self._dated_schema()
-        days = edition.children(f"{self.date_column}=")
-        if dates is not None:
-            days = [day for day in days if day.name.partition("=")[2] in dates]
+        days = [day for date, day in self._days(edition).items() if dates is None or date in dates]
         if not days:
             return no_rows(spark, schema)
         paths = [edition] if dates is None else days
         return spark.read.schema(schema).option("basePath", str(edition)).parquet(*map(str, paths))
 
+    def keys_on(self, dates: Collection[str]) -> DataFrame:
+        """The keys that are taken on the given ISO dates."""
+        keys = self.read(dates).select(*self.key)
+        if self.archive and self.archive.exists():
+            keys = keys.union(self.archive.keys_on(dates))
+        return keys.distinct() if self.has_repeats else keys
+
+    def files_per_date(self) -> DataFrame:
+        """Each date with its number of data files, `n_files`."""
+        files = self.read().select(self.date_column, F.input_file_name().alias("file"))
+        return files.groupBy(self.date_column).agg(F.count_distinct("file").alias("n_files"))
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the present edition, and then those that are added to it."""
-        if not self.edition().children(f"{self.date_column}="):
-            raise ValueError(f"{self.folder} has no rows to follow yet")
-        return stream_parquet(self.edition(), self._dated_schema(), files_per_batch)
+        """The rows of the present edition, and then those that are added to it.
 
-    def add_missing(self, rows: DataFrame, id_order: Sequence[str] = ()) -> DataFrame:
+        The stream fails once the table has been rewritten, since it would never see another row.
+        """
+        if not self.dates():
+            raise ValueError(f"{self.folder} has no rows to follow yet")
+        present, successor = self.edition().name, self._next_edition().name
+        reader = stream_reader(self.folder.spark, self.schema, files_per_batch)
+        rows = reader.parquet(str(self.folder / f"{{{present},{successor}}}"), recursiveFileLookup=True)
+        is_present = F.element_at(F.split("_metadata.file_path", "/"), -3) == present
+        complaint = F.raise_error(f"{self.folder} has been rewritten; start this stream afresh")
+        time = F.when(is_present, F.col(self.time_column)).otherwise(complaint)
+        return rows.withColumns({self.time_column: time, self.date_column: utc_date(time)})
+
+    def add_missing(
+        self, rows: DataFrame, id_order: Sequence[str] = (), per_date: DateCounts | None = None
+    ) -> DataFrame:
         """Add and return those of `rows`, unique by key, that the table lacks.
 
-        If the table has ids, the new rows get theirs in `id_order`. The ids are reserved before any
-        row is visible, so a run that stops half way leaves a gap and never an id used twice.
+        With an `id_order`, the new rows get ids in that order. The ids are reserved before any row is
+        visible, so a run that stops half way leaves a gap and never an id used twice. If `rows` are
+        cheap to read again, an upper bound on their number `per_date` saves storing and counting them.
         """
-        new = rows
-        if self.exists():
-            new = not_yet_stored(rows, self._keys_on, self.key, self.time_column)
-        if self.id_column:
-            last_id = self._last_id()
-            new = numbered(new, id_order, self.id_column, after=last_id)
-            self._reserve_ids(up_to=last_id + new.count())
-        else:
-            new = checkpointed(new)
-        self._append(new)
+        if per_date is None:
+            rows = checkpointed(rows)
+            per_date = rows_per_date(rows, self.time_column)
+        if not per_date:
+            return rows.withColumns({self.id_column: F.lit(0).cast("long")} if id_order else {}).limit(0)
+
+        with self.lock.held():
+            if self.exists():
+                rows = not_yet_stored(rows, self.keys_on, self.key, self.time_column, per_date)
+            if id_order:
+                last_id, at_most = self._last_id(), sum(per_date.values())
+                new, n_new = numbered_and_counted(rows, id_order, self.id_column, last_id, at_most)
+                self._reserve_ids(up_to=last_id + n_new)
+            else:
+                new = checkpointed(rows)
+                n_new = new.count()
+            if n_new:
+                self._append(new.coalesce(1) if n_new <= ROWS_SORTED_BY_ONE_TASK else self.in_files(new, per_date))
         return new
 
-    def publish(
-        self, rows: DataFrame, notes: Mapping[str, str] | None = None, regroup: bool = True
-    ) -> None:
-        """Create or rewrite the table in one step, after counting the written rows.
-
-        `notes` are small texts kept with the rows. Rows that come grouped by day already need no
-        `regroup`, and so no shuffle. Earlier editions stay for their readers, and as a way back.
+    def in_files(self, rows: DataFrame, per_date: DateCounts | None = None, at_most: DateCounts | None = None) -> DataFrame:
+        """Regroup `rows` so that each date is written as files of about `ROWS_PER_FILE`, or `at_most` so many."""
+        per_date = per_date or rows_per_date(rows, self.time_column)
+        n_files = [min(math.ceil(n / ROWS_PER_FILE), (at_most or {}).get(date, n)) for date, n in per_date.items()]
+        busy = {date: n for date, n in zip(per_date, n_files, strict=True) if n > 1}
+        files_on = F.map_from_arrays(
+            array_literal(list(busy), TEXT).cast("array<date>"), array_literal(list(busy.values()), INT)
+        )
+        date = utc_date(self.time_column)
+        return rows.repartition(date, F.pmod(F.hash(*rows.columns), F.coalesce(files_on[date], F.lit(1))))
+
+    def publish(self, rows: DataFrame, notes: Mapping[str, str] | None = None, n_removed: int = 0) -> None:
+        """Create or rewrite the table in one step, with a file for each partition and date of `rows`.
+
+        A rewrite is read back first, and must have all but `n_removed` of the table's rows. `notes`
+        are small texts kept with the rows. Earlier editions stay for their readers, and as a way back.
         """
-        editions = self.folder.children(_EDITION)
-        number = int(editions[-1].name.removeprefix(_EDITION)) + 1 if editions else 0
-        with self.folder.staging() as staging:
-            draft = self._write(rows, staging, regroup)
-            # Counting the table afresh also reveals rows that another job added in the meantime.
-            expected = (self.read() if editions else rows).count()
-            written = rows.sparkSession.read.schema(self.schema).parquet(str(draft)).count()
-            if written != expected:
-                raise RuntimeError(f"wrote {written} rows of {expected} for {self.folder}")
+        with self.lock.held(), self.folder.staging() as staging:
+            draft = self._write(rows, staging)
+            if self.exists():
+                self._verify(draft, rows, self.read().count() - n_removed)
             for name, text in (notes or {}).items():
                 (draft / name).write_text(text)
-            draft.move_to(self._edition_numbered(number))
+            self.lock.confirm()
+            draft.move_to(self._next_edition())
 
     def note(self, name: str) -> str | None:
         file = self.edition() / name
@@ -106,38 +154,46 @@ class DailyTable:
     def edition(self) -> Location:
         """The folder that holds the table now."""
         editions = self.folder.children(_EDITION)
-        return editions[-1] if editions else self._edition_numbered(0)
+        return editions[-1] if editions else self._next_edition()
 
-    def _keys_on(self, dates: Collection[str]) -> DataFrame:
-        keys = self.read(dates).select(*self.key)
-        return keys.distinct() if self.has_repeats else keys
+    def _next_edition(self) -> Location:
+        editions = self.folder.children(_EDITION)
+        number = int(editions[-1].name.removeprefix(_EDITION)) + 1 if editions else 0
+        return self.folder / f"{_EDITION}{number:06d}"
+
+    def _days(self, edition: Location) -> dict[str, Location]:
+        return {day.name.partition("=")[2]: day for day in edition.children(f"{self.date_column}=")}
 
     def _dated_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.date_column, DateType())])
 
-    def _edition_numbered(self, number: int) -> Location:
-        return self.folder / f"{_EDITION}{number:06d}"
-
-    def _write(self, rows: DataFrame, staging: Location, regroup: bool = True) -> Location:
+    def _write(self, rows: DataFrame, staging: Location) -> Location:
         draft = staging / "rows"
         dated = conformed(rows, self.schema).withColumn(self.date_column, utc_date(self.time_column))
-        if regroup:
-            # This gives files of even size: a busy day is split over tasks, and quiet days share one.
-            salts = Salts.measure(dated, self.date_column)
-            salted = salts.scatter(dated, self.date_column, self.id_column or F.struct(*self.key))
-            dated = salted.hint("rebalance", self.date_column, salts.column).drop(salts.column)
         in_order = dated.sortWithinPartitions(self.date_column, self.time_column)
         filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.lookup_columns}
         in_order.write.options(**filters).partitionBy(self.date_column).parquet(str(draft))
         return draft
 
+    def _verify(self, draft: Location, source: DataFrame, n_expected: int) -> None:
+        def summary(rows: DataFrame) -> Row:
+            checksum = F.bit_xor(F.xxhash64(*self.schema.names))
+            return conformed(rows, self.schema).agg(F.count("*").alias("n_rows"), checksum).first()
+
+        written = summary(self.folder.spark.read.schema(self.schema).parquet(str(draft)))
+        if written.n_rows != n_expected:
+            raise RuntimeError(f"wrote {written.n_rows} rows of {n_expected} for {self.folder}")
+        if written != summary(source):
+            raise RuntimeError(f"the rows written for {self.folder} differ from their source")
+
     def _append(self, rows: DataFrame) -> None:
         """Unlike a write in append mode, this cannot commit the leftovers of a job that crashed."""
         edition = self.edition()
         with self.folder.staging() as staging:
-            days = self._write(rows, staging).children(f"{self.date_column}=")
+            days = self._days(self._write(rows, staging))
             edition.make_folder()
-            for day in days:
+            for day in days.values():
+                self.lock.confirm()
                 target = edition / day.name
                 if not target.exists():
                     day.move_to(target)
@@ -148,9 +204,11 @@ class DailyTable:
     def _last_id(self) -> int:
         if markers := self.edition().children(_LAST_ID):
             return int(markers[0].name.removeprefix(_LAST_ID))
-        return self.read().agg(F.zeroifnull(F.max(self.id_column))).first()[0]
+        tables = [table for table in (self, self.archive) if table and table.dates()]
+        return max((table.read().agg(F.max(self.id_column)).first()[0] for table in tables), default=0)
 
     def _reserve_ids(self, up_to: int) -> None:
+        self.lock.confirm()
         marker = self.edition() / f"{_LAST_ID}{up_to}"
         earlier = self.edition().children(_LAST_ID)
         if not earlier:

@@ -6,8 +6,8 @@
 Times are milliseconds since the epoch. Files must appear complete, and a snapshot's pages all at
 once: write under a name that begins with a dot, then rename.
 
-Spark passes over empty files. An empty response therefore leaves no trace in the quarantine. An empty
-page must refuse its snapshot, so those are looked for separately.
+Spark reads no row from an empty file. Yet an empty response belongs in the quarantine, and an empty
+page must refuse its snapshot, so such files are looked for separately.
 
 A path that ends in ".parquet" is read as a `feed_payloads` or `registry_pages` table instead, which
 suits archives too large for a file per response.
@@ -18,27 +18,43 @@ from pyspark.sql import functions as F
 
 from radiolog.functions.times import MILLISECOND
 from radiolog.plans.projections import literal_rows
-from radiolog.schemas import FEED_PAYLOADS, LONG, REGISTRY_PAGES, TEXT, schema
-from radiolog.sources.files import Location
-from radiolog.sources.streams import stream_parquet, stream_reader
+from radiolog.plans.scratch import staged
+from radiolog.schemas import FEED_PAYLOADS, LONG, MISNAMED_FILE, POLL_KEY, REGISTRY_PAGES, TEXT, schema
+from radiolog.sources.files import Location, listed_files
+from radiolog.sources.streams import files_in_batch, stream_parquet, stream_reader
 
-FEED_FILE = schema(value=TEXT, cbridge=TEXT)
+FEED_FILE = schema(value=TEXT)
 REGISTRY_FILE = schema(value=TEXT, snapshot=LONG)
 _SNAPSHOT = "snapshot="
+_FEED_PATH = r"/cbridge=([^/]*)/([0-9]{1,14})(?:\.[^/]*)?\z"
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed responses, with the columns of the `feed_payloads` table."""
+    """Landed responses, with the columns of the `feed_payloads` table.
+
+    A file whose name tells no bridge and time is a failed poll at the epoch, with its path as `misnamed_file`.
+    """
     if _has_suffix(path, ".parquet"):
         return spark.read.schema(FEED_PAYLOADS).parquet(path)
-    return _as_payloads(spark.read.schema(FEED_FILE).text(path, wholetext=True))
+    files = spark.read.schema(FEED_FILE).text(path, **_WHOLE_FILES)
+    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).withColumn("value", F.lit(""))
+    return _as_payloads(files).union(_empty_responses(listed_files(files), _as_payloads(filled)))
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_feed` as a stream, in the order in which the files were landed."""
+    """`read_feed` as a stream, in the order in which the files were landed. It lacks the empty files."""
     if _has_suffix(path, ".parquet"):
         return stream_parquet(Location(spark, path), FEED_PAYLOADS, files_per_batch)
-    return _as_payloads(stream_reader(spark, FEED_FILE, files_per_batch).text(path, wholetext=True))
+    return _as_payloads(stream_reader(spark, FEED_FILE, files_per_batch).text(path, **_WHOLE_FILES))
+
+
+def with_empty_responses(batch: DataFrame, checkpoint: Location, batch_no: int) -> DataFrame:
+    """Complete a batch of `stream_feed` with its empty files."""
+    if MISNAMED_FILE not in batch.columns:
+        return batch
+    batch = staged(batch)
+    return batch.union(_empty_responses(files_in_batch(checkpoint, batch_no), batch))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +65,9 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """
     if _has_suffix(path, ".parquet"):
         return spark.read.schema(REGISTRY_PAGES).parquet(path)
+    if _has_suffix(path, ".json", ".jsonl") and not (download := Location(spark, path)).size():
+        written_at = download.fs.getFileStatus(download.path).getModificationTime() * MILLISECOND
+        return literal_rows(spark, [(0, written_at, "")], REGISTRY_PAGES)
     if _has_suffix(path, ".json"):
         return _one_download(spark.read.text(path, wholetext=True), F.col("value"))
     if _has_suffix(path, ".jsonl"):
@@ -87,18 +106,32 @@ def _empty_pages(spark: SparkSession, snapshots: list[Location]) -> DataFrame:
     return literal_rows(spark, rows, REGISTRY_PAGES)
 
 
-def _has_suffix(path: str, suffix: str) -> bool:
-    return path.rstrip("/").endswith(suffix)
+def _has_suffix(path: str, *suffixes: str) -> bool:
+    return path.rstrip("/").endswith(suffixes)
 
 
-def _as_payloads(files: DataFrame) -> DataFrame:
+def _as_payloads(files: DataFrame, uri_column: str = "_metadata.file_path") -> DataFrame:
+    path = F.regexp_replace(_unescaped(F.col(uri_column)), r"\A(\w+):///", "$1:/")
+    millis = F.regexp_extract(path, _FEED_PATH, 2).try_cast("long")
     return files.select(
-        _required(F.col("cbridge")).alias("cbridge"),
-        F.timestamp_millis(_required(_file_number())).alias("fetched_at"),
-        F.col("value").alias("payload"),
+        _unescaped(F.regexp_extract(path, _FEED_PATH, 1)).alias("cbridge"),
+        F.timestamp_millis(F.zeroifnull(millis)).alias("fetched_at"),
+        F.when(millis.isNotNull(), F.col("value")).alias("payload"),
+        F.when(millis.isNull(), path).alias(MISNAMED_FILE),
     )
 
 
+def _empty_responses(listed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A response without text for each `path` that is behind none of `payloads`."""
+    identity = F.struct(*POLL_KEY, MISNAMED_FILE).alias("identity")
+    expected = _as_payloads(listed.withColumn("value", F.lit("")), "path")
+    return expected.select("*", identity).join(payloads.select(identity), "identity", "left_anti").drop("identity")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def _as_pages(files: DataFrame) -> DataFrame:
     return files.select(
         _required(_file_number()).alias("page_id"),

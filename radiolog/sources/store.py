@@ -1,9 +1,11 @@
 """The store: a folder of plain Parquet tables that the jobs keep up to date.
 
     calls/edition-N/call_date=.../        every finished call once, with its talkgroup
+    archive/edition-N/call_date=.../      calls that were moved out of that table
     ingest_log/edition-N/log_date=.../    the cursor of each poll that brought finished calls
     quarantine/edition-N/fetch_date=.../  responses and records that could not be used
     registry/load-N/                      versions, report and findings of each registry load
+    rejected_imports/<table>/             rows of a dump that broke a constraint
     exports/<time>/                       published contact lists
     checkpoints/                          positions of the streams that feed the store
     live/                                 reports that streams keep up to date
@@ -14,14 +16,19 @@ atomically, as HDFS and POSIX file systems do.
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from radiolog import schemas
 from radiolog.functions.talkgroups import DEFAULT_ALIASES, Aliases, talkgroup_of
+from radiolog.plans.concurrency import concurrently
 from radiolog.plans.projections import conformed, no_rows
 from radiolog.sources.daily_table import DailyTable
 from radiolog.sources.files import Location
+from radiolog.sources.locks import WriterLock
 
 _ALIASES = "_aliases.json"
 _LOAD = "load-"
@@ -29,6 +36,7 @@ _PARTS_OF_A_LOAD = {
     "versions": schemas.REGISTRY_HISTORY,
     "report": schemas.REGISTRY_REPORTS,
     "findings": schemas.REGISTRY_FINDINGS,
+    "pages": schemas.REGISTRY_PAGE_KEYS,
 }
 
 
@@ -38,8 +46,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.root = Location(spark, path)
-        self.calls = DailyTable(
-            self.root / "calls",
+        self.archive = DailyTable(
+            self.root / "archive",
             schemas.STORED_CALLS,
             key=schemas.CALL_KEY,
             time_column="call_time",
@@ -47,6 +55,7 @@ class Store:
             id_column="call_id",
             lookup_columns=["radio_id"],
         )
+        self.calls = replace(self.archive, folder=self.root / "calls", archive=self.archive)
         self.ingest_log = DailyTable(
             self.root / "ingest_log",
             schemas.INGEST_LOG,
@@ -64,6 +73,8 @@ class Store:
             date_column="fetch_date",
         )
         self.registry = RegistryLoads(self.root / "registry")
+        self.rejected_imports = self.root / "rejected_imports"
+        self.import_lock = WriterLock(self.rejected_imports / "_writers")
         self.exports = self.root / "exports"
         self.checkpoints = self.root / "checkpoints"
         self.live = self.root / "live"
@@ -79,18 +90,33 @@ class Store:
         """The stored counterpart of an input table, if there is one."""
         if name == "registry_history":
             return self.registry.history() if self.registry.exists() else None
-        table = {"calls": self.calls, "ingest_log": self.ingest_log}.get(name)
-        return table.read() if table and table.exists() else None
+        if name == "calls":
+            return self.all_calls() if self.calls.exists() else None
+        return self.ingest_log.read() if name == "ingest_log" and self.ingest_log.exists() else None
+
+    def all_calls(self) -> DataFrame:
+        """The live and the archived calls, each once."""
+        live = self.calls.read()
+        return live.union(self.archived_calls()) if self.archive.exists() else live
+
+    def archived_calls(self) -> DataFrame:
+        """The calls that have left the live table, with their talkgroups by today's aliases."""
+        calls = self.archive.read().withColumn("talkgroup", talkgroup_of("dest_group", self.aliases()))
+        # An archiving run that stopped half way has left calls in both places.
+        dates = set(self.archive.dates()) & set(self.calls.dates())
+        in_doubt = F.col("call_date").cast("string").isin(dates)
+        moved = calls.where(in_doubt).join(self.calls.read(dates), "call_id", "left_anti")
+        return calls.where(~in_doubt).unionByName(moved)
 
     def aliases(self) -> Aliases:
         """The aliases behind the stored talkgroups. New calls must be given the same."""
         saved = self.calls.note(_ALIASES)
         return DEFAULT_ALIASES if saved is None else tuple(map(tuple, json.loads(saved)))
 
-    def publish_calls(self, calls: DataFrame, aliases: Aliases, regroup: bool = True) -> None:
+    def publish_calls(self, calls: DataFrame, aliases: Aliases, n_removed: int = 0) -> None:
         """Make `calls` the call table, with talkgroups derived afresh by `aliases`."""
         named = calls.withColumn("talkgroup", talkgroup_of("dest_group", aliases))
-        self.calls.publish(named, {_ALIASES: json.dumps(list(aliases))}, regroup)
+        self.calls.publish(named, {_ALIASES: json.dumps(list(aliases))}, n_removed)
 
 
 class RegistryLoads:
@@ -98,6 +124,7 @@ class RegistryLoads:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self.lock = WriterLock(folder / "_writers")
 
     def exists(self) -> bool:
         return bool(self.folder.children(_LOAD))
@@ -110,17 +137,25 @@ class RegistryLoads:
         return self._read("report")
 
     def findings(self) -> DataFrame:
-        """Why snapshots were refused."""
+        """Why snapshots were refused, and which pages came too late."""
         return self._read("findings")
 
+    def pages(self) -> DataFrame:
+        """The pages that loads have seen."""
+        return self._read("pages")
+
     def publish(self, parts: Mapping[str, DataFrame]) -> None:
-        """Add a load, all or nothing, from its "versions", "report" and "findings"."""
-        loads = self.folder.children(_LOAD)
-        number = int(loads[-1].name.removeprefix(_LOAD)) + 1 if loads else 0
-        with self.folder.staging() as staging:
+        """Add a load, all or nothing, from its "versions", "report", "findings" and "pages"."""
+        with self.lock.held(), self.folder.staging() as staging:
             draft = staging / "load"
-            for name, rows in parts.items():
-                conformed(rows, _PARTS_OF_A_LOAD[name]).write.parquet(str(draft / name))
+
+            def write(name: str) -> None:
+                conformed(parts[name], _PARTS_OF_A_LOAD[name]).write.parquet(str(draft / name))
+
+            concurrently(self.folder.spark, *(partial(write, name) for name in parts))
+            loads = self.folder.children(_LOAD)
+            number = int(loads[-1].name.removeprefix(_LOAD)) + 1 if loads else 0
+            self.lock.confirm()
             draft.move_to(self.folder / f"{_LOAD}{number:06d}")
 
     def _read(self, name: str) -> DataFrame:

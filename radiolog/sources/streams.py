@@ -1,6 +1,9 @@
 """Files as a stream: those that are there, oldest first, and then those that land later."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -23,3 +26,17 @@ def stream_parquet(
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern of one name.
     source = table if table.is_folder() else table.parent / f"{{{table.name}}}"
     return stream_reader(table.spark, schema, files_per_batch).parquet(str(source))
+
+
+def files_in_batch(checkpoint: Location, batch: int) -> DataFrame:
+    """The `path` of each file that a stream's checkpoint assigns to a batch, even if it gives no row."""
+
+    def last_entry(number: int) -> int:
+        offsets = checkpoint / "offsets" / str(number)
+        return json.loads(offsets.read_text().splitlines()[-1])["logOffset"] if number >= 0 else -1
+
+    first, last = last_entry(batch - 1) + 1, last_entry(batch)
+    names = (f"{entry}{suffix}" for entry in range(first, last + 1) for suffix in ("", ".compact"))
+    logs = [str(log) for name in names if (log := checkpoint / "sources" / "0" / name).exists()]
+    entries = checkpoint.spark.read.schema("path string, batchId long").json(logs)
+    return entries.where(F.col("batchId").between(first, last)).select("path")

@@ -4,7 +4,12 @@ A repeat can come weeks after the first delivery, and one call dated ahead would
 past all honest ones. So repeats are found by looking at the stored days that a batch touches.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,7 +18,8 @@ from radiolog.functions.times import NETWORK_ZONE
 from radiolog.jobs.feed_ingest import ingest_feed
 from radiolog.jobs.registry_load import load_registry
 from radiolog.operators.feed.decoding import finished_calls
-from radiolog.plans.increments import calls_by_date, not_yet_stored
+from radiolog.plans.increments import DateReader, not_yet_stored
+from radiolog.plans.scratch import staged
 from radiolog.schemas import CALL_KEY, STORED_CALLS
 from radiolog.sources import landed
 from radiolog.sources.daily_table import DailyTable
@@ -27,12 +33,25 @@ NEW_CALLS = StructType(
 
 
 def start_feed_ingest(
-    payloads: DataFrame, store: Store, zone: str = NETWORK_ZONE, every: str | None = None
+    path: str,
+    store: Store,
+    zone: str = NETWORK_ZONE,
+    every: str | None = None,
+    polls_per_step: int | None = None,
 ) -> StreamingQuery:
-    """Run `ingest_feed` on each batch of responses, which should arrive in the order fetched."""
-    return runner.start(
-        payloads, lambda batch, _: ingest_feed(batch, store, zone), store.checkpoints / "feed", every
-    )
+    """Run `ingest_feed` on the responses that have landed at `path` since the last batch.
+
+    The first delivery of a call wins, and files need not land in the order fetched. So a batch takes
+    all that has landed, and a backlog is cut by fetch time into steps of about `polls_per_step`.
+    """
+    checkpoint = store.checkpoints / "feed"
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        payloads = landed.with_empty_responses(batch, checkpoint, batch_no)
+        for step in _in_fetch_order(payloads, polls_per_step) if polls_per_step else [payloads]:
+            ingest_feed(step, store, zone)
+
+    return runner.start(landed.stream_feed(store.spark, path), load, checkpoint, every)
 
 
 def start_registry_load(path: str, store: Store, every: str | None = None) -> StreamingQuery:
@@ -52,16 +71,33 @@ def new_calls_table(spark: SparkSession, path: str | Location) -> DailyTable:
 
 def start_call_dedup(
     payloads: DataFrame,
-    calls: DataFrame,
+    stored_on: DateReader,
     output: DailyTable,
     zone: str = NETWORK_ZONE,
     aliases: Aliases = DEFAULT_ALIASES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each finished call to `output` when it first appears, unless `calls` has it."""
+    """Append each finished call to `output` when it first appears, unless it is stored by then.
+
+    `stored_on`, such as `store.calls.keys_on`, is asked anew for each batch. The stream is not ordered
+    against an ingest of the same feed: a call which that stores first is not passed on. To pass on
+    every new call, let this stream catch up before the ingest runs.
+    """
 
     def emit(batch: DataFrame, _: int) -> None:
-        output.add_missing(not_yet_stored(batch.distinct(), calls_by_date(calls), CALL_KEY, "call_time"))
+        output.add_missing(not_yet_stored(batch.distinct(), stored_on, CALL_KEY, "call_time"))
 
     delivered = finished_calls(payloads, zone, aliases).select(NEW_CALLS.names)
     return runner.start(delivered, emit, output.folder / "checkpoint", every)
+
+
+def _in_fetch_order(payloads: DataFrame, polls_per_step: int) -> Iterator[DataFrame]:
+    # Files that are sorted by time let each step skip those of the others.
+    payloads = staged(payloads.orderBy("fetched_at"))
+    n_steps = max(math.ceil(payloads.count() / polls_per_step), 1)
+    shares = [step / n_steps for step in range(n_steps)]
+    time = F.unix_micros("fetched_at")
+    starts, end = payloads.agg(F.percentile_approx(time, shares, 10 * n_steps), F.max(time) + 1).first()
+    for bounds in pairwise(sorted({*(starts or ()), end})):
+        first, beyond = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+        yield payloads.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < beyond))

@@ -7,6 +7,7 @@ it reads back from there.
 from pyspark.sql import DataFrame, SparkSession
 
 from radiolog.jobs.maintenance import trial_store
+from radiolog.plans.increments import calls_by_date
 from radiolog.plans.scratch import scratch_folder
 from radiolog.schemas import STORED_CALLS
 from radiolog.sources.tables import read_table, stream_table, table_location
@@ -16,7 +17,7 @@ from radiolog.streaming import ingest, reports
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call table of a new store after the feed has been streamed into it."""
     store = trial_store(spark, data_dir)
-    payloads = stream_table(spark, data_dir, "feed_payloads")
+    payloads = str(table_location(spark, data_dir, "feed_payloads"))
     ingest.start_feed_ingest(payloads, store).awaitTermination()
     return store.calls.read().select(STORED_CALLS.names).drop("call_id")
 
@@ -34,7 +35,7 @@ def stream_call_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "calls")
     output = ingest.new_calls_table(spark, scratch_folder(spark, "new-calls"))
     payloads = stream_table(spark, data_dir, "feed_payloads")
-    ingest.start_call_dedup(payloads, calls, output).awaitTermination()
+    ingest.start_call_dedup(payloads, calls_by_date(calls), output).awaitTermination()
     return output.read().select(output.schema.names)
 
 

@@ -1,14 +1,14 @@
 """Live reports. Their contents do not depend on arrival order, batch sizes or restarts.
 
-Those that are small next to their input aggregate in Spark's state store. Sessions and call
-completion grow with the number of calls, so they keep no state besides the table itself.
+Those with a row per radio or bridge aggregate in Spark's state store. The others grow as time goes
+by, so they keep no state besides the table itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.functions.talkgroups import with_talkgroup
-from radiolog.functions.times import NETWORK_ZONE
+from radiolog.functions.times import HOUR, NETWORK_ZONE, floor_div
 from radiolog.operators.activity import radios
 from radiolog.operators.feed import on_air
 from radiolog.operators.roster.heard import heard_radios, with_user_details
@@ -28,25 +28,43 @@ class HeardRoster(LiveTable):
     def merge(self, changes: DataFrame) -> DataFrame:
         return latest_per(changes, "radio_id")
 
-    def read_with_users(self, history: DataFrame) -> DataFrame:
-        return with_user_details(self.read(), history)
+    def read_with_users(self, history: DataFrame, archived_calls: DataFrame | None = None) -> DataFrame:
+        """The roster with registry details, and with any calls that left the table before it was followed."""
+        heard = self.read()
+        if archived_calls is not None:
+            both = heard.union(self.changes(archived_calls)).groupBy("radio_id")
+            heard = both.agg(F.max("last_heard").alias("last_heard"), F.sum("n_calls").alias("n_calls"))
+        return with_user_details(heard, history)
 
 
 class TalkgroupActivity(LiveTable):
-    """Calls per talkgroup in the two days before every six-hour mark."""
+    """Calls per talkgroup in the two days before every six-hour mark.
+
+    Only the sums of each six hours are stored. A reader adds them up to windows.
+    """
 
     input_schema = CALLS
+    merges_each_batch = True
+    STEP, STEPS_PER_WINDOW = 6 * HOUR, 8
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return (
-            with_talkgroup(rows)
-            .groupBy(F.window("call_time", "48 hours", "6 hours"), "talkgroup")
-            .agg(F.count("*").alias("n_calls"), F.max("call_time").alias("last_heard"))
-            .select(F.col("window.end").alias("window_end"), "talkgroup", "n_calls", "last_heard")
+        return with_talkgroup(rows).select(
+            floor_div(F.unix_micros("call_time"), self.STEP).alias("step"),
+            "talkgroup",
+            F.lit(1).cast("long").alias("n_calls"),
+            F.col("call_time").alias("last_heard"),
         )
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        return latest_per(changes, "window_end", "talkgroup")
+        return changes.groupBy("step", "talkgroup").agg(
+            F.sum("n_calls").alias("n_calls"), F.max("last_heard").alias("last_heard")
+        )
+
+    def read(self) -> DataFrame:
+        ends = F.explode(F.sequence(F.col("step") + 1, F.col("step") + self.STEPS_PER_WINDOW))
+        return self.merge(super().read().withColumn("step", ends)).select(
+            F.timestamp_micros(F.col("step") * self.STEP).alias("window_end"), "talkgroup", "n_calls", "last_heard"
+        )
 
 
 class RadioSessions(LiveTable):

@@ -83,6 +83,14 @@ def poll(payload: str | None, at: datetime = NOON, bridge: str = "a.example") ->
     return {"cbridge": bridge, "fetched_at": at, "payload": payload}
 
 
+def land(folder: Path, row: dict) -> Path:
+    """Write a poll as a fetcher does: under a hidden name first."""
+    file = folder / f"cbridge={row['cbridge']}" / f"{round(row['fetched_at'].timestamp() * 1000)}.txt"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.with_name(".partial").write_bytes(row["payload"].encode())
+    return file.with_name(".partial").rename(file)
+
+
 def user(radio_id: object, callsign: str | None = "QA1AA", **details) -> dict:
     return {"radio_id": radio_id, "callsign": callsign, **details}
 

@@ -1,10 +1,12 @@
 """Loading the feed into a store. The responses, broken ones included, are made up."""
 
+import os
 from datetime import timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
 
+from radiolog.functions.times import EPOCH
 from radiolog.jobs import feed_ingest, maintenance
 from radiolog.jobs.feed_ingest import ingest_feed, resume_feed
 from radiolog.operators.feed.decoding import FIELDS, feed_records, finished_calls
@@ -12,7 +14,8 @@ from radiolog.plans import increments
 from radiolog.sources.files import Location
 from radiolog.sources.landed import read_feed
 from radiolog.sources.tables import read_table
-from tests.builders import IDLE, NOON, after, call, calls, poll, polls, record, response, utc
+from radiolog.streaming.ingest import start_feed_ingest
+from tests.builders import IDLE, NOON, after, call, calls, land, poll, polls, record, response, utc
 from tests.compare import assert_same_rows, dicts, to_arrow, tuples, values
 from tests.faults import stop
 
@@ -122,11 +125,43 @@ def test_landed_files_keep_their_exact_text(spark, tmp_path):
     folder.mkdir()
     (folder / "1704456000250.txt").write_bytes(text.encode())
     (folder / ".1704456030000.txt").write_text("still being written")
-    assert dicts(read_feed(spark, str(tmp_path))) == [poll(text, after(milliseconds=250), "10.0")]
+    expected = {**poll(text, after(milliseconds=250), "10.0"), "misnamed_file": None}
+    assert dicts(read_feed(spark, str(tmp_path))) == [expected]
+
+
+@pytest.mark.parametrize("polls_per_step", ["batch job", None, 1])
+def test_landing_order_and_bad_files_do_not_change_the_calls(spark, store, tmp_path, polls_per_step):
+    feed = tmp_path / "a feed+"
+
+    def load() -> None:
+        if polls_per_step == "batch job":
+            ingest_feed(read_feed(spark, str(feed)), store)
+        else:
+            start_feed_ingest(str(feed), store, polls_per_step=polls_per_step).awaitTermination()
+
+    os.utime(land(feed, poll(response(2, [record(duration="9")]), after(seconds=30))), (1e9, 1e9))
+    land(feed, poll(response(1, [record(duration="1")]), NOON, "b%2Fc"))
+    land(feed, poll("", NOON))
+    (feed / "cbridge=a.example" / "notes.txt").write_text(response(3, [SECOND]))
+    (feed / "stray").touch()
+    load()
+    land(feed, poll("", after(seconds=60)))
+    load()
+
+    assert tuples(store.calls.read(), "cbridge", "duration") == [("b/c", 1.0)]
+    assert sorted(tuples(store.quarantine.read(), "reason", "fetched_at", "raw_text")) == [
+        ("misnamed_file", EPOCH, f"file:{feed}/cbridge=a.example/notes.txt"),
+        ("misnamed_file", EPOCH, f"file:{feed}/stray"),
+        ("no_separator", NOON, ""),
+        ("no_separator", after(seconds=60), ""),
+    ]
+
 
+def test_one_poll_takes_few_jobs(spark, store):
+    def jobs_so_far() -> int:
+        return spark._jsc.sc().dagScheduler().numTotalJobs()
 
-def test_a_misnamed_file_is_an_error(spark, tmp_path):
-    (tmp_path / "cbridge=a.example").mkdir()
-    (tmp_path / "cbridge=a.example" / "latest.txt").write_text(response(1))
-    with pytest.raises(Exception, match="not named as expected.*latest.txt"):
-        read_feed(spark, str(tmp_path)).collect()
+    ingest_feed(polls(spark, poll(response(1, [FIRST]))), store)
+    before = jobs_so_far()
+    ingest_feed(polls(spark, poll(response(2, [SECOND]), after(seconds=30))), store)
+    assert jobs_so_far() - before <= 18

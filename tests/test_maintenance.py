@@ -3,9 +3,13 @@ from pyspark.sql import functions as F
 
 from radiolog.jobs import maintenance
 from radiolog.jobs.audit import audit_tables
+from radiolog.jobs.dump_import import import_dump
+from radiolog.jobs.exports import stored_roster
 from radiolog.jobs.feed_ingest import append_calls
 from radiolog.schemas import INGEST_LOG
+from radiolog.sources import daily_table
 from radiolog.sources.files import Location
+from radiolog.sources.store import Store
 from tests.builders import after, call, calls, frame, history, poll, polls, record, response, version
 from tests.compare import run_sql, tuples, values
 from tests.faults import stop
@@ -37,7 +41,8 @@ def test_importing_again_changes_nothing(spark, filled):
     assert talkgroups(filled) == ["Oregon", "Net-1"]
 
 
-def test_a_busy_day_is_written_by_many_tasks(spark, store, configure):
+def test_a_busy_day_is_written_by_many_tasks(spark, store, configure, monkeypatch):
+    monkeypatch.setattr(daily_table, "ROWS_PER_FILE", 1_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     maintenance.import_calls(many_calls(spark, 40_000), store)
     sizes = values(store.calls.read().groupBy(F.input_file_name()).count(), "count")
@@ -104,3 +109,46 @@ def test_compaction_keeps_rows_in_fewer_files(spark, filled):
     maintenance.compact(filled)
     assert len(filled.calls.read().inputFiles()) < len(before.inputFiles())
     assert sorted(tuples(filled.calls.read())) == sorted(tuples(before))
+
+
+def test_archived_calls_keep_their_keys_their_ids_and_their_place_on_the_roster(spark, store, monkeypatch):
+    maintenance.import_calls(calls(spark, call(1, after(days=1), radio_id=7)), store)
+    payloads = polls(spark, poll(response(1, [record()])))
+    append_calls(payloads, store)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "publish_calls", lambda *_, **__: stop())
+        maintenance.archive_calls(store, "1 day", after(days=2))
+    assert sorted(values(store.all_calls(), "call_id")) == [1, 2]
+    assert [maintenance.archive_calls(store, "1 day", after(days=2)) for _ in range(2)] == [1, 0]
+    assert (values(store.calls.read(), "call_id"), values(store.archive.read(), "call_id")) == ([1], [2])
+
+    assert append_calls(payloads, store).isEmpty()
+    assert values(append_calls(polls(spark, poll(response(1, [record(radio="1002")]))), store), "call_id") == [3]
+    assert sorted(values(stored_roster(store), "radio_id")) == [7, 1001, 1002]
+
+
+def test_a_dump_is_sorted_into_store_and_quarantine_even_after_a_stop(spark, store, monkeypatch):
+    same_key = {"source_radio": "same"}
+    rows = [call(1, site=None, **same_key), call(2, **same_key), *[call(3, **same_key)] * 2, call(None)]
+    versions = [version(1, 1, "Q" * 17), version(2, 1, "Q" * 16), version(3, 1, "Q" * 16, city="")]
+    dump = {"calls": calls(spark, *rows), "registry_history": history(spark, *versions)}
+    move_to = Location.move_to
+
+    def stop_at_quarantine(source: Location, target: Location) -> None:
+        (stop if target.parent.name == "rejected_imports" else move_to)(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_at_quarantine)
+        import_dump(dump, store)
+    for _ in range(2):
+        assert set(tuples(import_dump(dump, store))) == {
+            ("calls", None, "null_value", 1),
+            ("calls", 1, "null_value", 1),
+            ("calls", 2, "stored", 1),
+            ("calls", 3, "repeated_id", 1),
+            ("calls", 3, "repeated_key", 1),
+            ("registry_history", 1, "long_callsign", 1),
+            ("registry_history", 2, "stored", 1),
+            ("registry_history", 3, "repeated_key", 1),
+        }

@@ -1,5 +1,6 @@
 """Loading registry snapshots. All people and the broken documents are made up."""
 
+import hashlib
 import json
 import os
 
@@ -26,6 +27,8 @@ def test_only_whole_valid_documents_are_readable(spark):
         '{"users":[]} x',
         '{"users":[]}]',
         '{"users":[]},{"users":[]}',
+        '{"users":[]},{"end_marker":true}] junk',
+        '{"users":[]},{"end_marker":"%s"}] junk' % hashlib.sha256(b'{"users":[]}').hexdigest(),
         '[{"users":[]}]',
         "{'users':[]}",
         '{"Users":[]}',
@@ -117,3 +120,20 @@ def test_a_single_download_keeps_its_order(spark, tmp_path, configure, suffix):
     os.utime(file, (NOON.timestamp(),) * 2)
     users = listed_users(page_entries(read_registry(spark, str(file)))).orderBy("page_id", "pos")
     assert tuples(users, "snapshot_ts", "radio_id") == [(NOON, n) for n in range(200, 0, -1)]
+
+
+@pytest.mark.parametrize("name", ["download.json", "download.jsonl"])
+def test_an_empty_download_is_refused(spark, store, tmp_path, name):
+    (tmp_path / name).touch()
+    os.utime(tmp_path / name, (NOON.timestamp(),) * 2)
+    assert tuples(load_registry(read_registry(spark, str(tmp_path / name)), store)) == [(NOON, False, 0, 0, 0, 0)]
+    assert tuples(store.registry.findings()) == [(0, -1, NOON, "bad_page")]
+
+
+def test_a_late_page_is_reported_once(spark, store, caplog):
+    first, late = page(1, NOON, user(1), user(2)), page(2, NOON, user(3))
+    for landed in ([first], [first], [late], [first, late]):
+        load_registry(pages(spark, *landed), store)
+    assert sorted(values(store.registry.history(), "radio_id")) == [1, 2]
+    assert tuples(store.registry.findings()) == [(2, -1, NOON, "late_page")]
+    assert caplog.text.count("too late") == 1

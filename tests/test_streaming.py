@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from radiolog.jobs.maintenance import import_tables
+from radiolog.plans.increments import calls_by_date
 from radiolog.schemas import FEED_PAYLOADS, QUARANTINE
 from radiolog.sources.files import Location
 from radiolog.sources.landed import stream_feed
@@ -60,12 +61,13 @@ def in_any_order(rows: list[dict], n_parts: int = 5) -> list[list[dict]]:
     return [rows[part::n_parts] for part in range(n_parts)]
 
 
-def test_feed_ingest(replay, store, awkward_tables):
+def test_feed_ingest(replay, store, awkward_tables, tmp_path):
     def in_fetch_order(rows):
         rows.sort(key=lambda row: (row["fetched_at"], row["cbridge"]))
         return [rows[:30], rows[25:70], rows[70:] + rows[:5]]
 
-    replay("feed_payloads", in_fetch_order, lambda rows: ingest.start_feed_ingest(rows, store))
+    landing = str(tmp_path / "feed_payloads.parquet")
+    replay("feed_payloads", in_fetch_order, lambda _: ingest.start_feed_ingest(landing, store, polls_per_step=50))
     calls = store.calls.read()
     assert_matches_sql(calls.drop("call_id", "call_date"), awkward_tables, "stream_feed_ingest")
     assert_matches_sql(store.quarantine.read().select(QUARANTINE.names), awkward_tables, "feed_rejects")
@@ -93,7 +95,7 @@ def test_call_dedup(spark, replay, awkward_tables, tmp_path):
     replay(
         "feed_payloads",
         lambda rows: in_any_order(rows, 3),
-        lambda rows: ingest.start_call_dedup(rows, calls, output),
+        lambda rows: ingest.start_call_dedup(rows, calls_by_date(calls), output),
     )
     assert_matches_sql(output.read().drop("call_date"), awkward_tables, "stream_call_dedup")
 
