@@ -85,7 +85,9 @@ class ChunkCache:
         sizes = Ragged.of_bytes(self._chunks).lengths + Ragged.of_bytes(self._ids).lengths + _ENTRY_OVERHEAD
         kept = by_use[next(portions(sizes[by_use], self._max_bytes * 3 // 4))]
         # Halving lets the words of a new language or source replace those of an earlier one.
-        self._chunks, self._ids, self._uses = self._chunks.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        self._chunks = self._chunks.take(kept)
+        self._ids = self._ids.take(kept)
+        self._uses = self._uses[kept] // 2
 
 
 def _cut(texts: Ragged) -> tuple[Ragged, np.ndarray]:

@@ -30,7 +30,8 @@ INDEX_BYTES = 16 << 20
 COMMON_SEED = 32
 HITS_IN_MEMORY = 1 << 20
 
-_LEAKS = "doc_id long, item_id long, coverage double, tiles array<struct<text_start: int, item_start: int, length: int>>"
+_TILE = "struct<text_start: int, item_start: int, length: int>"
+_LEAKS = f"doc_id long, item_id long, coverage double, tiles array<{_TILE}>"
 
 
 def find_leaks(
@@ -41,7 +42,7 @@ def find_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each `doc_id` and `item_id` whose `tiles` reach `min_coverage` of the item's tokens, with that `coverage`.
+    """Each `doc_id` and `item_id` whose `tiles` give the item's tokens a `coverage` of `min_coverage`.
 
     `benchmark` has the columns item_id and text. Texts and items that are null or shorter than
     `min_tile` tokens match nothing. Documents without an id are skipped. Repeated documents give
@@ -64,7 +65,10 @@ def find_leaks(
 
 def verdicts(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """For each row, whether it is `contaminated`, by `n_items` items, and the best `coverage` or 0."""
-    found = leaks.groupBy("doc_id").agg(F.count_distinct(F.struct("item_id")).alias("n"), F.max("coverage").alias("best"))
+    found = (
+        leaks.groupBy("doc_id")
+        .agg(F.count_distinct(F.struct("item_id")).alias("n"), F.max("coverage").alias("best"))
+    )
     return (
         docs.select(F.col(id_col).cast("long").alias("doc_id"))
         .join(found, "doc_id", "left")
@@ -124,7 +128,8 @@ class _SeedIndex:
             some = hits.take(np.arange(part.start, part.stop))
             places = self._places.take(some.values).joined(some.offsets)
             keys = np.sort((places.owners + part.start) << 32 | places.values)
-            text_nos, item_nos = keys >> 32, np.searchsorted(self._tokens.offsets, keys & 0xFFFFFFFF, "right") - 1
+            text_nos = keys >> 32
+            item_nos = np.searchsorted(self._tokens.offsets, keys & 0xFFFFFFFF, "right") - 1
             covered = Ragged(self._newly_covered(keys), run_offsets(text_nos << 32 | item_nos))
             text_nos, item_nos = text_nos[covered.starts], item_nos[covered.starts]
             most = (covered.sums(np.int64) + self._assumed[item_nos]) / self._lengths[item_nos]

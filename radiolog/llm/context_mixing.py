@@ -62,11 +62,16 @@ class ContextMixer:
         if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER:
             raise ValueError(f"orders must lie between 0 and {MAX_ORDER}")
         longest = (1 << 8 * orders[-1] + 8) - 1
-        grams = count_keys(docs.select(text_or_empty(text_col)), lambda block: _histories(block["text"]).values & longest)
+        grams = count_keys(
+            docs.select(text_or_empty(text_col)), lambda block: _histories(block["text"]).values & longest
+        )
         predictors = map_batches(
-            _nibble_counts(grams, orders), lambda batches: map(_with_logits, batches), "context long, count long, logits binary"
+            _nibble_counts(grams, orders),
+            lambda batches: map(_with_logits, batches),
+            "context long, count long, logits binary",
         )
-        chosen = most_frequent(staged(predictors), MAX_CONTEXTS).sort_by([("count", "descending"), ("context", "ascending")])
+        chosen = most_frequent(staged(predictors), MAX_CONTEXTS)
+        chosen = chosen.sort_by([("count", "descending"), ("context", "ascending")])
 
         contexts = chosen["context"].to_numpy().view(np.uint64) << _ROW_BITS
         taken, rows = np.unique(top_bits(contexts * GOLDEN, _SLOT_BITS), return_index=True)
@@ -87,7 +92,9 @@ class ContextMixer:
             bits, n_bytes = model.value.code_lengths(texts)
             return -bits * math.log10(2), bits / n_bytes
 
-        return map_texts(docs, text_col, compute, "score double, bits_per_byte double", keep, _SCORING_BLOCK_BYTES)
+        return map_texts(
+            docs, text_col, compute, "score double, bits_per_byte double", keep, _SCORING_BLOCK_BYTES
+        )
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes. All texts advance step by step together."""
@@ -96,7 +103,8 @@ class ContextMixer:
         nats, done, step = np.zeros(len(texts)), 0, FIRST_STEP
         while len(active := np.flatnonzero(histories.lengths > done)):
             sizes = (histories.lengths[active] - done).clip(max=step)
-            current, text_nos = histories.values[ranges(histories.starts[active] + done, sizes)], np.repeat(active, sizes)
+            current = histories.values[ranges(histories.starts[active] + done, sizes)]
+            text_nos = np.repeat(active, sizes)
             for half, mixer in enumerate(mixers):
                 costs = mixer.code(*self._predict(current >> 4 * (1 - half), half), text_nos)
                 nats[active] += Ragged.of_lengths(costs, sizes).sums(float)
@@ -111,9 +119,11 @@ class ContextMixer:
         for order_no, order in enumerate(self.orders):
             marker = _marker(order, half) << _ROW_BITS
             contexts = before & marker - 1 | marker
-            rows = np.minimum(np.take(self.slots, top_bits(contexts * GOLDEN, _SLOT_BITS)) ^ contexts, unknown)
+            entries = np.take(self.slots, top_bits(contexts * GOLDEN, _SLOT_BITS))
+            rows = np.minimum(entries ^ contexts, unknown)  # Another context's entry leaves high bits set.
             gates += (rows != unknown).view(np.uint8) * np.uint8(1 << order_no)
-            logits[order_no] = np.take(self.logits, rows.view(np.int64) << 4 | nibbles).view(np.int8).reshape(-1, 4).T
+            packed = np.take(self.logits, rows.view(np.int64) << 4 | nibbles)
+            logits[order_no] = packed.view(np.int8).reshape(-1, 4).T
         logits *= _LOGIT_UNIT
         return logits, gates
 
@@ -125,13 +135,16 @@ class _Mixer:
         self._n_gates = 1 << n_orders
         self._weights = np.tile(_first_weights(n_orders), n_texts)
         self._gains = np.ones((1, n_texts * _CERTAINTY_LEVELS), np.float32)
-        self._weight_ages, self._gain_ages = (np.full(table.shape[1], INERTIA) for table in (self._weights, self._gains))
+        self._weight_ages, self._gain_ages = (
+            np.full(table.shape[1], INERTIA) for table in (self._weights, self._gains)
+        )
 
     def code(self, logits: np.ndarray, gates: np.ndarray, text_nos: np.ndarray) -> np.ndarray:
         """The cost in nats of each nibble under the present weights, which then learn from them all."""
         weight_nos = text_nos * self._n_gates + gates
         mixed = np.einsum("on,obn->bn", np.take(self._weights, weight_nos, axis=1), logits)
-        gain_nos = text_nos * _CERTAINTY_LEVELS + np.minimum(np.abs(mixed), _CERTAINTY_LEVELS - 1).astype(np.int32)
+        certainty = np.minimum(np.abs(mixed), _CERTAINTY_LEVELS - 1).astype(np.int32)
+        gain_nos = text_nos * _CERTAINTY_LEVELS + certainty
         odds_against = np.exp((np.take(self._gains, gain_nos) * -mixed).clip(-20, 20))
         total = 1 + odds_against
 
@@ -149,7 +162,7 @@ def _learn(table: np.ndarray, ages: np.ndarray, columns: np.ndarray, gradients:
 
 
 def _first_weights(n_orders: int) -> np.ndarray:
-    """For each order and gate: the longest known context counts most, and each shorter one a third as much."""
+    """By order and gate: the longest known context counts most, and each shorter one a third as much."""
     known = (np.arange(1 << n_orders) >> np.arange(n_orders)[:, None]) & 1
     weights = known * 3.0 ** np.cumsum(known, axis=0)
     return (weights / weights.sum(axis=0).clip(1)).astype(np.float32)
@@ -177,7 +190,11 @@ def _nibble_counts(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
             context = F.shiftright(history, 4) % marker + marker
             events.append(F.struct(context.alias("context"), (history % 16).alias("nibble")))
     counts = (F.sum(F.when(F.col("nibble") == nibble, F.col("count")).otherwise(0)) for nibble in range(16))
-    return grams.select("count", F.inline(F.array(*events))).groupBy("context").agg(F.array(*counts).alias("counts"))
+    return (
+        grams.select("count", F.inline(F.array(*events)))
+        .groupBy("context")
+        .agg(F.array(*counts).alias("counts"))
+    )
 
 
 def _with_logits(rows: pa.RecordBatch) -> Columns:
@@ -186,5 +203,6 @@ def _with_logits(rows: pa.RecordBatch) -> Columns:
     for bit in range(4):
         log_counts = np.log(counts.reshape(len(counts), 2 << bit, -1).sum(axis=2) + PSEUDO_COUNT)
         branch = np.arange(16) >> 3 - bit
-        logits[:, :, bit] = np.rint((log_counts[:, branch] - log_counts[:, branch ^ 1]) / _LOGIT_UNIT).clip(-127, 127)
+        log_odds = log_counts[:, branch] - log_counts[:, branch ^ 1]
+        logits[:, :, bit] = np.rint(log_odds / _LOGIT_UNIT).clip(-127, 127)
     return rows["context"], counts.sum(axis=1), Ragged.of_matrix(logits.reshape(-1, 64)).to_binary()

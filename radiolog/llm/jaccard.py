@@ -54,14 +54,20 @@ class JaccardJoin:
         texts = identified_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
         members = staged(self._sketches(texts))
         first = F.min(F.struct(F.col("id").alias("node"), "text_hash", "n_shingles", "signature"))
-        copies = members.where("digest IS NOT NULL").groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
+        copies = (
+            members.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(first.alias("first"), F.count("*").alias("copies"))
+        )
         nodes = staged(copies.select("digest", "copies", "first.*"))
 
         seats = _seats(nodes, self._shared_buckets(nodes)).join(nodes.drop("digest", "n_shingles"), "node")
         schema = "low long, high long, node long, text_hash long, copies long, partners binary"
         survivors = map_groups(seats, ["low", "high"], self._prune, schema)
         texts = texts.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
-        summaries = map_groups(survivors.join(texts, ["node", "text_hash"]), ["low", "high"], self._verify, LINK_SUMMARY)
+        summaries = map_groups(
+            survivors.join(texts, ["node", "text_hash"]), ["low", "high"], self._verify, LINK_SUMMARY
+        )
         found = classes(members.select("id", "digest"), nodes, summaries)
         return found.select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
@@ -69,17 +75,26 @@ class JaccardJoin:
         """One row of `docs` for each class: that of its smallest id."""
         found = self.classes(docs, id_col, text_col)
         dropped = staged(found.where("doc_id != class_id").select(F.col("doc_id").alias(id_col)))
-        kept = docs.join(broadcast_if_small(dropped), docs[id_col] == dropped[id_col], "left_anti").dropna(subset=id_col)
+        kept = (
+            docs.join(broadcast_if_small(dropped), docs[id_col] == dropped[id_col], "left_anti")
+            .dropna(subset=id_col)
+        )
         if kept.groupBy(id_col).count().where("count > 1").isEmpty():
             return kept
-        return kept.groupBy(id_col).agg(F.max_by(F.struct("*"), F.xxhash64(text_col)).alias("row")).select("row.*")
+        return (
+            kept.groupBy(id_col)
+            .agg(F.max_by(F.struct("*"), F.xxhash64(text_col)).alias("row"))
+            .select("row.*")
+        )
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """For each `id`, a `digest` of its shingles unless it has none, their number and their signature."""
 
         def sketch(block: pa.Array) -> Columns:
             sets = shingles(block, self.shingle_words)
-            halves = [Ragged(values, sets.offsets).sums(np.uint64) for values in (sets.values, mixed(sets.values))]
+            halves = [
+                Ragged(values, sets.offsets).sums(np.uint64) for values in (sets.values, mixed(sets.values))
+            ]
             values = signatures(sets, self.n_bands * self.band_values)
             return _binary_rows(np.column_stack(halves)), sets.lengths, _binary_rows(values)
 
@@ -92,7 +107,10 @@ class JaccardJoin:
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """A stored row (bucket, node, size) for each node in each bucket that holds several."""
         n_bytes = 2 * self.band_values
-        keys = (F.xxhash64(F.lit(band), F.substring("signature", band * n_bytes + 1, n_bytes)) for band in range(self.n_bands))
+        keys = (
+            F.xxhash64(F.lit(band), F.substring("signature", band * n_bytes + 1, n_bytes))
+            for band in range(self.n_bands)
+        )
         placed = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
         shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         return staged(salted_join(placed, shared, "bucket", spread_by="node"))
@@ -123,7 +141,9 @@ class JaccardJoin:
         sets = Ragged.of_lengths(np.concatenate(sets), [len(members) for members in sets])
         common = _intersection_sizes(sets, left, right)
         linked = common / (sets.lengths[left] + sets.lengths[right] - common) >= self.threshold
-        return summarize_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked])
+        return summarize_links(
+            tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked]
+        )
 
 
 def _seats(nodes: DataFrame, shared: DataFrame) -> DataFrame:
@@ -139,16 +159,24 @@ def _seats(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     placed = staged(shared.select("bucket", "node").join(cells, "node"))
     neighbours = placed.select("bucket", F.col("cell").alias("other")).distinct()
     met = salts.join(placed, neighbours, "bucket", spread_by="node")
-    return met.select("node", "cell", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")).distinct()
+    return (
+        met.select(
+            "node", "cell", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")
+        )
+        .distinct()
+    )
 
 
 def _intersection_sizes(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     if len(left) <= DENSE_PAIRS_PER_TEXT * len(sets):
-        return np.array([np.count_nonzero(find(sets[a], sets[b]) >= 0) for a, b in zip(left, right, strict=True)])
+        return np.array(
+            [np.count_nonzero(find(sets[a], sets[b]) >= 0) for a, b in zip(left, right, strict=True)]
+        )
 
     _, member_nos, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     is_shared = holders[member_nos] > 1
-    rows, (parts, columns) = sets.owners[is_shared], np.divmod(np.cumsum(holders > 1)[member_nos[is_shared]], _MATRIX_COLUMNS)
+    rows = sets.owners[is_shared]
+    parts, columns = np.divmod(np.cumsum(holders > 1)[member_nos[is_shared]], _MATRIX_COLUMNS)
     sizes = np.zeros(len(left))
     for part in distinct(parts):
         holds = np.zeros((len(sets), _MATRIX_COLUMNS), np.float32)

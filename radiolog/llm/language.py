@@ -30,7 +30,7 @@ N_HASHES = 3
 _LANGUAGE_BITS = 9
 MAX_LANGUAGES = 1 << _LANGUAGE_BITS
 _MULTIPLIERS = mixed(np.arange(1, N_HASHES + 1, dtype=np.uint64)) | 1
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _SCORING_BLOCK_BYTES = 1 << 17
 
 
@@ -80,7 +80,9 @@ class LanguageFilters:
             rates[language] = bits.mean() ** N_HASHES
         return cls(languages, slices, rates)
 
-    def identify(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def identify(
+        self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
+    ) -> DataFrame:
         """For each row, the columns `keep`, the language `lang_pred` of its whole text, and a `score`.
 
         The score estimates which share of the text's n-grams that language has. Ties go to the commoner
@@ -89,7 +91,9 @@ class LanguageFilters:
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double"
-        return map_texts(docs, text_col, lambda texts: model.value.decide(texts), schema, keep, _SCORING_BLOCK_BYTES)
+        return map_texts(
+            docs, text_col, lambda texts: model.value.decide(texts), schema, keep, _SCORING_BLOCK_BYTES
+        )
 
     def decide(self, texts: pa.Array) -> Columns:
         if not self.languages:
@@ -104,7 +108,8 @@ class LanguageFilters:
         hits, n_grams = np.zeros((len(texts), len(self.slices), 8)), np.zeros(len(texts))
         for grams in _grams(texts):
             n_grams += grams.lengths
-            places, histogram_rows = _places(grams.values, self.slices.shape[1].bit_length() - 1), grams.owners << 8
+            places = _places(grams.values, self.slices.shape[1].bit_length() - 1)
+            histogram_rows = grams.owners << 8
             for slice_no, entries in enumerate(self.slices):
                 masks = np.bitwise_and.reduce([np.take(entries, some) for some in places])
                 histograms = np.bincount(histogram_rows + masks, minlength=len(texts) << 8)
@@ -114,10 +119,15 @@ class LanguageFilters:
         return ((seen - chance) / (1 - chance).clip(1e-9)).clip(0, 1)
 
 
-def _typical_grams(labelled: DataFrame, languages: list[str], min_frequency: float, min_dominance: float) -> DataFrame:
+def _typical_grams(
+    labelled: DataFrame, languages: list[str], min_frequency: float, min_dominance: float
+) -> DataFrame:
     def keys_of(block: pa.RecordBatch) -> np.ndarray:
         language = pc.index_in(block["lang"], pa.array(languages)).to_numpy().astype(np.uint64)
-        keys = [grams.values << _LANGUAGE_BITS | np.repeat(language, grams.lengths) for grams in _grams(block["text"])]
+        keys = [
+            grams.values << _LANGUAGE_BITS | np.repeat(language, grams.lengths)
+            for grams in _grams(block["text"])
+        ]
         return np.concatenate(keys)
 
     counts = count_keys(labelled, keys_of).select(

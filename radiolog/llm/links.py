@@ -16,7 +16,9 @@ from radiolog.plans.scratch import staged
 LINK_SUMMARY = "node long, n_links long, root long"
 
 
-def summarize_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns | None:
+def summarize_links(
+    nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Columns | None:
     """`LINK_SUMMARY` for links between the places `left` and `right` of `nodes`, each link given once."""
     if not len(left):
         return None

@@ -21,7 +21,8 @@ def shingles(texts: pa.Array, size: int) -> Ragged:
     words = Words.between_spaces(texts)
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
     lengths = np.repeat(words.counts.clip(max=size), counts)
-    return Ragged.of_lengths(mixed(RollingHash(words.hashes.values).of(ranges(words.offsets[:-1], counts), lengths)), counts)
+    fingerprints = RollingHash(words.hashes.values).of(ranges(words.offsets[:-1], counts), lengths)
+    return Ragged.of_lengths(mixed(fingerprints), counts)
 
 
 def signatures(sets: Ragged, n_values: int) -> np.ndarray:
@@ -45,7 +46,9 @@ class BayesianPruning:
     threshold: float
     tolerance: float
 
-    def survivors(self, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def survivors(
+        self, values: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs of rows of the signatures `values` that are never dropped."""
         matches = np.zeros(len(left), np.int16)
         for seen in range(VALUES_PER_STEP, values.shape[1] + 1, VALUES_PER_STEP):

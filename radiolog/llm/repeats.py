@@ -46,7 +46,11 @@ _SPAN = "struct<start: long, end: long>"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text", group_suffixes: int = GROUP_SUFFIXES
+    docs: DataFrame,
+    window: int = 50,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    group_suffixes: int = GROUP_SUFFIXES,
 ) -> DataFrame:
     """Remove every word that lies in `window` consecutive words which also start anywhere else.
 
@@ -67,10 +71,14 @@ def remove_repeats(
             yield from router.value.parcels(block)
 
     parcels = map_batches(texts, pack, _PARCEL)
-    repeats = map_groups(parcels, ["group"], lambda group: _repeats(group, window), "doc_id long, start long, end long")
+    repeats = map_groups(
+        parcels, ["group"], lambda group: _repeats(group, window), "doc_id long, start long, end long"
+    )
     spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = f"doc_id long, n_words long, n_removed long, spans array<{_SPAN}>, text string"
-    return map_batches(texts.join(spans, "doc_id", "left"), lambda batches: map(_cut_out, blocks(batches)), schema)
+    return map_batches(
+        texts.join(spans, "doc_id", "left"), lambda batches: map(_cut_out, blocks(batches)), schema
+    )
 
 
 def _prefix_words(window: int) -> int:
@@ -112,7 +120,8 @@ class _Block:
     def packed(self, passages: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The compressed text of each stretch of passages."""
         data, compressor = self.words.data.tobytes(), zstandard.ZstdCompressor()
-        starts, ends = self.words.starts[passages[:, 0]].tolist(), self.words.ends[passages[:, 2] - 1].tolist()
+        starts = self.words.starts[passages[:, 0]].tolist()
+        ends = self.words.ends[passages[:, 2] - 1].tolist()
         texts = [data[start:end] for start, end in zip(starts, ends, strict=True)]
         return [compressor.compress(b" ".join(texts[first:last])) for first, last in pairwise(offsets)]
 
@@ -131,8 +140,12 @@ class _Router:
             block = _Block(rows, window)
             passages = block.passages()
             doc_ids, places = block.locate(passages[:, 1])
-            drawn = passages[mixed(doc_ids.view(np.uint64) * GOLDEN + places.view(np.uint64)) % SAMPLING_INTERVAL == 0]
-            prefixes = [block.fingerprints.of(drawn[:, 1], depth) for depth in range(_prefix_words(window) + 1)]
+            drawn = passages[
+                mixed(doc_ids.view(np.uint64) * GOLDEN + places.view(np.uint64)) % SAMPLING_INTERVAL == 0
+            ]
+            prefixes = [
+                block.fingerprints.of(drawn[:, 1], depth) for depth in range(_prefix_words(window) + 1)
+            ]
             prefixes.append(block.contents(block.single_windows(drawn)))
             return [np.concatenate(prefixes).view(np.int64)]
 
@@ -179,27 +192,39 @@ class _Router:
         order = np.argsort(groups, kind="stable")
         groups, passages = groups[order], passages[order]
         offsets, (start, anchor, end) = run_offsets(groups), passages.T
-        lists = (Ragged(values, offsets).to_lists() for values in (*block.locate(start), end - start, anchor - start))
+        lists = (
+            Ragged(values, offsets).to_lists()
+            for values in (*block.locate(start), end - start, anchor - start)
+        )
         packed = block.packed(passages, offsets) if with_text else pa.nulls(len(offsets) - 1)
         return groups[offsets[:-1]], *lists, packed
 
 
 def _repeats(parcels: pa.RecordBatch, window: int) -> Columns:
     """The repeated spans (doc_id, start, end) among the passages of one group."""
-    doc_ids, starts, sizes, leads = (Ragged.of_lists(parcels[name]) for name in ("doc_id", "start", "size", "lead"))
+    doc_ids, starts, sizes, leads = (
+        Ragged.of_lists(parcels[name]) for name in ("doc_id", "start", "size", "lead")
+    )
     has_text = np.repeat(parcels["packed"].is_valid().to_numpy(zero_copy_only=False), sizes.lengths)
     texts = pa.array(map(zstandard.decompress, parcels["packed"].drop_null().to_pylist()), pa.binary())
-    hashes = [Words.between_spaces(block["text"]).hashes.values for block in blocks([pa.record_batch({"text": texts})])]
+    hashes = [
+        Words.between_spaces(block["text"]).hashes.values
+        for block in blocks([pa.record_batch({"text": texts})])
+    ]
 
     begins, ends = np.zeros_like(sizes.values), sizes.values.copy()
     if hashes:
-        found = _repeated_parts(np.concatenate(hashes), sizes.values[has_text], leads.values[has_text], window)
+        found = _repeated_parts(
+            np.concatenate(hashes), sizes.values[has_text], leads.values[has_text], window
+        )
         begins[has_text], ends[has_text] = found
     repeats = begins < ends
     return doc_ids.values[repeats], (starts.values + begins)[repeats], (starts.values + ends)[repeats]
 
 
-def _repeated_parts(words: np.ndarray, sizes: np.ndarray, leads: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_parts(
+    words: np.ndarray, sizes: np.ndarray, leads: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Where the repeated windows of each passage begin and end. They share its anchor, so they overlap.
 
     Two windows with `lead` words before their anchors are equal if their leaves are below one node at
@@ -225,7 +250,9 @@ def _cut_out(rows: pa.RecordBatch) -> Columns:
     words = word_lists(rows["text"])
     offsets, spans = words.offsets.to_numpy(), rows["spans"].flatten()
     text_nos = pc.list_parent_indices(rows["spans"]).to_numpy()
-    start, end = (np.minimum(offsets[text_nos] + edge.to_numpy(), offsets[text_nos + 1]) for edge in spans.flatten())
+    start, end = (
+        np.minimum(offsets[text_nos] + edge.to_numpy(), offsets[text_nos + 1]) for edge in spans.flatten()
+    )
     n_spans = np.bincount(start, minlength=offsets[-1] + 1) - np.bincount(end, minlength=offsets[-1] + 1)
     removed = np.cumsum(n_spans[:-1]) > 0
 

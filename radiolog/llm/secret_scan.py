@@ -78,7 +78,9 @@ class SecretLedger:
         self.spark, self.folder, self.rules = spark, Location(spark, folder), tuple(rules)
         self._versions = [rule.version for rule in self.rules]
 
-    def scan(self, versions: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    def scan(
+        self, versions: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
+    ) -> DataFrame:
         """Bring the ledger up to date, and give each row's `keep` columns, its `blob` and its `findings`.
 
         `keep` is whatever tells where a text lies, such as a path and a revision; it may be null or
@@ -159,7 +161,9 @@ class SecretLedger:
         so_far = Window.partitionBy("blob", "rule_version").orderBy("match_no")
         length = F.length("match.whole")
         end = F.sum(F.length("match.gap") + length).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        min_lengths = F.map_from_arrays(F.lit(self._versions), F.lit([rule.min_length for rule in self.rules]))
+        min_lengths = F.map_from_arrays(
+            F.lit(self._versions), F.lit([rule.min_length for rule in self.rules])
+        )
         holds = F.length("match.checked") >= min_lengths[F.col("rule_version")]
         span = F.when(holds, F.struct((end - length).alias("start"), end.alias("end")))
         spans = matches.select("blob", "rule_version", span.alias("span"))

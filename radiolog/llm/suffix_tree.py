@@ -19,7 +19,9 @@ class SuffixTree:
     parting_depths: np.ndarray
 
     @classmethod
-    def build(cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> "SuffixTree":
+    def build(
+        cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1
+    ) -> "SuffixTree":
         """Leaf `i` spells `lengths[i]` symbols from `starts[i]` on, backwards if `step` is -1."""
         depths = np.arange(lengths.max(initial=0) + 1)
         paths = np.take(symbols, starts[:, None] + step * depths, mode="clip")

@@ -49,7 +49,9 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
     schema, as_batch = _prepare(rows.sparkSession, schema)
@@ -66,7 +68,9 @@ def map_groups(
     schema, as_batch = _prepare(rows.sparkSession, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (as_batch(columns) for columns in map(compute, _groups(batches, key)) if columns is not None)
+        results = (
+            as_batch(columns) for columns in map(compute, _groups(batches, key)) if columns is not None
+        )
         while some := list(islice(results, _GROUPS_PER_BATCH)):
             yield pa.concat_batches(some)
 

@@ -55,7 +55,8 @@ class _Side:
 
     def free_runs(self, length: int) -> tuple[list[int], list[int]]:
         """The starts and fingerprints of the runs of `length` unmarked tokens."""
-        starts, n_marked = self._starts[self._starts + length <= len(self.tokens)], running_totals(self.marked)
+        starts = self._starts[self._starts + length <= len(self.tokens)]
+        n_marked = running_totals(self.marked)
         starts = starts[n_marked[starts] == n_marked[starts + length]]
         return starts.tolist(), self._fingerprints.of(starts, length).tolist()
 

@@ -178,7 +178,8 @@ class _Shards:
             content = shard.read_at(int(lengths.sum()), places["offset"][0].as_py())
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         frames = Ragged.of_lengths(np.frombuffer(content, np.uint8), lengths)
-        return Ragged.of_bytes(pa.array([decompressor.decompress(frame) for frame in frames])).view(self.dtype)
+        serialized = pa.array([decompressor.decompress(frame) for frame in frames])
+        return Ragged.of_bytes(serialized).view(self.dtype)
 
     def _resolve(self, name: str) -> tuple[FileSystem, str]:
         uri = quote(f"{self.folder_uri}/{name}", safe=":/@")

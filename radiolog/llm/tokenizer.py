@@ -75,7 +75,9 @@ def _splits_at_words(definition: dict) -> bool:
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(
+            model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        )
         and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and all(_stays_inside_word(token) for token in definition["added_tokens"])
     )

@@ -28,6 +28,8 @@ _MIN_SAMPLED_BYTES = 64
 _LEVELS_PER_HALVING = 32
 _PRIOR_COUNT, _TELLING_LOG_RATIO = 10, 3
 _TINY = 1e-9
+# A softmax of two classes depends only on the toxic logit less the clean one.
+_SIGNS = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ class _Bags:
     def average(self, per_row: np.ndarray) -> np.ndarray:
         """For each text, the mean over its bag of a number that every embedding row has."""
         per_word = Ragged(np.take(per_row, self.subwords.values), self.subwords.offsets).sums(np.float32)
-        return Ragged(np.take(per_word, self.words.values), self.words.offsets).sums(float) / self.sizes.clip(1)
+        per_text = Ragged(np.take(per_word, self.words.values), self.words.offsets).sums(float)
+        return per_text / self.sizes.clip(1)
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`: hands each text's number back to the rows in its bag."""
@@ -98,7 +101,9 @@ class _Minibatch(NamedTuple):
         bags = _Bags.of(examples["text"], bucket_bits)
         coded = pa.array(bags.subwords.values).dictionary_encode()
         subwords = Ragged(coded.indices.to_numpy(), bags.subwords.offsets)
-        return cls(replace(bags, subwords=subwords), coded.dictionary.to_numpy(), examples["label"].to_numpy())
+        return cls(
+            replace(bags, subwords=subwords), coded.dictionary.to_numpy(), examples["label"].to_numpy()
+        )
 
 
 @dataclass(frozen=True)
@@ -125,12 +130,19 @@ class ToxicityModel:
         examples of both labels, the model gives every text the share of toxic labels, or 0.
         """
         label = F.col(label_col).cast("int")
-        known = labels.where(label.isin(0, 1)).select(F.col(id_col).cast("long").alias("doc_id"), label.alias("label"))
-        sample, class_sizes = _sample(identified_texts(docs, id_col, text_col), known, training.max_sample_bytes)
+        known = (
+            labels.where(label.isin(0, 1))
+            .select(F.col(id_col).cast("long").alias("doc_id"), label.alias("label"))
+        )
+        sample, class_sizes = _sample(
+            identified_texts(docs, id_col, text_col), known, training.max_sample_bytes
+        )
         return cls.fit(sample, class_sizes, training)
 
     @classmethod
-    def fit(cls, sample: pa.Table, class_sizes: np.ndarray, training: Training = Training()) -> "ToxicityModel":
+    def fit(
+        cls, sample: pa.Table, class_sizes: np.ndarray, training: Training = Training()
+    ) -> "ToxicityModel":
         """Train all weights together on shuffled rows (text, label), which stand for `class_sizes` rows."""
         rng = np.random.default_rng(training.seed)
         embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
@@ -138,13 +150,18 @@ class ToxicityModel:
         model = cls(embeddings, output, np.log(class_sizes + [1e-6, 1e-12]))
         sampled_sizes = np.bincount(sample["label"].to_numpy(), minlength=2)
         if sampled_sizes.all():
-            examples, class_weights = blocks(sample.to_batches(), MINIBATCH_BYTES), class_sizes / sampled_sizes
+            examples = blocks(sample.to_batches(), MINIBATCH_BYTES)
+            class_weights = class_sizes / sampled_sizes
             minibatches = [_Minibatch.of(some, training.bucket_bits) for some in examples]
             model._descend(minibatches, class_weights / class_weights.mean(), training)
         return model
 
     def score(
-        self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), threshold: float = 0.3
+        self,
+        docs: DataFrame,
+        text_col: str = "text",
+        keep: Sequence[str] = ("doc_id",),
+        threshold: float = 0.3,
     ) -> DataFrame:
         """For each row, the columns `keep`, the probability `score` that its text is toxic, and `predicted`.
 
@@ -164,27 +181,28 @@ class ToxicityModel:
 
     def _softmax(self, bags: _Bags, embeddings: np.ndarray) -> np.ndarray:
         """The output layer is linear, so it is applied before averaging, to one number per row."""
-        margins = bags.average(embeddings @ (self.output[:, 1] - self.output[:, 0])) + self.bias[1] - self.bias[0]
+        margins = bags.average(embeddings @ (self.output @ _SIGNS)) + self.bias @ _SIGNS
         return np.exp(-np.logaddexp(0, -margins))
 
     def _descend(self, minibatches: list[_Minibatch], class_weights: np.ndarray, training: Training) -> None:
         """Minimize the cross-entropy with AdaGrad steps for each embedding, the output and the bias."""
-        rng, signs = np.random.default_rng(training.seed), np.array([-1, 1], np.float32)
+        rng = np.random.default_rng(training.seed)
         rates = training.embedding_rate * _relevance(minibatches, len(self.embeddings))
         row_squares, output_squares, bias_squares = np.full(len(rates), _TINY, np.float32), _TINY, _TINY
         for _ in range(max(training.epochs, MIN_UPDATES // len(minibatches))):
             for bags, rows, labels in (minibatches[place] for place in rng.permutation(len(minibatches))):
                 used = np.take(self.embeddings, rows, axis=0)
                 errors = (self._softmax(bags, used) - labels) * class_weights[labels]
-                by_row, direction = bags.spread(errors).astype(np.float32), self.output @ signs
+                by_row, direction = bags.spread(errors).astype(np.float32), self.output @ _SIGNS
                 by_output, by_bias = by_row @ used, errors.sum()
 
                 row_squares[rows] += by_row**2 * (direction @ direction)
                 output_squares += by_output @ by_output
                 bias_squares += by_bias**2
-                self.embeddings[rows] = used - np.outer(rates[rows] * by_row / row_squares[rows] ** 0.5, direction)
-                self.output[:] -= training.output_rate * np.outer(by_output / output_squares**0.5, signs)
-                self.bias[:] -= training.bias_rate * by_bias / bias_squares**0.5 * signs
+                steps = rates[rows] * by_row / row_squares[rows] ** 0.5
+                self.embeddings[rows] = used - np.outer(steps, direction)
+                self.output[:] -= training.output_rate * np.outer(by_output / output_squares**0.5, _SIGNS)
+                self.bias[:] -= training.bias_rate * by_bias / bias_squares**0.5 * _SIGNS
 
 
 def _relevance(minibatches: list[_Minibatch], n_rows: int) -> np.ndarray:
@@ -213,7 +231,8 @@ def _subword_hashes(spelled: Ragged, word_hashes: np.ndarray) -> Ragged:
         hashes[: len(last)] += last
         hashes *= GOLDEN
         if size in SUBWORD_SIZES:
-            grams[:, SUBWORD_SIZES.index(size)], fits[:, SUBWORD_SIZES.index(size)] = hashes, remaining >= size
+            grams[:, SUBWORD_SIZES.index(size)] = hashes
+            fits[:, SUBWORD_SIZES.index(size)] = remaining >= size
     # No n-gram starts at a word's closing space, so the word itself takes that place.
     grams[spelled.offsets[1:] - 1, 0], fits[spelled.offsets[1:] - 1, 0] = word_hashes, True
     return Ragged(grams.ravel(), spelled.offsets * len(SUBWORD_SIZES)).where(fits.ravel())
@@ -225,7 +244,10 @@ def _sample(texts: DataFrame, labels: DataFrame, max_bytes: int) -> tuple[pa.Tab
     Documents draw lots, and each label takes the lowest lots that fit. This is decided on ids and
     sizes, so only chosen texts move. A text that would fill a quarter of its label's part is left out.
     """
-    sizes = texts.groupBy("doc_id").agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_SAMPLED_BYTES))).alias("size"))
+    sizes = (
+        texts.groupBy("doc_id")
+        .agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_SAMPLED_BYTES))).alias("size"))
+    )
     level = F.floor(F.log2(lot("doc_id") + 2.0**-53) * _LEVELS_PER_HALVING)
     labelled = labels.groupBy("doc_id").agg(F.max("label").alias("label")).join(sizes, "doc_id")
     labelled = staged(labelled.where(F.col("size") <= max_bytes // 8).withColumn("level", level))
@@ -237,6 +259,8 @@ def _sample(texts: DataFrame, labels: DataFrame, max_bytes: int) -> tuple[pa.Tab
         taken[label] += n_bytes
         if taken[label] <= max_bytes // 2:
             last_levels[label] = float(level_no)
-    chosen = labelled.where(F.col("level") <= F.get(F.lit(last_levels), F.col("label"))).select("doc_id", "label")
+    chosen = (
+        labelled.where(F.col("level") <= F.get(F.lit(last_levels), F.col("label"))).select("doc_id", "label")
+    )
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
     return sample.withColumn("order", F.xxhash64("text", "label")).toArrow().sort_by("order"), class_sizes

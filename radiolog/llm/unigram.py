@@ -38,7 +38,11 @@ class UnigramModel:
         return cls(counts, n_tokens or 0, n_distinct)
 
     def score(
-        self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), n_broadcast: int = BROADCAST_ROWS
+        self,
+        docs: DataFrame,
+        text_col: str = "text",
+        keep: Sequence[str] = ("doc_id",),
+        n_broadcast: int = BROADCAST_ROWS,
     ) -> DataFrame:
         """For each row, the columns `keep`, `n_tokens`, the `n_known` of them, and their log10 `base_score`.
 
@@ -47,7 +51,9 @@ class UnigramModel:
         Repeated rows stay repeated.
         """
         common = most_frequent(self.counts, n_broadcast).sort_by("key")
-        table = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), np.append(common["count"], 0)))
+        table = docs.sparkSession.sparkContext.broadcast(
+            (common["key"].to_numpy(), np.append(common["count"], 0))
+        )
 
         def score_common(texts: pa.Array) -> Columns:
             tokens, (keys, counts) = _tokens(texts), table.value
@@ -61,7 +67,9 @@ class UnigramModel:
         rows = map_texts(rows, "text", score_common, "n_tokens long, logs double, rare array<long>", ["kept"])
         rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = (
-            salted_join(rows.select("row", F.explode("rare").alias("key")), self.counts, "key", spread_by="row")
+            salted_join(
+                rows.select("row", F.explode("rare").alias("key")), self.counts, "key", spread_by="row"
+            )
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
         )
@@ -80,4 +88,6 @@ class UnigramModel:
 
 def _tokens(texts: pa.Array) -> Ragged:
     words = Words.between_spaces(pc.ascii_lower(texts)).hashes
-    return Ragged.of_lengths(np.insert(words.values.view(np.int64), words.offsets[1:], _END_TOKEN), words.lengths + 1)
+    return Ragged.of_lengths(
+        np.insert(words.values.view(np.int64), words.offsets[1:], _END_TOKEN), words.lengths + 1
+    )

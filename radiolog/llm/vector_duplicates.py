@@ -43,15 +43,21 @@ class StableHashes:
         """Enough projections to keep buckets small, and enough tables for `recall` at the threshold."""
         width = RELATIVE_WIDTH * max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         near, unrelated = _collision_chance(RELATIVE_WIDTH), _collision_chance(width / math.sqrt(2))
-        n_projections = max(math.ceil(math.log(BUCKET_VECTORS / max(n_vectors, 1), unrelated)), MIN_PROJECTIONS)
+        n_projections = max(
+            math.ceil(math.log(BUCKET_VECTORS / max(n_vectors, 1), unrelated)), MIN_PROJECTIONS
+        )
         return cls(math.ceil(math.log(1 - recall, 1 - near**n_projections)), n_projections, width, seed)
 
     def buckets(self, vectors: Ragged) -> np.ndarray:
         """The bucket of each vector in each table. Every dimension has buckets of its own."""
-        buckets, shape = np.zeros((len(vectors), self.n_tables), np.int64), (self.n_tables, self.n_projections)
+        buckets = np.zeros((len(vectors), self.n_tables), np.int64)
+        shape = (self.n_tables, self.n_projections)
         for dimension in distinct(vectors.lengths):
-            rng, rows = np.random.default_rng([self.seed, dimension]), np.flatnonzero(vectors.lengths == dimension)
-            projected = np.tensordot(_unit_vectors(vectors.take(rows)), rng.normal(size=(dimension, *shape)), 1)
+            rng = np.random.default_rng([self.seed, dimension])
+            rows = np.flatnonzero(vectors.lengths == dimension)
+            projected = np.tensordot(
+                _unit_vectors(vectors.take(rows)), rng.normal(size=(dimension, *shape)), 1
+            )
             intervals = np.floor(projected / self.width + rng.random(shape)).astype(np.int64)
             factors, origins = rng.integers(1 << 63, size=shape), rng.integers(1 << 63, size=self.n_tables)
             buckets[rows] = (intervals * factors).sum(axis=2) + origins
@@ -116,7 +122,9 @@ def _members(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _tiles(nodes: DataFrame) -> DataFrame:
     """Each vector once for each table and each pair (low, high) of slices of its bucket that it is in."""
-    placed = nodes.select("node", "copies", "vector", "buckets", F.posexplode("buckets").alias("table", "bucket"))
+    placed = nodes.select(
+        "node", "copies", "vector", "buckets", F.posexplode("buckets").alias("table", "bucket")
+    )
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_VECTORS).alias("n_slices"))
     large = staged(sizes.where("n_slices > 1"))
     if large.count() <= BROADCAST_ROWS:

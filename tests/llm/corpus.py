@@ -50,7 +50,9 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows}
 
 
-def random_words(rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta ri vo en ar") -> list[str]:
+def random_words(
+    rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta ri vo en ar"
+) -> list[str]:
     return ["".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(n_words)]
 
 

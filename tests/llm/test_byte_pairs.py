@@ -70,7 +70,9 @@ def test_odd_and_repeated_rows_survive_a_round_trip(spark):
 
 
 def test_bad_ids_decode_to_null(spark):
-    rows = table(spark, list(enumerate([[64], None, [64, None], [-1], [60_000]])), "doc_id long, ids array<int>")
+    rows = table(
+        spark, list(enumerate([[64], None, [64, None], [-1], [60_000]])), "doc_id long, ids array<int>"
+    )
     assert [row.decoded for row in decode_ids(rows, RANKS_FILE).collect()] == [b"a", b"", None, None, None]
 
 
@@ -84,5 +86,7 @@ def test_query_digests_the_sample(spark, sample_tables):
     assert len(result) == len(docs)
     for doc in docs:
         ids = LIBRARY.encode_ordinary(doc["text"])
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"]))
+        digests = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"])
+        )
         assert result[doc["doc_id"]] == (doc["doc_id"], len(ids), *digests)

@@ -52,7 +52,9 @@ def test_the_seed_join_loses_no_pair(spark, monkeypatch, index_bytes, common_see
         for item_id, item in enumerate(items)
         if 2 * sum(tile[2] for tile in plain_tiles(text, item, 4)) >= len(item)
     }
-    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items))))
+    leaks = find_leaks(
+        documents(spark, list(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    )
     assert sorted(leaks.select("doc_id", "item_id").collect()) == sorted(expected)
 
 
@@ -61,7 +63,9 @@ def test_reordered_and_reformatted_items_are_caught_among_odd_rows(spark):
     item = random_words(rng, 40)
     shuffled = " — and — ".join(", ".join(item[n : n + 5]).upper() for n in range(35, -1, -5))
     leaking = [shuffled, f"{prose(rng, 200_000)} “{' '.join(item)}”", " ".join(item[:20])]
-    docs = table(spark, [*enumerate([*leaking, " ".join(item[:19]), *ODD_TEXTS]), (0, shuffled), (None, shuffled)])
+    docs = table(
+        spark, [*enumerate([*leaking, " ".join(item[:19]), *ODD_TEXTS]), (0, shuffled), (None, shuffled)]
+    )
     items = benchmark(spark, [(None, " ".join(item)), (None, " ".join(item)), (1, None), (2, ""), (3, "x")])
 
     leaks = find_leaks(docs, items)

@@ -27,7 +27,13 @@ def test_each_stage_removes_its_own_cases_while_executors_are_lost(spark, data_d
     unlabelled = {30: None, 31: "", 32: "123 !!!", 33: "日本語のテキスト", 34: prose(rng, 80)}
     leak = f"{prose(rng, 50)} {prose(random.Random(0), 30)}"
     # The password is made up for the test.
-    planted = {40: clean[0], 41: clean[1] + " kalo", None: prose(rng, 80), 50: leak, 60: "kalo password=madeupmadeup mine"}
+    planted = {
+        40: clean[0],
+        41: clean[1] + " kalo",
+        None: prose(rng, 80),
+        50: leak,
+        60: "kalo password=madeupmadeup mine",
+    }
     rows = [(n, text, "xx", None, None) for n, text in [*clean.items(), *planted.items(), (2, clean[2])]]
     docs = table(spark, rows + [(n, text, None, "web", 0) for n, text in unlabelled.items()], SCHEMA)
 
@@ -41,7 +47,9 @@ def test_each_stage_removes_its_own_cases_while_executors_are_lost(spark, data_d
         assert {row.doc_id for row in docs.select("doc_id").collect()} == before - removed
 
     encoded = by_id(corpus_pipeline.encode(spark, docs, data_dir))
-    decoded = BytePairCodec.read(vocabulary_file(RANKS_FILE)).decode(pa.array([row.ids for row in encoded.values()]))
+    decoded = BytePairCodec.read(vocabulary_file(RANKS_FILE)).decode(
+        pa.array([row.ids for row in encoded.values()])
+    )
     expected = clean | {34: unlabelled[34], 60: "kalo [SECRET] mine"}
     assert dict(zip(encoded, decoded.cast(pa.string()).to_pylist(), strict=True)) == expected
 

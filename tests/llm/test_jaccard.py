@@ -8,14 +8,30 @@ import pytest
 from radiolog.llm import jaccard, queries
 from radiolog.llm.jaccard import JaccardJoin
 from radiolog.llm.minhash import BayesianPruning, min_matches, shingles, signatures
-from tests.llm.corpus import ODD_TEXTS, by_id, classes_of, documents, prose, random_words, sample_texts, table, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    classes_of,
+    documents,
+    prose,
+    random_words,
+    sample_texts,
+    table,
+    words_of,
+)
 
 
 def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {n: {hash(tuple(row[i : i + 5])) for i in range(max(len(row) - 4, 1))} for n, row in words.items() if row}
+    sets = {
+        n: {hash(tuple(row[i : i + 5])) for i in range(max(len(row) - 4, 1))}
+        for n, row in words.items()
+        if row
+    }
     alike = ((a, b) for a, b in combinations(sets, 2) if 0.79 < len(sets[a]) / len(sets[b]) < 1.26)
-    return classes_of(texts, ((a, b) for a, b in alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))))
+    return classes_of(
+        texts, ((a, b) for a, b in alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
+    )
 
 
 def found(result) -> dict[int, tuple[int, int]]:
@@ -30,7 +46,10 @@ def test_a_large_group_chains_ties_and_odd_rows_equal_brute_force(spark, monkeyp
     monkeypatch.setattr(jaccard, "CELL_TEXTS", 60)
     rng = random.Random(0)
     original, long_text = random_words(rng, 150), prose(rng, 100_000)
-    group = [" ".join(word if rng.random() > 0.012 else f"x{rng.random()}" for word in original) for _ in range(400)]
+    group = [
+        " ".join(word if rng.random() > 0.012 else f"x{rng.random()}" for word in original)
+        for _ in range(400)
+    ]
     chain = [numbered_words(start, start + 100) for start in range(1000, 1200, 8)]
     at_threshold = [numbered_words(0, 104), numbered_words(0, 84), numbered_words(21, 104)]
     texts = [*group, *chain, *at_threshold, *ODD_TEXTS, *ODD_TEXTS, long_text, long_text + " more"]
@@ -42,7 +61,9 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
     def survivors(n_shared: int) -> int:
         spans = [(1000 * pair, 1000 * pair + size + 4) for pair in range(500) for size in (100, n_shared)]
         values = signatures(shingles(pa.array([numbered_words(*span) for span in spans]), 5), 160)
-        return len(BayesianPruning(0.8, 1e-7).survivors(values, np.arange(0, 1000, 2), np.arange(1, 1000, 2))[0])
+        return len(
+            BayesianPruning(0.8, 1e-7).survivors(values, np.arange(0, 1000, 2), np.arange(1, 1000, 2))[0]
+        )
 
     assert (survivors(40), survivors(80)) == (0, 500)
 
@@ -59,7 +80,9 @@ def test_the_bound_on_matches_is_where_the_posterior_crosses_the_tolerance(n_val
 
 
 def test_one_row_of_each_class_stays(spark):
-    rows = [(3, "same"), (-2, "same"), (-2, "same"), (None, "no id"), (5, None), (6, None), (7, "a"), (7, "b")]
+    rows = [
+        (3, "same"), (-2, "same"), (-2, "same"), (None, "no id"), (5, None), (6, None), (7, "a"), (7, "b")
+    ]
     docs = table(spark, rows)
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns

@@ -10,7 +10,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 SCHEMA = "doc_id long, text string, lang string"
 # Made-up languages, more than fit in one byte of the filters.
-SYLLABLES = {f"l{n}": " ".join(consonant + vowel for vowel in "aeiouyéö") for n, consonant in enumerate("bdfgkжλ日ñt")}
+SYLLABLES = {
+    f"l{n}": " ".join(consonant + vowel for vowel in "aeiouyéö") for n, consonant in enumerate("bdfgkжλ日ñt")
+}
 
 
 @pytest.fixture(scope="module")
@@ -66,10 +68,14 @@ def test_empty_table(spark, filters):
     assert LanguageFilters.learn(nothing).identify(documents(spark, ["text"])).collect() == [(0, "und", 0)]
 
 
-def test_query_is_accurate_on_held_out_documents_and_never_reads_their_language(spark, sample_tables, tmp_path):
+def test_query_is_accurate_on_held_out_documents_and_never_reads_their_language(
+    spark, sample_tables, tmp_path
+):
     docs = spark.read.parquet(str(sample_tables / "sf0.01" / "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs.withColumn("lang", F.when(held_out, "??").otherwise(F.col("lang"))).write.parquet(str(tmp_path / "documents.parquet"))
+    docs.withColumn("lang", F.when(held_out, "??").otherwise(F.col("lang"))).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     result = queries.document_languages(spark, str(tmp_path)).join(docs, "doc_id")
     assert result.where((F.col("held_out") != held_out) | (F.col("lang_pred") == "??")).isEmpty()
-    assert result.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+    assert result.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97

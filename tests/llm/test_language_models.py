@@ -19,7 +19,9 @@ def tokens(text: str | None) -> list[bytes]:
 
 def plain_unigram(counts: Counter, text: str | None) -> tuple:
     found, denominator = [counts[token] for token in tokens(text)], counts.total() + len(counts) + 1
-    return len(found), sum(map(bool, found)), pytest.approx(sum(math.log10((n + 1) / denominator) for n in found))
+    return len(found), sum(map(bool, found)), pytest.approx(
+        sum(math.log10((n + 1) / denominator) for n in found)
+    )
 
 
 @pytest.mark.parametrize("n_broadcast", [0, 20, 10**6])
@@ -29,7 +31,9 @@ def test_unigram_scores_equal_plain_counting(spark, n_broadcast):
     rows = [*enumerate([*training, *ODD_TEXTS, prose(rng, 100_000)]), (None, "x"), (None, "x")]
     counts = Counter(token for text in training for token in tokens(text))
     model = UnigramModel.learn(documents(spark, training))
-    result = model.score(table(spark, rows), keep=["text", "n_tokens", "row"], n_broadcast=n_broadcast).collect()
+    result = (
+        model.score(table(spark, rows), keep=["text", "n_tokens", "row"], n_broadcast=n_broadcast).collect()
+    )
     assert Counter(row.text for row in result) == Counter(text for _, text in rows)
     assert all(row[2:] == plain_unigram(counts, row.text) for row in result)
 
@@ -51,7 +55,9 @@ def sentences():
 @pytest.fixture(scope="module")
 def mixer(spark, sentences):
     rng = random.Random(2)
-    return ContextMixer.learn(documents(spark, [None, *(" ".join(rng.sample(sentences, 10)) for _ in range(100))]))
+    return ContextMixer.learn(
+        documents(spark, [None, *(" ".join(rng.sample(sentences, 10)) for _ in range(100))])
+    )
 
 
 def bits_per_byte(mixer: ContextMixer, *texts: str) -> np.ndarray:
@@ -61,7 +67,9 @@ def bits_per_byte(mixer: ContextMixer, *texts: str) -> np.ndarray:
 
 def test_familiar_text_costs_less_than_shuffled_words_and_those_less_than_noise(mixer, sentences):
     rng, text = random.Random(3), " ".join(sentences)
-    familiar, shuffled, noise = bits_per_byte(mixer, text, " ".join(sorted(text.split())[::-1]), rng.randbytes(999).hex())
+    familiar, shuffled, noise = bits_per_byte(
+        mixer, text, " ".join(sorted(text.split())[::-1]), rng.randbytes(999).hex()
+    )
     assert familiar < 0.9 * shuffled
     assert shuffled < 4 < noise
 
@@ -83,7 +91,9 @@ def test_the_probabilities_of_all_nibbles_add_up_to_one(mixer, half):
 
 
 def test_odd_rows_score_as_they_do_alone(spark, mixer):
-    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(5), 100_000), "a" * 50_000]), (4, "x"), (None, " X\n")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(random.Random(5), 100_000), "a" * 50_000]), (4, "x"), (None, " X\n")
+    ]
     result = mixer.score(table(spark, rows), keep=["doc_id", "score"]).collect()
     for row, (doc_id, text) in zip(result, rows, strict=True):
         assert row.doc_id == doc_id and -math.inf < row.score < 0
@@ -91,7 +101,9 @@ def test_odd_rows_score_as_they_do_alone(spark, mixer):
     assert result[-1].score == pytest.approx(result[-2].score)
 
 
-@pytest.mark.parametrize("rows", [[], [(next(n for n in range(99) if zlib.crc32(b"%d" % n) % 7 == 2), "a b")]])
+@pytest.mark.parametrize(
+    "rows", [[], [(next(n for n in range(99) if zlib.crc32(b"%d" % n) % 7 == 2), "a b")]]
+)
 def test_query_without_training_rows(spark, tmp_path, rows):
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     coin_flips = (pytest.approx(32 * math.log10(0.5)), pytest.approx(8))

@@ -35,7 +35,9 @@ def assert_equals_brute_force(spark, texts, window, **options):
         assert result[doc_id] == (doc_id, len(marks), sum(marks), spans, kept_text(texts[doc_id], marks))
 
 
-@pytest.mark.parametrize(("window", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzéß日"), (7, "abcd"), (15, "ab")])
+@pytest.mark.parametrize(
+    ("window", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzéß日"), (7, "abcd"), (15, "ab")]
+)
 def test_small_alphabets_give_every_kind_of_overlap(spark, window, letters):
     rng = random.Random(window)
     texts = [" ".join(rng.choices(letters, k=rng.randrange(8 * window))) for _ in range(150)]

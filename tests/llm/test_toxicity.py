@@ -23,7 +23,9 @@ def model(spark):
     marks = [int(n % 8 == 0) for n in range(800)]
     texts = [f"{prose(rng, rng.randint(10, 60))} {rng.choice(INSULTS) * mark}" for mark in marks]
     odd_labels = [(0, 0), (1, None), (2, 7), (None, 1), (5000, 1), (800, 0)]
-    return ToxicityModel.learn(documents(spark, [*texts, None]), labels(spark, [*enumerate(marks), *odd_labels]))
+    return ToxicityModel.learn(
+        documents(spark, [*texts, None]), labels(spark, [*enumerate(marks), *odd_labels])
+    )
 
 
 def test_unseen_misspellings_are_caught_and_clean_texts_left_alone(model):
@@ -57,7 +59,9 @@ def test_without_both_labels_every_text_gets_one_score(spark, rows, expected):
 
 def test_the_sample_keeps_its_bound(spark):
     docs = documents(spark, [f"{n:0100d}" for n in range(2000)]).select("doc_id", "text")
-    sample, class_sizes = toxicity._sample(docs, docs.selectExpr("doc_id", "int(doc_id < 300) AS label"), 20_000)
+    sample, class_sizes = toxicity._sample(
+        docs, docs.selectExpr("doc_id", "int(doc_id < 300) AS label"), 20_000
+    )
     assert class_sizes.tolist() == [1700, 300]
     assert 180 <= len(sample) <= 200
 

@@ -35,7 +35,9 @@ def test_a_sliced_cluster_with_copies_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BROADCAST_ROWS", 0)
     rng = np.random.default_rng(1)
     cluster = rng.normal(size=16) + 0.3 * rng.normal(size=(300, 16))
-    vectors = rng.permutation(np.vstack([cluster, cluster[:5].repeat(40, axis=0), rng.normal(size=(200, 16))]))
+    vectors = rng.permutation(
+        np.vstack([cluster, cluster[:5].repeat(40, axis=0), rng.normal(size=(200, 16))])
+    )
     links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.9, 1)).tolist()
     assert found(spark, list(enumerate(vectors.tolist())), recall=1 - 1e-9) == classes_of(range(700), links)
 
@@ -59,5 +61,7 @@ def test_empty_table(spark):
 
 def test_query_has_a_row_for_every_vector(spark, sample_tables):
     result = queries.embedding_duplicates(spark, str(sample_tables / "sf0.001"))
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert result.count() == spark.read.parquet(str(sample_tables / "sf0.001" / "embeddings.parquet")).count()
