@@ -180,7 +180,9 @@ def show_contact_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show which contacts a refresh would add, drop or alter."""
     store = Store.existing(spark, args.store)
     payloads, pages = landed.read_feed(spark, args.feed), landed.read_registry(spark, args.registry)
-    return preview_contact_changes(store.all_calls(), store.registry.history(), payloads, pages, zone=args.zone)
+    return preview_contact_changes(
+        store.all_calls(), store.registry.history(), payloads, pages, zone=args.zone
+    )
 
 
 def show_changes(spark: SparkSession, args: Namespace) -> DataFrame:

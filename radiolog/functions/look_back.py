@@ -40,7 +40,9 @@ def cutoff(since: LookBack, as_of: datetime | None = None) -> datetime:
 
 
 def _months_and_rest(since: str) -> tuple[int, timedelta]:
-    text = _ISO_DURATION.sub(lambda parts: parts[1].replace("m", "mon") + (parts[2] or ""), str(since).lower())
+    text = _ISO_DURATION.sub(
+        lambda parts: parts[1].replace("m", "mon") + (parts[2] or ""), str(since).lower()
+    )
     text = _CLOCK.sub(r"\1h \2m 0\3s", text)
     terms = _TERM.findall(text)
     if not terms or _TERM.sub("", text).strip():

@@ -46,7 +46,9 @@ def _sort_out(rows: DataFrame, rules: Constraints) -> tuple[DataFrame, DataFrame
     flaw = F.when(F.array_contains(F.array(*map(F.isnull, rules.required)), True), "null_value")
     if "callsign" in columns:
         flaw = flaw.when(F.length("callsign") > LONGEST_CALLSIGN, "long_callsign")
-    rows = staged(conformed(rows, rules.schema).withColumns({"reason": flaw, "serial": F.monotonically_increasing_id()}))
+    rows = staged(
+        conformed(rows, rules.schema).withColumns({"reason": flaw, "serial": F.monotonically_increasing_id()})
+    )
 
     sound, rejected = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
     for reason, key in (("repeated_id", [F.col(rules.id_column)]), ("repeated_key", rules.key_values())):

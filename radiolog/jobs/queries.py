@@ -49,7 +49,9 @@ def concurrent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "feed_payloads")
     bridges = numbered(payloads.select("cbridge").distinct(), ["cbridge"], "bridge_no")
     shares = [
-        salted_join(payloads, bridges.where(F.col("bridge_no") % 2 == turn), "cbridge", "fetched_at", "left_semi")
+        salted_join(
+            payloads, bridges.where(F.col("bridge_no") % 2 == turn), "cbridge", "fetched_at", "left_semi"
+        )
         for turn in range(2)
     ]
     concurrently(spark, *(partial(ingest_feed, share, Store(spark, store.root)) for share in shares))

@@ -24,7 +24,9 @@ def load_registry(registry_pages: DataFrame, store: Store) -> DataFrame:
     after its snapshot was judged adds nothing either, and becomes a finding with the reason `late_page`.
     """
     with store.registry.lock.held():
-        reported = [time for (time,) in store.registry.reports().select(F.unix_micros("snapshot_ts")).collect()]
+        reported = [
+            time for (time,) in store.registry.reports().select(F.unix_micros("snapshot_ts")).collect()
+        ]
         is_new = ~is_one_of("snapshot_ts", reported)
         if reported:
             _report_late_pages(registry_pages.where(~is_new), store.registry)
@@ -47,7 +49,9 @@ def _load(landed: Snapshots, registry: RegistryLoads) -> None:
     )
     if landed.refused_times:
         logger.warning(
-            "refused %d registry snapshots; see the findings in %s", len(landed.refused_times), registry.folder
+            "refused %d registry snapshots; see the findings in %s",
+            len(landed.refused_times),
+            registry.folder,
         )
 
 
@@ -57,4 +61,6 @@ def _report_late_pages(judged_pages: DataFrame, registry: RegistryLoads) -> None
     if n_late := late.count():
         findings = late.withColumns({"pos": F.lit(pages.WHOLE_PAGE), "reason": F.lit("late_page")})
         registry.publish({"findings": findings, "pages": late})
-        logger.warning("%d registry pages came too late to be loaded; see the findings in %s", n_late, registry.folder)
+        logger.warning(
+            "%d registry pages came too late to be loaded; see the findings in %s", n_late, registry.folder
+        )

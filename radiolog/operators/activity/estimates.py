@@ -109,7 +109,9 @@ def audience_overlap(calls: DataFrame, threshold: float = 0.2, min_audience: int
         key = f"talkgroup_{side}"
         sketches = audiences.toDF(key, f"radios_{side}", f"sketch_{side}")
         pairs = Salts.measure(candidates, key).join(pairs, sketches, key, spread_by=f"talkgroup_{other}")
-    estimates = pairs.select("talkgroup_a", "talkgroup_b", "radios_a", "radios_b", similarity.alias("similarity"))
+    estimates = pairs.select(
+        "talkgroup_a", "talkgroup_b", "radios_a", "radios_b", similarity.alias("similarity")
+    )
     return estimates.where(F.col("similarity") >= threshold)
 
 

@@ -78,9 +78,13 @@ def calls_by_id(
 
 def latest_calls(calls: DataFrame, history: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The network's newest calls, numbered, with each caller's current callsign and name."""
-    newest = with_talkgroup(_newest(calls, limit)).select(F.col("call_no").cast("int"), "call_id", *LOG_COLUMNS)
+    newest = (
+        with_talkgroup(_newest(calls, limit)).select(F.col("call_no").cast("int"), "call_id", *LOG_COLUMNS)
+    )
     callers = newest.select("radio_id").distinct()
-    their_versions = history.join(F.broadcast(callers) if limit <= BROADCAST_ROWS else callers, "radio_id", "left_semi")
+    their_versions = history.join(
+        F.broadcast(callers) if limit <= BROADCAST_ROWS else callers, "radio_id", "left_semi"
+    )
     salts = Salts.measure(newest, "radio_id") if limit > ROWS_SORTED_BY_ONE_TASK else Salts({})
     return (
         salts.join(newest, current_users(their_versions), "radio_id", spread_by="call_no", how="left")

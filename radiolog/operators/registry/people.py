@@ -73,19 +73,24 @@ def _holdings(history: DataFrame) -> DataFrame:
     profiles = entries.groupBy("id", "fields").agg(F.count_if(~is_vague).alias("standing"))
     profiles = _with_established_words(checkpointed(profiles.select("id", "standing", "fields.*")))
     joined = salted_join(entries, _best_matches(_candidates(profiles)), "id", "radio_id", "left")
-    return joined.where("is_ambiguous IS NOT TRUE").select(F.col("radio_id").alias("node"), F.explode(F.array_compact(F.array("id", "target"))).alias("key"))
+    return (
+        joined.where("is_ambiguous IS NOT TRUE")
+        .select(
+            F.col("radio_id").alias("node"), F.explode(F.array_compact(F.array("id", "target"))).alias("key")
+        )
+    )
 
 
 def _with_established_words(profiles: DataFrame) -> DataFrame:
     for word, partner in (("name", "surname"), ("surname", "name")):
-        is_established = (F.count_distinct(F.left(partner, F.lit(2))) >= ESTABLISHED_USES).alias(f"{word}_is_established")
-        uses = profiles.groupBy(word).agg(is_established)
+        is_established = F.count_distinct(F.left(partner, F.lit(2))) >= ESTABLISHED_USES
+        uses = profiles.groupBy(word).agg(is_established.alias(f"{word}_is_established"))
         profiles = checkpointed(salted_join(profiles, uses, word, spread_by="id"))
     return profiles
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs (one, other), both ways. Each profile meets the two of highest standing under each of its keys."""
+    """Pairs (one, other), both ways. A profile meets the two of highest standing under each of its keys."""
 
     def keys_for(word: str, *others: Column | str) -> Column:
         return F.transform(_slip_forms(F.col(word)), lambda form: F.xxhash64(form, *others))
@@ -95,7 +100,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         keys_for("name", "surname", "city"),
         keys_for("surname", "name", "city"),
         keys_for("city", both_names),
-        F.array(*(F.xxhash64(given, "surname", "city") for given in ("first_name", F.left("name", F.lit(1))))),
+        F.array(*(F.xxhash64(given, "surname", "city") for given in ("first_name", _initial("name")))),
         F.array(F.xxhash64(both_names)),
     )
     # Each key also stands with the place, so that namesakes elsewhere cannot crowd out a neighbour.
@@ -106,7 +111,9 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("standing"), "id"))
     leaders = keyed.select("key", F.col("id").alias("other_id"), place.alias("place")).where("place <= 2")
     met = salted_join(keyed, leaders, "key", spread_by="id").where("id != other_id")
-    both_ways = F.array(F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id")))
+    both_ways = F.array(
+        F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
+    )
     pairs = checkpointed(met.select(F.inline(both_ways)).distinct())
 
     whole = profiles.select("id", F.struct("*"))
@@ -122,7 +129,9 @@ def _best_matches(pairs: DataFrame) -> DataFrame:
     """
     one, other = F.col("one"), F.col("other")
     scored = computed_once(pairs.where(other["standing"] >= one["standing"]), score=_score(one, other))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("other.standing"), F.desc("score"), "other_id"))
+    place = F.row_number().over(
+        Window.partitionBy("id").orderBy(F.desc("other.standing"), F.desc("score"), "other_id")
+    )
     best, rival = (F.max(F.when(F.col("place") == number, other)) for number in (1, 2))
     choices = (
         scored.where(F.col("score") >= MATCH_POINTS)
@@ -132,7 +141,9 @@ def _best_matches(pairs: DataFrame) -> DataFrame:
         .agg(best.alias("one"), rival.alias("other"))
     )
     is_torn = one["standing"].eqNullSafe(other["standing"]) & (_score(one, other) < 0)
-    choices = checkpointed(choices.select("id", "standing", one["id"].alias("target"), is_torn.alias("is_torn")))
+    choices = checkpointed(
+        choices.select("id", "standing", one["id"].alias("target"), is_torn.alias("is_torn"))
+    )
     torn = choices.where("is_torn").select("id", "is_torn").toDF("target", "target_is_torn")
     return salted_join(choices, torn, "target", "id", "left").select(
         "id",
@@ -147,12 +158,15 @@ def _score(one: Column, other: Column) -> Column:
         are_two_names = one[f"{mine}_is_established"] & other[f"{theirs}_is_established"]
         points = F.when(are_two_names & (F.length(a) == F.length(b)) & (a != b), CONFLICT_POINTS)
         if mine == theirs == "name":
-            points = points.when((a != b) & ((a == F.left(b, F.lit(1))) | (b == F.left(a, F.lit(1)))), INITIAL_POINTS)
-            points = points.when((a != b) & ((a == other["first_name"]) | (b == one["first_name"])), FIRST_NAME_POINTS)
+            points = points.when((a != b) & ((a == _initial(b)) | (b == _initial(a))), INITIAL_POINTS)
+            points = points.when(
+                (a != b) & ((a == other["first_name"]) | (b == one["first_name"])), FIRST_NAME_POINTS
+            )
         return points.otherwise(_spelling_points(a, b, POINTS[mine]))
 
     in_either_order = F.greatest(
-        names("name", "name") + names("surname", "surname"), names("name", "surname") + names("surname", "name")
+        names("name", "name") + names("surname", "surname"),
+        names("name", "surname") + names("surname", "name"),
     )
     regions = (_region_points(one[name], other[name], POINTS[name]) for name in ("state", "country"))
     return in_either_order + _spelling_points(one["city"], other["city"], POINTS["city"]) + sum(regions)
@@ -161,7 +175,9 @@ def _score(one: Column, other: Column) -> Column:
 def _spelling_points(a: Column, b: Column, full: int) -> Column:
     """One slip costs a point for each percent of the two words' letters that it touches."""
     distance = F.levenshtein(a, b, 2)
-    is_slip = (distance == 1) | ((distance == 2) & (F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, ""))))
+    is_slip = (distance == 1) | (
+        (distance == 2) & (F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, "")))
+    )
     n_touched = 2 - F.abs(F.length(a) - F.length(b))
     return (
         F.when(a.isNull() | b.isNull(), 0)
@@ -173,8 +189,8 @@ def _spelling_points(a: Column, b: Column, full: int) -> Column:
 
 def _region_points(a: Column, b: Column, full: int) -> Column:
     def abbreviates(short: Column, long: Column) -> Column:
-        has_letters = F.forall(F.split(short, ""), long.contains)
-        return (2 * F.length(short) <= F.length(long)) & long.startswith(F.left(short, F.lit(1))) & has_letters
+        has_letters = long.startswith(_initial(short)) & F.forall(F.split(short, ""), long.contains)
+        return has_letters & (2 * F.length(short) <= F.length(long))
 
     return (
         F.when(a.isNull() | b.isNull(), 0)
@@ -190,6 +206,10 @@ def _folded(column: Column | str) -> Column:
     return blank_to_null(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{Nd}]+", ""))
 
 
+def _initial(word: Column | str) -> Column:
+    return F.left(word, F.lit(1))
+
+
 def _slip_forms(word: Column) -> Column:
     """The word, and the word without each one of its letters.
 

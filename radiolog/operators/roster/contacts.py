@@ -37,7 +37,9 @@ def contact_changes(old_roster: DataFrame, new_roster: DataFrame) -> DataFrame:
         for side, roster in (("old", old_roster), ("new", new_roster))
     )
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("altered")
-    details = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in CONTACT_DETAILS)
+    details = (
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in CONTACT_DETAILS
+    )
     return (
         old.join(new, "radio_id", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))

@@ -118,13 +118,18 @@ class DailyTable:
                 new = checkpointed(rows)
                 n_new = new.count()
             if n_new:
-                self._append(new.coalesce(1) if n_new <= ROWS_SORTED_BY_ONE_TASK else self.in_files(new, per_date))
+                are_few = n_new <= ROWS_SORTED_BY_ONE_TASK
+                self._append(new.coalesce(1) if are_few else self.in_files(new, per_date))
         return new
 
-    def in_files(self, rows: DataFrame, per_date: DateCounts | None = None, at_most: DateCounts | None = None) -> DataFrame:
-        """Regroup `rows` so that each date is written as files of about `ROWS_PER_FILE`, or `at_most` so many."""
+    def in_files(
+        self, rows: DataFrame, per_date: DateCounts | None = None, at_most: DateCounts | None = None
+    ) -> DataFrame:
+        """Regroup `rows` to give each date files of about `ROWS_PER_FILE`, but `at_most` so many."""
         per_date = per_date or rows_per_date(rows, self.time_column)
-        n_files = [min(math.ceil(n / ROWS_PER_FILE), (at_most or {}).get(date, n)) for date, n in per_date.items()]
+        n_files = [
+            min(math.ceil(n / ROWS_PER_FILE), (at_most or {}).get(date, n)) for date, n in per_date.items()
+        ]
         busy = {date: n for date, n in zip(per_date, n_files, strict=True) if n > 1}
         files_on = F.map_from_arrays(
             array_literal(list(busy), TEXT).cast("array<date>"), array_literal(list(busy.values()), INT)

@@ -146,7 +146,8 @@ def folder_values(rows: DataFrame, column: str) -> list[str]:
 def listed_files(rows: DataFrame) -> DataFrame:
     """The `path` of each file behind `rows`, even of an empty one. The list never leaves the JVM."""
     spark = rows.sparkSession
-    paths, as_text = _sequence(spark, rows._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = _sequence(spark, rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 

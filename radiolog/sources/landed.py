@@ -33,7 +33,8 @@ _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses, with the columns of the `feed_payloads` table.
 
-    A file whose name tells no bridge and time is a failed poll at the epoch, with its path as `misnamed_file`.
+    A file whose name tells no bridge and time is a failed poll at the epoch, with its path in the
+    further column `misnamed_file`.
     """
     if _has_suffix(path, ".parquet"):
         return spark.read.schema(FEED_PAYLOADS).parquet(path)
@@ -125,7 +126,11 @@ def _empty_responses(listed: DataFrame, payloads: DataFrame) -> DataFrame:
     """A response without text for each `path` that is behind none of `payloads`."""
     identity = F.struct(*POLL_KEY, MISNAMED_FILE).alias("identity")
     expected = _as_payloads(listed.withColumn("value", F.lit("")), "path")
-    return expected.select("*", identity).join(payloads.select(identity), "identity", "left_anti").drop("identity")
+    return (
+        expected.select("*", identity)
+        .join(payloads.select(identity), "identity", "left_anti")
+        .drop("identity")
+    )
 
 
 def _unescaped(text: Column) -> Column:

@@ -52,7 +52,9 @@ class WriterLock:
                 return claim
             claim.close()
             if time.monotonic() >= deadline:
-                raise TimeoutError(f"another job is writing to {self.folder.parent}; run this one again later")
+                raise TimeoutError(
+                    f"another job is writing to {self.folder.parent}; run this one again later"
+                )
             time.sleep(random.uniform(0, _LONGEST_PAUSE_SECONDS))
 
 

@@ -63,7 +63,10 @@ class TalkgroupActivity(LiveTable):
     def read(self) -> DataFrame:
         ends = F.explode(F.sequence(F.col("step") + 1, F.col("step") + self.STEPS_PER_WINDOW))
         return self.merge(super().read().withColumn("step", ends)).select(
-            F.timestamp_micros(F.col("step") * self.STEP).alias("window_end"), "talkgroup", "n_calls", "last_heard"
+            F.timestamp_micros(F.col("step") * self.STEP).alias("window_end"),
+            "talkgroup",
+            "n_calls",
+            "last_heard",
         )
 
 

@@ -50,7 +50,9 @@ def write_tables(folder: Path, seed: int) -> str:
         "registry_pages": _pages(random, history),
         "lookup_requests": _requests(random, calls),
         "registry_signups": [{**_any_user(random), "radio_id": 5000 + number} for number in range(20)],
-        "registry_updates": [page(1, TABLES_AS_OF + timedelta(days=14), *(_any_user(random) for _ in range(9)))],
+        "registry_updates": [
+            page(1, TABLES_AS_OF + timedelta(days=14), *(_any_user(random) for _ in range(9)))
+        ],
     }
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", SCHEMAS[name], random.sample(rows, len(rows)))

@@ -116,7 +116,8 @@ def test_communities_of_a_large_sparse_graph_rival_its_planted_groups(spark):
     random, groups = Random(0), {radio_id: radio_id % 6 for radio_id in range(12_000)}
 
     def partner(radio_id: int) -> int:
-        return random.randrange(groups[radio_id], 12_000, 6) if random.random() < 0.92 else random.randrange(12_000)
+        stays_home = random.random() < 0.92
+        return random.randrange(groups[radio_id], 12_000, 6) if stays_home else random.randrange(12_000)
 
     replies = Counter((radio_id, partner(radio_id)) for radio_id in groups for _ in range(3))
     edges = [(a, b, n) for (a, b), n in replies.items() if a != b]

@@ -124,7 +124,8 @@ def test_archived_calls_keep_their_keys_their_ids_and_their_place_on_the_roster(
     assert (values(store.calls.read(), "call_id"), values(store.archive.read(), "call_id")) == ([1], [2])
 
     assert append_calls(payloads, store).isEmpty()
-    assert values(append_calls(polls(spark, poll(response(1, [record(radio="1002")]))), store), "call_id") == [3]
+    newcomer = polls(spark, poll(response(1, [record(radio="1002")])))
+    assert values(append_calls(newcomer, store), "call_id") == [3]
     assert sorted(values(stored_roster(store), "radio_id")) == [7, 1001, 1002]
 
 

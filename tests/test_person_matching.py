@@ -12,7 +12,9 @@ from tests.compare import tuples
 FIELDS = ("name", "surname", "city", "state", "country")
 
 
-def groups_among(spark, entries: dict[int, tuple], callsigns: dict[int, str] | None = None) -> list[list[int]]:
+def groups_among(
+    spark, entries: dict[int, tuple], callsigns: dict[int, str] | None = None
+) -> list[list[int]]:
     rows = (
         version(n, n, (callsigns or {}).get(n, f"Q{n}"), **dict(zip(FIELDS, entry, strict=False)))
         for n, entry in entries.items()
@@ -98,7 +100,10 @@ def test_precision_and_recall_on_planted_people(spark):
     entries, planted = {}, set()
     for n in range(0, 4500, 3):
         # One surname and one city each hold a third of the people.
-        surname, place = (options[0] if random.random() < 1 / 3 else random.choice(options) for options in (surnames, places))
+        surname, place = (
+            options[0] if random.random() < 1 / 3 else random.choice(options)
+            for options in (surnames, places)
+        )
         entries[n] = person = (random.choice(names) if surname != surnames[0] else word(), surname, *place)
         entries[n + 1], entries[n + 2] = random.choice(variants)(*person), random.choice(look_alikes)(*person)
         planted.add((n, n + 1))

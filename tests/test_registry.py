@@ -126,7 +126,9 @@ def test_a_single_download_keeps_its_order(spark, tmp_path, configure, suffix):
 def test_an_empty_download_is_refused(spark, store, tmp_path, name):
     (tmp_path / name).touch()
     os.utime(tmp_path / name, (NOON.timestamp(),) * 2)
-    assert tuples(load_registry(read_registry(spark, str(tmp_path / name)), store)) == [(NOON, False, 0, 0, 0, 0)]
+    assert tuples(load_registry(read_registry(spark, str(tmp_path / name)), store)) == [
+        (NOON, False, 0, 0, 0, 0)
+    ]
     assert tuples(store.registry.findings()) == [(0, -1, NOON, "bad_page")]
 
 

@@ -130,7 +130,9 @@ def test_slices_multiply_with_the_data(spark, monkeypatch):
 @pytest.mark.parametrize("n_hot", [0, 30_000])
 def test_sessions_scan_and_shuffle_their_rows_once(spark, configure, capsys, n_hot):
     configure("spark.sql.adaptive.enabled", False)
-    columns = {"key": F.when(F.col("id") >= n_hot, F.col("id") % 100), "end": F.col("id") + 1, "note": F.hex("id")}
+    columns = {
+        "key": F.when(F.col("id") >= n_hot, F.col("id") % 100), "end": F.col("id") + 1, "note": F.hex("id")
+    }
     groups = OrderedGroups(staged(spark.range(90_000).withColumns(columns)), ["key"], ["id"])
     groups.with_sessions("end", gap=0).explain()
     plan = capsys.readouterr().out

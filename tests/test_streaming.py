@@ -67,7 +67,9 @@ def test_feed_ingest(replay, store, awkward_tables, tmp_path):
         return [rows[:30], rows[25:70], rows[70:] + rows[:5]]
 
     landing = str(tmp_path / "feed_payloads.parquet")
-    replay("feed_payloads", in_fetch_order, lambda _: ingest.start_feed_ingest(landing, store, polls_per_step=50))
+    replay(
+        "feed_payloads", in_fetch_order, lambda _: ingest.start_feed_ingest(landing, store, polls_per_step=50)
+    )
     calls = store.calls.read()
     assert_matches_sql(calls.drop("call_id", "call_date"), awkward_tables, "stream_feed_ingest")
     assert_matches_sql(store.quarantine.read().select(QUARANTINE.names), awkward_tables, "feed_rejects")

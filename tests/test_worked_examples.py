@@ -72,7 +72,13 @@ def test_touching_calls_are_one_stretch_and_midnight_cuts_one(answer):
 
 def test_touching_calls_do_not_overlap_and_a_peak_can_be_at_midnight(answer):
     late = MIDNIGHT - timedelta(seconds=1)
-    calls = [call(1), call(2, after(seconds=2.5)), call(3, duration=0.0), call(4, late), call(5, late, duration=1.0)]
+    calls = [
+        call(1),
+        call(2, after(seconds=2.5)),
+        call(3, duration=0.0),
+        call(4, late),
+        call(5, late, duration=1.0),
+    ]
     assert answer("network_peak_load", calls=calls) == [(DAY_ONE, 2, late), (DAY_TWO, 1, MIDNIGHT)]
 
 
@@ -102,7 +108,12 @@ def test_a_drop_of_exactly_six_decibels_against_the_last_28_days(answer):
 
 
 def test_a_request_window_leaves_out_its_start_and_takes_in_its_end(answer):
-    calls = [call(1, after(minutes=-1)), call(2, after(minutes=-1) + TICK), call(3, dest_group="ÄRGER"), call(4, NOON + TICK)]
+    calls = [
+        call(1, after(minutes=-1)),
+        call(2, after(minutes=-1) + TICK),
+        call(3, dest_group="ÄRGER"),
+        call(4, NOON + TICK),
+    ]
     asked = [
         ("calls_since", None, 1),
         ("calls_since", None, None),
@@ -113,7 +124,13 @@ def test_a_request_window_leaves_out_its_start_and_takes_in_its_end(answer):
         ("user_by_id", None, 1),
     ]
     requests = [
-        {"request_id": n, "requested_at": NOON, "route": route, "talkgroup": talkgroup, "since_minutes": minutes}
+        {
+            "request_id": n,
+            "requested_at": NOON,
+            "route": route,
+            "talkgroup": talkgroup,
+            "since_minutes": minutes,
+        }
         for n, (route, talkgroup, minutes) in enumerate(asked)
     ]
     assert answer("request_window_counts", calls=calls, lookup_requests=requests * 2) == [
@@ -166,7 +183,9 @@ def test_contacts_change_only_in_what_a_radio_shows(answer):
         calls=[call(n, radio_id=n) for n in (1, 2, 3, 4)],
         registry_history=[version(n, n, f"Q{n}", after(days=-1), name="ann") for n in (1, 2, 3, 4, 5, 1001)],
         feed_payloads=[poll(response(1, [record()]))],
-        registry_pages=[page(1, NOON, user(1, "q1", name="ANN", surname="New"), user(2, "Q2", name="Bo"), user(5))],
+        registry_pages=[
+            page(1, NOON, user(1, "q1", name="ANN", surname="New"), user(2, "Q2", name="Bo"), user(5))
+        ],
         registry_updates=[page(1, MIDNIGHT, user(2, "Q2", city="oskby"), user(3, ""))],
     )
     assert changes == [
@@ -219,7 +238,9 @@ def test_a_call_that_hundreds_of_bridges_deliver(answer):
 def test_a_gateway_and_a_network_wide_talkgroup_pair_nothing_up(answer):
     audiences = {f"Local {n}": [1, *range(100 + 12 * n, 112 + 12 * n)] for n in range(300)}
     audiences |= {"Wide": range(1, 4000), "Twin": audiences["Local 7"][:-3]}
-    calls = [call(0, radio_id=radio, dest_group=name) for name, radios in audiences.items() for radio in radios]
+    calls = [
+        call(0, radio_id=radio, dest_group=name) for name, radios in audiences.items() for radio in radios
+    ]
     assert answer("approx_audience_overlap", calls=calls) == [("Local 7", "Twin", 13, 10, 10 / 13)]
 
 
