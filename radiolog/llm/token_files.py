@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from radiolog.llm.arrays import Ragged, portions, run_offsets, running_totals
 from radiolog.llm.chunks import ENCODING_BLOCK_BYTES, id_type
-from radiolog.llm.tasks import BLOCK_BYTES, Columns, blocks, lot, map_batches, text_or_empty
+from radiolog.llm.dictionaries import SAMPLE_TEXTS, short_texts, train_dictionary
+from radiolog.llm.tasks import BLOCK_BYTES, Columns, blocks, map_batches, text_or_empty
 from radiolog.llm.tokenizer import TextEncoder
 from radiolog.plans.projections import array_literal
 from radiolog.plans.scratch import staged
@@ -38,10 +39,7 @@ from radiolog.schemas import LONG
 from radiolog.sources.files import Location
 
 MAGIC = b"TOKZSTD1"
-DICTIONARY_BYTES = 110 << 10
 COMPRESSION_LEVEL = 3
-# The dictionary is for short documents, and is trained on such.
-SHORT_TEXT_BYTES = 8 << 10
 
 _PLACE = "shard string, offset long, length long"
 
@@ -53,7 +51,7 @@ def write_token_files(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    dictionary_docs: int = 1000,
+    dictionary_docs: int = SAMPLE_TEXTS,
 ) -> "TokenFiles":
     """Encode every text, append `end_id` and write the ids to a new `folder` in order of document id.
 
@@ -69,7 +67,7 @@ def write_token_files(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col))
 
     serializer = _Serializer(encoder, end_id, id_type(max(encoder.n_ids, end_id + 1)))
-    dictionary = _train_dictionary(serializer.ids_of(_short_texts(texts, dictionary_docs)))
+    dictionary = train_dictionary(serializer.ids_of(short_texts(texts, dictionary_docs)))
     (target / "shards").make_folder()
     (target / "dictionary.bin").write_bytes(dictionary)
     shards = _Shards((target / "shards").uri, dictionary, serializer.dtype)
@@ -186,22 +184,6 @@ class _Shards:
         return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _short_texts(texts: DataFrame, n_texts: int) -> pa.Array:
-    drawn = texts.where(lot("doc_id") < 2 * n_texts / max(texts.count(), 1))
-    short = drawn.where(F.octet_length("text").between(1, SHORT_TEXT_BYTES))
-    sample = short.orderBy(lot("doc_id"), "text").limit(n_texts).toArrow()
-    return sample["text"].combine_chunks().cast(pa.string())
-
-
-def _train_dictionary(samples: Ragged) -> bytes:
-    serialized = [row.tobytes() for row in samples]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, serialized, k=200, d=6).as_bytes()
-    except zstandard.ZstdError:
-        # Too little to train on, so the samples themselves serve. Zeros mark them as plain content.
-        return bytes(8) + b"".join(serialized)[:DICTIONARY_BYTES]
-
-
 def _with_global_starts(places: DataFrame) -> DataFrame:
     """Shift the starts of each shard by the number of ids in all shards before it."""
     sizes = dict(places.groupBy("part").agg(F.sum("n_tokens")).collect())
