@@ -32,6 +32,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_and_released(rows: DataFrame) -> DataFrame:
+    """A checkpoint of `rows`, whose shuffles Spark drops at once instead of at some garbage collection."""
+    saved = checkpointed(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table.
 
