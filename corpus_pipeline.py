@@ -7,7 +7,7 @@ The result of each is stored, so a lost executor costs only work of the running
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolog.llm.byte_pairs import decode_ids, encode_texts
+from radiolog.llm.byte_pairs import encode_texts
 from radiolog.llm.chunks import vocabulary_file
 from radiolog.llm.contamination import find_leaks, without_leaks
 from radiolog.llm.jaccard import JaccardJoin
@@ -53,13 +53,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The `ids` of each row, none for a null text. The job fails if any do not decode to their text."""
-    ranks_file = vocabulary_file(RANKS_FILE)
-    docs = docs.select(*DOCUMENT_COLUMNS, F.sha2(text_or_empty("text"), 256).alias("text_sha256"))
-    encoded = encode_texts(docs, ranks_file, keep=["doc_id", "lang", "source", "text_sha256"])
-    checked = F.when(F.sha2("decoded", 256) == F.col("text_sha256"), F.col("ids")).otherwise(
+    docs = docs.select("doc_id", "text", "lang", "source", F.sha2(text_or_empty("text"), 256).alias("sha256"))
+    encoded = encode_texts(
+        docs, vocabulary_file(RANKS_FILE), keep=docs.drop("text").columns, with_decoded=True
+    )
+    checked = F.when(F.sha2("decoded", 256) == F.col("sha256"), F.col("ids")).otherwise(
         F.raise_error(F.format_string("the ids of document %s do not decode to its text", "doc_id"))
     )
-    return decode_ids(encoded, ranks_file, keep=encoded.columns).withColumn("ids", checked).drop("decoded")
+    return encoded.withColumn("ids", checked).drop("decoded")
 
 
 STAGES = [

@@ -39,19 +39,23 @@ def encode_texts(
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
     pattern: str = SPLIT_PATTERN,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """For each row, the columns `keep`, the `ids` of its whole text and their number `n_tokens`.
 
     A null or empty text has no ids. There are no special tokens, so their spellings are ordinary
-    text. Repeated rows stay repeated, and nothing is shuffled.
+    text. Repeated rows stay repeated, and nothing is shuffled. `with_decoded` adds what `decode_ids`
+    gives, in the same Python worker, for checking the round trip.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec.read(ranks_file, pattern))
 
     def encode(texts: pa.Array) -> Columns:
         ids = codec.value.encode(texts)
-        return ids.astype(np.int32).to_lists(), ids.lengths
+        lists = ids.astype(np.int32).to_lists()
+        return [lists, ids.lengths, codec.value.decode(lists)] if with_decoded else [lists, ids.lengths]
 
-    return map_texts(docs, text_col, encode, "ids array<int>, n_tokens long", keep, ENCODING_BLOCK_BYTES)
+    schema = "ids array<int>, n_tokens long" + (", decoded binary" if with_decoded else "")
+    return map_texts(docs, text_col, encode, schema, keep, ENCODING_BLOCK_BYTES)
 
 
 def decode_ids(
