@@ -49,7 +49,7 @@ class OrderedGroups:
         # Both columns depend on the row alone, so a task that is run again places it the same way.
         place = _count_below(self._cuts, len(cut_groups), self._position) if cut_groups else F.lit(0)
         self._rows = computed_once(rows, _is_split=F.col("_group").isin(set(cut_groups))).withColumn(
-            "_slice", F.when(F.col("_is_split"), place).otherwise(0)
+            "_slice", F.coalesce(F.when(F.col("_is_split"), place), F.lit(-1))
         )
         self._window = Window.partitionBy("_slice", *keys).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -151,8 +151,9 @@ class OrderedGroups:
             "opener", F.last(opener, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
         )
 
-        # A condition that mentions the task cannot be moved to before the shuffle.
-        split = placed.where(F.col("_is_split") | (F.spark_partition_id() < 0)).withColumn("reach", reach)
+        # Whole groups are in slice -1. Mentioning the task keeps this filter behind the shared shuffle.
+        is_split = F.col("_slice") >= F.least(F.lit(0), F.spark_partition_id())
+        split = placed.where(is_split).withColumn("reach", reach)
         # If earlier slices reach a slice's last opener, they reach all its other openers too.
         stays_opener = opens(F.col("opener")[start], F.col("reach"))
         carried = (
