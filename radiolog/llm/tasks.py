@@ -4,6 +4,7 @@ A text is never cut, so a task needs memory in proportion to the block size or t
 """
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice, pairwise
@@ -24,6 +25,7 @@ from radiolog.plans.scratch import scratch_folder
 BLOCK_BYTES = 1 << 20
 _GROUPS_PER_BATCH = 64
 _ARCHIVE = "radiolog-tasks.zip"
+_SHIPPING = threading.Lock()
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -138,7 +140,8 @@ def _groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[p
 def _prepare(
     spark: SparkSession, schema: str | StructType
 ) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
-    _ship_library(spark)
+    with _SHIPPING:
+        _ship_library(spark)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     return schema, lambda columns: pa.record_batch(list(columns), schema=arrow_schema)
