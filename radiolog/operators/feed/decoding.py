@@ -59,6 +59,12 @@ def distinct_polls(payloads: DataFrame) -> DataFrame:
     return payloads.select(*POLL_KEY, "payload").distinct()
 
 
+def finished_part(payloads: DataFrame) -> DataFrame:
+    """The responses that may hold a finished record, with their active section left blank."""
+    rest = F.substr("payload", F.locate(SECTION_SEPARATOR, "payload"))
+    return payloads.withColumn("payload", rest).where(F.col("payload").contains(RECORD_SEPARATOR))
+
+
 def split_polls(polls: DataFrame) -> DataFrame:
     """Add `is_usable`, `update_number` and the record texts of each poll as `active` and `done`.
 

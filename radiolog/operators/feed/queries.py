@@ -40,7 +40,7 @@ def active_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calls_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each call, and how often the call came."""
-    polls = decoding.distinct_polls(read_table(spark, data_dir, "feed_payloads"))
+    polls = decoding.distinct_polls(decoding.finished_part(read_table(spark, data_dir, "feed_payloads")))
     return deliveries.delivery_counts(decoding.finished_calls(polls))
 
 
