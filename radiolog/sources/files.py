@@ -76,10 +76,6 @@ class Location:
         entries = self.fs.listStatus(self.path)
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in entries}
 
-    def empty_files(self) -> list["Location"]:
-        empty = (status for status in self.fs.listStatus(self.path) if not status.getLen())
-        return [self / status.getPath().getName() for status in empty if status.isFile()]
-
     def make_folder(self) -> None:
         self.fs.mkdirs(self.path)
 

@@ -13,22 +13,26 @@ A path that ends in ".parquet" is read as a `feed_payloads` or `registry_pages`
 suits archives too large for a file per response.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.functions.times import MILLISECOND
 from radiolog.plans.projections import literal_rows
 from radiolog.plans.scratch import staged
-from radiolog.schemas import FEED_PAYLOADS, LONG, MISNAMED_FILE, POLL_KEY, REGISTRY_PAGES, TEXT, schema
+from radiolog.schemas import FEED_PAYLOADS, MISNAMED_FILE, REGISTRY_PAGES, TEXT, schema
 from radiolog.sources.files import Location, listed_files
 from radiolog.sources.streams import files_in_batch, stream_parquet, stream_reader
 
-FEED_FILE = schema(value=TEXT)
-REGISTRY_FILE = schema(value=TEXT, snapshot=LONG)
-_SNAPSHOT = "snapshot="
+LANDED_FILE = schema(value=TEXT)
 _FEED_PATH = r"/cbridge=([^/]*)/([0-9]{1,14})(?:\.[^/]*)?\z"
+_PAGE_PATH = r"/snapshot=([0-9]{1,14})/(?:([0-9]{1,18})(?:\.[^/]*)?|[^/]*)\z"
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
+# Turns files into rows, given the column that has their paths.
+_Reader = Callable[[DataFrame, str], DataFrame]
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses, with the columns of the `feed_payloads` table.
@@ -38,24 +42,21 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """
     if _has_suffix(path, ".parquet"):
         return spark.read.schema(FEED_PAYLOADS).parquet(path)
-    files = spark.read.schema(FEED_FILE).text(path, **_WHOLE_FILES)
-    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).withColumn("value", F.lit(""))
-    return _as_payloads(files).union(_empty_responses(listed_files(files), _as_payloads(filled)))
+    files = spark.read.schema(LANDED_FILE).text(path, **_WHOLE_FILES)
+    filled = _as_payloads(_filled(spark, path))
+    return _as_payloads(files).union(_empty_files(_as_payloads, listed_files(files), filled))
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_feed` as a stream, in the order in which the files were landed. It lacks the empty files."""
     if _has_suffix(path, ".parquet"):
         return stream_parquet(Location(spark, path), FEED_PAYLOADS, files_per_batch)
-    return _as_payloads(stream_reader(spark, FEED_FILE, files_per_batch).text(path, **_WHOLE_FILES))
+    return _as_payloads(stream_reader(spark, LANDED_FILE, files_per_batch).text(path, **_WHOLE_FILES))
 
 
-def with_empty_responses(batch: DataFrame, checkpoint: Location, batch_no: int) -> DataFrame:
+def with_empty_responses(batch: DataFrame, path: str, checkpoint: Location, batch_no: int) -> DataFrame:
     """Complete a batch of `stream_feed` with its empty files."""
-    if MISNAMED_FILE not in batch.columns:
-        return batch
-    batch = staged(batch)
-    return batch.union(_empty_responses(files_in_batch(checkpoint, batch_no), batch))
+    return _completed(batch, _as_payloads, path, checkpoint, batch_no)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -74,8 +75,10 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     if _has_suffix(path, ".jsonl"):
         page_of_one = F.concat(F.lit('{"users":['), "value", F.lit("]}"))
         return _one_download(spark.read.text(path), page_of_one)
-    pages = _as_pages(spark.read.schema(REGISTRY_FILE).text(path, wholetext=True))
-    return pages.union(_empty_pages(spark, Location(spark, path).children(_SNAPSHOT)))
+    files = spark.read.schema(LANDED_FILE).text(path, **_WHOLE_FILES)
+    return (
+        _as_pages(files).union(_empty_files(_as_pages, listed_files(files), _as_pages(_filled(spark, path))))
+    )
 
 
 def stream_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -85,26 +88,33 @@ def stream_registry(spark: SparkSession, path: str) -> DataFrame:
     """
     if _has_suffix(path, ".parquet"):
         return stream_parquet(Location(spark, path), REGISTRY_PAGES)
-    return _as_pages(stream_reader(spark, REGISTRY_FILE).text(path, wholetext=True))
+    return _as_pages(stream_reader(spark, LANDED_FILE).text(path, **_WHOLE_FILES))
+
 
+def with_empty_pages(batch: DataFrame, path: str, checkpoint: Location, batch_no: int) -> DataFrame:
+    """Complete a batch of `stream_registry` with its empty files."""
+    return _completed(batch, _as_pages, path, checkpoint, batch_no)
 
-def with_empty_pages(batch: DataFrame, path: str) -> DataFrame:
-    """Complete the snapshots in a batch of `stream_registry` with their empty files."""
+
+def _completed(
+    batch: DataFrame, as_rows: _Reader, path: str, checkpoint: Location, batch_no: int
+) -> DataFrame:
     if _has_suffix(path, ".parquet"):
         return batch
-    spark = batch.sparkSession
-    times = batch.select(F.unix_millis("snapshot_ts")).distinct().collect()
-    return batch.union(_empty_pages(spark, [Location(spark, path) / f"{_SNAPSHOT}{t}" for (t,) in times]))
+    batch = staged(batch)
+    return batch.union(_empty_files(as_rows, files_in_batch(checkpoint, batch_no), batch))
 
 
-def _empty_pages(spark: SparkSession, snapshots: list[Location]) -> DataFrame:
-    rows = [
-        (int(number), int(snapshot.name.removeprefix(_SNAPSHOT)) * MILLISECOND, "")
-        for snapshot in snapshots
-        for file in snapshot.empty_files()
-        if (number := file.name.partition(".")[0]).isdigit()
-    ]
-    return literal_rows(spark, rows, REGISTRY_PAGES)
+def _filled(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file that is not empty. No file is opened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).withColumn("value", F.lit(""))
+
+
+def _empty_files(as_rows: _Reader, listed: DataFrame, filled: DataFrame) -> DataFrame:
+    """A row with empty text for each listed `path` that is behind none of the rows `filled`."""
+    identity = F.struct(*filled.drop("payload", "body").columns).alias("identity")
+    expected = as_rows(listed.withColumn("value", F.lit("")), "path").select("*", identity)
+    return expected.join(filled.select(identity), "identity", "left_anti").drop("identity")
 
 
 def _has_suffix(path: str, *suffixes: str) -> bool:
@@ -112,7 +122,7 @@ def _has_suffix(path: str, *suffixes: str) -> bool:
 
 
 def _as_payloads(files: DataFrame, uri_column: str = "_metadata.file_path") -> DataFrame:
-    path = F.regexp_replace(_unescaped(F.col(uri_column)), r"\A(\w+):///", "$1:/")
+    path = _plain_path(uri_column)
     millis = F.regexp_extract(path, _FEED_PATH, 2).try_cast("long")
     return files.select(
         _unescaped(F.regexp_extract(path, _FEED_PATH, 1)).alias("cbridge"),
@@ -122,27 +132,23 @@ def _as_payloads(files: DataFrame, uri_column: str = "_metadata.file_path") -> D
     )
 
 
-def _empty_responses(listed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """A response without text for each `path` that is behind none of `payloads`."""
-    identity = F.struct(*POLL_KEY, MISNAMED_FILE).alias("identity")
-    expected = _as_payloads(listed.withColumn("value", F.lit("")), "path")
-    return (
-        expected.select("*", identity)
-        .join(payloads.select(identity), "identity", "left_anti")
-        .drop("identity")
-    )
+def _plain_path(uri_column: str) -> Column:
+    return F.regexp_replace(_unescaped(F.col(uri_column)), r"\A(\w+):///", "$1:/")
 
 
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _as_pages(files: DataFrame) -> DataFrame:
+def _as_pages(files: DataFrame, uri_column: str = "_metadata.file_path") -> DataFrame:
+    """A file in a snapshot's folder that has no number is an unreadable page -1. Other files are no pages."""
+    path = _plain_path(uri_column)
+    millis, number = (F.regexp_extract(path, _PAGE_PATH, group).try_cast("long") for group in (1, 2))
     return files.select(
-        _required(_file_number()).alias("page_id"),
-        F.timestamp_millis(_required(F.col("snapshot"))).alias("snapshot_ts"),
-        F.col("value").alias("body"),
-    )
+        F.coalesce(number, F.lit(-1)).alias("page_id"),
+        F.timestamp_millis(millis).alias("snapshot_ts"),
+        F.when(number.isNotNull(), F.col("value")).alias("body"),
+    ).where(F.isnotnull("snapshot_ts"))
 
 
 def _one_download(texts: DataFrame, body: Column) -> DataFrame:
@@ -153,12 +159,3 @@ def _one_download(texts: DataFrame, body: Column) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("snapshot_ts"),
         body.alias("body"),
     )
-
-
-def _file_number() -> Column:
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
-
-
-def _required(part_of_path: Column) -> Column:
-    complaint = F.concat(F.lit("a landed file is not named as expected: "), "_metadata.file_path")
-    return F.coalesce(part_of_path, F.raise_error(complaint))

@@ -47,7 +47,7 @@ def start_feed_ingest(
     checkpoint = store.checkpoints / "feed"
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        payloads = landed.with_empty_responses(batch, checkpoint, batch_no)
+        payloads = landed.with_empty_responses(batch, path, checkpoint, batch_no)
         for step in _in_fetch_order(payloads, polls_per_step) if polls_per_step else [payloads]:
             ingest_feed(step, store, zone)
 
@@ -56,12 +56,12 @@ def start_feed_ingest(
 
 def start_registry_load(path: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Run `load_registry` on the snapshots that have landed at `path` since the last batch."""
+    checkpoint = store.checkpoints / "registry"
 
-    def load(batch: DataFrame, _: int) -> None:
-        load_registry(landed.with_empty_pages(batch, path), store)
+    def load(batch: DataFrame, batch_no: int) -> None:
+        load_registry(landed.with_empty_pages(batch, path, checkpoint, batch_no), store)
 
-    pages = landed.stream_registry(store.spark, path)
-    return runner.start(pages, load, store.checkpoints / "registry", every)
+    return runner.start(landed.stream_registry(store.spark, path), load, checkpoint, every)
 
 
 def new_calls_table(spark: SparkSession, path: str | Location) -> DailyTable:

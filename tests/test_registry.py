@@ -96,18 +96,25 @@ def test_landed_pages(spark, tmp_path):
 
 
 @pytest.mark.parametrize("as_stream", [False, True])
-def test_an_empty_file_refuses_its_snapshot(spark, store, tmp_path, as_stream):
+def test_an_empty_or_misnamed_file_refuses_its_snapshot(spark, store, tmp_path, as_stream):
     folder = tmp_path / "landed" / "snapshot=1704456000000"
     folder.mkdir(parents=True)
     (folder / "1.json").write_text(json.dumps({"users": [user(1)]}))
     (folder / "2.json").touch()
     (folder / "_SUCCESS").touch()
+    for millis, name, text in ((1704456001000, "1.json", ""), (1704456002000, "notes.txt", '{"users":[]}')):
+        (folder.parent / f"snapshot={millis}").mkdir()
+        (folder.parent / f"snapshot={millis}" / name).write_text(text)
     if as_stream:
         start_registry_load(str(folder.parent), store).awaitTermination()
     else:
         load_registry(read_registry(spark, str(folder.parent)), store)
     assert store.registry.history().isEmpty()
-    assert tuples(store.registry.findings()) == [(2, -1, NOON, "bad_page")]
+    assert sorted(tuples(store.registry.findings())) == [
+        (-1, -1, after(seconds=2), "bad_page"),
+        (1, -1, after(seconds=1), "bad_page"),
+        (2, -1, NOON, "bad_page"),
+    ]
 
 
 @pytest.mark.parametrize("suffix", ["json", "jsonl"])
