@@ -1,8 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Copies collapse into one node, and nodes that agree in a band of their MinHash values share a bucket.
-2. Each node lives in one *cell*: a slice of its largest bucket. Two cells that meet in a bucket form a
-   *tile*. So every candidate pair is in exactly one tile, and no tile is large, however large a bucket.
+2. A node's *home* is its largest bucket, and it lives in one *cell*, a slice of that. Where two homes meet
+   in a bucket, each pair of their cells is a *tile*. So every candidate pair is in exactly one tile, and
+   no tile is large, however large a bucket.
 3. Each tile prunes its pairs on their signatures, by the posterior probability of reaching the threshold.
 4. Texts go only to tiles in which they have a surviving pair, and those pairs are verified exactly.
 
@@ -24,9 +25,11 @@ from radiolog.llm.minhash import BayesianPruning, shingles, signatures
 from radiolog.llm.tasks import Columns, identified_texts, map_groups, map_texts
 from radiolog.plans.joins import Salts, broadcast_if_small, salted_join
 from radiolog.plans.scratch import staged
+from radiolog.session import shuffle_partitions
 
 CELL_TEXTS = 1024
 CELL_SHINGLES = 500_000
+MIN_CELL_FILLING = 1 / 8
 # With more pairs than this for each text, one matrix product is cheaper than intersecting each pair.
 DENSE_PAIRS_PER_TEXT = 16
 _MATRIX_COLUMNS = 2048
@@ -146,24 +149,33 @@ class JaccardJoin:
         )
 
 
-def _seats(nodes: DataFrame, shared: DataFrame) -> DataFrame:
-    """A row (node, cell, low, high) for each tile in which a node meets one that shares a bucket with it."""
+def _homes(nodes: DataFrame, shared: DataFrame, salts: Salts) -> DataFrame:
+    """For each `node` that shares a bucket, its `home`: the largest such bucket and its number of slices."""
     homes = shared.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
     load = F.greatest(F.col("n_shingles") / CELL_SHINGLES, F.lit(1 / CELL_TEXTS))
     homes = staged(homes.join(nodes.select("node", load.alias("load")), "node"))
-    n_slices = homes.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("n_slices"))
 
+    # Cells are filled only partly if full ones would exceed a task's share of the candidates.
+    share = (homes.agg(F.sum("load")).first()[0] or 0) / shuffle_partitions(nodes.sparkSession)
+    n_slices = F.ceil(F.sum("load") / min(max(share, MIN_CELL_FILLING), 1))
+    sliced = salts.join(homes, homes.groupBy("bucket").agg(n_slices.alias("n_slices")), "bucket", "node")
+    return sliced.select("node", F.struct("bucket", "n_slices").alias("home"))
+
+
+def _seats(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """A row (node, cell, low, high) for each tile between a node's cell and a home that it meets."""
     salts = Salts.measure(shared, "bucket")
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("node"), "n_slices"))
-    cells = salts.join(homes, n_slices, "bucket", spread_by="node").select("node", cell.alias("cell"))
-    placed = staged(shared.select("bucket", "node").join(cells, "node"))
-    neighbours = placed.select("bucket", F.col("cell").alias("other")).distinct()
-    met = salts.join(placed, neighbours, "bucket", spread_by="node")
-    return (
-        met.select(
-            "node", "cell", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")
-        )
-        .distinct()
+    placed = staged(shared.select("bucket", "node").join(_homes(nodes, shared, salts), "node"))
+    visitors = placed.select("bucket", F.col("home").alias("other")).distinct()
+    met = salts.join(placed, visitors, "bucket", spread_by="node").select("node", "home", "other").distinct()
+
+    cell = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), "home.n_slices"))
+    other_cell = F.xxhash64("other.bucket", "slice")
+    return met.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("other.n_slices") - 1))).select(
+        "node",
+        cell.alias("cell"),
+        F.least(cell, other_cell).alias("low"),
+        F.greatest(cell, other_cell).alias("high"),
     )
 
 
