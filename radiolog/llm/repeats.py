@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from radiolog.llm.arrays import Ragged, find, ranges, run_offsets, running_totals
 from radiolog.llm.counting import most_frequent
+from radiolog.llm.dictionaries import short_texts, train_dictionary
 from radiolog.llm.hashing import GOLDEN, RollingHash, mixed
 from radiolog.llm.suffix_tree import SuffixTree
 from radiolog.llm.tasks import Columns, blocks, identified_texts, map_batches, map_groups
 from radiolog.llm.words import Words, lists_where, word_lists
-from radiolog.plans.scratch import staged
+from radiolog.plans.scratch import checkpointed_and_released, staged
 from radiolog.session import shuffle_partitions
 
 GROUP_SUFFIXES = 40_000
@@ -72,9 +73,10 @@ def remove_repeats(
 
     parcels = map_batches(texts, pack, _PARCEL)
     repeats = map_groups(
-        parcels, ["group"], lambda group: _repeats(group, window), "doc_id long, start long, end long"
+        parcels, ["group"], lambda group: _repeats(group, router.value), "doc_id long, start long, end long"
     )
     spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = checkpointed_and_released(spans)  # The passages leave the disks before the texts are shuffled.
     schema = f"doc_id long, n_words long, n_removed long, spans array<{_SPAN}>, text string"
     return map_batches(
         texts.join(spans, "doc_id", "left"), lambda batches: map(_cut_out, blocks(batches)), schema
@@ -117,22 +119,26 @@ class _Block:
         text_nos = np.searchsorted(self.words.offsets, places, "right") - 1
         return self._doc_ids[text_nos], places - self.words.offsets[text_nos]
 
-    def packed(self, passages: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The compressed text of each stretch of passages."""
-        data, compressor = self.words.data.tobytes(), zstandard.ZstdCompressor()
+    def texts(self, passages: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        """The text of each stretch of passages."""
+        data = self.words.data.tobytes()
         starts = self.words.starts[passages[:, 0]].tolist()
         ends = self.words.ends[passages[:, 2] - 1].tolist()
         texts = [data[start:end] for start, end in zip(starts, ends, strict=True)]
-        return [compressor.compress(b" ".join(texts[first:last])) for first, last in pairwise(offsets)]
+        return (b" ".join(texts[first:last]) for first, last in pairwise(offsets))
 
 
 @dataclass(frozen=True)
 class _Router:
-    """Sends each suffix to the group of its shortest prefix that is not crowded."""
+    """Sends each suffix to the group of its shortest prefix that is not crowded.
+
+    The more groups there are, the less text a block has for each, so a `dictionary` helps to compress it.
+    """
 
     window: int
     n_groups: int
     crowded: np.ndarray
+    dictionary: bytes
 
     @classmethod
     def plan(cls, texts: DataFrame, window: int, group_suffixes: int) -> "_Router":
@@ -156,7 +162,7 @@ class _Router:
         n_groups = max(math.ceil(n_suffixes / group_suffixes), 2 * shuffle_partitions(texts.sparkSession))
         too_many = counts.where(F.col("count") * SAMPLING_INTERVAL > n_suffixes / n_groups / 4)
         crowded = most_frequent(too_many, MAX_CROWDED_PREFIXES)["prefix"].to_numpy().view(np.uint64)
-        return cls(window, n_groups, np.sort(crowded))
+        return cls(window, n_groups, np.sort(crowded), train_dictionary(Ragged.of_bytes(short_texts(texts))))
 
     def parcels(self, rows: pa.RecordBatch) -> Iterator[Columns]:
         """A row for each group with its passages. Those that are known to repeat travel without text."""
@@ -196,17 +202,21 @@ class _Router:
             Ragged(values, offsets).to_lists()
             for values in (*block.locate(start), end - start, anchor - start)
         )
-        packed = block.packed(passages, offsets) if with_text else pa.nulls(len(offsets) - 1)
+        packed = pa.nulls(len(offsets) - 1)
+        if with_text:
+            compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary))
+            packed = [compressor.compress(text) for text in block.texts(passages, offsets)]
         return groups[offsets[:-1]], *lists, packed
 
 
-def _repeats(parcels: pa.RecordBatch, window: int) -> Columns:
+def _repeats(parcels: pa.RecordBatch, router: _Router) -> Columns:
     """The repeated spans (doc_id, start, end) among the passages of one group."""
     doc_ids, starts, sizes, leads = (
         Ragged.of_lists(parcels[name]) for name in ("doc_id", "start", "size", "lead")
     )
     has_text = np.repeat(parcels["packed"].is_valid().to_numpy(zero_copy_only=False), sizes.lengths)
-    texts = pa.array(map(zstandard.decompress, parcels["packed"].drop_null().to_pylist()), pa.binary())
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(router.dictionary))
+    texts = pa.array(map(decompressor.decompress, parcels["packed"].drop_null().to_pylist()), pa.binary())
     hashes = [
         Words.between_spaces(block["text"]).hashes.values
         for block in blocks([pa.record_batch({"text": texts})])
@@ -215,7 +225,7 @@ def _repeats(parcels: pa.RecordBatch, window: int) -> Columns:
     begins, ends = np.zeros_like(sizes.values), sizes.values.copy()
     if hashes:
         found = _repeated_parts(
-            np.concatenate(hashes), sizes.values[has_text], leads.values[has_text], window
+            np.concatenate(hashes), sizes.values[has_text], leads.values[has_text], router.window
         )
         begins[has_text], ends[has_text] = found
     repeats = begins < ends
