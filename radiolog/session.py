@@ -32,8 +32,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a partition per core is enough. Spark's default of 200 is meant for a cluster."""
-    return {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    """Spark's defaults suit a cluster. One machine needs a partition per core, and no job to list folders."""
+    if not is_local(spark):
+        return {}
+    return {
+        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
 
 
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
