@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from radiolog.llm.arrays import Ragged, ranges
 from radiolog.llm.counting import count_keys
 from radiolog.llm.hashing import GOLDEN, mixed, top_bits
-from radiolog.llm.tasks import Columns, map_groups, map_texts, text_or_empty
+from radiolog.llm.tasks import Columns, map_batches, map_texts, text_or_empty
 from radiolog.llm.words import LETTERS, SPACE, code_points, folding
 from radiolog.plans.projections import array_literal
 from radiolog.schemas import LONG
@@ -63,19 +63,11 @@ class LanguageFilters:
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
 
-        def build_filter(members: pa.RecordBatch) -> Columns:
-            bits = np.zeros(1 << filter_bits, bool)
-            for places in _places(members["gram"].to_numpy().view(np.uint64), filter_bits):
-                bits[places] = True
-            return members["language"][:1], [np.packbits(bits).tobytes()]
-
-        # No language has more than 1 / min_frequency members.
         members = _typical_grams(labelled, languages, min_frequency, min_dominance)
-        filters = map_groups(members, ["language"], build_filter, "language int, bits binary")
         slices = np.zeros((-(-len(languages) // 8), 1 << filter_bits), np.uint8)
         rates = np.zeros(len(languages))
-        for language, packed in filters.collect():
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        for language, packed in enumerate(_bloom_filters(members, len(languages), filter_bits)):
+            bits = np.unpackbits(packed, bitorder="little")
             slices[language // 8] |= bits << language % 8
             rates[language] = bits.mean() ** N_HASHES
         return cls(languages, slices, rates)
@@ -146,6 +138,22 @@ def _typical_grams(
     )
 
 
+def _bloom_filters(members: DataFrame, n_languages: int, filter_bits: int) -> np.ndarray:
+    """The bytes of each language's filter. Spark ORs them together 64 bits at a time."""
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            origins = batch["language"].to_numpy().astype(np.int64) << filter_bits
+            for places in _places(batch["gram"].to_numpy().view(np.uint64), filter_bits):
+                yield (origins + places) // 64, 1 << places % 64
+
+    filled = map_batches(members, set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits"))
+    words, bits = (column.to_numpy() for column in filled.toArrow().columns)
+    filters = np.zeros((n_languages, (1 << filter_bits) // 64), "<i8")
+    filters.flat[words] = bits
+    return filters.view(np.uint8)
+
+
 def _grams(texts: pa.Array) -> Iterator[Ragged]:
     """For each order, the hashed n-grams of each text's lower-case letters, with one space between words."""
     points = code_points(texts)
