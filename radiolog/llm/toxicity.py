@@ -100,10 +100,11 @@ class _Minibatch(NamedTuple):
     def of(cls, examples: pa.RecordBatch, bucket_bits: int) -> "_Minibatch":
         bags = _Bags.of(examples["text"], bucket_bits)
         coded = pa.array(bags.subwords.values).dictionary_encode()
-        subwords = Ragged(coded.indices.to_numpy(), bags.subwords.offsets)
-        return cls(
-            replace(bags, subwords=subwords), coded.dictionary.to_numpy(), examples["label"].to_numpy()
+        rows = coded.dictionary.to_numpy().astype(np.int32)
+        subwords = Ragged(coded.indices.to_numpy(), bags.subwords.offsets).astype(
+            np.min_scalar_type(len(rows))
         )
+        return cls(replace(bags, subwords=subwords), rows, examples["label"].to_numpy())
 
 
 @dataclass(frozen=True)
