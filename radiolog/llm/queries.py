@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolog.llm import byte_pairs, contamination
+from radiolog.llm import contamination
+from radiolog.llm.byte_pairs import encode_texts
 from radiolog.llm.chunks import vocabulary_file
 from radiolog.llm.context_mixing import ContextMixer
 from radiolog.llm.jaccard import JaccardJoin
@@ -72,9 +73,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    ranks_file = vocabulary_file(RANKS_FILE, tokenizer_dir)
-    encoded = byte_pairs.encode_texts(read_corpus_table(spark, data_dir, "documents"), ranks_file)
-    return byte_pairs.decode_ids(encoded, ranks_file, keep=encoded.columns).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_texts(docs, vocabulary_file(RANKS_FILE, tokenizer_dir), with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
