@@ -1,4 +1,5 @@
 """Preparation of text corpora for training language models. The rest of the library does not use it.
 
 Operators read only the columns that they are told to read, so other columns never clash with theirs.
+Texts of any length are taken whole.
 """

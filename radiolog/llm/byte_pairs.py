@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding by a file of ranks, with the results of tiktoken.
 
-Pieces of similar length form a padded matrix. In each round, every row merges its leftmost pair of
+Pieces of similar length form a padded matrix. At each step, every row merges its leftmost pair of
 the lowest rank and closes the gap, and rows with nothing left to merge drop out.
 """
 
@@ -45,7 +45,7 @@ def encode_texts(
 
     A null or empty text has no ids. There are no special tokens, so their spellings are ordinary
     text. Repeated rows stay repeated, and nothing is shuffled. `with_decoded` adds what `decode_ids`
-    gives, in the same Python worker, for checking the round trip.
+    gives, in the same Python worker, for checking the round trip. An empty table gives no rows.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec.read(ranks_file, pattern))
 

@@ -46,7 +46,8 @@ def find_leaks(
 
     `benchmark` has the columns item_id and text. Texts and items that are null or shorter than
     `min_tile` tokens match nothing. Documents without an id are skipped. Repeated documents give
-    repeated rows, while repeated items count once. No document is shuffled.
+    repeated rows, while repeated items count once. If either table is empty, so is the result. No
+    document is shuffled.
     """
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1")

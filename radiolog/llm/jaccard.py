@@ -52,7 +52,7 @@ class JaccardJoin:
         Two documents are linked if their similarity is at least the threshold. Words are what lies
         between ASCII white space. A text with too few words for a shingle links only with its copies,
         and one that is null or has no word with nothing. Rows without an id are skipped. Rows with one
-        id are one document, whose text is the one with the greatest hash.
+        id are one document, whose text is the one with the greatest hash. An empty table gives no rows.
         """
         texts = identified_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
         members = staged(self._sketches(texts))

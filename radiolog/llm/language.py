@@ -79,7 +79,8 @@ class LanguageFilters:
 
         The score estimates which share of the text's n-grams that language has. Ties go to the commoner
         language. A text that is null or has no letter is `und` with score 0, and so is every text if no
-        language was learned. Repeated rows stay repeated, and nothing is shuffled.
+        language was learned. Repeated rows stay repeated, an empty table gives no rows, and nothing is
+        shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double"

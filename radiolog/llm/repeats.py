@@ -60,7 +60,7 @@ def remove_repeats(
     removed `spans` as word positions, and the remaining `text` with one space between words.
 
     A null text has no words. Rows without an id are skipped. Rows with one id each count as an
-    occurrence, and each loses the spans found in any of them.
+    occurrence, and each loses the spans found in any of them. An empty table gives no rows.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")

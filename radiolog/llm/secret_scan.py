@@ -85,7 +85,7 @@ class SecretLedger:
 
         `keep` is whatever tells where a text lies, such as a path and a revision; it may be null or
         repeated. Findings (kind, start, end) count code points, exclude their end and are ordered by
-        start and then by rule. A null text is the empty blob, which has none.
+        start and then by rule. A null text is the empty blob, which has none. An empty table gives no rows.
         """
         keep = [name for name in keep if name.lower() not in ("blob", "findings")]
         paths = staged(versions.select(F.struct(*keep).alias("path"), blob_of(text_col).alias("blob")))

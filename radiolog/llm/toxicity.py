@@ -167,7 +167,7 @@ class ToxicityModel:
         """For each row, the columns `keep`, the probability `score` that its text is toxic, and `predicted`.
 
         That is 1 from `threshold` on. A null or empty text has an empty bag and gets the bias alone.
-        Repeated rows stay repeated, and nothing is shuffled.
+        Repeated rows stay repeated, an empty table gives no rows, and nothing is shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

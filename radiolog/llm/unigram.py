@@ -48,7 +48,7 @@ class UnigramModel:
 
         The counts of the `n_broadcast` commonest tokens go to the texts, and all other tokens are joined
         to theirs, so no frequent token is shuffled. A null or empty text is the end token alone.
-        Repeated rows stay repeated.
+        Repeated rows stay repeated, and an empty table gives no rows.
         """
         common = most_frequent(self.counts, n_broadcast).sort_by("key")
         table = docs.sparkSession.sparkContext.broadcast(

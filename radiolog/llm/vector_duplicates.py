@@ -77,7 +77,7 @@ def near_duplicate_vectors(
     A pair right at `min_cosine` is linked with probability `recall`, a closer one more surely, and one
     below it never. Vectors that are null, empty or zero, or have a null or non-finite component, link
     with nothing, and nor do vectors of different lengths. Rows without an id are skipped, and of rows
-    with one id the greatest vector counts.
+    with one id the greatest vector counts. An empty table gives no rows.
     """
     members = staged(_members(rows, id_col, vector_col))
     usable = members.where(F.col("digest").isNotNull())
