@@ -13,6 +13,7 @@ four bits of a *nibble*, half a byte, share one table lookup.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,13 @@ INERTIA = 200
 # Weights are updated after so many bytes of a text, then after twice as many, up to the longest step.
 FIRST_STEP, LONGEST_STEP = 64, 4096
 
-# A slot of the hash table holds a context of up to 45 bits and the number of its row of logits.
-_ROW_BITS, _SLOT_BITS = 19, 21
-MAX_ORDER, MAX_CONTEXTS = 5, (1 << _ROW_BITS) - 1
+MAX_ORDER = 5
+# The hash table grows with the corpus up to this many contexts, of which each takes about 110 bytes.
+MAX_CONTEXTS = 2_000_000
+# A slot has the number of a context's row in its low bits, and the low bits of that context's hash above.
+_ROW_BITS = 24
+_MIN_SLOT_BITS = 12
+_NODES = 15
 _LOGIT_UNIT = 0.1
 _CERTAINTY_LEVELS = 8
 _END = "\n"
@@ -46,18 +51,27 @@ _SCORING_BLOCK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """`logits[row, nibble]` has four bytes: a context's log odds for each bit of that nibble in turn."""
+    """Each context has a row of `log_odds`: those of a 1 at each node of the binary tree of a nibble."""
 
     orders: tuple[int, ...]
     slots: np.ndarray
-    logits: np.ndarray
+    log_odds: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, text_col: str = "text", orders: Sequence[int] = ORDERS) -> "ContextMixer":
-        """Count what follows every context in all texts. The most frequent contexts fill the hash table.
-
-        Where a context is unknown or has lost its slot to a commoner one, shorter ones predict alone.
+    def learn(
+        cls,
+        docs: DataFrame,
+        text_col: str = "text",
+        orders: Sequence[int] = ORDERS,
+        max_contexts: int = MAX_CONTEXTS,
+    ) -> "ContextMixer":
+        """Count what follows every context in all texts, and put the contexts in a hash table.
+
+        The table is broadcast, so of more than `max_contexts` it takes the most frequent. Where a context
+        is unknown or has lost its slot to a commoner one, shorter ones predict alone.
         """
+        if max_contexts >= 1 << _ROW_BITS:
+            raise ValueError(f"max_contexts must be below {1 << _ROW_BITS}")
         orders = tuple(sorted(set(orders)))
         if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER:
             raise ValueError(f"orders must lie between 0 and {MAX_ORDER}")
@@ -67,24 +81,26 @@ class ContextMixer:
         )
         predictors = map_batches(
             _nibble_counts(grams, orders),
-            lambda batches: map(_with_logits, batches),
-            "context long, count long, logits binary",
+            lambda batches: map(_with_log_odds, batches),
+            "context long, count long, log_odds binary",
         )
-        chosen = most_frequent(staged(predictors), MAX_CONTEXTS)
+        chosen = most_frequent(staged(predictors), max_contexts)
         chosen = chosen.sort_by([("count", "descending"), ("context", "ascending")])
 
-        contexts = chosen["context"].to_numpy().view(np.uint64) << _ROW_BITS
-        taken, rows = np.unique(top_bits(contexts * GOLDEN, _SLOT_BITS), return_index=True)
-        slots = np.zeros(1 << _SLOT_BITS, np.uint64)
-        slots[taken] = contexts[rows] | rows.view(np.uint64)
-        logits = Ragged.of_bytes(chosen["logits"].combine_chunks()).values.view(np.uint32).reshape(-1, 16)
+        hashes = chosen["context"].to_numpy().view(np.uint64) * GOLDEN
+        slot_bits = max(len(hashes).bit_length() + 1, _MIN_SLOT_BITS)
+        taken, rows = np.unique(top_bits(hashes, slot_bits), return_index=True)
+        slots = np.full(1 << slot_bits, len(hashes), np.uint64)
+        slots[taken] = hashes[rows] << _ROW_BITS | rows.view(np.uint64)
+        log_odds = Ragged.of_bytes(chosen["log_odds"].combine_chunks()).values.view(np.int8)
         # The last row stands for any unknown context, which has no opinion.
-        return cls(orders, slots, np.pad(logits, ((0, 1), (0, 0))))
+        return cls(orders, slots, np.pad(log_odds, (0, _NODES)).reshape(-1, _NODES))
 
     def score(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row, the columns `keep`, the log10 probability `score` of its text and `bits_per_byte`.
 
-        A null or empty text is its end alone. Repeated rows stay repeated, and nothing is shuffled.
+        A null or empty text is its end alone. Repeated rows stay repeated, an empty table gives no rows,
+        and nothing is shuffled. A model that has learned nothing spends eight bits on every byte.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -111,18 +127,26 @@ class ContextMixer:
             done, step = done + step, min(2 * step, LONGEST_STEP)
         return nats / math.log(2), histories.lengths
 
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """For each row and nibble, four bytes: the log odds of each bit of that nibble in turn."""
+        reached = (16 + np.arange(16)[:, None]) >> np.arange(3, -1, -1)
+        paths = np.take(self.log_odds, (reached >> 1) - 1, axis=1)
+        paths *= (2 * (reached & 1) - 1).astype(np.int8)
+        return paths.view(np.uint32)
+
     def _predict(self, histories: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
         """The log odds [order, bit, nibble] of the bits that end each history, and which orders know it."""
-        nibbles, before = (histories & 15).view(np.int64), histories >> 4 << _ROW_BITS
+        nibbles, before = (histories & 15).view(np.int64), histories >> 4
         logits = np.empty((len(self.orders), 4, len(histories)), np.float32)
-        gates, unknown = np.zeros(len(histories), np.uint8), len(self.logits) - 1
+        gates, unknown = np.zeros(len(histories), np.uint8), len(self.log_odds) - 1
         for order_no, order in enumerate(self.orders):
-            marker = _marker(order, half) << _ROW_BITS
-            contexts = before & marker - 1 | marker
-            entries = np.take(self.slots, top_bits(contexts * GOLDEN, _SLOT_BITS))
-            rows = np.minimum(entries ^ contexts, unknown)  # Another context's entry leaves high bits set.
+            marker = _marker(order, half)
+            hashes = (before & marker - 1 | marker) * GOLDEN
+            entries = np.take(self.slots, top_bits(hashes, len(self.slots).bit_length() - 1))
+            rows = np.minimum(entries ^ hashes << _ROW_BITS, unknown)  # Another context leaves high bits set.
             gates += (rows != unknown).view(np.uint8) * np.uint8(1 << order_no)
-            packed = np.take(self.logits, rows.view(np.int64) << 4 | nibbles)
+            packed = np.take(self._paths, rows.view(np.int64) << 4 | nibbles)
             logits[order_no] = packed.view(np.int8).reshape(-1, 4).T
         logits *= _LOGIT_UNIT
         return logits, gates
@@ -197,12 +221,9 @@ def _nibble_counts(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
     )
 
 
-def _with_logits(rows: pa.RecordBatch) -> Columns:
+def _with_log_odds(rows: pa.RecordBatch) -> Columns:
     counts = Ragged.of_lists(rows["counts"]).values.reshape(-1, 16)
-    logits = np.empty((len(counts), 16, 4), np.int8)
-    for bit in range(4):
-        log_counts = np.log(counts.reshape(len(counts), 2 << bit, -1).sum(axis=2) + PSEUDO_COUNT)
-        branch = np.arange(16) >> 3 - bit
-        log_odds = log_counts[:, branch] - log_counts[:, branch ^ 1]
-        logits[:, :, bit] = np.rint(log_odds / _LOGIT_UNIT).clip(-127, 127)
-    return rows["context"], counts.sum(axis=1), Ragged.of_matrix(logits.reshape(-1, 64)).to_binary()
+    levels = (counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) for bit in range(4))
+    zeros, ones = np.concatenate(list(levels), axis=1).transpose(2, 0, 1) + PSEUDO_COUNT
+    log_odds = np.rint(np.log(ones / zeros) / _LOGIT_UNIT).clip(-127, 127).astype(np.int8)
+    return rows["context"], counts.sum(axis=1), Ragged.of_matrix(log_odds).to_binary()
