@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiolog.llm.arrays import Ragged, ranges
+from radiolog.llm.arrays import Ragged, find, ranges
 from radiolog.llm.counting import count_keys, most_frequent
 from radiolog.llm.hashing import GOLDEN, top_bits
 from radiolog.llm.tasks import Columns, map_batches, map_texts, text_or_empty
@@ -50,13 +50,56 @@ _SCORING_BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
-class ContextMixer:
-    """Each context has a row of `log_odds`: those of a 1 at each node of the binary tree of a nibble."""
+class _ContextTable:
+    """Each context has a row of `log_odds`: those of a 1 at each node of the binary tree of a nibble.
+
+    The first context to ask for a slot gets it. The hashes of the others are kept in order, as `displaced`.
+    """
 
-    orders: tuple[int, ...]
     slots: np.ndarray
+    displaced: np.ndarray
+    displaced_rows: np.ndarray
     log_odds: np.ndarray
 
+    @classmethod
+    def of(cls, contexts: np.ndarray, log_odds: pa.Array) -> "_ContextTable":
+        hashes, unknown = contexts.view(np.uint64) * GOLDEN, len(contexts)
+        slot_bits = max(len(hashes).bit_length() + 1, _MIN_SLOT_BITS)
+        taken, rows = np.unique(top_bits(hashes, slot_bits), return_index=True)
+        slots = np.full(1 << slot_bits, unknown, np.uint64)
+        slots[taken] = hashes[rows] << _ROW_BITS | rows.view(np.uint64)
+        others = np.delete(np.arange(len(hashes)), rows)
+        others = others[np.argsort(hashes[others])]
+        # The last row stands for any unknown context, which has no opinion.
+        padded = np.pad(Ragged.of_bytes(log_odds).values.view(np.int8), (0, _NODES))
+        return cls(slots, hashes[others], np.append(others, unknown), padded.reshape(-1, _NODES))
+
+    def look_up(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each context, and whether it is known."""
+        hashes, unknown = contexts * GOLDEN, len(self.log_odds) - 1
+        entries = np.take(self.slots, top_bits(hashes, len(self.slots).bit_length() - 1))
+        rows = np.minimum(entries ^ hashes << _ROW_BITS, unknown)  # Another context leaves high bits set.
+        missed = np.flatnonzero(rows == unknown)
+        collided = missed[entries[missed] != unknown]
+        rows[collided] = self.displaced_rows[find(self.displaced, hashes[collided])]
+        return rows.view(np.int64), rows != unknown
+
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """For each row and nibble, four bytes: the log odds of each bit of that nibble in turn."""
+        reached = (16 + np.arange(16)[:, None]) >> np.arange(3, -1, -1)
+        paths = np.take(self.log_odds, (reached >> 1) - 1, axis=1)
+        paths *= (2 * (reached & 1) - 1).astype(np.int8)
+        return paths.view(np.uint32)
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """The predictors of all trained contexts."""
+
+    orders: tuple[int, ...]
+    common: _ContextTable
+
     @classmethod
     def learn(
         cls,
@@ -68,7 +111,7 @@ class ContextMixer:
         """Count what follows every context in all texts, and put the contexts in a hash table.
 
         The table is broadcast, so of more than `max_contexts` it takes the most frequent. Where a context
-        is unknown or has lost its slot to a commoner one, shorter ones predict alone.
+        is unknown, shorter ones predict alone.
         """
         if max_contexts >= 1 << _ROW_BITS:
             raise ValueError(f"max_contexts must be below {1 << _ROW_BITS}")
@@ -86,15 +129,8 @@ class ContextMixer:
         )
         chosen = most_frequent(staged(predictors), max_contexts)
         chosen = chosen.sort_by([("count", "descending"), ("context", "ascending")])
-
-        hashes = chosen["context"].to_numpy().view(np.uint64) * GOLDEN
-        slot_bits = max(len(hashes).bit_length() + 1, _MIN_SLOT_BITS)
-        taken, rows = np.unique(top_bits(hashes, slot_bits), return_index=True)
-        slots = np.full(1 << slot_bits, len(hashes), np.uint64)
-        slots[taken] = hashes[rows] << _ROW_BITS | rows.view(np.uint64)
-        log_odds = Ragged.of_bytes(chosen["log_odds"].combine_chunks()).values.view(np.int8)
-        # The last row stands for any unknown context, which has no opinion.
-        return cls(orders, slots, np.pad(log_odds, (0, _NODES)).reshape(-1, _NODES))
+        common = _ContextTable.of(chosen["context"].to_numpy(), chosen["log_odds"].combine_chunks())
+        return cls(orders, common)
 
     def score(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row, the columns `keep`, the log10 probability `score` of its text and `bits_per_byte`.
@@ -127,26 +163,16 @@ class ContextMixer:
             done, step = done + step, min(2 * step, LONGEST_STEP)
         return nats / math.log(2), histories.lengths
 
-    @cached_property
-    def _paths(self) -> np.ndarray:
-        """For each row and nibble, four bytes: the log odds of each bit of that nibble in turn."""
-        reached = (16 + np.arange(16)[:, None]) >> np.arange(3, -1, -1)
-        paths = np.take(self.log_odds, (reached >> 1) - 1, axis=1)
-        paths *= (2 * (reached & 1) - 1).astype(np.int8)
-        return paths.view(np.uint32)
-
     def _predict(self, histories: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
         """The log odds [order, bit, nibble] of the bits that end each history, and which orders know it."""
         nibbles, before = (histories & 15).view(np.int64), histories >> 4
         logits = np.empty((len(self.orders), 4, len(histories)), np.float32)
-        gates, unknown = np.zeros(len(histories), np.uint8), len(self.log_odds) - 1
+        gates = np.zeros(len(histories), np.uint8)
         for order_no, order in enumerate(self.orders):
-            marker = _marker(order, half)
-            hashes = (before & marker - 1 | marker) * GOLDEN
-            entries = np.take(self.slots, top_bits(hashes, len(self.slots).bit_length() - 1))
-            rows = np.minimum(entries ^ hashes << _ROW_BITS, unknown)  # Another context leaves high bits set.
-            gates += (rows != unknown).view(np.uint8) * np.uint8(1 << order_no)
-            packed = np.take(self._paths, rows.view(np.int64) << 4 | nibbles)
+            contexts = _contexts(before, order, half)
+            rows, known = self.common.look_up(contexts)
+            packed = np.take(self.common.paths, rows << 4 | nibbles)
+            gates += known.view(np.uint8) * np.uint8(1 << order_no)
             logits[order_no] = packed.view(np.int8).reshape(-1, 4).T
         logits *= _LOGIT_UNIT
         return logits, gates
@@ -205,6 +231,11 @@ def _marker(order: int, half: int) -> int:
     return 1 << 8 * order + 4 * half
 
 
+def _contexts(before: np.ndarray, order: int, half: int) -> np.ndarray:
+    marker = _marker(order, half)
+    return before & marker - 1 | marker
+
+
 def _nibble_counts(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
     """For each `context` of each order, how often each of the 16 nibbles followed it."""
     events = []

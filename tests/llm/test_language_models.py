@@ -90,6 +90,15 @@ def test_the_probabilities_of_all_nibbles_add_up_to_one(mixer, half):
         assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_trained_context_is_known(spark):
+    text = random.Random(6).randbytes(3000).hex()
+    model = ContextMixer.learn(documents(spark, [text]))
+    histories = context_mixing._histories(pa.array([text]))
+    for half in range(2):
+        _, gates = model._predict(histories.values >> 4 * (1 - half), half)
+        assert (gates == (1 << len(model.orders)) - 1).all()
+
+
 def test_odd_rows_score_as_they_do_alone(spark, mixer):
     rows = [
         *enumerate([*ODD_TEXTS, prose(random.Random(5), 100_000), "a" * 50_000]), (4, "x"), (None, " X\n")
