@@ -11,21 +11,24 @@ four bits of a *nibble*, half a byte, share one table lookup.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from radiolog.llm.arrays import Ragged, find, ranges
+from radiolog.llm.arrays import Ragged, distinct, find, ranges
 from radiolog.llm.counting import count_keys, most_frequent
 from radiolog.llm.hashing import GOLDEN, top_bits
-from radiolog.llm.tasks import Columns, map_batches, map_texts, text_or_empty
+from radiolog.llm.tasks import Columns, blocks, map_batches, map_texts, text_or_empty
 from radiolog.llm.words import word_lists
+from radiolog.plans.joins import salted_join
 from radiolog.plans.scratch import staged
 
 ORDERS = (1, 2, 3, 5)
@@ -37,16 +40,19 @@ INERTIA = 200
 FIRST_STEP, LONGEST_STEP = 64, 4096
 
 MAX_ORDER = 5
-# The hash table grows with the corpus up to this many contexts, of which each takes about 110 bytes.
+# So many contexts at most are broadcast, of which each takes about 110 bytes. All others are joined.
 MAX_CONTEXTS = 2_000_000
 # A slot has the number of a context's row in its low bits, and the low bits of that context's hash above.
 _ROW_BITS = 24
 _MIN_SLOT_BITS = 12
+# Up to this order there are so few possible contexts that each can have its own place, without hashing.
+_SHORT_ORDER = 2
 _NODES = 15
 _LOGIT_UNIT = 0.1
 _CERTAINTY_LEVELS = 8
 _END = "\n"
 _SCORING_BLOCK_BYTES = 1 << 18
+_SCORES = "score double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
@@ -77,13 +83,25 @@ class _ContextTable:
     def look_up(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each context, and whether it is known."""
         hashes, unknown = contexts * GOLDEN, len(self.log_odds) - 1
-        entries = np.take(self.slots, top_bits(hashes, len(self.slots).bit_length() - 1))
+        entries = np.take(self.slots, top_bits(hashes, len(self.slots).bit_length() - 1), mode="wrap")
         rows = np.minimum(entries ^ hashes << _ROW_BITS, unknown)  # Another context leaves high bits set.
         missed = np.flatnonzero(rows == unknown)
         collided = missed[entries[missed] != unknown]
         rows[collided] = self.displaced_rows[find(self.displaced, hashes[collided])]
         return rows.view(np.int64), rows != unknown
 
+    def look_up_order(self, contexts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """`look_up` for contexts of one order, which is faster in a table that is used many times."""
+        if order > _SHORT_ORDER:
+            return self.look_up(contexts)
+        rows = np.take(self._short_rows, contexts.view(np.int64), mode="wrap")
+        return rows, rows != len(self.log_odds) - 1
+
+    @cached_property
+    def _short_rows(self) -> np.ndarray:
+        parts = np.arange(2 * _marker(_SHORT_ORDER, 1), dtype=np.uint64).reshape(32, -1)
+        return np.concatenate([self.look_up(part)[0].astype(np.int32) for part in parts])
+
     @cached_property
     def paths(self) -> np.ndarray:
         """For each row and nibble, four bytes: the log odds of each bit of that nibble in turn."""
@@ -95,10 +113,11 @@ class _ContextTable:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors of all trained contexts."""
+    """The `common` contexts are in memory. Any `rare` ones stay a table, as large as it needs to be."""
 
     orders: tuple[int, ...]
     common: _ContextTable
+    rare: DataFrame | None = None
 
     @classmethod
     def learn(
@@ -108,10 +127,10 @@ class ContextMixer:
         orders: Sequence[int] = ORDERS,
         max_contexts: int = MAX_CONTEXTS,
     ) -> "ContextMixer":
-        """Count what follows every context in all texts, and put the contexts in a hash table.
+        """Count what follows every context in all texts.
 
-        The table is broadcast, so of more than `max_contexts` it takes the most frequent. Where a context
-        is unknown, shorter ones predict alone.
+        `max_contexts` says how many of the most frequent are held in memory, and changes no score. Where
+        a context never occurred in these texts, shorter ones predict alone.
         """
         if max_contexts >= 1 << _ROW_BITS:
             raise ValueError(f"max_contexts must be below {1 << _ROW_BITS}")
@@ -127,29 +146,53 @@ class ContextMixer:
             lambda batches: map(_with_log_odds, batches),
             "context long, count long, log_odds binary",
         )
-        chosen = most_frequent(staged(predictors), max_contexts)
+        predictors = staged(predictors)
+        chosen = most_frequent(predictors, max_contexts)
         chosen = chosen.sort_by([("count", "descending"), ("context", "ascending")])
         common = _ContextTable.of(chosen["context"].to_numpy(), chosen["log_odds"].combine_chunks())
-        return cls(orders, common)
+        if len(chosen) == predictors.count():
+            return cls(orders, common)
+        if len(chosen):
+            predictors = predictors.where(F.col("count") < chosen["count"][-1].as_py())
+        return cls(orders, common, predictors.drop("count"))
 
     def score(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row, the columns `keep`, the log10 probability `score` of its text and `bits_per_byte`.
 
-        A null or empty text is its end alone. Repeated rows stay repeated, an empty table gives no rows,
-        and nothing is shuffled. A model that has learned nothing spends eight bits on every byte.
+        A null or empty text is its end alone. Repeated rows stay repeated, and an empty table gives no
+        rows. A model that has learned nothing spends eight bits on every byte. Rare contexts are joined
+        to the texts that have them; if the model has none, nothing is shuffled.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = docs.sparkSession.sparkContext.broadcast(replace(self, rare=None))
+        if self.rare is not None:
+            return _score_with_rare(docs, text_col, keep, model, self.rare)
 
         def compute(texts: pa.Array) -> Columns:
-            bits, n_bytes = model.value.code_lengths(texts)
-            return -bits * math.log10(2), bits / n_bytes
+            return _scores(*model.value.code_lengths(texts))
 
-        return map_texts(
-            docs, text_col, compute, "score double, bits_per_byte double", keep, _SCORING_BLOCK_BYTES
-        )
+        return map_texts(docs, text_col, compute, _SCORES, keep, _SCORING_BLOCK_BYTES)
 
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def uncommon_contexts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text's number and a context of it that is not in memory, each once."""
+        histories = _histories(texts)
+        owners, text_nos, missing = histories.owners, [], []
+        for half in range(2):
+            before = histories.values >> 4 * (2 - half)
+            for order in self.orders:
+                contexts = _contexts(before, order, half)
+                missed = np.flatnonzero(~self.common.look_up_order(contexts, order)[1])
+                text_nos.append(owners[missed])
+                missing.append(contexts[missed])
+        contexts, context_nos = np.unique(np.concatenate(missing).view(np.int64), return_inverse=True)
+        pairs = distinct(np.concatenate(text_nos) << 32 | context_nos)
+        return pairs >> 32, contexts[pairs & (1 << 32) - 1]
+
+    def code_lengths(
+        self, texts: pa.Array, fetched: Sequence[_ContextTable] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its number of bytes. All texts advance step by step together."""
+        if self.rare is not None:
+            raise ValueError("only score() can reach the contexts that are not in memory")
         histories = _histories(texts)
         mixers = [_Mixer(len(texts), len(self.orders)) for _ in range(2)]
         nats, done, step = np.zeros(len(texts)), 0, FIRST_STEP
@@ -158,20 +201,26 @@ class ContextMixer:
             current = histories.values[ranges(histories.starts[active] + done, sizes)]
             text_nos = np.repeat(active, sizes)
             for half, mixer in enumerate(mixers):
-                costs = mixer.code(*self._predict(current >> 4 * (1 - half), half), text_nos)
+                costs = mixer.code(*self._predict(current >> 4 * (1 - half), half, fetched), text_nos)
                 nats[active] += Ragged.of_lengths(costs, sizes).sums(float)
             done, step = done + step, min(2 * step, LONGEST_STEP)
         return nats / math.log(2), histories.lengths
 
-    def _predict(self, histories: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
+    def _predict(
+        self, histories: np.ndarray, half: int, fetched: Sequence[_ContextTable] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The log odds [order, bit, nibble] of the bits that end each history, and which orders know it."""
         nibbles, before = (histories & 15).view(np.int64), histories >> 4
         logits = np.empty((len(self.orders), 4, len(histories)), np.float32)
         gates = np.zeros(len(histories), np.uint8)
         for order_no, order in enumerate(self.orders):
             contexts = _contexts(before, order, half)
-            rows, known = self.common.look_up(contexts)
-            packed = np.take(self.common.paths, rows << 4 | nibbles)
+            rows, known = self.common.look_up_order(contexts, order)
+            packed = np.take(self.common.paths, rows << 4 | nibbles, mode="wrap")
+            for table in fetched:
+                missed = np.flatnonzero(~known)
+                rows, known[missed] = table.look_up(contexts[missed])
+                packed[missed] = np.take(table.paths, rows << 4 | nibbles[missed])
             gates += known.view(np.uint8) * np.uint8(1 << order_no)
             logits[order_no] = packed.view(np.int8).reshape(-1, 4).T
         logits *= _LOGIT_UNIT
@@ -192,18 +241,67 @@ class _Mixer:
     def code(self, logits: np.ndarray, gates: np.ndarray, text_nos: np.ndarray) -> np.ndarray:
         """The cost in nats of each nibble under the present weights, which then learn from them all."""
         weight_nos = text_nos * self._n_gates + gates
-        mixed = np.einsum("on,obn->bn", np.take(self._weights, weight_nos, axis=1), logits)
-        certainty = np.minimum(np.abs(mixed), _CERTAINTY_LEVELS - 1).astype(np.int32)
-        gain_nos = text_nos * _CERTAINTY_LEVELS + certainty
-        odds_against = np.exp((np.take(self._gains, gain_nos) * -mixed).clip(-20, 20))
+        # All indices are in range; "wrap" is only faster than the default mode.
+        mixed = np.einsum("on,obn->bn", np.take(self._weights, weight_nos, axis=1, mode="wrap"), logits)
+        # These arrays are large, so each is overwritten once it has served.
+        certainty = np.abs(mixed)
+        gain_nos = np.minimum(certainty, _CERTAINTY_LEVELS - 1, out=certainty).astype(np.int64)
+        gain_nos += text_nos * _CERTAINTY_LEVELS
+        against = np.take(-self._gains, gain_nos, out=certainty, mode="wrap")
+        against *= mixed
+        odds_against = np.exp(against.clip(-20, 20, out=against), out=against)
         total = 1 + odds_against
 
-        errors = odds_against / total
+        errors = np.divide(odds_against, total, out=odds_against)
         _learn(self._weights, self._weight_ages, weight_nos, np.einsum("bn,obn->on", errors, logits))
-        _learn(self._gains, self._gain_ages, gain_nos.ravel(), (errors * mixed).reshape(1, -1))
+        errors *= mixed
+        _learn(self._gains, self._gain_ages, gain_nos.ravel(), errors.reshape(1, -1))
         return np.log(total.prod(axis=0))
 
 
+def _score_with_rare(
+    docs: DataFrame, text_col: str, keep: Sequence[str], model: Broadcast, rare: DataFrame
+) -> DataFrame:
+    """One pass asks `rare` for the contexts that `model` lacks, and a second scores with the answers."""
+    scores = StructType.fromDDL(_SCORES)
+    kept = docs.select(*(name for name in keep if name.lower() not in scores.names)).schema
+    carried = [f"kept_{place}" for place in range(len(kept))]
+    rows = docs.select(*kept.names, text_or_empty(text_col)).toDF(*carried, "text")
+    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in blocks(batches, _SCORING_BLOCK_BYTES):
+            text_nos, contexts = model.value.uncommon_contexts(block["text"])
+            yield block["row"].take(text_nos), contexts
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in blocks(batches, _SCORING_BLOCK_BYTES):
+            lengths = model.value.code_lengths(block["text"], _tables_of(block["fetched"].flatten()))
+            yield *(block[name] for name in carried), *_scores(*lengths)
+
+    wanted = staged(map_batches(rows.select("row", "text"), ask, "row long, context long"))
+    fetched = (
+        salted_join(wanted, rare.hint("merge"), "context", spread_by="row")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("context", "log_odds")).alias("fetched"))
+    )
+    joined = rows.join(fetched.hint("merge"), "row", "left")
+    return map_batches(joined, compute, StructType([*kept, *scores]))
+
+
+def _tables_of(predictors: pa.StructArray) -> list[_ContextTable]:
+    """Each context once, in as many tables as it takes for a slot to hold the number of any row."""
+    contexts, places = np.unique(predictors.field("context").to_numpy(), return_index=True)
+    log_odds, size = predictors.field("log_odds").take(places), (1 << _ROW_BITS) - 1
+    parts = (slice(start, start + size) for start in range(0, len(contexts), size))
+    return [_ContextTable.of(contexts[part], log_odds[part]) for part in parts]
+
+
+def _scores(bits: np.ndarray, n_bytes: np.ndarray) -> Columns:
+    return -bits * math.log10(2), bits / n_bytes
+
+
 def _learn(table: np.ndarray, ages: np.ndarray, columns: np.ndarray, gradients: np.ndarray) -> None:
     """A step of gradient descent on each used column, which is smaller the more the column has seen."""
     ages += np.bincount(columns, minlength=len(ages))

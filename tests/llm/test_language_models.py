@@ -99,6 +99,19 @@ def test_every_trained_context_is_known(spark):
         assert (gates == (1 << len(model.orders)) - 1).all()
 
 
+@pytest.mark.parametrize("max_contexts", [0, 300])
+def test_scores_do_not_depend_on_how_many_contexts_are_in_memory(spark, sentences, max_contexts):
+    training = documents(spark, [*sentences, "редкий язык"])
+    rows = [*enumerate([*sentences, *ODD_TEXTS, "редкий язык", prose(random.Random(7), 3000)])]
+    docs, keep = table(spark, [*rows, (None, "x"), (None, "x")]), ["doc_id", "text", "score"]
+    whole, split = (
+        sorted(model.score(docs, keep=keep).collect(), key=lambda row: str(row.doc_id))
+        for model in (ContextMixer.learn(training), ContextMixer.learn(training, max_contexts=max_contexts))
+    )
+    for row, expected in zip(split, whole, strict=True):
+        assert row[:2] == expected[:2] and row[2:] == pytest.approx(expected[2:])
+
+
 def test_odd_rows_score_as_they_do_alone(spark, mixer):
     rows = [
         *enumerate([*ODD_TEXTS, prose(random.Random(5), 100_000), "a" * 50_000]), (4, "x"), (None, " X\n")
