@@ -5,6 +5,7 @@ then scored on all fields: agreement adds evidence, a conflict takes it away, an
 nothing. A profile joins its best match, unless it stands between two that do not match each other.
 """
 
+import itertools
 import unicodedata
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,8 @@ from radiolog.operators.registry.history import current_users
 from radiolog.operators.registry.identity import callsign_key, group_sizes
 from radiolog.plans.components import linked_by_keys
 from radiolog.plans.joins import salted_join
-from radiolog.plans.projections import computed_once
 from radiolog.plans.scratch import checkpointed
+from radiolog.session import shuffle_partitions
 
 # The evidence of each field if it agrees, and what a match needs in all.
 POINTS = {"name": 45, "surname": 45, "city": 30, "state": 6, "country": 4}
@@ -26,6 +27,8 @@ INITIAL_POINTS = 15
 FIRST_NAME_POINTS = 35
 # A word that goes with so many different names is a name in its own right, and no slip for another such.
 ESTABLISHED_USES = 3
+# A key with more holders than this is split by place, and then into tiles with about so many on each side.
+TILE_PROFILES = 64
 
 _LATIN_LETTERS = [chr(code) for code in range(0xC0, 0x250)]
 _WITHOUT_ACCENTS = [unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS]
@@ -72,7 +75,7 @@ def _holdings(history: DataFrame) -> DataFrame:
     is_vague = (F.length("fields.name") == 1) | F.isnull("fields.city")
     profiles = entries.groupBy("id", "fields").agg(F.count_if(~is_vague).alias("standing"))
     profiles = _with_established_words(checkpointed(profiles.select("id", "standing", "fields.*")))
-    joined = salted_join(entries, _best_matches(_candidates(profiles)), "id", "radio_id", "left")
+    joined = salted_join(entries, _best_matches(_matches(profiles)), "id", "radio_id", "left")
     return (
         joined.where("is_ambiguous IS NOT TRUE")
         .select(
@@ -89,8 +92,8 @@ def _with_established_words(profiles: DataFrame) -> DataFrame:
     return profiles
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs (one, other), both ways. A profile meets the two of highest standing under each of its keys."""
+def _shared_keys(profiles: DataFrame) -> DataFrame:
+    """Each `profile` with every `key` that another has too, and that key's `n_holders`."""
 
     def keys_for(word: str, *others: Column | str) -> Column:
         return F.transform(_slip_forms(F.col(word)), lambda form: F.xxhash64(form, *others))
@@ -103,39 +106,81 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         F.array(*(F.xxhash64(given, "surname", "city") for given in ("first_name", _initial("name")))),
         F.array(F.xxhash64(both_names)),
     )
-    # Each key also stands with the place, so that namesakes elsewhere cannot crowd out a neighbour.
-    scoped = F.array("key", F.xxhash64("key", "country"), F.xxhash64("key", "country", "state"))
-    keyed = profiles.withColumn("key", F.explode(F.array_distinct(keys)))
-    keyed = checkpointed(keyed.select("id", "standing", F.explode(F.array_distinct(scoped)).alias("key")))
-
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("standing"), "id"))
-    leaders = keyed.select("key", F.col("id").alias("other_id"), place.alias("place")).where("place <= 2")
-    met = salted_join(keyed, leaders, "key", spread_by="id").where("id != other_id")
-    both_ways = F.array(
-        F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
+    keyed = checkpointed(profiles.select("id", F.explode(F.array_distinct(keys)).alias("key")))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    whole = profiles.select("id", F.struct("*").alias("profile"))
+    return salted_join(keyed, shared, "key", spread_by="id").join(whole, "id")
+
+
+def _pools(keyed: DataFrame) -> DataFrame:
+    """Each `profile` in every `pool` where it `is_seeking` a match or can be found as one.
+
+    A pool is a key, or that part of a crowded key whose places can agree. Regions that agree have the
+    same initial. Cities that agree have the same letters, or else give namesakes a further key in common.
+    """
+    profile = F.col("profile")
+    is_names_only = F.col("key") == F.xxhash64(F.sort_array(F.array(profile["name"], profile["surname"])))
+    letters = F.array_join(F.sort_array(F.split(profile["city"], "")), "")
+    labels = [_initial(profile["country"]), _initial(profile["state"]), F.when(is_names_only, letters)]
+    # A label seeks its equal and the missing ones, "?". A missing label seeks all, "*".
+    sought = [(F.coalesce(label, F.lit("*")), F.nvl2(label, F.lit("?"), F.lit("*"))) for label in labels]
+    offered = [(F.coalesce(label, F.lit("?")), F.lit("*")) for label in labels]
+
+    def parts(options: list[tuple[Column, Column]]) -> Column:
+        return F.array_distinct(F.array(*(F.xxhash64("key", *some) for some in itertools.product(*options))))
+
+    pools = (
+        F.when(F.col("n_holders") <= TILE_PROFILES, F.array("key"))
+        .when(F.col("is_seeking"), parts(sought))
+        .otherwise(parts(offered))
+    )
+    both_sides = keyed.withColumn("is_seeking", F.explode(F.lit([True, False])))
+    return both_sides.select("id", "profile", "is_seeking", F.explode(pools).alias("pool"))
+
+
+def _matches(profiles: DataFrame) -> DataFrame:
+    """All pairs (one, other) that share a key and match, where the other has at least the one's standing."""
+    pooled = checkpointed(_pools(_shared_keys(profiles)))
+    is_seeking, tile = F.col("is_seeking"), ["pool", "row", "column"]
+    grids = pooled.groupBy("pool").agg(
+        F.ceil(F.count_if(is_seeking) / TILE_PROFILES).alias("n_rows"),
+        F.ceil(F.count_if(~is_seeking) / TILE_PROFILES).alias("n_columns"),
     )
-    pairs = checkpointed(met.select(F.inline(both_ways)).distinct())
+    pooled = salted_join(pooled, grids.where("n_rows > 0 AND n_columns > 0"), "pool", spread_by="id")
+
+    def tiled(side: DataFrame, name: str, along: str, across: str) -> DataFrame:
+        # Tiles are small but costly. Naming the number of partitions keeps Spark from merging them.
+        return side.select(
+            "pool",
+            F.pmod(F.xxhash64("id"), F.col(f"n_{along}s")).alias(along),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{across}s") - 1)).alias(across),
+            F.col("profile").alias(name),
+        ).repartition(shuffle_partitions(profiles.sparkSession), *tile)
 
-    whole = profiles.select("id", F.struct("*"))
-    with_one = checkpointed(salted_join(pairs, whole.toDF("id", "one"), "id", spread_by="other_id"))
-    return salted_join(with_one, whole.toDF("other_id", "other"), "other_id", spread_by="id")
+    one, other = F.col("one"), F.col("other")
+    pairs = (
+        tiled(pooled.where(is_seeking), "one", "row", "column")
+        .join(tiled(pooled.where(~is_seeking), "other", "column", "row").hint("merge"), tile)
+        .where((one["id"] != other["id"]) & (other["standing"] >= one["standing"]))
+        .where(_score(one, other) >= MATCH_POINTS)
+        .select(one["id"].alias("id"), other["id"].alias("other_id"), one, other)
+    )
+    return pairs.distinct().withColumn("score", _score(one, other))
 
 
-def _best_matches(pairs: DataFrame) -> DataFrame:
+def _best_matches(matches: DataFrame) -> DataFrame:
     """For a profile's `id`, the `target` that it joins: its best match of at least its own standing.
 
     A profile that is torn between two joins neither, and none joins it. If it is vague too, it
     `is_ambiguous`, and not even its own holders count as one person.
     """
     one, other = F.col("one"), F.col("other")
-    scored = computed_once(pairs.where(other["standing"] >= one["standing"]), score=_score(one, other))
     place = F.row_number().over(
         Window.partitionBy("id").orderBy(F.desc("other.standing"), F.desc("score"), "other_id")
     )
     best, rival = (F.max(F.when(F.col("place") == number, other)) for number in (1, 2))
     choices = (
-        scored.where(F.col("score") >= MATCH_POINTS)
-        .withColumn("place", place)
+        matches.withColumn("place", place)
         .where("place <= 2")
         .groupBy("id", one["standing"].alias("standing"))
         .agg(best.alias("one"), rival.alias("other"))

@@ -5,6 +5,8 @@ import string
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from radiolog.operators.registry.people import person_matches
 from tests.builders import history, version
 from tests.compare import tuples
@@ -71,6 +73,30 @@ def test_what_matches_and_what_does_not(spark):
     assert groups_among(spark, entries, {10: "QB1", 11: "qb1 "}) == [[1, 2, 3, 4, 5, 9], *pairs]
 
 
+@pytest.mark.parametrize("n_namesakes", [0, 200])
+def test_better_attested_namesakes_do_not_hide_a_match(spark, n_namesakes):
+    spellings = {
+        ("John", "Smith"): ("Springfield", "OR", "USA"),
+        ("Edith", "Varlow"): ("Springfield", None, "USA"),
+        ("Hale", "Quorin"): (None, "Oregon", "USA"),
+        ("Petra", "Zorath"): ("Springfield", "OR", None),
+        ("Wynne", "Dwelby"): ("Slringfiepd", "OR", "USA"),
+    }
+    entries, expected = [], []
+    for person, place in spellings.items():
+        # Without a state, only the country sets the namesakes apart.
+        country = "USA" if place[1] else "Canada"
+        homes = [
+            [place, ("Springfield", "Oregon", "USA")],
+            *([("Springfield", state, country)] * 3 for state in ("Illinois", "Missouri")),
+        ]
+        for places in homes:
+            expected.append(list(range(len(entries) + 1, len(entries) + len(places) + 1)))
+            entries += [(*person, *where) for where in places]
+        entries += [(*person, "Springfield", f"O{n:02x}", f"U{n:02x}") for n in range(n_namesakes)]
+    assert groups_among(spark, dict(enumerate(entries, 1))) == expected
+
+
 def test_precision_and_recall_on_planted_people(spark):
     random = Random(0)
 
