@@ -20,11 +20,15 @@ from radiolog.llm.hashing import GOLDEN, mixed, top_bits
 from radiolog.llm.tasks import Columns, map_batches, map_texts, text_or_empty
 from radiolog.llm.words import LETTERS, SPACE, code_points, folding
 from radiolog.plans.projections import array_literal
+from radiolog.plans.scratch import staged
 from radiolog.schemas import LONG
 
 UNDETERMINED = "und"
 ORDERS = (3, 5)
 N_HASHES = 3
+MIN_FILTER_BITS = 21
+# With so many bits for each of its n-grams, a filter gives about 3 % false positives.
+BITS_PER_GRAM = 8
 
 # While counting, the low bits of an n-gram's hash name the language.
 _LANGUAGE_BITS = 9
@@ -48,14 +52,14 @@ class LanguageFilters:
         docs: DataFrame,
         text_col: str = "text",
         lang_col: str = "lang",
-        filter_bits: int = 21,
-        min_frequency: float = 1e-6,
+        filter_bits: int | None = None,
         min_dominance: float = 0.25,
     ) -> "LanguageFilters":
         """Learn filters of `2 ** filter_bits` bits from all rows whose language is not null.
 
-        A language has an n-gram if that makes up `min_frequency` of its n-grams, and is at least
-        `min_dominance` times as frequent there as anywhere else. So foreign quotations teach nothing.
+        A language has an n-gram, however rare, if that is at least `min_dominance` times as frequent there
+        as anywhere else. So foreign quotations teach nothing. Unless `filter_bits` is given, the filters
+        grow to fit the language with the most n-grams.
         """
         labelled = docs.select(text_or_empty(text_col), F.col(lang_col).cast("string").alias("lang")).dropna()
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -63,7 +67,10 @@ class LanguageFilters:
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
 
-        members = _typical_grams(labelled, languages, min_frequency, min_dominance)
+        members = staged(_typical_grams(labelled, languages, min_dominance))
+        if filter_bits is None:
+            most = max((n for _, n in members.groupBy("language").count().collect()), default=0)
+            filter_bits = max((most * BITS_PER_GRAM).bit_length(), MIN_FILTER_BITS)
         slices = np.zeros((-(-len(languages) // 8), 1 << filter_bits), np.uint8)
         rates = np.zeros(len(languages))
         for language, packed in enumerate(_bloom_filters(members, len(languages), filter_bits)):
@@ -112,9 +119,7 @@ class LanguageFilters:
         return ((seen - chance) / (1 - chance).clip(1e-9)).clip(0, 1)
 
 
-def _typical_grams(
-    labelled: DataFrame, languages: list[str], min_frequency: float, min_dominance: float
-) -> DataFrame:
+def _typical_grams(labelled: DataFrame, languages: list[str], min_dominance: float) -> DataFrame:
     def keys_of(block: pa.RecordBatch) -> np.ndarray:
         language = pc.index_in(block["lang"], pa.array(languages)).to_numpy().astype(np.uint64)
         keys = [
@@ -132,8 +137,7 @@ def _typical_grams(
     totals = array_literal([sums.get(language) for language in range(len(languages))], LONG)
     frequency = F.col("count") / F.get(totals, F.col("language"))
     return (
-        counts.where(frequency >= min_frequency)
-        .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
+        counts.withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= min_dominance * F.col("highest"))
         .select("language", "gram")
     )

@@ -52,6 +52,15 @@ def test_false_positives_of_crowded_filters_are_corrected(labelled):
     assert crowded.shares(pa.array([noise])).max() < 0.1
 
 
+def test_rare_grams_of_a_large_language_are_kept_in_filters_that_fit(spark):
+    # A made-up language of random letters, with over a million n-grams of which many occur once.
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10_000)) for _ in range(70)]
+    large = LanguageFilters.learn(table(spark, [(n, text, "l0") for n, text in enumerate(texts)], SCHEMA))
+    assert large.shares(pa.array(texts)).min() == pytest.approx(1)
+    assert large.false_positive_rates.max() < 0.04
+
+
 def test_odd_rows(spark, filters):
     rows = [*enumerate(ODD_TEXTS), (4, "x"), (None, "́"), (None, "zzz")]
     result = filters.identify(table(spark, rows), keep=["doc_id", "text", "score"]).collect()
