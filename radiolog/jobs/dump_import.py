@@ -12,6 +12,7 @@ from radiolog.operators.registry.pages import LONGEST_CALLSIGN
 from radiolog.plans.concurrency import concurrently
 from radiolog.plans.projections import conformed
 from radiolog.plans.scratch import staged
+from radiolog.plans.screening import split_off_repeats
 from radiolog.sources.store import Store
 
 
@@ -39,24 +40,28 @@ def _import_table(name: str, rows: DataFrame, store: Store) -> None:
 def _sort_out(rows: DataFrame, rules: Constraints) -> tuple[DataFrame, DataFrame]:
     """The sound rows, and the others with their `reason`.
 
-    Each task keeps only its own first row of an id or key before shuffling. The others are then found
-    by their serial numbers, so no group of repeats is ever gathered.
+    Only rows that may share an id or key are compared whole. Each task keeps only its own first row of
+    an id or key before shuffling. The others are then found by their serial numbers, so no group of
+    repeats is ever gathered.
     """
     columns = rules.schema.names
     flaw = F.when(F.array_contains(F.array(*map(F.isnull, rules.required)), True), "null_value")
     if "callsign" in columns:
         flaw = flaw.when(F.length("callsign") > LONGEST_CALLSIGN, "long_callsign")
-    rows = staged(
-        conformed(rows, rules.schema).withColumns({"reason": flaw, "serial": F.monotonically_increasing_id()})
-    )
-
-    sound, rejected = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
-    for reason, key in (("repeated_id", [F.col(rules.id_column)]), ("repeated_key", rules.key_values())):
-        if key:
-            firsts = staged(_first_of_each(sound, key, order=columns))
-            repeats = sound.join(firsts, "serial", "left_anti").withColumn("reason", F.lit(reason))
-            sound, rejected = firsts, rejected.unionByName(repeats)
-    return sound.select(columns), rejected.select(*columns, "reason")
+    # The dump is read once, so that the rows that are stored are the very ones that were checked.
+    rows = staged(conformed(rows, rules.schema).withColumn("reason", flaw))
+    keys = {"repeated_id": [F.col(rules.id_column)]}
+    if rules.key:
+        keys["repeated_key"] = rules.key_values()
+
+    alone, rivals = split_off_repeats(rows.where(F.isnull("reason")), keys.values())
+    rivals = staged(rivals.withColumn("serial", F.monotonically_increasing_id()))
+    rejected = rows.where(F.isnotnull("reason"))
+    for reason, key in keys.items():
+        firsts = staged(_first_of_each(rivals, key, order=columns))
+        repeats = rivals.join(firsts, "serial", "left_anti").withColumn("reason", F.lit(reason))
+        rivals, rejected = firsts, rejected.unionByName(repeats.drop("serial"))
+    return alone.select(columns).union(rivals.select(columns)), rejected
 
 
 def _first_of_each(rows: DataFrame, key: list[Column], order: list[str]) -> DataFrame:

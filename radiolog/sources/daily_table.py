@@ -14,11 +14,14 @@ from radiolog.plans.numbering import ROWS_SORTED_BY_ONE_TASK, numbered_and_count
 from radiolog.plans.projections import array_literal, conformed, no_rows
 from radiolog.plans.scratch import checkpointed
 from radiolog.schemas import INT, TEXT
+from radiolog.session import shuffle_partitions
 from radiolog.sources.files import Location
 from radiolog.sources.locks import WriterLock
 from radiolog.sources.streams import stream_reader
 
 ROWS_PER_FILE = 2_000_000
+# A large write gets a task for so many rows, so that few files meet in one and it can sort in memory.
+ROWS_PER_WRITER = 250_000
 
 _EDITION = "edition-"
 # An empty file whose name ends in the last id given out, which spares each batch a scan for it.
@@ -135,7 +138,11 @@ class DailyTable:
             array_literal(list(busy), TEXT).cast("array<date>"), array_literal(list(busy.values()), INT)
         )
         date = utc_date(self.time_column)
-        return rows.repartition(date, F.pmod(F.hash(*rows.columns), F.coalesce(files_on[date], F.lit(1))))
+        file = F.pmod(F.hash(*rows.columns), F.coalesce(files_on[date], F.lit(1)))
+        n_writers = math.ceil(sum(per_date.values()) / ROWS_PER_WRITER)
+        if n_writers > shuffle_partitions(rows.sparkSession):
+            return rows.repartition(n_writers, date, file)
+        return rows.repartition(date, file)
 
     def publish(self, rows: DataFrame, notes: Mapping[str, str] | None = None, n_removed: int = 0) -> None:
         """Create or rewrite the table in one step, with a file for each partition and date of `rows`.

@@ -1,11 +1,14 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from radiolog.jobs import maintenance
+from radiolog.jobs import dump_import, maintenance
 from radiolog.jobs.audit import audit_tables
 from radiolog.jobs.dump_import import import_dump
 from radiolog.jobs.exports import stored_roster
 from radiolog.jobs.feed_ingest import append_calls
+from radiolog.plans import screening
 from radiolog.schemas import INGEST_LOG
 from radiolog.sources import daily_table
 from radiolog.sources.files import Location
@@ -49,6 +52,11 @@ def test_a_busy_day_is_written_by_many_tasks(spark, store, configure, monkeypatc
     assert sum(sizes) == 40_000 > 3 * max(sizes)
 
 
+def test_a_large_write_gets_more_tasks_than_a_shuffle_has(spark, store):
+    per_date = {f"2023-12-{day:02d}": 1_000_000 for day in range(1, 31)}
+    assert store.calls.in_files(calls(spark, *ROWS), per_date).rdd.getNumPartitions() >= len(per_date)
+
+
 def test_files_with_many_radios_have_a_bloom_filter(spark, store, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", 1)
     maintenance.import_calls(many_calls(spark, 200_000), store)
@@ -153,3 +161,28 @@ def test_a_dump_is_sorted_into_store_and_quarantine_even_after_a_stop(spark, sto
             ("registry_history", 2, "stored", 1),
             ("registry_history", 3, "repeated_key", 1),
         }
+
+
+def import_with_two_repeats(spark, store) -> None:
+    sound = many_calls(spark, 2_000)
+    same_id = sound.where("call_id = 5").withColumn("call_time", F.lit(after(days=1)))
+    same_key = sound.where("call_id = 6").withColumn("call_id", F.lit(9_000))
+    assert set(tuples(import_dump({"calls": same_id.union(same_key).union(sound)}, store))) == {
+        *(("calls", call_id, "stored", 1) for call_id in range(1, 2_001)),
+        ("calls", 5, "repeated_id", 1),
+        ("calls", 9_000, "repeated_key", 1),
+    }
+    assert len(store.calls.dates()) == 1
+
+
+def test_only_rows_that_share_an_id_or_key_are_compared_whole(spark, store, monkeypatch):
+    compare = Mock(wraps=dump_import._first_of_each)
+    monkeypatch.setattr(dump_import, "_first_of_each", compare)
+    import_with_two_repeats(spark, store)
+    assert [step.args[0].count() for step in compare.call_args_list] == [4, 3]
+
+
+def test_false_alarms_of_the_filter_reject_no_sound_row(spark, store, monkeypatch):
+    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
+    monkeypatch.setattr(screening, "BITS_PER_KEY", 1)
+    import_with_two_repeats(spark, store)
