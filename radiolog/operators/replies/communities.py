@@ -7,27 +7,33 @@ would not do: a gateway that talks to everyone would draw the network into one g
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolog.operators.replies.graph import neighbours
-from radiolog.plans.joins import Salts, repeated_join, salted_join
-from radiolog.plans.scratch import checkpointed, staged
+from radiolog.plans.joins import BROADCAST_ROWS, MIN_ROWS_PER_TASK, Salts, repeated_join, salted_join
+from radiolog.plans.scratch import staged
 
 # A graph is contracted once two sweeps together have gained less modularity than this.
 SLOW_GAIN = 0.01
 # All nodes decide at once. If all of them also moved, neighbours would swap places for ever.
 MOVING_PERCENT = 70
+# A task weighs about so many edges at most, which it can do in memory.
+EDGES_PER_TASK = 500_000
 _ROUNDING = 1e-12
 
+# Gives the moves of the members in the sweep with the given number.
+_Sweep = Callable[[DataFrame, int], DataFrame]
+
 
 def communities(graph: DataFrame) -> DataFrame:
     """Each radio of the reply graph with its community, which is named after its smallest id."""
-    links = checkpointed(neighbours(graph).drop("are_mutual"))
-    nodes = checkpointed(links.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
+    links = staged(neighbours(graph).drop("are_mutual"))
+    nodes = staged(links.groupBy("radio_id").agg(F.sum("weight").alias("strength")))
     level = _Level.of(nodes, links, total=nodes.agg(F.sum("strength")).first()[0] or 1)
     # Radios that an early merger has carried into the wrong community can leave it again at the end.
     members, _ = level.improved(level.merged())
@@ -44,16 +50,21 @@ def communities(graph: DataFrame) -> DataFrame:
 class _Level:
     """A graph whose nodes are radios, or communities that go by the `radio_id` of one of theirs.
 
-    The links inside a community count in its `strength`. They need no edge, since no move cuts them.
+    The links inside a community count in its `strength`. They need no weight, since no move cuts them.
+    Each node has a weightless edge to itself, so that its own community is always among its options.
     """
 
     nodes: DataFrame
     edges: DataFrame
     total: int
+    has_few_nodes: bool
 
     @classmethod
     def of(cls, nodes: DataFrame, links: DataFrame, total: int) -> "_Level":
-        return cls(nodes, checkpointed(salted_join(links, nodes, "radio_id", spread_by="neighbour")), total)
+        are_few = nodes.count() <= BROADCAST_ROWS
+        loops = nodes.withColumns({"neighbour": F.col("radio_id"), "weight": F.lit(0)})
+        edges = _look_up(links, nodes, "radio_id", "neighbour", are_few).unionByName(loops)
+        return cls(nodes, staged(edges), total, are_few)
 
     def merged(self) -> DataFrame:
         """Each node's community after moves on this graph and on all that it contracts to."""
@@ -61,15 +72,15 @@ class _Level:
         if gain <= _ROUNDING:
             return members
         above = self._contracted(members).merged().select("radio_id", "community").toDF("community", "above")
-        placed = salted_join(members, above, "community", spread_by="radio_id")
+        placed = _look_up(members, above, "community", "radio_id", self.has_few_nodes)
         return staged(placed.select("radio_id", "strength", F.col("above").alias("community")))
 
     def improved(self, members: DataFrame) -> tuple[DataFrame, float]:
         """The best division that sweeps of moves reach from `members`, and the modularity that it gains."""
         modularities = []
-        with repeated_join(self.edges, "neighbour", spread_by="radio_id") as edges_to:
+        with self._sweeps_in_place() if self.has_few_nodes else self._sweeps_by_shuffle() as sweep:
             for sweep_no in itertools.count():
-                moves = staged(_moves(_options(members, edges_to), self.total, sweep_no))
+                moves = staged(sweep(members, sweep_no))
                 modularity, is_settled = _state_before(moves, self.total)
                 if not modularities or modularity > max(modularities):
                     best = members.select("radio_id", "strength", "community")
@@ -78,8 +89,58 @@ class _Level:
                     return best, max(modularities) - modularities[0]
                 members = moves
 
+    @contextmanager
+    def _sweeps_in_place(self) -> Iterator[_Sweep]:
+        """The edges of each node stay with one task, and the communities are broadcast to them."""
+        placed = self.edges.repartition(self._n_tasks(), "radio_id").sortWithinPartitions("radio_id")
+
+        def sweep(members: DataFrame, sweep_no: int) -> DataFrame:
+            nearby = placed.join(F.broadcast(self._homes(members)), "neighbour")
+            return _moves(_options(nearby), self.total, sweep_no)
+
+        placed.persist()
+        try:
+            yield sweep
+        finally:
+            placed.unpersist()
+
+    @contextmanager
+    def _sweeps_by_shuffle(self) -> Iterator[_Sweep]:
+        """Edges learn the community at their far end, and one shuffle takes them to the near one.
+
+        Those of a hub would overload that task, so they are summed up where they are.
+        """
+        hubs, n_tasks = Salts.measure(self.edges, "radio_id"), self._n_tasks()
+        of_hub = hubs.is_frequent("radio_id")
+        with repeated_join(self.edges, "neighbour", spread_by="radio_id") as edges_to:
+
+            def sweep(members: DataFrame, sweep_no: int) -> DataFrame:
+                nearby = edges_to(self._homes(members))
+                gathered = nearby.where(~of_hub).repartition(n_tasks, "radio_id")
+                moves = _moves(_options(gathered), self.total, sweep_no)
+                if hubs.pieces:
+                    moves = moves.union(_moves(_options(nearby.where(of_hub)), self.total, sweep_no))
+                return moves
+
+            yield sweep
+
+    def _n_tasks(self) -> int:
+        n_edges, n_cores = self.edges.count(), self.edges.sparkSession.sparkContext.defaultParallelism
+        n_waves = n_edges // (n_cores * EDGES_PER_TASK) + 1
+        return min(n_edges // MIN_ROWS_PER_TASK + 1, n_waves * n_cores)
+
+    def _homes(self, members: DataFrame) -> DataFrame:
+        """Each node as a `neighbour`, with its `community` and that one's `volume`."""
+        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+        homes = members.select(F.col("radio_id").alias("neighbour"), "community")
+        return _look_up(homes, volumes, "community", "neighbour", self.has_few_nodes)
+
     def _contracted(self, members: DataFrame) -> "_Level":
-        homes, salts = members.select("radio_id", "community"), Salts.measure(self.edges, "radio_id")
+        homes = members.select("radio_id", "community")
+        if self.has_few_nodes:
+            homes, salts = F.broadcast(homes), Salts({})
+        else:
+            salts = Salts.measure(self.edges, "radio_id")
         edges = salts.join(self.edges, homes.toDF("radio_id", "near"), "radio_id", spread_by="neighbour")
         edges = salts.join(edges, homes.toDF("neighbour", "far"), "neighbour", spread_by="radio_id")
         links = edges.where("near != far").groupBy("near", "far").sum("weight")
@@ -87,19 +148,14 @@ class _Level:
         return _Level.of(staged(nodes), staged(links.toDF("radio_id", "neighbour", "weight")), self.total)
 
 
-def _options(members: DataFrame, edges_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _look_up(many: DataFrame, one: DataFrame, key: str, spread_by: str, is_small: bool) -> DataFrame:
+    return many.join(F.broadcast(one), key) if is_small else salted_join(many, one, key, spread_by)
+
+
+def _options(nearby: DataFrame) -> DataFrame:
     """Per radio, its own and each neighbouring community: the `weight` into it and its `volume`."""
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    members = salted_join(
-        members.select("radio_id", "strength", "community"), volumes, "community", "radio_id"
-    )
-    homes = members.drop("strength").withColumnRenamed("radio_id", "neighbour")
-    nearby = edges_to(homes).drop("neighbour").withColumn("is_own", F.lit(False))
-    own = members.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
-    return (
-        nearby.unionByName(own)
-        .groupBy("radio_id", "strength", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    return nearby.groupBy("radio_id", "strength", "community", "volume").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.col("neighbour") == F.col("radio_id")).alias("is_own")
     )
 
 
@@ -113,23 +169,26 @@ def _moves(options: DataFrame, total: int, sweep_no: int) -> DataFrame:
     is_larger = (F.col("volume") > strength) | (
         (F.col("volume") == strength) & (F.col("community") < radio_id)
     )
-    choices = options.groupBy("radio_id", "strength").agg(
-        F.max(F.when(F.col("is_own"), F.struct("community", "volume", "weight"))).alias("own"),
+    own = {name: F.max(F.when(F.col("is_own"), F.col(name))) for name in ("community", "volume", "weight")}
+    # This grouping needs a sort, which is much faster by one integer than by two.
+    choices = options.groupBy("radio_id").agg(
+        F.max("strength").alias("strength"),
+        *(value.alias(f"own_{name}") for name, value in own.items()),
         F.max(merit).alias("best"),
         F.max(F.when(F.col("is_own") | is_larger, merit)).alias("best_larger"),
     )
     has_turn = F.pmod(F.xxhash64(radio_id, F.lit(sweep_no)), F.lit(100)) < MOVING_PERCENT
     community = (
-        F.when(F.col("own.volume") == strength, F.col("best_larger.community"))
+        F.when(F.col("own_volume") == strength, F.col("best_larger.community"))
         .when(has_turn, F.col("best.community"))
-        .otherwise(F.col("own.community"))
+        .otherwise(F.col("own_community"))
     )
     return choices.select(
         "radio_id",
         "strength",
         community.alias("community"),
-        F.col("own.community").alias("left"),
-        "own.weight",
+        F.col("own_community").alias("left"),
+        F.col("own_weight").alias("weight"),
         F.col("best.is_own").alias("is_content"),
     )
 

@@ -46,6 +46,9 @@ class Salts:
         size = max(counts.pop(None, 0) / n_pieces, MIN_SAMPLED_PER_PIECE)
         return cls({value: math.ceil(n / size) for value, n in counts.items() if n > size}, column)
 
+    def is_frequent(self, key: Key) -> Column:
+        return self._n_pieces(key) > 1
+
     def scatter(self, many: DataFrame, key: Key, spread_by: Column | str) -> DataFrame:
         """Add the salt: the piece of its key that each row falls into."""
         return many.withColumn(self.column, F.pmod(F.hash(spread_by), self._n_pieces(key)))

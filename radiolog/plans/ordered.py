@@ -41,9 +41,12 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         # Cuts and summaries know a group by a hash, so that their size does not depend on its key.
-        rows = rows.withColumn("_group", F.xxhash64(*keys, *map(F.isnull, keys)))
+        group = F.xxhash64(*keys, *map(F.isnull, keys))
+        # Sampling comes first, or a costly key would be computed for every row that the sample drops.
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).withColumn("_group", group)
+        rows = rows.withColumn("_group", group)
         self._position = _position(rows, self._order)
-        self._cuts, cut_groups = _sample_cuts(rows, self._position)
+        self._cuts, cut_groups = _sample_cuts(sample, self._position)
         self._has_cuts = bool(cut_groups)
 
         # Both columns depend on the row alone, so a task that is run again places it the same way.
@@ -208,11 +211,11 @@ def _position(rows: DataFrame, order: list[str]) -> Column:
     return position.cast(rows.select(position).schema[0].dataType.toNullable())
 
 
-def _sample_cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
+def _sample_cuts(sample: DataFrame, position: Column) -> tuple[Column, list[int]]:
     """An array of distinct, ascending positions that divide the oversized groups, and the group of each."""
-    sample = checkpointed(rows.sample(SAMPLE_FRACTION, seed=0).select(position.alias("position")))
+    sample = checkpointed(sample.select(position.alias("position")))
     n_rows = sample.count() / SAMPLE_FRACTION
-    share = min(max(n_rows / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    share = min(max(n_rows / shuffle_partitions(sample.sparkSession), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
     slice_rows = max(share / SLICES_PER_TASK, n_rows / MAX_SLICES)
 
     cuts = []

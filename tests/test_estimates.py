@@ -2,17 +2,21 @@
 
 import itertools
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from radiolog.functions.talkgroups import with_talkgroup
 from radiolog.operators.activity import estimates
+from radiolog.operators.replies import communities as louvain
 from radiolog.operators.replies.communities import communities
 from radiolog.operators.replies.graph import reply_graph
+from radiolog.plans import joins
 from radiolog.schemas import LONG, schema
 from radiolog.sources.tables import read_table
 from tests.builders import frame
@@ -138,3 +142,33 @@ def test_communities_of_separate_cliques(spark):
     assert sorted(tuples(communities(graph))) == [
         (radio_id, clique[0], len(clique)) for clique in cliques for radio_id in clique
     ]
+
+
+def cliques_with_a_gateway(spark):
+    """Radios 1 to 40 in four cliques, and radio 99, which answers them all but mostly the first ten."""
+    cliques = [range(first, first + 10) for first in (1, 11, 21, 31)]
+    edges = [(a, b, 2) for clique in cliques for a, b in itertools.combinations(clique, 2)]
+    edges += [(99, radio_id, 3 if radio_id <= 10 else 1) for radio_id in range(1, 41)]
+    columns = schema(from_radio_id=LONG, to_radio_id=LONG, n_replies=LONG)
+    groups = [[*cliques[0], 99], *cliques[1:]]
+    expected = sorted((radio_id, group[0], len(group)) for group in groups for radio_id in group)
+    return frame(spark, columns, (dict(zip(columns.names, edge, strict=True)) for edge in edges)), expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_a_sweep_chooses_moves_without_regrouping_the_edges(spark, monkeypatch, capsys, broadcast_rows):
+    stage = Mock(wraps=louvain.staged)
+    monkeypatch.setattr(louvain, "staged", stage)
+    monkeypatch.setattr(louvain, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    graph, expected = cliques_with_a_gateway(spark)
+    assert sorted(tuples(communities(graph))) == expected
+
+    next(step.args[0] for step in stage.call_args_list if "is_content" in step.args[0].columns).explain()
+    assert not re.search(r"Exchange hashpartitioning\(radio_id.*ENSURE_REQUIREMENTS", capsys.readouterr().out)
+
+
+def test_a_hub_among_too_many_radios_to_broadcast_finds_its_community(spark, monkeypatch):
+    monkeypatch.setattr(louvain, "BROADCAST_ROWS", 20)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    graph, expected = cliques_with_a_gateway(spark)
+    assert sorted(tuples(communities(graph))) == expected
